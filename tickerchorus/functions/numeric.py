@@ -22,12 +22,13 @@ def finite(value: Column) -> Column:
 
 
 def exact_sum(value: Column, decimals: int = 18) -> Column:
-    """Add up in fixed point.
+    """Add up in fixed point, giving 0 without any values.
 
     Floating-point sums change with row order, which would flip ties and sign tests between
-    runs. Fixed-point sums can also be merged and subtracted later without drift.
+    runs. Fixed-point sums can also be merged and subtracted later without drift. Zeros, which
+    about half of all scores are, skip the costly conversion.
     """
-    return F.sum(value.cast(f"decimal(38,{decimals})"))
+    return F.coalesce(F.sum(F.when(value != 0, value.cast(f"decimal(38,{decimals})"))), F.lit(0))
 
 
 def rounded_sum(total: Column) -> Column:

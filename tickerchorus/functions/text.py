@@ -65,6 +65,12 @@ def letter_runs(text: Column) -> Column:
     return find_all(text, LETTER_RUN)
 
 
+def word_parts(text: Column) -> Column:
+    """The runs of letters next to an apostrophe, which :func:`words` leaves inside a longer word."""
+    parts = find_all(text, "(?<=')[A-Za-z]++|(?<![A-Za-z])[A-Za-z]++(?=')")
+    return F.when(text.contains("'"), parts).otherwise(F.array())
+
+
 def lower_each(tokens: Column) -> Column:
     """Lower-case tokens. Doing it to the text first would turn some other scripts into ASCII."""
     return F.transform(tokens, lambda token: F.lower(token))

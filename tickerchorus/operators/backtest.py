@@ -20,6 +20,7 @@ from tickerchorus import defaults
 from tickerchorus.functions.dates import month_number, month_start
 from tickerchorus.functions.numeric import relative_change, share_of, unsigned_zero
 from tickerchorus.operators import holdings, prices
+from tickerchorus.runtime import partition_by
 
 MissingPrices = Literal["zero", "renormalize"]
 
@@ -129,7 +130,7 @@ class Backtest:
 
         Holdings that cannot be bought stay, so that a month in which nothing is held still has rows.
         """
-        held = holdings.holdings(self._allocations, self._portfolio).repartition(*self._portfolio)
+        held = partition_by(holdings.holdings(self._allocations, self._portfolio), *self._portfolio)
         traded = self._scheduled(holdings.normalize(held, self._prices, self._portfolio)).where(F.size("days") > 0)
         quoted = prices.closes_by_month(self._prices)
         if self._fill_gaps:

@@ -1,13 +1,15 @@
-"""Look up every word of a comment in a word list while the comment stays one row."""
+"""Look up every token of a comment in a word list while the comment stays one row."""
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from tickerchorus.functions.arrays import computed_once
+
 # The session setting that bounds how many entries may be sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.tickerchorus.maxBroadcastWords"
 DEFAULT_BROADCAST_LIMIT = 100_000
@@ -18,43 +20,65 @@ class WordTable:
 
     The size of the list is checked once. Up to the limit it travels with the plan, so that lookups
     need no shuffle, cannot skew and also work on a stream. A longer list is joined instead.
+    With ``lower_case`` a token is looked up by its lower-case form.
     """
 
-    def __init__(self, entries: DataFrame):
-        self._entries = entries
-        self._entry_type = entries.drop("word").schema
-        limit = int(entries.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        head = entries.select(F.hash("word"), "word", *self._entry_type.names).limit(limit + 1).collect()
-        self._bucket_count = len(head) // 4 + 1
+    def __init__(self, words: DataFrame, lower_case: bool = False):
+        fields = [name for name in words.columns if name != "word"]
+        self._entries = words.select("word", F.struct(*fields).alias("entry"))
+        self._lower_case = lower_case
+        limit = int(words.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        head = self._entries.selectExpr("hash(word)", "to_json(map(word, entry))").head(limit + 1)
+        self._bucket_count = 1 << (len(head) // 4).bit_length()
         self._buckets = self._as_constant(head) if len(head) <= limit else None
 
-    def annotate(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
-        """Add ``output``: for each of the row's ``words`` its entry, or null if it is not listed."""
+    def with_listed(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
+        """Add ``output``: those of the row's ``tokens`` that are listed, in order."""
         if self._buckets is None:
-            return self._annotate_by_join(rows, words, output)
-        return rows.withColumn(
-            output, F.transform(words, lambda word: self._buckets[F.pmod(F.hash(word), self._bucket_count)][word])
-        )
+            return self._matches_by_join(rows, tokens, output).withColumn(output, F.col(output)["token"])
+        return rows.withColumn(output, F.filter(tokens, lambda token: self._entry(token).isNotNull()))
+
+    def with_matches(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
+        """Add ``output``: the ``position``, ``token`` and ``entry`` of each listed token, in order."""
+        if self._buckets is None:
+            return self._matches_by_join(rows, tokens, output)
+
+        def matches(tokens: Column) -> Column:
+            def match(entry: Column, index: Column) -> Column:
+                found = F.struct(index.alias("position"), tokens[index].alias("token"), entry.alias("entry"))
+                return F.when(entry.isNotNull(), found)
+
+            return F.array_compact(F.transform(F.transform(tokens, self._entry), match))
+
+        return rows.withColumn(output, computed_once(tokens, matches))
+
+    def _word(self, token: Column) -> Column:
+        return F.lower(token) if self._lower_case else token
+
+    def _entry(self, token: Column) -> Column:
+        word = self._word(token)
+        return self._buckets[F.hash(word).bitwiseAND(self._bucket_count - 1)][word]
 
-    def _as_constant(self, entries: list) -> Column:
+    def _as_constant(self, entries: list[Row]) -> Column:
         """Spark searches a map from front to back, so the list is split by hash into many tiny maps."""
-        buckets = [{} for _ in range(self._bucket_count)]
-        for code, word, *values in entries:
-            buckets[code % self._bucket_count][word] = dict(zip(self._entry_type.names, values))
-        return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), self._entry_type)))
+        members = defaultdict(list)
+        for code, json_object in entries:
+            members[code % self._bucket_count].append(json_object[1:-1])
+        maps = ",".join("{" + ",".join(members[bucket]) + "}" for bucket in range(self._bucket_count))
+        return F.from_json(F.lit(f"[{maps}]"), ArrayType(MapType(StringType(), self._entries.schema["entry"].dataType)))
 
-    def _annotate_by_join(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
-        """Resolve each distinct word sequence once, so a text pasted a million times is one small group."""
+    def _matches_by_join(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
+        """Resolve each distinct token sequence once, so a text pasted a million times is one small group."""
         if rows.isStreaming:
             raise ValueError(f"This word list is too long for a stream; raise {BROADCAST_LIMIT_SETTING}.")
-        keyed = rows.withColumn("_sequence", words).withColumn("_digest", F.sha2(F.to_json("_sequence"), 256))
-        sequences = keyed.select("_digest", "_sequence").distinct()
-        entries = self._entries.select("word", F.struct(*self._entry_type.names).alias("entry"))
+        keyed = rows.withColumn("_sequence", tokens).withColumn("_digest", F.sha2(F.to_json("_sequence"), 256))
         found = (
-            sequences.select("_digest", F.posexplode("_sequence").alias("position", "word"))
-            .join(entries, "word", "left")
+            keyed.select("_digest", "_sequence")
+            .distinct()
+            .select("_digest", F.posexplode("_sequence").alias("position", "token"))
+            .join(self._entries, self._word(F.col("token")) == F.col("word"))
             .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_found"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", "token", "entry"))).alias("_found"))
         )
         return (
             keyed.join(found, "_digest", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.functions import text
+from tickerchorus.operators.sentiment.model import Reading
 
 
 def tone_words(dictionary: DataFrame) -> DataFrame:
@@ -55,18 +56,20 @@ class DictionaryModel:
             .select(F.lower(token).alias("word"), "is_positive", "is_negative")
         )
 
-    def lookup_words(self, words: Column) -> Column:
-        """Apostrophes split a token here. A body without any can reuse the shared words."""
-        body = F.col("body")
-        return F.when(body.contains("'"), text.lower_each(text.letter_runs(body))).otherwise(words)
-
-    def score(self, comments: DataFrame, tokens: Column, entries: Column) -> DataFrame:
-        """Count the hits of each class, repeats included."""
+    def tally(self, reading: Reading) -> Column:
+        """Count the hits of each class, repeats included. An apostrophe splits a token here."""
 
         def hits(flag: str) -> Column:
-            return F.array_size(F.filter(entries, lambda entry: entry[flag])).cast("long")
-
-        positive, negative = F.col("positive"), F.col("negative")
-        return comments.withColumns({"positive": hits("is_positive"), "negative": hits("is_negative")}).withColumns(
-            {"dictionary_hits": positive + negative, self.score_column: net_tone(positive, negative)}
-        )
+            return F.array_size(F.filter(reading.words_and_parts, lambda match: match["entry"][flag])).cast("long")
+
+        return F.array(hits("is_positive"), hits("is_negative"))
+
+    def results(self, reading: Reading, tally: Column) -> dict[str, Column]:
+        """Weigh the two counts against each other."""
+        positive, negative = tally[0], tally[1]
+        return {
+            "positive": positive,
+            "negative": negative,
+            "dictionary_hits": positive + negative,
+            self.score_column: net_tone(positive, negative),
+        }

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerchorus.functions import text
 from tickerchorus.functions.arrays import array_sum
-from tickerchorus.functions.numeric import finite
+from tickerchorus.functions.numeric import finite, round_half_even
+from tickerchorus.operators.sentiment.model import Reading
 
 
 @dataclass(frozen=True)
@@ -33,28 +34,28 @@ class PolarityModel:
             .agg(
                 F.avg(finite(F.col("polarity"))).alias("polarity"),
                 F.avg(finite(F.col("intensity"))).alias("intensity"),
-                F.bool_or("negator").alias("negator"),
+                F.bool_or("negator").alias("negates_polarity"),
             )
         )
 
-    def lookup_words(self, words: Column) -> Column:
-        """Every word is looked up as it is."""
-        return words
-
-    def score(self, comments: DataFrame, tokens: Column, entries: Column) -> DataFrame:
-        """Average the hits. A negator reaches across one intensifier, as in "not very good"."""
-
-        def value(entry: Column, index: Column) -> Column:
-            previous, before_that = F.get(entries, index - 1), F.get(entries, index - 2)
-            negated = previous["negator"] | (previous["intensity"].isNotNull() & before_that["negator"])
-            intensity = F.coalesce(previous["intensity"], F.lit(1.0))
-            return entry["polarity"] * intensity * F.when(negated, self.negation_factor).otherwise(1.0)
-
-        hits = F.col("_hits")
-        mean = F.coalesce(F.try_divide(array_sum(hits), F.array_size(hits)), F.lit(0.0))
-        results = {
-            "polarity_hits": F.array_size(hits).cast("long"),
-            self.score_column: F.round(F.greatest(F.lit(-1.0), F.least(mean, F.lit(1.0))), 12),
-        }
-        values = F.array_compact(F.transform(entries, value))
-        return comments.withColumn("_hits", values).withColumns(results).drop("_hits")
+    def tally(self, reading: Reading) -> Column:
+        """The value of each hit. A negator reaches across one intensifier, as in "not very good"."""
+
+        def value(word: Column, index: Column) -> Column:
+            def entry_before(distance: int) -> Column:
+                other = F.get(reading.words, index - distance)
+                return F.when(other["position"] == word["position"] - distance, other["entry"])
+
+            previous, intensity = entry_before(1), entry_before(1)["intensity"]
+            negated = previous["negates_polarity"] | (intensity.isNotNull() & entry_before(2)["negates_polarity"])
+            negation = F.when(negated, self.negation_factor).otherwise(1.0)
+            return word["entry"]["polarity"] * F.coalesce(intensity, F.lit(1.0)) * negation
+
+        return F.array_compact(F.transform(reading.words, value))
+
+    def results(self, reading: Reading, tally: Column) -> dict[str, Column]:
+        """Average the hits and clamp the mean to [-1, 1]."""
+        hits = F.array_size(tally).cast("long")
+        mean = F.coalesce(F.try_divide(array_sum(tally), hits), F.lit(0.0))
+        clamped = F.greatest(F.lit(-1.0), F.least(mean, F.lit(1.0)))
+        return {"polarity_hits": hits, self.score_column: round_half_even(clamped, 12)}

@@ -3,37 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial
-from typing import ClassVar, Protocol
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.functions import text
+from tickerchorus.functions.arrays import computed_once
 from tickerchorus.operators.lookup import WordTable
 from tickerchorus.operators.sentiment.dictionary import DictionaryModel
+from tickerchorus.operators.sentiment.model import Model, Reading
 from tickerchorus.operators.sentiment.polarity import PolarityModel
 from tickerchorus.operators.sentiment.valence import ValenceModel
 from tickerchorus.operators.symbols import TickerFinder
 from tickerchorus.runtime import concurrently
 
-
-class Model(Protocol):
-    """The rules that turn looked-up words into a score."""
-
-    name: ClassVar[str]
-    score_column: ClassVar[str]
-
-    def entries(self, lexicon: DataFrame) -> DataFrame:
-        """Reduce the raw word list to one row per lower-case ``word``."""
-
-    def lookup_words(self, words: Column) -> Column:
-        """What to look up, given the comment's lower-case words."""
-
-    def score(self, comments: DataFrame, tokens: Column, entries: Column) -> DataFrame:
-        """Add the score column and ``<name>_hits``, given the words as written and their entries."""
-
-
 MODELS: dict[str, Model] = {model.name: model for model in (DictionaryModel(), ValenceModel(), PolarityModel())}
 
 # Word lists by model. A key is a model's name, or a model with rules other than the default ones.
@@ -41,24 +26,36 @@ Lexicons = Mapping[str | Model, DataFrame]
 
 
 class Scorer:
-    """Scores ``body`` with several models, which share one tokenization. Works on batches and streams."""
+    """Scores ``body`` with several models, which share one tokenization and one lookup per token.
+
+    It works within each row, on batches and streams alike.
+    """
 
     def __init__(self, lexicons: Lexicons):
         if not lexicons:
             raise ValueError("Scoring needs at least one word list.")
         self._models = [MODELS[model] if isinstance(model, str) else model for model in lexicons]
         entries = [model.entries(lexicon) for model, lexicon in zip(self._models, lexicons.values())]
-        self._tables = concurrently(entries[0].sparkSession, *(partial(WordTable, rows) for rows in entries))
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        fields = [F.max(name).alias(name) for name in stacked.columns if name != "word"]
+        self._table = WordTable(stacked.groupBy("word").agg(*fields), lower_case=True)
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """Add every model's columns. A comment without hits, or without a body, scores 0."""
-        tokens = F.col("_tokens")
-        scored = comments.withColumn("_tokens", text.words(F.coalesce("body", F.lit(""))))
-        scored = scored.withColumn("_words", text.lower_each(tokens))
-        for model, table in zip(self._models, self._tables):
-            annotated = table.annotate(scored, model.lookup_words(F.col("_words")), "_entries")
-            scored = model.score(annotated, tokens, F.col("_entries")).drop("_entries")
-        return scored.drop("_tokens", "_words")
+        reading = Reading(F.coalesce("body", F.lit("")), F.col("_words"), F.col("_matches"))
+        tokens = F.concat("_parts", text.words(reading.body))
+        whole_words = computed_once(
+            F.size("_parts"), lambda parts: F.filter("_matches", lambda match: match["position"] >= parts)
+        )
+        tallies = {f"_{model.name}": model.tally(reading) for model in self._models}
+        results = reduce(or_, (model.results(reading, F.col(f"_{model.name}")) for model in self._models))
+        return (
+            self._table.with_matches(comments.withColumn("_parts", text.word_parts(reading.body)), tokens, "_matches")
+            .withColumn("_words", whole_words)
+            .withColumns(tallies)
+            .withColumns(results)
+            .drop("_parts", "_matches", "_words", *tallies)
+        )
 
 
 class TickerScorer:

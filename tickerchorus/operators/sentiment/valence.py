@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tickerchorus.functions import text
 from tickerchorus.functions.arrays import array_sum, computed_once
-from tickerchorus.functions.numeric import finite, is_finite, rounded_sum
+from tickerchorus.functions.numeric import SUM_DECIMALS, finite, is_finite, round_half_even
+from tickerchorus.operators.sentiment.model import Reading
 
 
 @dataclass(frozen=True)
@@ -44,52 +45,49 @@ class ValenceModel:
             "word",
             F.when(is_finite(valence) & (valence != 0), valence).alias("valence"),
             finite(F.col("boost")).alias("boost"),
-            "negator",
+            F.col("negator").alias("negates_valence"),
             "contrast",
         )
 
-    def lookup_words(self, words: Column) -> Column:
-        """Every word is looked up as it is."""
-        return words
-
-    def score(self, comments: DataFrame, tokens: Column, entries: Column) -> DataFrame:
-        """Sum the adjusted hits and squeeze the sum into (-1, 1)."""
-        hits, total = F.col("_hits"), F.col("_total")
-        scored = (
-            comments.withColumn("_hits", self._hit_values(tokens, entries))
-            .withColumn("_total", rounded_sum(array_sum(hits)))
-            .withColumn("_total", total + F.signum(total) * self._exclamations())
-        )
-        results = {
-            "valence_hits": F.array_size(hits).cast("long"),
-            self.score_column: F.round(total / F.sqrt(total * total + self.saturation), 4),
-        }
-        return scored.withColumns(results | (_shares(tokens, hits) if self.shares else {})).drop("_hits", "_total")
-
-    def _hit_values(self, tokens: Column, entries: Column) -> Column:
-        def value(entry: Column, index: Column, comment: Column) -> Column:
-            valence, token, turn = entry["valence"], tokens[index], comment["turn"]
-            preceding = [F.get(entries, index - distance) for distance in range(1, self.reach + 1)]
-            shouted = F.when(comment["mixed_case"] & (token == F.upper(token)), self.capitals_boost).otherwise(0.0)
-            emphasis = reduce(add, (F.coalesce(word["boost"], F.lit(0.0)) for word in preceding), shouted)
-            negated = reduce(or_, (word["negator"] for word in preceding), F.lit(False))
-            negation = F.when(negated, self.negation_factor).otherwise(1.0)
-            contrast = F.when(index < turn, self.before_contrast).when((turn >= 0) & (index > turn), self.after_contrast)
-            return (valence + F.signum(valence) * emphasis) * negation * contrast.otherwise(1.0)
+    def tally(self, reading: Reading) -> Column:
+        """The adjusted value of each hit."""
+        words = reading.words
+
+        def value(word: Column, index: Column, comment: Column) -> Column:
+            valence, token, position = word["entry"]["valence"], word["token"], word["position"]
+            earlier = [F.get(words, index - back) for back in range(1, self.reach + 1)]
+            in_reach = [F.when(other["position"] >= position - self.reach, other["entry"]) for other in earlier]
+            shouted = comment["mixed_case"] & (token == F.upper(token))
+            boosts = [F.coalesce(entry["boost"], F.lit(0.0)) for entry in in_reach]
+            emphasis = reduce(add, boosts, F.when(shouted, self.capitals_boost).otherwise(0.0))
+            negated = reduce(or_, (entry["negates_valence"] for entry in in_reach))
+            adjusted = (valence + F.signum(valence) * emphasis) * F.when(negated, self.negation_factor).otherwise(1.0)
+            contrast = (
+                F.when(comment["turn"] > position, self.before_contrast)
+                .when(comment["turn"] < position, self.after_contrast)
+                .otherwise(1.0)
+            )
+            return F.when(in_reach[0].isNotNull() | shouted, adjusted).otherwise(valence) * contrast
 
         whole_comment = F.struct(
-            F.col("body").rlike("[a-z]").alias("mixed_case"),
-            (F.array_position(entries["contrast"], True) - 1).alias("turn"),
+            reading.body.rlike("[a-z]").alias("mixed_case"),
+            F.get(F.filter(words, lambda word: word["entry"]["contrast"]), 0)["position"].alias("turn"),
         )
-        values = computed_once(
-            whole_comment, lambda comment: F.transform(entries, lambda entry, index: value(entry, index, comment))
+        return F.array_compact(
+            computed_once(whole_comment, lambda comment: F.transform(words, lambda word, i: value(word, i, comment)))
         )
-        return F.array_compact(values)
 
-    def _exclamations(self) -> Column:
-        body = F.col("body")
-        marks = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("!")))
-        return F.least(marks, F.lit(self.max_exclamations)) * self.exclamation_boost
+    def results(self, reading: Reading, tally: Column) -> dict[str, Column]:
+        """Sum the hits, add the exclamation marks and squeeze the total into (-1, 1)."""
+        marks = F.octet_length(reading.body) - F.octet_length(F.replace(reading.body, F.lit("!")))
+        stress = F.least(marks, F.lit(self.max_exclamations)) * self.exclamation_boost
+        plain = round_half_even(array_sum(tally), SUM_DECIMALS)
+        total = plain + F.signum(plain) * stress
+        results = {
+            "valence_hits": F.array_size(tally).cast("long"),
+            self.score_column: round_half_even(total / F.sqrt(F.pow(total, 2) + self.saturation), 4),
+        }
+        return results | (_shares(text.words(reading.body), tally) if self.shares else {})
 
 
 def _shares(tokens: Column, hits: Column) -> dict[str, Column]:

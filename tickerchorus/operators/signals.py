@@ -40,9 +40,7 @@ def monthly_sums(scored: DataFrame, scores: Mapping[str, str], by: Sequence[str]
     def sums(model: str, column: str) -> Column:
         score = finite(F.col(column))
         total = exact_sum(score, decimals=0) if whole_numbers else exact_sum(score)
-        return F.struct(
-            F.lit(model).alias("model"), F.count(score).alias("scored"), F.coalesce(total, F.lit(0)).alias("score_sum")
-        )
+        return F.struct(F.lit(model).alias("model"), F.count(score).alias("scored"), total.alias("score_sum"))
 
     per_model = F.array(*(sums(model, column) for model, column in scores.items()))
     return (

@@ -36,17 +36,15 @@ class TickerFinder:
         nameable = universe.where(text.is_exactly(F.col("ticker"), text.standalone_pattern()))
         self._table = WordTable(nameable.select(F.col("ticker").alias("word"), "ticker"))
 
-    def tag(self, comments: DataFrame, body: Column | None = None) -> DataFrame:
-        """Add ``tickers``: the distinct valid tickers in the body, ascending and possibly none."""
-        candidates = F.array_distinct(text.symbol_candidates(F.col("body") if body is None else body))
-        found = self._table.annotate(comments, candidates, "tickers")
-        return found.withColumn("tickers", F.sort_array(F.array_compact(F.col("tickers")["ticker"])))
+    def occurrences(self, comments: DataFrame, body: Column) -> DataFrame:
+        """Add ``tickers`` to every row: each use of a valid ticker in ``body``, possibly none."""
+        return self._table.with_listed(comments, text.symbol_candidates(body), "tickers")
 
     def __call__(self, comments: DataFrame) -> DataFrame:
-        """Add ``tickers`` and drop the comments that name none."""
+        """Keep the comments that name a ticker, with the distinct ``tickers`` in ascending order."""
         # A filter would be pushed below the projection and search every body twice.
-        unless_empty = F.filter(F.array("tickers"), lambda tickers: F.size(tickers) > 0)
-        return self.tag(comments).withColumn("tickers", F.explode(unless_empty))
+        tickers = F.when(F.size("tickers") > 0, F.array(F.sort_array(F.array_distinct("tickers"))))
+        return self.occurrences(comments, F.col("body")).withColumn("tickers", F.explode(tickers))
 
 
 def comments_with_tickers(comments: DataFrame, universe: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def archive_funnel(comments: DataFrame, universe: DataFrame) -> DataFrame:
         "no_ticker": F.size("tickers") == 0,
         "with_ticker": F.lit(True),
     }
-    tagged = TickerFinder(universe).tag(comments, F.when(is_usable(), body).otherwise(""))
+    tagged = TickerFinder(universe).occurrences(comments, F.when(is_usable(), body).otherwise(""))
     outcome = F.array_position(F.array(*tests.values()), True).alias("outcome")
     per_comment = tagged.groupBy(*COMMUNITY_MONTH, "comment_id").agg(
         F.min(outcome).alias("outcome"), F.count("*").alias("copies")

@@ -73,6 +73,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` at the session's full shuffle width.
+
+    Adaptive execution merges small partitions, which is wrong for rows that are about to multiply.
+    """
+    conf = rows.sparkSession.conf
+    width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(width or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
