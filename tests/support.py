@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickerchorus.plans import sql
 from tickerchorus.sources.dataset import TABLES
@@ -73,3 +79,35 @@ def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """A small DataFrame from tuples, or from dicts that may leave columns out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence | dict]) -> str:
+    """Write rows as one Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(schema, rows), path)
+    return str(path)
+
+
+def write_text(path: Path, text: str) -> str:
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence | dict]) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

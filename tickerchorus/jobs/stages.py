@@ -157,7 +157,8 @@ def backtest(
         materialize(allocations), closes, capital=trading.capital, lag_months=trading.lag_months, missing=trading.missing
     )
     comparison = compare_to_benchmarks(run.curves(), closes, trading.benchmarks)
-    return publish_models(comparison, output, schemas.COMPARISON, label)
+    # Rebalancing gives each small model a single file and splits a large one over several tasks.
+    return publish_models(comparison.hint("rebalance", "model"), output, schemas.COMPARISON, label)
 
 
 def read_allocations(spark: SparkSession, weights: str | Sequence[str]) -> DataFrame:

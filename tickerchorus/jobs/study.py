@@ -16,7 +16,7 @@ from tickerchorus.operators.comments import Selection
 from tickerchorus.runtime import concurrently
 from tickerchorus.sources import inputs
 from tickerchorus.sources.files import Location
-from tickerchorus.sources.formats import InputError
+from tickerchorus.sources.formats import InputError, require_paths
 from tickerchorus.sources.model_files import model_folder
 from tickerchorus.sources.versions import current_version
 
@@ -79,9 +79,7 @@ def check_inputs(spark: SparkSession, study: Study) -> None:
     """Raise :class:`InputError` unless every input exists and has the columns that its stage needs."""
     if not study.lexicons or not study.symbols.listings:
         raise InputError("A study needs at least one word list and one exchange list.")
-    paths = [study.archive, *_symbol_paths(study), *study.lexicons.values(), study.prices]
-    if missing := [str(path) for path in paths if not Location(spark, path).exists()]:
-        raise InputError(f"Missing input: {', '.join(missing)}")
+    require_paths(spark, [study.archive, *_symbol_paths(study), *study.lexicons.values(), study.prices])
     concurrently(
         spark,
         partial(inputs.require_fields, spark, study.archive, REQUIRED_COMMENT_FIELDS),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,15 +15,17 @@ from tickerchorus.sources.versions import current_path, publish, publish_parquet
 
 # Bounds the size of a model, which is sent to every executor.
 MAX_TERMS = 1 << 17
+MAX_ITERATIONS = 25
 
 
-@dataclass(frozen=True)
 class TermClassifier:
     """Predicts one of ``classes`` from an array column ``terms``, and keeps its model and report in ``folder``."""
 
-    spark: SparkSession
-    folder: str
-    classes: Sequence[object]
+    def __init__(self, spark: SparkSession, folder: str, classes: Sequence[object]):
+        self.spark = spark
+        self.folder = folder
+        self.classes = classes
+        self._loaded: PipelineModel | None = None
 
     def train(self, examples: DataFrame, penalty: float) -> None:
         """Fit to rows with ``terms`` and ``label`` and save the model.
@@ -36,16 +37,18 @@ class TermClassifier:
         prior = self.spark.range(len(self.classes), numPartitions=1).select(F.lit([""]).alias("terms"), "id")
         rows = examples.select("terms", self.index_of(F.col("label")).alias("id")).unionByName(prior)
         regression = LogisticRegression(
-            labelCol="id", regParam=penalty / rows.count(), standardization=False, maxIter=100, tol=1e-4
+            labelCol="id", regParam=penalty / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
         )
         vectorizer = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_TERMS)
         model = Pipeline(stages=[vectorizer, regression]).fit(rows)
         publish(self.spark, f"{self.folder}/model", model.save)
+        self._loaded = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Load the saved model and add ``predicted`` and ``probabilities``, in the order of ``classes``."""
-        model = PipelineModel.load(current_path(self.spark, f"{self.folder}/model"))
-        return model.transform(rows).select(
+        if self._loaded is None:
+            self._loaded = PipelineModel.load(current_path(self.spark, f"{self.folder}/model"))
+        return self._loaded.transform(rows).select(
             *rows.columns,
             F.lit(list(self.classes))[F.col("prediction").cast("int")].alias("predicted"),
             vector_to_array(F.col("probability")).alias("probabilities"),

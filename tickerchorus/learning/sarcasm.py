@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus import defaults
+from tickerchorus.functions.arrays import computed_once
 from tickerchorus.functions.dates import Month, filed_since
 from tickerchorus.learning.classifier import TermClassifier, rate
 from tickerchorus.learning.labels import STANCES, stance_labels
-from tickerchorus.learning.stance import labelled_comments, stance_terms
+from tickerchorus.learning.stance import once_per_comment, with_stance_terms
 from tickerchorus.operators.sentiment import Scorer
 from tickerchorus.runtime import materialize
 
@@ -35,7 +36,7 @@ def correct_scores(
     score = Scorer({"valence": valence_lexicon})
     labels = stance_labels(annotations)
     comments = usable.select("comment_id", "body", filed_since(held_out_from).alias("held_out"))
-    examples = materialize(_with_terms(score(labelled_comments(comments, labels))))
+    examples = materialize(once_per_comment(_with_terms(score(comments.join(labels, "comment_id"))).drop("body")))
     classifier.train(examples.where("not held_out"), penalty=6.0)
     classifier.report(
         _overrule(classifier.predict(examples.where("held_out"))),
@@ -43,18 +44,20 @@ def correct_scores(
     )
     results = ["held_out", "compound", "reading", "corrected_score"]
     corrected = _overrule(classifier.predict(_with_terms(score(comments)))).select("comment_id", *results)
-    return corrected.dropDuplicates(["comment_id"]).join(labels, "comment_id", "left").select(
-        "comment_id", "label", *results
-    )
+    return once_per_comment(corrected).join(labels, "comment_id", "left").select("comment_id", "label", *results)
 
 
 def _with_terms(scored: DataFrame) -> DataFrame:
-    verdict, plain = F.col("verdict"), F.col("terms")
-    summary = F.array(F.format_string("verdict:%d", verdict), F.concat(F.lit("strength:"), F.round(F.col("compound") * 3)))
-    paired = F.transform(plain, lambda term: F.concat_ws("|", verdict, term))
-    return scored.withColumns(
-        {"verdict": F.signum("compound").cast("int"), "terms": stance_terms(F.col("body"))}
-    ).withColumn("terms", F.concat(summary, plain, paired))
+    strength = F.concat(F.lit("strength:"), F.rint(F.col("compound") * 3).cast("int"))
+
+    def all_terms(verdict: Column) -> Column:
+        return F.concat(F.array(verdict, strength), "terms", F.transform("terms", lambda term: F.concat(verdict, term)))
+
+    return (
+        with_stance_terms(scored)
+        .withColumn("verdict", F.signum("compound").cast("int"))
+        .withColumn("terms", computed_once(F.concat(F.lit("verdict "), "verdict", F.lit(":")), all_terms))
+    )
 
 
 def _overrule(predictions: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +16,36 @@ from tickerchorus.learning.labels import STANCES, stance_labels
 from tickerchorus.runtime import materialize
 
 _TERM = r"[\p{L}']+|\p{So}"
-_NEGATION = r"(?:\b(?:not|no|never|without|hardly|cannot)|n't)((?: [\p{L}']+){1,3})"
-_CONCESSION = r"(?<![^.!?\n])([^.!?\n]*?)\b(?:but|however|yet)\b"
+# A negator, and up to three words in its scope.
+_NEGATION = r"(?=[nwhc])(?:\b(?:not|no|never|without|hardly|cannot)|n't)((?: [\p{L}']+){1,3})"
+_CONTRASTS = ("but", "however", "yet")
+# The start of a sentence, up to a contrast word.
+_CONCESSION = rf"(?<![^.!?\n])([^.!?\n]*?) (?:{'|'.join(_CONTRASTS)})\b"
 
 
-def stance_terms(body: Column) -> Column:
-    """The words and emoji of a text, set apart where they are negated or only conceded before a "but"."""
-    whole = F.lower(F.replace(body, F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'")))
-    asserted = F.regexp_replace(whole, _CONCESSION, " but")
+def with_stance_terms(comments: DataFrame) -> DataFrame:
+    """Add ``terms``: the words and emoji of the body, set apart where negated or only conceded before a "but"."""
+    whole, asserted = F.col("_whole"), F.col("_asserted")
+    has_contrast = reduce(or_, (whole.contains(word) for word in _CONTRASTS))
 
     def marked(mark: str, passages: Column) -> Column:
         return F.transform(text.find_all(F.array_join(passages, " "), _TERM), lambda term: F.concat(F.lit(mark), term))
 
-    return F.concat(
+    terms = F.concat(
         text.find_all(F.regexp_replace(asserted, _NEGATION, " not "), _TERM),
         marked("negated:", text.find_all(asserted, _NEGATION, 1)),
-        marked("conceded:", text.find_all(whole, _CONCESSION, 1)),
+        F.when(has_contrast, marked("conceded:", text.find_all(whole, _CONCESSION, 1))).otherwise(F.array()),
+    )
+    return (
+        comments.withColumn("_whole", F.lower(F.replace("body", F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))))
+        .withColumn("_asserted", F.when(has_contrast, F.regexp_replace(whole, _CONCESSION, " but")).otherwise(whole))
+        .select(*comments.columns, terms.alias("terms"))
     )
 
 
-def labelled_comments(comments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each comment that has a label, once."""
-    return comments.join(labels, "comment_id").dropDuplicates(["comment_id"])
+def once_per_comment(rows: DataFrame) -> DataFrame:
+    """Drop the rows that stem from copies of a comment."""
+    return rows.dropDuplicates(["comment_id"])
 
 
 def learn_stance(
@@ -44,15 +55,12 @@ def learn_stance(
     classifier = TermClassifier(usable.sparkSession, folder, STANCES)
     labels = stance_labels(annotations)
     comments = usable.select("comment_id", "body", filed_since(held_out_from).alias("held_out"))
-    examples = materialize(labelled_comments(comments, labels).withColumn("terms", stance_terms(F.col("body"))))
+    examples = materialize(once_per_comment(with_stance_terms(comments.join(labels, "comment_id")).drop("body")))
     classifier.train(examples.where("not held_out"), penalty=3.0)
     classifier.report(classifier.predict(examples.where("held_out")))
-    scored = score_stance(comments, folder).select("comment_id", "held_out", "predicted", "confidence")
-    return (
-        scored.dropDuplicates(["comment_id"])
-        .join(labels, "comment_id", "left")
-        .select("comment_id", "label", "held_out", "predicted", "confidence")
-    )
+    results = ["held_out", "predicted", "confidence"]
+    scored = once_per_comment(_score(comments, classifier).select("comment_id", *results))
+    return scored.join(labels, "comment_id", "left").select("comment_id", "label", *results)
 
 
 def score_stance(comments: DataFrame, folder: str) -> DataFrame:
@@ -61,9 +69,12 @@ def score_stance(comments: DataFrame, folder: str) -> DataFrame:
     Adds ``predicted``, its ``confidence``, and ``stance_score``: the probability of bullish minus that
     of bearish, which can feed a panel like any other score.
     """
-    classifier = TermClassifier(comments.sparkSession, folder, STANCES)
+    return _score(comments, TermClassifier(comments.sparkSession, folder, STANCES))
+
+
+def _score(comments: DataFrame, classifier: TermClassifier) -> DataFrame:
     chances = F.col("probabilities")
-    return classifier.predict(comments.withColumn("terms", stance_terms(F.col("body")))).select(
+    return classifier.predict(with_stance_terms(comments)).select(
         *comments.columns,
         "predicted",
         F.array_max(chances).alias("confidence"),
@@ -78,7 +89,7 @@ def learn_lexicon(usable: DataFrame, annotations: DataFrame, lexicon: DataFrame,
     """
     sided = stance_labels(annotations).where("label <> 0")
     words = F.array_distinct(text.lower_each(text.words(F.col("body")))).alias("words")
-    examples = materialize(labelled_comments(usable.select("comment_id", "body"), sided).select("label", words))
+    examples = materialize(once_per_comment(usable.join(sided, "comment_id").select("comment_id", "label", words)))
     sides = {"bullish": F.col("label") == 1, "bearish": F.col("label") == -1}
 
     def log_rate(side: str) -> Column:

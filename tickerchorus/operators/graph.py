@@ -1,20 +1,18 @@
 """Centrality and connected components of an undirected graph held in a DataFrame.
 
 Links have the columns ``a`` and ``b``. Both algorithms iterate with shuffles and reliable
-checkpoints; only a convergence test of one value is ever collected.
+checkpoints; only a few totals per step are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerchorus.runtime import materialize
 
-STEPS_PER_CHECKPOINT = 8
+# Up to this many nodes, one number per node is broadcast; beyond it, the links are shuffled instead.
+MAX_BROADCAST_NODES = 200_000
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -23,54 +21,49 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), "*").drop("a", "b")
 
 
-def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 400) -> DataFrame:
+def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 200) -> DataFrame:
     """Weighted PageRank: one row per ``node`` with its ``neighbours``, ``strength`` and ``centrality``.
 
-    Every value is within the relative ``tolerance`` of the exact solution. Ranks are kept scaled to a
-    mean of 1, where the largest residual over ``1 - damping`` bounds the relative error of them all.
+    On an undirected graph the PageRank equations are symmetric once each rank is divided by its
+    node's strength. Conjugate gradients then solve them in a fraction of the steps that plain
+    iteration takes. Ranks are scaled to a mean of 1, where the largest residual over ``1 - damping``
+    bounds the relative error of every rank, so all are within ``tolerance`` of the exact solution.
     """
     edges = materialize(both_directions(links))
-    nodes = edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    shares = edges.join(nodes, "node").select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
-    # An empty loop at every node carries its own ranks through the same shuffle as its inflow.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))
-    moves = materialize(shares.unionByName(loops).repartition("node"))
-
-    ranks = nodes.select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("previous"))
-    momenta = _chebyshev_momenta(damping)
-    for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
-        for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
-            ranks = _spread_ranks(ranks, moves, damping, momentum)
-        ranks = materialize(ranks)
-        count, residual = ranks.agg(F.count("*"), F.max("residual")).first()
-        if not count or residual <= tolerance * (1 - damping):
-            return nodes.join(ranks.select("node", (F.col("previous") / count).alias("centrality")), "node")
+    state = (
+        edges.groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumns({"residual": F.lit(1 - damping), **dict.fromkeys(("rank", "direction", "effect"), F.lit(0.0))})
+    )
+    count = state.count()
+    residual, strength = F.col("residual"), F.col("strength")
+    response = residual - damping * F.col("inflow")
+    last_error = last_stride = None
+    for _ in range(max_steps):
+        state = materialize(_with_inflow(state, edges, residual / strength, count))
+        worst, error, curvature = state.agg(
+            F.max(F.abs(residual)), F.sum(residual * residual / strength), F.sum(residual * response / strength)
+        ).first()
+        if not count or worst <= tolerance * (1 - damping):
+            return state.select("node", "neighbours", "strength", (F.col("rank") / max(count, 1)).alias("centrality"))
+        carry = error / last_error if last_error else 0.0
+        stride = error / (curvature - (carry * error / last_stride if carry else 0.0))
+        direction, effect = residual + carry * F.col("direction"), response + carry * F.col("effect")
+        moved = {"rank": F.col("rank") + stride * direction, "residual": residual - stride * effect}
+        state = state.withColumns({"direction": direction, "effect": effect, **moved}).drop("inflow")
+        last_error, last_stride = error, stride
     raise RuntimeError(f"Centrality did not reach a tolerance of {tolerance} in {max_steps} steps.")
 
 
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    """Step sizes that need under a third of the steps of plain iteration on an undirected graph."""
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
-
-def _spread_ranks(ranks: DataFrame, moves: DataFrame, damping: float, momentum: float) -> DataFrame:
-    """One step. The ``residual`` is that of the ranks going in, which come out as ``previous``."""
-    rank, previous, own = F.col("rank"), F.col("previous"), F.col("node") == F.col("neighbour")
-    updated = 1 - damping + damping * F.sum(rank * F.col("share"))
-    own_rank, own_previous = F.max(F.when(own, rank)), F.max(F.when(own, previous))
-    return (
-        moves.join(ranks.hint("shuffle_hash"), "node")
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(
-            (own_previous + momentum * (updated - own_previous)).alias("rank"),
-            own_rank.alias("previous"),
-            F.abs(updated - own_rank).alias("residual"),
-        )
+def _with_inflow(nodes: DataFrame, edges: DataFrame, outflow: Column, count: int) -> DataFrame:
+    """Add ``inflow``: the neighbours' ``outflow``, summed by link weight."""
+    senders = nodes.select("node", outflow.alias("outflow"))
+    messages = edges.join(senders.hint("broadcast" if count <= MAX_BROADCAST_NODES else "merge"), "node").select(
+        F.col("neighbour").alias("node"), (F.col("outflow") * F.col("weight")).alias("inflow")
     )
+    carried = [F.max(name).alias(name) for name in nodes.columns if name != "node"]
+    together = messages.unionByName(nodes, allowMissingColumns=True)
+    return together.groupBy("node").agg(*carried, F.sum("inflow").alias("inflow"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerchorus.operators.comments import usable_comments
 from tickerchorus.plans.corpus import Corpus
-from tickerchorus.runtime import new_work_folder
+from tickerchorus.runtime import new_work_folder, spread
 from tickerchorus.streaming import buzz, extract, prices, signals
 from tickerchorus.streaming.running import wait_for
 
@@ -56,4 +56,4 @@ def stream_latest_closes(spark: SparkSession, folder: str) -> DataFrame:
 def _arrivals(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     corpus = Corpus(spark, folder)
     annotate = corpus.scorer(model) if model else corpus.finder()
-    return annotate(usable_comments(corpus.stream("comments")))
+    return annotate(usable_comments(spread(corpus.stream("comments"), like=corpus.table("comments"))))

@@ -20,7 +20,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three shorten the time spent on building plans and compiling their code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -64,23 +67,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that has fewer splits than the cluster has cores.
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a file scan that has far fewer splits than the cluster has cores.
 
-    This helps small inputs and a few large gzip files. A big input is returned untouched.
+    This helps small inputs and a few large gzip files. A big input is returned untouched. A stream
+    is judged by ``like``, a batch scan of its files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
-def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at the session's full shuffle width.
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Adaptive execution merges small partitions, which is wrong for rows that are about to multiply.
-    """
-    conf = rows.sparkSession.conf
-    width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(width or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` at full width, for rows that are small now but about to multiply."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

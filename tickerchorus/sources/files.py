@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Location:
     """A place on local disk, HDFS or an object store. ``path`` is absolute and names the file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._file_system.makeQualified(self._path).toString()
@@ -29,6 +31,10 @@ class Location:
         """Create an empty file."""
         self._file_system.createNewFile(self._path)
 
+    def remove(self) -> None:
+        """Delete a folder. Only for one that the caller itself made, under a fresh name, in this run."""
+        self._file_system.delete(self._path, True)
+
     def signature(self) -> list[tuple[int, int, int]]:
         """File count, size and modification time: enough to notice that an input has changed."""
         signature = []
@@ -37,6 +43,31 @@ class Location:
             signature.append((content.getFileCount(), content.getLength(), status.getModificationTime()))
         return signature
 
+    def first_line(self, suffix: str = "") -> str | None:
+        """The first line of any one data file at or below this path, without listing all of them."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._file_system.getConf())
+        for file in self._data_files(self._matches(self.path), suffix):
+            codec, stream = codecs.getCodec(file), self._file_system.open(file)
+            try:
+                text = getattr(self._jvm, "java.io.InputStreamReader")(
+                    codec.createInputStream(stream) if codec else stream, "UTF-8"
+                )
+                line = getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+            finally:
+                stream.close()
+            if line:
+                return line.removeprefix("\N{BYTE ORDER MARK}")
+        return None
+
+    def _data_files(self, statuses, suffix: str) -> Iterator:
+        for status in statuses:
+            path = status.getPath()
+            if status.isDirectory():
+                children = self._file_system.listStatus(path)
+                visible = (child for child in children if not child.getPath().getName().startswith(("_", ".")))
+                yield from self._data_files(visible, suffix)
+            elif path.getName().endswith(suffix):
+                yield path
+
     def _matches(self, pattern: str) -> list:
-        statuses = self._file_system.globStatus(self._path_class(pattern)) or []
-        return [statuses[index] for index in range(len(statuses))]
+        return list(self._file_system.globStatus(self._path_class(pattern)) or [])

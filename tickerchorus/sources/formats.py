@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickerchorus.sources.files import Location
 from tickerchorus.sources.versions import current_path
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
@@ -17,6 +20,8 @@ GZIP_JSON_OPTIONS = {**JSON_OPTIONS, "compression": "gzip"}
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null anyway. Naming another null value keeps a quoted "" an empty string.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}
+# Among files with differing headers, the wanted columns must be within this many.
+MAX_MIXED_COLUMNS = 32
 
 
 class InputError(ValueError):
@@ -28,6 +33,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def require_paths(spark: SparkSession, paths: Collection[str]) -> None:
+    """Raise unless every path exists."""
+    if missing := [str(path) for path in paths if not Location(spark, path).exists()]:
+        raise InputError(f"Missing input: {', '.join(missing)}")
+
+
 def require_columns(found: Collection[str], required: Collection[str], source: object) -> None:
     """Raise unless every required column was found, in any case."""
     present = {name.lower() for name in found}
@@ -56,14 +67,15 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 class CsvFiles:
-    """CSV files with one common header, whose columns are found by name rather than by position."""
+    """The CSV files at or below some paths, whose columns are found by heading. ``header`` is that of the first."""
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], **listing_options: object):
+    def __init__(self, spark: SparkSession, paths: Sequence[str], suffix: str = ""):
+        require_paths(spark, paths)
         self._spark = spark
         self._paths = list(paths)
-        self._listing_options = listing_options
-        first_line = spark.read.options(**listing_options).text(self._paths).head()
-        self.header: list[str] = next(csv.reader([first_line.value])) if first_line else []
+        self._listing_options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+        first_lines = (Location(spark, path).first_line(suffix) for path in self._paths)
+        self.header: list[str] = next(csv.reader(filter(None, first_lines)), [])
 
     def read(
         self,
@@ -90,12 +102,34 @@ class CsvFiles:
         reader = self._spark.read.schema(layout).options(**_CSV_READING, **self._listing_options)
         rows = reader.csv(self._paths, enforceSchema=not nameable, mode="FAILFAST" if strict else "PERMISSIVE")
 
-        def column(field: StructField):
+        def column(field: StructField) -> Column:
             position = positions[field.name]
             return F.lit(None).cast(field.dataType) if position is None else F.col(quoted(names[position]))
 
         return rows.select(*(column(field).alias(field.name) for field in schema))
 
+    def read_mixed(self, schema: StructType, *, optional: Collection[str] = (), strict: bool = True) -> DataFrame:
+        """Like :meth:`read`, but each file may have a header of its own. Also returns each row's ``file``.
+
+        A header is recognized by naming all required columns, and is joined to the rows of its file.
+        """
+        width = max(len(self.header), MAX_MIXED_COLUMNS)
+        reader = self._spark.read.schema(", ".join(f"_c{index} string" for index in range(width)))
+        lines = reader.options(**_CSV_READING, **self._listing_options).csv(self._paths, header=False)
+        lines = lines.selectExpr("array(*) as cells", "_metadata.file_path as file")
+        required = [name for name in schema.names if name not in optional]
+        is_header = reduce(and_, (F.array_contains("cells", name).eqNullSafe(True) for name in required))
+        positions = F.struct(*(F.array_position("cells", name).cast("int").alias(name) for name in schema.names))
+        layouts = lines.where(is_header).groupBy("file").agg(F.min(positions).alias("layout"))
+        complaint = F.concat("file", F.lit(f" needs a header with the columns {', '.join(required)}."))
+        layout = F.coalesce("layout", F.raise_error(complaint))
+
+        def column(field: StructField) -> Column:
+            cell = F.get("cells", layout[field.name] - 1)
+            return (cell.cast if strict else cell.try_cast)(field.dataType).alias(field.name)
+
+        return lines.where(~is_header).join(layouts, "file", "left").select(*map(column, schema), "file")
+
     def _position(self, heading: str) -> int | None:
         if heading in self.header:
             return self.header.index(heading)

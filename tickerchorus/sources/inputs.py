@@ -7,6 +7,7 @@ lists, word lists and prices are CSV with a header.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from pathlib import PurePosixPath
 
@@ -109,12 +110,29 @@ def read_lexicon(spark: SparkSession, model: str, path: str) -> DataFrame:
     return read_list(spark, path, schemas.LEXICONS[model])
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Read adjusted closes as ``(date, ticker, close)``.
+def read_prices(
+    spark: SparkSession,
+    path: str,
+    tickers: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Read adjusted closes as ``(date, ticker, close)``, optionally for some tickers and an inclusive range of dates.
 
     A CSV file with neither a ``ticker`` nor a ``close`` column is a matrix with one column per
     ticker, the way download tools export it.
     """
+    prices = _read_all_prices(spark, path)
+    if tickers is not None:
+        prices = prices.where(F.col("ticker").isin(list(tickers)))
+    if start is not None:
+        prices = prices.where(F.col("date") >= start)
+    if end is not None:
+        prices = prices.where(F.col("date") <= end)
+    return prices
+
+
+def _read_all_prices(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         require_fields(spark, path, schemas.PRICES.names)
         return read_parquet(spark, path, schemas.PRICES)

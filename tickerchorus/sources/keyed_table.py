@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerchorus.sources import schemas
+from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import no_rows
 from tickerchorus.sources.versions import Version, finished_versions, publish
 
@@ -23,16 +24,28 @@ class KeyedTable:
     ``compact_after`` upserts a new snapshot is written, which bounds the work of a read.
     Writing a version number twice is harmless if the rows are the same, so a stream can use its
     batch id and replay a batch. Keys are never null, and there is one writer at a time.
+
+    A stream would pile up versions for ever. Without ``keep_history``, a compaction removes the
+    versions that this very object wrote and that are older than the snapshot before.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        *,
+        compact_after: int = 16,
+        keep_history: bool = True,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.keep_history = keep_history
+        self._written: dict[str, int] = {}
 
     def version(self) -> int | None:
         """The number of the last finished write, or None before the first."""
@@ -77,6 +90,8 @@ class KeyedTable:
         self._write(rows.select(*self.schema.names, *stamp), CHANGES, version)
         if len(earlier_changes) + 1 >= self.compact_after:
             self._write(self.read(version), SNAPSHOT, version)
+            if not self.keep_history:
+                self._remove_own_writes(before=snapshot.number)
 
     def rewrite(self, before: DataFrame, after: DataFrame, version: int | None = None) -> None:
         """Turn the stored rows ``before`` into ``after``, writing only what differs."""
@@ -100,4 +115,9 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*(version.path for version in changes))
 
     def _write(self, rows: DataFrame, label: str, version: int) -> None:
-        publish(self.spark, self.folder, rows.write.parquet, label=label, number=version)
+        self._written[publish(self.spark, self.folder, rows.write.parquet, label=label, number=version)] = version
+
+    def _remove_own_writes(self, before: int) -> None:
+        for path in [path for path, number in self._written.items() if number < before]:
+            Location(self.spark, path).remove()
+            del self._written[path]

@@ -31,12 +31,9 @@ def publish_model(rows: DataFrame, folder: str, model: str, schema: StructType,
 
 
 def publish_models(rows: DataFrame, folder: str, schema: StructType, label: str = DEFAULT_LABEL) -> str:
-    """Replace the output of all models, each in a folder of its own.
-
-    Rebalancing gives a small model a single file and splits a large one over several tasks.
-    """
-    balanced = rows.select("model", *schema.names).hint("rebalance", "model")
-    return publish(rows.sparkSession, folder, lambda path: write_csv(balanced, path, "model"), label=label)
+    """Replace the output of all models, each in a folder of its own."""
+    ordered = rows.select("model", *schema.names)
+    return publish(rows.sparkSession, folder, lambda path: write_csv(ordered, path, "model"), label=label)
 
 
 def read_models(
@@ -47,14 +44,18 @@ def read_models(
     optional: Collection[str] = (),
     strict: bool = True,
 ) -> DataFrame:
-    """Read every model's CSV files, with the model as the first column."""
+    """Read every model's CSV files, with the model as the first column. Handed-in files may differ in layout."""
     folders = folders if isinstance(folders, list | tuple) else [folders]
     paths = [path for folder in folders for path in _current_paths(spark, folder)]
-    files = CsvFiles(spark, paths, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = CsvFiles(spark, paths, ".csv")
     if not files.header:
         return no_rows(spark, schemas.schema(schemas.schema(model=schemas.STRING), schema))
-    rows = files.read(schema, optional=optional, strict=strict)
-    return rows.select(_model_named_by(F.col("_metadata.file_path")).alias("model"), *schema.names)
+    if all(re.search(f"/{VERSION_NAME}$", path) for path in paths):
+        rows = files.read(schema, optional=optional, strict=strict).withColumn("file", F.col("_metadata.file_path"))
+    else:
+        rows = files.read_mixed(schema, optional=optional, strict=strict)
+    owned = rows.withColumn("owner", _owner(F.col("file")))
+    return owned.select(_model_named_by(F.col("owner")).alias("model"), *schema.names)
 
 
 def _current_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -63,12 +64,18 @@ def _current_paths(spark: SparkSession, folder: str) -> list[str]:
     return [current_path(spark, path) for path in versioned_models or [folder]]
 
 
-def _model_named_by(file_uri: Column) -> Column:
-    without_part_file = F.regexp_replace(file_uri, rf"(/{VERSION_NAME})?/part-\d+-[^/]*$", "")
-    name = _unescape(F.substring_index(without_part_file, "/", -1))
-    return F.when(name.startswith("model="), _unescape(F.substr(name, F.lit(len("model=") + 1)))).otherwise(
-        F.regexp_replace(name, r"\.csv$", "")
-    )
+def _owner(file_uri: Column) -> Column:
+    """The last step of a path that is neither a part file nor a version."""
+    file, parent, grandparent = (F.substring_index(F.substring_index(file_uri, "/", -up), "/", 1) for up in (1, 2, 3))
+    is_version = parent.startswith("v0") & parent.rlike(f"^{VERSION_NAME}$")
+    return F.when(~file.rlike(r"^part-\d{5}"), file).when(is_version, grandparent).otherwise(parent)
+
+
+def _model_named_by(owner: Column) -> Column:
+    """Undo the escaping of the URI and, for a ``model=`` folder, also that of the folder's name."""
+    name = F.when(owner.contains("%"), _unescape(owner)).otherwise(owner)
+    stem = F.regexp_replace(name, r"\.csv$", "")
+    return F.when(owner.startswith("model="), _unescape(F.substr(name, F.lit(len("model=") + 1)))).otherwise(stem)
 
 
 def _unescape(text: Column) -> Column:

@@ -78,8 +78,8 @@ def _timed_mentions(named: DataFrame, *carried: str) -> DataFrame:
 
 
 def _window_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/windows", schemas.BUZZ, ["ticker", "window_start"])
+    return KeyedTable(spark, f"{folder}/windows", schemas.BUZZ, ["ticker", "window_start"], keep_history=False)
 
 
 def _run_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/runs", schemas.RUNS, [*bursts.TOPIC, "first_at"])
+    return KeyedTable(spark, f"{folder}/runs", schemas.RUNS, [*bursts.TOPIC, "first_at"], keep_history=False)

@@ -26,4 +26,4 @@ def read_latest_closes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _close_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/closes", schemas.QUOTES, ["ticker"])
+    return KeyedTable(spark, f"{folder}/closes", schemas.QUOTES, ["ticker"], keep_history=False)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerchorus import defaults
-from tickerchorus.jobs.upkeep import panel_table
 from tickerchorus.operators import signals
 from tickerchorus.operators.weights import portfolio_weights
 from tickerchorus.runtime import materialize
@@ -21,13 +20,13 @@ def start_monthly_sentiment(
 ) -> list[StreamingQuery]:
     """Upsert the monthly sums that each batch of scored comments changes."""
     spark = scored.sparkSession
-    panel = panel_table(spark, folder)
+    panel = _panel_table(spark, folder)
     return [start(spark, _changed_sums(scored, score).foreachBatch(panel.upsert), f"{folder}/checkpoint", interval)]
 
 
 def read_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions and sentiment per community, month and ticker so far."""
-    panel = signals.with_sentiment(panel_table(spark, folder).read())
+    panel = signals.with_sentiment(_panel_table(spark, folder).read())
     return panel.select(*signals.SIGNAL_KEY, "mentions", "sentiment_sum", "sentiment")
 
 
@@ -47,7 +46,7 @@ def start_portfolio_weights(
     months but no other community's. Only the communities in the batch are weighed again.
     """
     spark = scored.sparkSession
-    panel, published = panel_table(spark, folder), _weight_table(spark, folder)
+    panel, published = _panel_table(spark, folder), _weight_table(spark, folder)
 
     def publish_batch(changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
@@ -66,10 +65,14 @@ def read_portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
     return _weight_table(spark, folder).read()
 
 
+def _panel_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/sums", schemas.MONTHLY_SUMS, signals.SIGNAL_KEY, keep_history=False)
+
+
 def _weight_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/weights", schemas.WEIGHTS, signals.SIGNAL_KEY)
+    return KeyedTable(spark, f"{folder}/weights", schemas.WEIGHTS, signals.SIGNAL_KEY, keep_history=False)
 
 
-def _changed_sums(scored: DataFrame, score: str):
+def _changed_sums(scored: DataFrame, score: str) -> DataStreamWriter:
     sums = signals.monthly_sums(scored.withColumn(score, F.col(score).cast("double")), {score: score})
     return sums.select(schemas.MONTHLY_SUMS.names).writeStream.outputMode("update")
