@@ -68,7 +68,7 @@ def learn_symbol_sense(
         probability = F.col("probabilities")[1]
         return classifier.predict(rows).withColumns({"probability": probability, "predicted": probability >= 0.5})
 
-    annotated = usable.join(annotations, "comment_id", "left_semi")
+    annotated = usable.join(annotations.select("comment_id").distinct(), "comment_id", "left_semi")
     examples = materialize(uses(annotated).dropDuplicates(USE).join(labels, USE))
     classifier.train(examples.where("not held_out"), penalty=1.0)
     label, predicted = F.col("label"), F.col("predicted")

@@ -4,8 +4,9 @@ A month's value is proportional to the capital it starts with. So every month is
 for a capital of 1, and a running product of the monthly growth supplies the real capital. There is
 no loop over months or portfolios.
 
-After the weights are added up per ticker they are partitioned by portfolio once. All later windows
-and aggregates reuse that partitioning, so the daily rows are never shuffled.
+After the weights are added up per ticker, which bounds a portfolio to months times tickers, they are
+partitioned by portfolio once. Spark broadcasts the price side if it measures it to be small; all later
+windows and aggregates then reuse that partitioning, and the daily rows are never shuffled.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def comment_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     ``line_id`` beats the smaller.
     """
     newest = first_per_key(lines, ["comment_id"], [F.desc("retrieved_at"), F.desc("line_id")])
-    rivals = stored.join(lines, "comment_id", "left_semi").select(
+    rivals = stored.join(lines.select("comment_id").distinct(), "comment_id", "left_semi").select(
         "comment_id", F.struct("retrieved_at", "line_id", "action").alias("stored")
     )
     rival = F.col("stored")

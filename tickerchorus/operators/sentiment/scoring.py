@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.functions import text
@@ -34,30 +33,47 @@ class Scorer:
     def __init__(self, lexicons: Lexicons):
         if not lexicons:
             raise ValueError("Scoring needs at least one word list.")
-        self._models = [MODELS[model] if isinstance(model, str) else model for model in lexicons]
-        entries = [model.entries(lexicon) for model, lexicon in zip(self._models, lexicons.values())]
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        fields = [F.max(name).alias(name) for name in stacked.columns if name != "word"]
-        self._table = WordTable(stacked.groupBy("word").agg(*fields), lower_case=True)
+        models = [MODELS[model] if isinstance(model, str) else model for model in lexicons]
+        entries = [model.entries(lexicon) for model, lexicon in zip(models, lexicons.values())]
+        self._table, (self._tallies, self._results) = concurrently(
+            entries[0].sparkSession, partial(_merged_table, entries), partial(_rules, models)
+        )
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """Add every model's columns. A comment without hits, or without a body, scores 0."""
-        reading = Reading(F.coalesce("body", F.lit("")), F.col("_words"), F.col("_matches"))
-        tokens = F.concat("_parts", text.words(reading.body))
+        # The parts of words with an apostrophe are looked up too, ahead of the whole words.
+        with_parts = comments.withColumn("_parts", text.word_parts(_body()))
         whole_words = computed_once(
             F.size("_parts"), lambda parts: F.filter("_matches", lambda match: match["position"] >= parts)
         )
-        tallies = {f"_{model.name}": model.tally(reading) for model in self._models}
-        results = reduce(or_, (model.results(reading, F.col(f"_{model.name}")) for model in self._models))
         return (
-            self._table.with_matches(comments.withColumn("_parts", text.word_parts(reading.body)), tokens, "_matches")
+            self._table.with_matches(with_parts, F.concat("_parts", text.words(_body())), "_matches")
             .withColumn("_words", whole_words)
-            .withColumns(tallies)
-            .withColumns(results)
-            .drop("_parts", "_matches", "_words", *tallies)
+            .withColumns(self._tallies)
+            .withColumns(self._results)
+            .drop("_parts", "_matches", "_words", *self._tallies)
         )
 
 
+def _body() -> Column:
+    return F.coalesce("body", F.lit(""))
+
+
+def _merged_table(entries: list[DataFrame]) -> WordTable:
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
+    fields = [F.max(name).alias(name) for name in stacked.columns if name != "word"]
+    return WordTable(stacked.groupBy("word").agg(*fields), lower_case=True)
+
+
+def _rules(models: list[Model]) -> tuple[dict[str, Column], dict[str, Column]]:
+    reading = Reading(_body(), F.col("_words"), F.col("_matches"))
+    tallies, results = {}, {}
+    for model in models:
+        tallies[f"_{model.name}"] = model.tally(reading)
+        results |= model.results(reading, F.col(f"_{model.name}"))
+    return tallies, results
+
+
 class TickerScorer:
     """Finds tickers first and then scores only the comments that name one."""
 

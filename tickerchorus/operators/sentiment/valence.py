@@ -99,4 +99,4 @@ def _shares(tokens: Column, hits: Column) -> dict[str, Column]:
         "neg": F.size(blame) - array_sum(blame),
     }
     whole = reduce(add, parts.values())
-    return {name: F.round(F.coalesce(F.try_divide(part, whole), F.lit(0.0)), 3) for name, part in parts.items()}
+    return {name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, part in parts.items()}

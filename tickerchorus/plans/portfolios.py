@@ -90,6 +90,12 @@ def portfolio_risk(spark: SparkSession, folder: str) -> DataFrame:
     return performance.portfolio_risk(_backtest(spark, folder, missing="renormalize"))
 
 
+def benchmark_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each portfolio's beta and alpha against every benchmark, which tell skill from a bet on the market."""
+    allocations, prices = _tables(spark, folder)
+    return performance.benchmark_exposure(Backtest(allocations, prices, missing="renormalize"), prices)
+
+
 def return_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each portfolio's gain by ticker, with market moves apart from money lost to missing prices."""
     return performance.return_attribution(_backtest(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerchorus.operators.comments import keyed_sample, usable_comments
 from tickerchorus.operators.sentiment import model_scores, score_columns, score_comments
+from tickerchorus.operators.sentiment.valence import ValenceModel
 from tickerchorus.operators.symbols import explode_mentions
 from tickerchorus.plans.corpus import Corpus
 from tickerchorus.reports import agreement, quality, vocabulary
@@ -43,6 +44,13 @@ def valence_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("comment_id", F.col("valence_hits").alias("hits"), "compound")
 
 
+def valence_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every usable comment is positive, neutral and negative, which tells mixed from bland."""
+    corpus = Corpus(spark, folder)
+    scored = score_comments(corpus.usable(), {ValenceModel(shares=True): corpus.table("valence_lexicon")})
+    return scored.select("comment_id", "pos", "neu", "neg", "compound")
+
+
 def polarity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable comment's mean word polarity."""
     scored = _all_scored(Corpus(spark, folder), "polarity")

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerchorus.operators.backtest import Backtest
+from tickerchorus.operators.comments import Selection, select_comments
 from tickerchorus.operators.sentiment import score_columns
-from tickerchorus.operators.signals import eligible_signals
+from tickerchorus.operators.signals import eligible_signals, monthly_sums, top_signals
+from tickerchorus.operators.weights import smoothed_weights
 from tickerchorus.plans.corpus import Corpus
-from tickerchorus.reports import experiments, predictiveness
+from tickerchorus.reports import experiments, performance, predictiveness
 from tickerchorus.runtime import materialize
 
 
+def study_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The study's table of results: each model's return per community, and its excess over every benchmark."""
+    corpus = Corpus(spark, folder)
+    scored = corpus.scorer()(select_comments(corpus.usable(), Selection(fraction=1.0)))
+    weights = smoothed_weights(top_signals(eligible_signals(monthly_sums(scored, score_columns()))))
+    return performance.return_summary(Backtest(materialize(weights), corpus.table("prices")), corpus.table("prices"))
+
+
 def smoothing_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How concentration and return change with the smoothing factor."""
     corpus = Corpus(spark, folder)

@@ -48,6 +48,34 @@ def portfolio_risk(backtest: Backtest) -> DataFrame:
     )
 
 
+def benchmark_exposure(
+    backtest: Backtest, prices: DataFrame, benchmarks: Sequence[str] = defaults.BENCHMARKS
+) -> DataFrame:
+    """Regress each portfolio's daily returns on each benchmark's, to see how much is just market exposure.
+
+    ``beta`` is the slope and ``alpha`` the annualized intercept. Only steps within a month count, since
+    nothing is held between months, and only if the benchmark has a close on both days.
+    """
+    by_date = Window.partitionBy(*backtest.keys, F.trunc("date", "month")).orderBy("date")
+    previous = F.lag("value").over(by_date)
+    steps = backtest.curves().select(
+        *backtest.keys,
+        F.lag("date").over(by_date).alias("start_date"),
+        F.col("date").alias("end_date"),
+        F.when(previous > 0, relative_change(previous, F.col("value"))).alias("change"),
+    )
+    both = ("change", "benchmark_return")
+    return (
+        with_benchmark_returns(steps, prices, benchmarks)
+        .groupBy(*backtest.keys, "benchmark")
+        .agg(
+            F.regr_count(*both).alias("days"),
+            F.regr_slope(*both).alias("beta"),
+            (F.regr_intercept(*both) * TRADING_DAYS_PER_YEAR).alias("alpha"),
+        )
+    )
+
+
 def rolling_window_returns(backtest: Backtest, prices: DataFrame, months: int = 6, market: str = "SPY") -> DataFrame:
     """The return of every run of ``months`` consecutive traded months, beside the market's."""
     in_order = Window.partitionBy(*backtest.keys).orderBy("trade_month")

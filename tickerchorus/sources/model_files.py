@@ -6,6 +6,7 @@ Jobs write one ``model=NAME`` folder per model. Readers also take handed-in file
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
