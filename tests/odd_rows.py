@@ -15,12 +15,13 @@ from tickerchorus.sources.dataset import TABLES
 RETRIEVED = datetime(2024, 3, 31, 23, 59, 59, 999_999, UTC)
 FETCHED = datetime(2025, 2, 27, 1, 2, 3, 4, UTC)
 COMMUNITIES = ["", " stocks", 'a,"b"\\', "two\nlines", "50%/ü", "null"]
+NOT_ONE_OBJECT = ["{} x", "{}{}", "{},{}", "{}]", "[{}]", "{'a':1}"]
 BODIES = [
     "QAAA is SUPERB but $QBBB isn't very superb!!!!!",
     "QAAA's 'gains' weren't gains' losses, ' '' superb",
     "NOT SUPERB, QAAA GAINS",
-    "éQAAA QAAA² QAAA_ \U0001d400QAAA but QBBB́ is superb",
-    "Keen İt QAAA superb yet superb however dismal",
+    "éQAAA QAAA² QAAA_ \U0001d400QAAA but QBBB\u0301 is superb",
+    "\u212aeen İt QAAA superb yet superb however dismal",
     "NA or QCCC, never not superb",
     "🚀" * 10,
     " " * 11,
@@ -48,7 +49,7 @@ def _line(line_id: int, comment_id: int, line: str | None, retrieved_at: datetim
 
 
 def _record(**fields) -> str:
-    return json.dumps({"body": "QCCC gains\r\n  again", "subreddit": "stocks", "year": 2024, "month": 4, **fields})
+    return json.dumps({"body": "QCCC gains\r\n\u2028 again", "subreddit": "stocks", "year": 2024, "month": 4, **fields})
 
 
 def _rows(columns: str, *values: tuple) -> list[dict]:
@@ -76,7 +77,7 @@ ROWS = {
         _line(6, 51, _record(score="5", archived="true", author=12, created_utc=1709251200.5, extra={"year": 1})),
         _line(7, 52, _record(year=2**40, month=4.0)),
         _line(8, 53, " {} "),
-        *(_line(20 + index, 54, line) for index, line in enumerate(["{} x", "{}{}", "{},{}", "{}]", "[{}]", "{'a':1}"])),
+        *(_line(20 + index, 54, line) for index, line in enumerate(NOT_ONE_OBJECT)),
     ],
     "annotations": _rows(
         "comment_id reviewer symbol is_stock stance",
@@ -85,8 +86,12 @@ ROWS = {
         (1, "first", "QAAA", None, 7),
         (30, "first", "QAAA", True, 1),
     ),
-    "listings": _rows("symbol exchange", (" qaaa\t", "east"), ("QBBB ", "west"), ("QCCC", "east"), ('Q,"', "west")),
-    "tone_dictionary": _rows("word positive negative", ("gain", 1, None), ("Gain", 0, 0), ("ed", 0, 5), ("a", 3, 3), ("isn", 0, 1)),
+    "listings": _rows(
+        "symbol exchange", ("\u00a0qaaa\t", "east"), ("QBBB\u2028", "west"), ("QCCC", "east"), ('Q,"', "west")
+    ),
+    "tone_dictionary": _rows(
+        "word positive negative", ("gain", 1, None), ("Gain", 0, 0), ("ed", 0, 5), ("a", 3, 3), ("isn", 0, 1)
+    ),
     "valence_lexicon": _rows(
         "word valence boost negator contrast",
         ("superb", 3.1, 0.1, None, None),

@@ -13,8 +13,8 @@ from tickerchorus.operators.prices import forward_moves
 from tickerchorus.sources import schemas
 
 DATES = [date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 28)]
-CLOSES = [(day, ticker, close) for ticker, row in (("AAA", (10, 11, 13, 14)), ("BBB", (20, 19, 20, 21))) for day, close in zip(DATES, row)]
-WEIGHTS = [("m", "s", 2024, month, *held) for month, held in ((1, ("AAA", 0.6)), (1, ("BBB", 0.4)), (2, ("aaa", 50)), (2, ("BBB", 50)))]
+CLOSES = [*zip(DATES, ["AAA"] * 4, (10, 11, 13, 14)), *zip(DATES, ["BBB"] * 4, (20, 19, 20, 21))]
+WEIGHTS = [("m", "s", 2024, *row) for row in ((1, "AAA", 0.6), (1, "BBB", 0.4), (2, "aaa", 50), (2, "BBB", 50))]
 
 
 def backtest(spark, weights, closes, **options):
@@ -37,10 +37,11 @@ def test_a_missing_entry_price(spark, missing, expected):
     assert values(backtest(spark, WEIGHTS, closes, missing=missing).curves()) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("lag, months", [(None, [date(2024, 2, 1), date(2024, 3, 1)]), (1, [date(2024, 1, 1), date(2024, 3, 1)])])
+@pytest.mark.parametrize("lag, months", [(None, [2, 3]), (1, [1, 3])])
 def test_the_lag_over_a_year_end_and_a_skipped_month(spark, lag, months):
     weights = [("m", "s", 2023, 12, "AAA", 1), ("m", "s", 2024, 2, "AAA", 1)]
-    assert [row.trade_month for row in sorted(backtest(spark, weights, CLOSES, lag_months=lag).schedule().collect())] == months
+    schedule = sorted(backtest(spark, weights, CLOSES, lag_months=lag).schedule().collect())
+    assert [row.trade_month for row in schedule] == [date(2024, month, 1) for month in months]
 
 
 def test_an_unknown_gap_rule_is_refused(spark):
@@ -105,7 +106,8 @@ def test_a_series_without_a_first_level_is_never_rebased(spark):
     first, second = DATES[:2]
     points = [("m", "early", first, 50.0), ("m", "early", second, 75.0), ("m", "late", second, 10.0)]
     curves = table(spark, "model string, subreddit string, date date, value double", points)
-    prices = table(spark, schemas.PRICES, [(first, "UP", 2), (second, "UP", 4), (DATES[2], "UP", 9), (second, "GAP", 3)])
+    closes = [(first, "UP", 2), (second, "UP", 4), (DATES[2], "UP", 9), (second, "GAP", 3)]
+    prices = table(spark, schemas.PRICES, closes)
     assert_same_rows(
         compare_to_benchmarks(curves, prices, ["UP", "GAP", "NONE"]).select("series", "level", "rebased"),
         [

@@ -61,8 +61,8 @@ def test_parsed_and_broken_lines_partition_the_input(spark):
     whole = json.dumps({"body": 'a "quoted" } brace\\', "nested": {"list": [1, {}]}, "score": 1})
     good = [whole, f" {whole}\r\n", "{}", '{"score":1,"score":1}', '{"_seal":[]}']
     cut_off = [whole[:end] for end in range(len(whole))]
-    other = [None, " ", "null", "5", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]', "{'a':1}", '{"a":NaN}']
-    other += ['{"a":1,}', '{"a":01}', '{"a":"raw\ttab"}', '{"a":"\\x"}']
+    other = [None, " ", "null", "5", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]']
+    other += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"raw\ttab"}', '{"a":"\\x"}']
     lines = table(spark, "line string", [(line,) for line in good + cut_off + other])
     assert_same_rows(archive.parse_lines(lines).select("line"), [(line,) for line in good])
     assert_same_rows(archive.broken_lines(lines).select("line"), [(line,) for line in cut_off + other])

@@ -6,6 +6,7 @@ import re
 from datetime import date
 
 import numpy as np
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ def applied(spark, kind, values, expression):
     return [row[0] for row in rows.select(expression(F.col("x"))).collect()]
 
 
-@given(st.lists(st.text("ABCab$ _'1é²́\n🚀\U0001d400\U0001d7d8", max_size=14), min_size=150, max_size=200))
-@example(["$AAA and AAA, BBB's", "AAABBB AAA_x AAA2 2AAA", "éAAA AAAé AAA²", "🚀AAA🚀", "\U0001d400AAA", "AAÁ"])
+@given(st.lists(st.text("ABCab$ _'1é²\u0301\n🚀\U0001d400\U0001d7d8", max_size=14), min_size=150, max_size=200))
+@example(["$AAA and AAA, BBB's", "AAABBB AAA_x AAA2 2AAA", "éAAA AAAé AAA²", "🚀AAA🚀", "\U0001d400AAA", "AAA\u0301"])
 def test_symbol_boundaries_are_those_of_python(spark, bodies):
     found = applied(spark, "string", bodies, lambda body: F.struct(text.symbol_candidates(body), text.cashtags(body)))
     assert [tuple(pair) for pair in found] == [
@@ -39,7 +40,7 @@ def test_words_keep_apostrophes_and_parts_split_at_them(spark):
 
 
 def test_symbols_lose_any_white_space_at_their_ends(spark):
-    assert applied(spark, "string", ["  brk b\t\n", " ", None], text.normalize_symbol) == ["BRK B", "", None]
+    assert applied(spark, "string", ["\u00a0 brk b\t\n", "\u2003", None], text.normalize_symbol) == ["BRK B", "", None]
 
 
 def test_rounding_matches_numpy_for_every_five_digit_weight(spark):
@@ -63,10 +64,12 @@ def test_correlation_with_a_constant_is_null(spark):
     assert rows.agg(numeric.correlation(F.col("x"), F.col("y"))).first()[0] is None
 
 
-def test_keyed_draw_is_the_start_of_an_md5_digest(spark):
-    keys = [1234, -5, 2**63 - 1]
-    expected = [int(hashlib.md5(f"30:{key}".encode()).hexdigest()[:8], 16) / 2**32 for key in keys]
-    assert applied(spark, "long", keys, lambda key: numeric.keyed_draw(key, F.lit(30))) == expected
+@pytest.mark.parametrize("key", [1234, -5, 2**63 - 1])
+def test_a_key_is_drawn_once_the_fraction_exceeds_the_start_of_its_md5_digest(spark, key):
+    draw = int(hashlib.md5(f"30:{key}".encode()).hexdigest()[:8], 16) / 2**32
+    fractions = [0, draw, math.nextafter(draw, 1), 1]
+    drawn = applied(spark, "long", [key], lambda x: F.array(*(numeric.is_drawn(x, F.lit(30), f) for f in fractions)))
+    assert drawn == [[False, False, True, True]]
 
 
 def test_only_plain_digits_are_a_time_and_dates_are_in_utc(spark):

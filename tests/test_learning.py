@@ -31,7 +31,8 @@ def labelled_corpus(spark, *examples):
     """Made-up comments from ``(body, month, stance)``, each with one hand label."""
     comments = [(index, body, 2024, month) for index, (body, month, _) in enumerate(examples)]
     labels = [{"comment_id": index, "stance": label} for index, (*_, label) in enumerate(examples)]
-    return table(spark, "comment_id long, body string, year int, month int", comments), table(spark, schemas.ANNOTATIONS, labels)
+    usable = table(spark, "comment_id long, body string, year int, month int", comments)
+    return usable, table(spark, schemas.ANNOTATIONS, labels)
 
 
 def test_stance_beats_the_commonest_label_on_held_out_months(spark, tables, folder):
@@ -92,10 +93,12 @@ def test_the_forecast_is_the_ridge_solution_on_the_training_months(spark, tables
     training, testing = ~held_out & ~np.isnan(growth), held_out & ~np.isnan(growth)
     solution = np.linalg.lstsq(np.vstack([design[training], np.eye(5)[1:]]), np.append(growth[training], [0] * 4))[0]
     predicted = design @ solution
-    assert_same_rows(learned.return_forecast(spark, tables), [(*row[:5], value) for row, value in zip(rows, predicted.tolist())])
+    expected = [(*row[:5], value) for row, value in zip(rows, predicted.tolist())]
+    assert_same_rows(learned.return_forecast(spark, tables), expected)
     saved = spark.read.parquet(current_path(spark, f"{folder}/coefficients"))
     assert [row.coefficient for row in saved.collect()] == pytest.approx(solution)
-    errors = [np.sqrt(np.mean((growth[testing] - guess) ** 2)) for guess in (predicted[testing], growth[training].mean())]
+    guesses = (predicted[testing], growth[training].mean())
+    errors = [np.sqrt(np.mean((growth[testing] - guess) ** 2)) for guess in guesses]
     assert read_report(spark, folder).first() == pytest.approx((testing.sum(), *errors))
 
 

@@ -20,7 +20,8 @@ def assert_solves_pagerank(result, links):
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in links:
         weights[place[a], place[b]] = weights[place[b], place[a]] = weight
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    size = len(nodes)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(0), np.full(size, 0.15 / size))
     rows = sorted(result.collect())
     assert [row[:3] for row in rows] == list(zip(nodes, (weights > 0).sum(0), weights.sum(0)))
     np.testing.assert_allclose([row.centrality for row in rows], exact, rtol=1e-9)

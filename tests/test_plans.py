@@ -1,25 +1,31 @@
 """The shape of the physical plans, which decides whether they scale."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan, write_text
+from tests.support import physical_plan, write_parquet, write_text
 from tickerchorus.operators.comments import select_comments
 from tickerchorus.plans.catalog import QUERIES
+from tickerchorus.runtime import spread
 from tickerchorus.sources import inputs, schemas
 
 
-@pytest.fixture
-def plan_of(spark, tables):
-    """Plan a query the way it is planned for an input with many splits."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-    yield lambda name: physical_plan(QUERIES[name](spark, tables))
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.fixture(scope="module")
+def plan_of(spark, tables, tmp_path_factory):
+    """Plan a query on comments that are stored evenly over many files, as a large archive is."""
+    folder = tmp_path_factory.mktemp("balanced")
+    shutil.copytree(tables, folder, ignore=shutil.ignore_patterns("comments.parquet"), dirs_exist_ok=True)
+    comments = spark.read.parquet(f"{tables}/comments.parquet")
+    comments.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/comments.parquet")
+    return lambda name: physical_plan(QUERIES[name](spark, str(folder)))
 
 
 @pytest.mark.parametrize(
-    "name, shuffles", [("keyed_comment_sample", 0), ("scored_mentions", 0), ("monthly_sentiment", 1), ("mention_spikes", 2)]
+    "name, shuffles",
+    [("keyed_comment_sample", 0), ("scored_mentions", 0), ("monthly_sentiment", 1), ("mention_spikes", 2)],
 )
 def test_text_is_scanned_once_in_the_jvm_and_never_shuffled(plan_of, name, shuffles):
     plan = plan_of(name)
@@ -44,11 +50,22 @@ def test_daily_values_are_never_shuffled(plan_of):
     assert found and "Exchange" not in above_daily_rows
 
 
-@pytest.mark.parametrize("name", ["lag_sweep", "return_summary", "price_window", "mention_forward_returns", "model_pick_overlap"])
+@pytest.mark.parametrize(
+    "name", ["lag_sweep", "return_summary", "price_window", "mention_forward_returns", "model_pick_overlap"]
+)
 def test_no_nested_loops_and_no_single_partition(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(name))
 
 
+def test_a_flood_of_copies_in_one_small_file_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for index, copies in enumerate([50_000] + [10] * (2 * cores)):
+        write_parquet(tmp_path / f"{index}.parquet", schemas.EXTRACT, [{"body": "the same text"}] * copies)
+    shares = spread(spark.read.parquet(str(tmp_path))).groupBy(F.spark_partition_id()).count()
+    largest, total = shares.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 2 * total / cores
+
+
 def test_selection_prunes_months_and_pushes_filters_into_the_scan(spark, tmp_path):
     write_text(tmp_path / "year=2024/month=1/comments.json", "{}\n")
     plan = physical_plan(select_comments(inputs.read_records(spark, str(tmp_path), schemas.ARCHIVE)))

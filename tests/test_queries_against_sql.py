@@ -22,4 +22,5 @@ def test_symbol_universe(spark, tables):
 def test_signal_panels_of_all_models(spark, tables):
     panels = signal_panel(materialize(Corpus(spark, tables).sums())).collect()
     for model in ("dictionary", "valence", "polarity"):
-        assert_same_rows([row[1:] for row in panels if row.model == model], sql_result(f"{model}_signals", tables).fetchall())
+        expected = sql_result(f"{model}_signals", tables).fetchall()
+        assert_same_rows([row[1:] for row in panels if row.model == model], expected)

@@ -138,14 +138,14 @@ def test_empty_word_lists_score_zero(bodies, lexicons):
 
 
 def test_a_huge_text_is_scored_whole_and_in_linear_time(spark, lexicons):
-    essay = spark.range(1).select(F.concat(F.repeat(F.lit("ISN'T GOOD "), F.col("id").cast("int") + 100_000), F.lit("but bad")))
+    essay = spark.range(100_000, 100_001).select(F.concat(F.repeat(F.lit("ISN'T GOOD "), "id"), F.lit("but bad")))
     started = time.monotonic()
     row = score_comments(essay.toDF("body"), lexicons).drop("body").first()
     assert (row.positive, row.negative, row.valence_hits, row.polarity_hits) == (100_000, 1, 100_001, 100_001)
     assert time.monotonic() - started < 60
 
 
-def test_lists_over_the_broadcast_limit_are_joined_with_the_same_result(spark, bodies, lexicons, scored, tiny_broadcast_limit):
+def test_lists_over_the_limit_are_joined_with_the_same_result(spark, bodies, lexicons, scored, tiny_broadcast_limit):
     joined = score_comments(bodies, lexicons)
     assert "Join" in physical_plan(joined)
     assert_same_rows(joined, [scored[row.body] for row in bodies.collect()])

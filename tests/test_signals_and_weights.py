@@ -43,7 +43,8 @@ def test_overall_totals_include_ineligible_communities_and_means_skip_nulls(spar
     rows = [("big", 2024, 1, ["A"], 0.5)] * 9 + [("big", 2024, 1, ["A"], None), ("big", 2024, 2, ["A"], None)]
     panel = signals.signal_panel(sums_of(spark, [*rows, ("small", 2024, 1, ["A"], -1.0)]))
     assert_same_rows(
-        panel, [("m", "big", 2024, 1, "A", 10, 0.5, 11, 4.5, 12, 3.5), ("m", "big", 2024, 2, "A", 1, None, 11, 4.5, 12, 3.5)]
+        panel,
+        [("m", "big", 2024, 1, "A", 10, 0.5, 11, 4.5, 12, 3.5), ("m", "big", 2024, 2, "A", 1, None, 11, 4.5, 12, 3.5)],
     )
 
 

@@ -20,7 +20,8 @@ from tickerchorus.sources.model_files import publish_model, publish_models, read
 from tickerchorus.sources.versions import current_path, finished_versions, publish, publish_parquet
 
 # Made-up text that CSV and JSON writers tend to damage.
-AWKWARD = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "null", "#x", "🚀 "]
+AWKWARD = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "null", "#x"]
+AWKWARD += ["two\nlines", "cr\r\nlf\r", "🚀\u2028"]
 PAIR = schemas.schema(key=schemas.STRING, value=schemas.DOUBLE)
 WEIGHT_HEADER = "subreddit,year,month,ticker,weight\n"
 
@@ -38,7 +39,7 @@ def test_the_key_column_of_a_listing_is_found_by_heading_or_comes_first(spark, t
     texts = {
         "upper.csv": 'Name,Symbol\r\n"Acme, Inc.",AAA\r\n',
         "both.csv": "Symbol,symbol\nwrong,NA\n",
-        "first one.csv": "﻿ACT.Code,Name\nCCC,Acme\n",
+        "first one.csv": "\ufeffACT.Code,Name\nCCC,Acme\n",
     }
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b",Symbol\n0,DDD\n"))
     paths = [write_text(tmp_path / name, text) for name, text in texts.items()]
@@ -73,7 +74,8 @@ def test_a_file_stem_names_the_model(spark, tmp_path):
     for name in names:
         write_text(tmp_path / f"{name}.csv", WEIGHT_HEADER + "s,2024,1,AAA,1\n")
     write_text(tmp_path / "notes.txt", "not a weight file")
-    assert_same_rows(read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS), [(n, "s", 2024, 1, "AAA", 1.0) for n in names])
+    found = read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS)
+    assert_same_rows(found, [(name, "s", 2024, 1, "AAA", 1.0) for name in names])
 
 
 def test_files_in_one_folder_may_order_their_columns_differently(spark, tmp_path):
@@ -86,6 +88,15 @@ def test_files_in_one_folder_may_order_their_columns_differently(spark, tmp_path
         read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS).collect()
 
 
+def test_a_large_weight_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    write_text(tmp_path / "large.csv", WEIGHT_HEADER + "a rather long name of a community,2024,1,AAA,1\n" * 200_000)
+    assert read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS).rdd.getNumPartitions() > 1
+    odd = write_text(tmp_path / "odd.csv", WEIGHT_HEADER + '"two\nlines",2024,1,AAA,unreadable\n')
+    assert_same_rows(
+        read_models(spark, odd, schemas.TARGET_WEIGHTS, strict=False), [("odd", "two\nlines", 2024, 1, "AAA", None)]
+    )
+
+
 def test_any_model_name_survives_publishing(spark, tmp_path):
     rows = [(model, "k", 1.0) for model in ("007", "a/b=c", "50% +", "x.csv", "[*]")]
     models = table(spark, "model string, key string, value double", rows)

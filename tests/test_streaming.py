@@ -1,11 +1,13 @@
 """Streaming jobs give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
 import random
+import uuid
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import ArrayType
 
 from tests.support import assert_matches_sql, assert_same_rows, sql_result, write_parquet
 from tickerchorus.operators.comments import usable_comments
@@ -23,7 +25,7 @@ NAMED = schemas.schema(
     year=schemas.INT,
     month=schemas.INT,
     created_at=schemas.TIMESTAMP,
-    tickers=schemas.T.ArrayType(schemas.STRING),
+    tickers=ArrayType(schemas.STRING),
     mood=schemas.DOUBLE,
 )
 
@@ -85,7 +87,7 @@ def deliver_with_a_crash(spark, tables, tmp_path, monkeypatch):
 def test_comment_streams_survive_a_crash(spark, tables, deliver_with_a_crash, statement, model, start, read):
     corpus = Corpus(spark, tables)
     annotate = corpus.scorer(model) if model else corpus.finder()
-    folder = deliver_with_a_crash("comments", lambda rows, folder: start(annotate(usable_comments(rows)), folder=folder))
+    folder = deliver_with_a_crash("comments", lambda rows, **options: start(annotate(usable_comments(rows)), **options))
     assert_matches_sql(read(spark, folder), statement, tables)
 
 
@@ -116,7 +118,7 @@ def test_the_extract_drops_redeliveries_across_restarts_and_replays(spark, table
 
 def feeder(spark, tmp_path, start):
     def feed(*rows):
-        write_parquet(tmp_path / "inbox.parquet" / f"{len(list(tmp_path.glob('inbox.parquet/*')))}.parquet", NAMED, rows)
+        write_parquet(tmp_path / "inbox.parquet" / f"{uuid.uuid4()}.parquet", NAMED, rows)
         wait_for(start(stream_records(spark, f"{tmp_path}/inbox.parquet", NAMED), folder=str(tmp_path)))
 
     return feed

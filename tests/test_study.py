@@ -54,7 +54,8 @@ def run(command, **options):
 def test_the_stages_one_by_one(spark, files, tmp_path):
     out = tmp_path / "out"
     run("extract", archive=files["archive"], fraction=1, output=out / "extract")
-    run("score", comments=out / "extract", listings=files["listings"], dictionary=files["dictionary"], output=out / "panels")
+    lists = {name: files[name] for name in ("listings", "dictionary")}
+    run("score", comments=out / "extract", **lists, output=out / "panels")
     run("rank", panels=out / "panels", output=out / "picks")
     run("weigh", picks=out / "picks", output=out / "weights")
     run("backtest", weights=out / "weights", prices=files["prices"], benchmarks="SPY", output=out / "comparison")

@@ -46,7 +46,8 @@ def test_ingest_divides_by_month_quarantines_and_can_be_rerun(spark, tmp_path):
 
 def test_comment_deliveries_may_come_in_any_order_and_again(spark, tmp_path):
     stored = stored_comments(tmp_path, "tie", "old")
-    first = delivery(tmp_path, "a", line(1, 0, 5, "loses"), line(2, 1, 6, "loses"), line(3, 2, 1, "loses"), (4, 0, at(9), ""))
+    blank = (4, 0, at(9), "")
+    first = delivery(tmp_path, "a", line(1, 0, 5, "loses"), line(2, 1, 6, "loses"), line(3, 2, 1, "loses"), blank)
     second = delivery(tmp_path, "b", line(5, 1, 6, "edit"), line(6, 2, 2, "new"), line(7, 0, 4, "loses"))
     for name, order in (("forward", [first, second, first]), ("backward", [second, first])):
         for lines in order:
@@ -73,7 +74,8 @@ def test_price_deliveries_may_come_in_any_order_and_again(spark, tmp_path):
         merged.read().select("ticker", "close", "previous_close", "action"),
         [("A", 4.0, 1.0, "restated"), ("B", 2.0, 2.0, "kept"), ("C", 3.0, None, "inserted")],
     )
-    assert_same_rows(upkeep.quote_quarantine(spark, str(tmp_path)).read().select("reason"), [("no ticker",), ("unusable close",)])
+    quarantined = upkeep.quote_quarantine(spark, str(tmp_path)).read()
+    assert_same_rows(quarantined.select("reason"), [("no ticker",), ("unusable close",)])
 
 
 def test_a_refresh_scores_only_changed_comments_and_catches_up_on_several_merges(spark, tmp_path):
@@ -102,7 +104,8 @@ def test_a_refresh_scores_only_changed_comments_and_catches_up_on_several_merges
 
 
 def test_unusable_weights_are_quarantined_with_a_reason(spark, tmp_path):
-    rows = [("m", None, 2024, 1, "A", 1), ("m", "s", 2024, 13, "A", 1), ("m", "s", 2024, 1, "A", None), ("m", "s", 2024, 1, "A", 1)]
+    rows = [("m", None, 2024, 1, "A", 1), ("m", "s", 2024, 13, "A", 1), ("m", "s", 2024, 1, "A", None)]
+    rows.append(("m", "s", 2024, 1, "A", 1))
     weights = write_parquet(tmp_path / "weights.parquet", schemas.ALLOCATIONS, rows)
     prices = write_parquet(tmp_path / "prices.parquet", schemas.PRICES, [])
     assert_same_rows(upkeep.check_allocations(spark, weights, prices, str(tmp_path)), [("m", 4, 3, 0, 0, 1, 1, 0)])

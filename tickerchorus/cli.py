@@ -71,7 +71,7 @@ OPTIONS: dict[str, dict] = {
     "prices": _path("adjusted daily closes"),
     "communities": {"nargs": "*", "default": defaults.COMMUNITIES, "help": "communities to take; name none for all"},
     "only": {"nargs": "+", "metavar": "COMMUNITY", "help": "communities to backtest (default: all)"},
-    "first-month": {"type": _month, "default": defaults.FIRST_MONTH, "metavar": "YYYY-MM", "help": "start of the period"},
+    "first-month": {"type": _month, "default": defaults.FIRST_MONTH, "metavar": "YYYY-MM", "help": "period's start"},
     "last-month": {"type": _month, "default": defaults.LAST_MONTH, "metavar": "YYYY-MM", "help": "its end, inclusive"},
     "fraction": _setting(defaults.SAMPLE_FRACTION, "share of the comments to keep; 1 turns sampling off"),
     "seed": _setting(defaults.SAMPLE_SEED, "seed of the sample"),

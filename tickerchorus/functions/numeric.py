@@ -66,7 +66,8 @@ def correlation(left: Column, right: Column) -> Column:
     return F.when(both_vary, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
 
 
-def keyed_draw(key: Column, seed: Column) -> Column:
-    """A number in [0, 1) fixed by key and seed: the first 32 bits of MD5 of ``seed:key``."""
+def is_drawn(key: Column, seed: Column, fraction: float) -> Column:
+    """A coin flip fixed by key and seed: whether the first 32 bits of MD5 of ``seed:key`` are below the fraction."""
+    threshold = math.ceil(fraction * 2**32)
     digest = F.md5(F.concat(seed.cast("string"), F.lit(":"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+    return digest.isNotNull() if threshold >= 2**32 else digest < f"{threshold:08x}"

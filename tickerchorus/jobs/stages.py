@@ -154,7 +154,11 @@ def backtest(
         allocations = in_communities(allocations, communities)
     closes = inputs.read_prices(spark, prices)
     run = Backtest(
-        materialize(allocations), closes, capital=trading.capital, lag_months=trading.lag_months, missing=trading.missing
+        materialize(allocations),
+        closes,
+        capital=trading.capital,
+        lag_months=trading.lag_months,
+        missing=trading.missing,
     )
     comparison = compare_to_benchmarks(run.curves(), closes, trading.benchmarks)
     # Rebalancing gives each small model a single file and splits a large one over several tasks.

@@ -18,7 +18,7 @@ from tickerchorus.operators.comments import is_usable
 from tickerchorus.operators.holdings import faulty_allocations
 from tickerchorus.operators.prices import rejected_quotes, usable_closes, usable_quotes
 from tickerchorus.reports import quality
-from tickerchorus.runtime import concurrently, materialize
+from tickerchorus.runtime import concurrently, materialize, spread
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.formats import no_rows
 from tickerchorus.sources.keyed_table import KeyedTable
@@ -28,7 +28,7 @@ from tickerchorus.sources.versions import publish_parquet
 def ingest_lines(spark: SparkSession, lines: str, output: str) -> str:
     """Publish raw archive lines as a typed table divided by year and month, and return its path."""
     raw = inputs.read_records(spark, lines, schemas.ARCHIVE_LINES)
-    typed = archive.parse_lines(raw).select(schemas.INGESTED_LINES.names)
+    typed = archive.parse_lines(spread(raw)).select(schemas.INGESTED_LINES.names)
     table, _ = concurrently(
         spark,
         partial(publish_parquet, typed, f"{output}/comments", "year", "month"),
@@ -63,7 +63,7 @@ def merge_comments(spark: SparkSession, lines: str, folder: str, stored: str | N
         partial(start_comment_table, spark, folder, stored),
         partial(line_quarantine(spark, folder).upsert, archive.broken_lines(raw)),
     )
-    table.upsert(merges.comment_changes(table.read(), archive.parse_lines(raw)))
+    table.upsert(merges.comment_changes(table.read(), archive.parse_lines(spread(raw)).drop("line")))
     return table
 
 

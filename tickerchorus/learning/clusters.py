@@ -77,5 +77,6 @@ def _assign(shares: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Build an ML vector without a Python UDF, from the JSON form of its storage layout."""
-    layout = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    layout = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schemas.schema(vector=VectorUDT()))["vector"]

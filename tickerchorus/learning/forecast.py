@@ -85,7 +85,9 @@ def _features(sums: DataFrame, models: Sequence[str], min_mentions: int) -> Data
     def total(model: str, column: str) -> Column:
         return F.sum(F.when(F.col("model") == model, F.col(column)))
 
-    means = [F.try_divide(total(model, "score_sum").cast("double"), total(model, "scored")).alias(model) for model in models]
+    means = [
+        F.try_divide(total(model, "score_sum").cast("double"), total(model, "scored")).alias(model) for model in models
+    ]
     return (
         sums.groupBy(*TICKER_MONTH)
         .agg(total(models[0], "mentions").alias("mentions"), *means)

@@ -28,9 +28,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A missing field or a value of the wrong type becomes null without affecting the other fields.
     """
     line = F.col("line")
-    parsed = lines.where(is_json_object(line)).withColumn(
-        "record", F.from_json(line, schemas.ARCHIVE_RECORD, _STRICT_JSON)
-    )
+    # Through a plain column, each later filter on a field would be pushed down and parse the line again.
+    record = F.explode(F.array(F.from_json(line, schemas.ARCHIVE_RECORD, _STRICT_JSON)))
+    parsed = lines.where(is_json_object(line)).withColumn("record", record)
     fields = {name: F.col("record")[name] for name in schemas.ARCHIVE_RECORD.names}
     texts = [field.name for field in schemas.ARCHIVE_RECORD if field.dataType == schemas.STRING]
     fields |= {name: _as_written(fields[name], name, line) for name in texts}

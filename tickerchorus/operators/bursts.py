@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOPIC = ("subreddit", "ticker")
@@ -18,7 +18,7 @@ def mention_spans(mentions: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -
     slot = F.floor(F.unix_seconds("created_at") / gap_seconds).alias("slot")
     return (
         mentions.groupBy(*TOPIC, slot)
-        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("mentions"))
+        .agg(*_span("created_at", "created_at", F.count("*")))
         .drop("slot")
     )
 
@@ -31,7 +31,7 @@ def merge_spans(spans: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Dat
         spans.withColumn("after_pause", F.unix_seconds("first_at") - F.unix_seconds(reached) > gap_seconds)
         .withColumn("run", F.count_if("after_pause").over(in_order))
         .groupBy(*TOPIC, "run")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("mentions").alias("mentions"))
+        .agg(*_span("first_at", "last_at", F.sum("mentions")))
         .drop("run")
     )
 
@@ -44,3 +44,7 @@ def runs_near(runs: DataFrame, spans: DataFrame, gap_seconds: int = DEFAULT_GAP_
     )
     within_reach = (F.unix_seconds("last_at") >= F.col("earliest")) & (F.unix_seconds("first_at") <= F.col("latest"))
     return runs.join(reach, list(TOPIC)).where(within_reach).drop("earliest", "latest")
+
+
+def _span(start: str, end: str, mentions: Column) -> list[Column]:
+    return [F.min(start).alias("first_at"), F.max(end).alias("last_at"), mentions.alias("mentions")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerchorus import defaults
 from tickerchorus.functions.dates import Month, epoch_time, has_valid_month, in_period
-from tickerchorus.functions.numeric import keyed_draw
+from tickerchorus.functions.numeric import is_drawn
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def random_sample(
 
 def in_keyed_sample(seed: Column, fraction: float) -> Column:
     """Whether the row's ``comment_id`` falls into the sample of this seed."""
-    return keyed_draw(F.col("comment_id"), seed) < fraction
+    return is_drawn(F.col("comment_id"), seed, fraction)
 
 
 def keyed_sample(

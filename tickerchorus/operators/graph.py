@@ -6,7 +6,9 @@ checkpoints; only a few totals per step are ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from operator import itemgetter
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickerchorus.runtime import materialize
@@ -36,16 +38,23 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
         .withColumns({"residual": F.lit(1 - damping), **dict.fromkeys(("rank", "direction", "effect"), F.lit(0.0))})
     )
     count = state.count()
+    result = ["node", "neighbours", "strength", (F.col("rank") / max(count, 1)).alias("centrality")]
+    if not count:
+        return state.select(result)
     residual, strength = F.col("residual"), F.col("strength")
     response = residual - damping * F.col("inflow")
+    totals = [
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(residual * residual / strength).alias("error"),
+        F.sum(residual * response / strength).alias("curvature"),
+    ]
     last_error = last_stride = None
     for _ in range(max_steps):
-        state = materialize(_with_inflow(state, edges, residual / strength, count))
-        worst, error, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(residual * residual / strength), F.sum(residual * response / strength)
-        ).first()
-        if not count or worst <= tolerance * (1 - damping):
-            return state.select("node", "neighbours", "strength", (F.col("rank") / max(count, 1)).alias("centrality"))
+        progress = Observation()
+        state = materialize(_with_inflow(state, edges, residual / strength, count).observe(progress, *totals))
+        worst, error, curvature = itemgetter("worst", "error", "curvature")(progress.get)
+        if worst <= tolerance * (1 - damping):
+            return state.select(result)
         carry = error / last_error if last_error else 0.0
         stride = error / (curvature - (carry * error / last_stride if carry else 0.0))
         direction, effect = residual + carry * F.col("direction"), response + carry * F.col("effect")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerchorus.operators.ranking import first_per_key
 from tickerchorus.operators.signals import SIGNAL_KEY
+from tickerchorus.runtime import materialize
 from tickerchorus.sources import schemas
 
 PRICE_KEY = ["date", "ticker"]
@@ -30,8 +31,8 @@ def comment_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     The later retrieval wins. At equal times an original row beats any line, and the larger
     ``line_id`` beats the smaller.
     """
-    newest = first_per_key(lines, ["comment_id"], [F.desc("retrieved_at"), F.desc("line_id")])
-    rivals = stored.join(lines.select("comment_id").distinct(), "comment_id", "left_semi").select(
+    newest = materialize(first_per_key(lines, ["comment_id"], [F.desc("retrieved_at"), F.desc("line_id")]))
+    rivals = stored.join(newest, "comment_id", "left_semi").select(
         "comment_id", F.struct("retrieved_at", "line_id", "action").alias("stored")
     )
     rival = F.col("stored")

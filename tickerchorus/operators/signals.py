@@ -38,7 +38,7 @@ def monthly_sums(scored: DataFrame, scores: Mapping[str, str], by: Sequence[str]
     whole_numbers = all(isinstance(scored.schema[column].dataType, IntegralType) for column in scores.values())
 
     def sums(model: str, column: str) -> Column:
-        score = finite(F.col(column))
+        score = F.col(column) if whole_numbers else finite(F.col(column))
         total = exact_sum(score, decimals=0) if whole_numbers else exact_sum(score)
         return F.struct(F.lit(model).alias("model"), F.count(score).alias("scored"), total.alias("score_sum"))
 

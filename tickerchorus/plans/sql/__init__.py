@@ -10,8 +10,6 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def names() -> set[str]:
     """The names of all statements."""
@@ -25,7 +23,7 @@ def text(name: str) -> str:
 
 def steps(name: str) -> list[str]:
     """Everything that a statement builds on, in order, ending with the statement itself."""
-    uses = [used for line in _source(name).splitlines() if line.startswith(_USES) for used in line[len(_USES) :].split()]
+    uses = " ".join(re.findall(r"^-- uses:(.*)$", _source(name), re.MULTILINE)).split()
     return list(dict.fromkeys([*(step for used in uses for step in steps(used)), name]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerchorus.operators.comments import usable_comments
 from tickerchorus.plans.corpus import Corpus
-from tickerchorus.runtime import new_work_folder, spread
+from tickerchorus.runtime import new_work_folder
 from tickerchorus.streaming import buzz, extract, prices, signals
 from tickerchorus.streaming.running import wait_for
 
@@ -21,14 +21,16 @@ def stream_comment_extract(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary model's monthly panel, kept current as comments arrive."""
     work = new_work_folder(spark, "panel")
-    wait_for(signals.start_monthly_sentiment(_arrivals(spark, folder, "dictionary"), "normalized_sentiment_score", work))
+    scored = _arrivals(spark, folder, "dictionary")
+    wait_for(signals.start_monthly_sentiment(scored, "normalized_sentiment_score", work))
     return signals.read_monthly_sentiment(spark, work)
 
 
 def stream_portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary model's picks and weights, revised as comments arrive."""
     work = new_work_folder(spark, "weights")
-    wait_for(signals.start_portfolio_weights(_arrivals(spark, folder, "dictionary"), "normalized_sentiment_score", work))
+    scored = _arrivals(spark, folder, "dictionary")
+    wait_for(signals.start_portfolio_weights(scored, "normalized_sentiment_score", work))
     return signals.read_portfolio_weights(spark, work)
 
 
@@ -56,4 +58,4 @@ def stream_latest_closes(spark: SparkSession, folder: str) -> DataFrame:
 def _arrivals(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     corpus = Corpus(spark, folder)
     annotate = corpus.scorer(model) if model else corpus.finder()
-    return annotate(usable_comments(spread(corpus.stream("comments"), like=corpus.table("comments"))))
+    return annotate(usable_comments(corpus.stream("comments")))

@@ -83,13 +83,14 @@ def pick_stability(
     Comments are scored once. Each then counts under the seeds that sample it and under a null seed,
     which stands for the full data and gives ``full_rank``.
     """
-    sampled_by = F.filter(F.lit(sorted(set(seeds))), lambda seed: in_keyed_sample(seed, fraction))
-    copies = scored.withColumn("seed", F.explode(F.array_append(sampled_by, F.lit(None).cast("int"))))
+    runs = F.array_append(F.lit(sorted(set(seeds))), F.lit(None).cast("int"))
+    seed = F.col("seed")
+    copies = scored.withColumn("seed", F.explode(runs)).where(seed.isNull() | in_keyed_sample(seed, fraction))
     sums = signals.monthly_sums(copies, {score: score}, by=["seed"])
     picks = signals.top_signals(signals.eligible_signals(sums, runs=["seed"]), runs=["seed"])
-    sample_rank = F.when(F.col("seed").isNotNull(), F.col("rank"))
+    sample_rank = F.when(seed.isNotNull(), F.col("rank"))
     return picks.groupBy(*signals.SIGNAL_KEY).agg(
-        F.max(F.when(F.col("seed").isNull(), F.col("rank"))).alias("full_rank"),
+        F.max(F.when(seed.isNull(), F.col("rank"))).alias("full_rank"),
         F.count(sample_rank).cast("int").alias("times_picked"),
         F.min(sample_rank).alias("best_rank"),
         F.max(sample_rank).alias("worst_rank"),

@@ -17,7 +17,9 @@ from tickerchorus.operators.weights import smoothed_weights
 from tickerchorus.runtime import materialize
 
 
-def smoothing_sweep(picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = (0, 0.5, 1, 2, 5, 10, 100)) -> DataFrame:
+def smoothing_sweep(
+    picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = (0, 0.5, 1, 2, 5, 10, 100)
+) -> DataFrame:
     """The largest weight and the total return of the same picks under each smoothing factor ``alpha``."""
     runs = ["model", "alpha"]
     variants = picks.withColumn("alpha", _each([float(alpha) for alpha in alphas]))

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tickerchorus.operators import graph
 from tickerchorus.runtime import materialize
+from tickerchorus.sources import schemas
 
 # Pairs are spelled out only for lists of up to this many tickers; longer lists are counted as a matrix.
 SHORT_LIST = 16
 LISTS_PER_MATRIX = 2048
 
+JOINT_COUNTS = schemas.schema(ticker_a=schemas.STRING, ticker_b=schemas.STRING, together=schemas.LONG)
+
 
 def joint_counts(named: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     """How many comments name ``ticker_a`` and ``ticker_b`` ``together``, with a <= b.
@@ -54,9 +57,9 @@ def _count_as_matrix(lists: DataFrame) -> DataFrame:
                     second.append(partners + code)
                     together.append(counts[partners])
                 first, second, together = map(np.concatenate, (first, second, together))
-                yield pa.record_batch({"ticker_a": names.take(first), "ticker_b": names.take(second), "together": together})
+                yield pa.record_batch([names.take(first), names.take(second), together], JOINT_COUNTS.names)
 
-    return lists.select("tickers", "together").mapInArrow(count, "ticker_a string, ticker_b string, together bigint")
+    return lists.select("tickers", "together").mapInArrow(count, JOINT_COUNTS)
 
 
 def co_mentions(counts: DataFrame) -> DataFrame:

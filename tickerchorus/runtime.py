@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -68,14 +69,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a file scan that has far fewer splits than the cluster has cores.
+    """Deal the rows of a file scan out evenly if one split has over twice a core's fair share of them.
 
-    This helps small inputs and a few large gzip files. A big input is returned untouched. A stream
-    is judged by ``like``, a batch scan of its files.
+    Spark splits files by size. That misjudges a small input, a large gzip file, and above all a flood
+    of copies, which compresses to almost nothing. A balanced input is returned untouched. A stream is
+    judged by ``like``, a batch scan of its files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    origins = (rows if like is None else like).select(F.spark_partition_id().alias("split"))
+    splits = origins.rdd.getNumPartitions()
+    if 2 * splits > cores:
+        # This reads no column, so on Parquet it costs little more than opening the files.
+        largest, total = origins.groupBy("split").count().agg(F.max("count"), F.sum("count")).first()
+        if not total or largest * cores <= 2 * total:
+            return rows
+    return rows.repartition(max(cores, splits))
 
 
 def shuffle_width(spark: SparkSession) -> int:

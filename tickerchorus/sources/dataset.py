@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerchorus.runtime import spread
 from tickerchorus.sources import schemas
 from tickerchorus.sources.inputs import stream_records
 
@@ -42,5 +43,5 @@ class Dataset:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
-        """Read a table as a stream of files."""
-        return stream_records(self.spark, self.path(table), TABLES[table])
+        """Read a table as a stream of files, dealt out evenly if the files that it has so far are not."""
+        return spread(stream_records(self.spark, self.path(table), TABLES[table]), like=self.table(table))

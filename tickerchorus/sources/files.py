@@ -45,14 +45,13 @@ class Location:
 
     def first_line(self, suffix: str = "") -> str | None:
         """The first line of any one data file at or below this path, without listing all of them."""
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._file_system.getConf())
+        java_io = self._jvm.java.io
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._file_system.getConf())
         for file in self._data_files(self._matches(self.path), suffix):
             codec, stream = codecs.getCodec(file), self._file_system.open(file)
             try:
-                text = getattr(self._jvm, "java.io.InputStreamReader")(
-                    codec.createInputStream(stream) if codec else stream, "UTF-8"
-                )
-                line = getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+                plain = codec.createInputStream(stream) if codec else stream
+                line = java_io.BufferedReader(java_io.InputStreamReader(plain, "UTF-8")).readLine()
             finally:
                 stream.close()
             if line:

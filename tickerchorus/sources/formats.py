@@ -19,7 +19,7 @@ GZIP_JSON_OPTIONS = {**JSON_OPTIONS, "compression": "gzip"}
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null anyway. Naming another null value keeps a quoted "" an empty string.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0"}
 # Among files with differing headers, the wanted columns must be within this many.
 MAX_MIXED_COLUMNS = 32
 
@@ -73,9 +73,10 @@ class CsvFiles:
         require_paths(spark, paths)
         self._spark = spark
         self._paths = list(paths)
-        self._listing_options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+        self._listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
         first_lines = (Location(spark, path).first_line(suffix) for path in self._paths)
-        self.header: list[str] = next(csv.reader(filter(None, first_lines)), [])
+        self._header_line = next(filter(None, first_lines), "")
+        self.header: list[str] = next(csv.reader([self._header_line]))
 
     def read(
         self,
@@ -84,12 +85,13 @@ class CsvFiles:
         headings: Mapping[str, str] | None = None,
         optional: Collection[str] = (),
         strict: bool = True,
+        multi_line: bool = True,
     ) -> DataFrame:
-        """Read the columns of ``schema`` and ignore all others.
+        """Read the columns of ``schema`` and ignore all others. A file with a different header fails the job.
 
         ``headings`` names the columns that the files call something else. ``optional`` columns are
         null when absent. A value of the wrong type fails the job if ``strict`` and is null otherwise.
-        A file with a different header always fails it.
+        With ``multi_line`` values may hold line breaks, but a file cannot be split between tasks.
         """
         wanted = {name: (headings or {}).get(name, name) for name in schema.names}
         require_columns(self.header, [wanted[name] for name in wanted if name not in optional], ", ".join(self._paths))
@@ -99,8 +101,8 @@ class CsvFiles:
         nameable = all(self.header) and len({heading.lower() for heading in self.header}) == len(self.header)
         names = self.header if nameable else [f"_c{index}" for index in range(len(self.header))]
         layout = StructType([StructField(name, types.get(index, StringType())) for index, name in enumerate(names)])
-        reader = self._spark.read.schema(layout).options(**_CSV_READING, **self._listing_options)
-        rows = reader.csv(self._paths, enforceSchema=not nameable, mode="FAILFAST" if strict else "PERMISSIVE")
+        mode = "FAILFAST" if strict else "PERMISSIVE"
+        rows = self._scan(layout, enforceSchema=not nameable, mode=mode, multiLine=multi_line)
 
         def column(field: StructField) -> Column:
             position = positions[field.name]
@@ -108,16 +110,26 @@ class CsvFiles:
 
         return rows.select(*(column(field).alias(field.name) for field in schema))
 
-    def read_mixed(self, schema: StructType, *, optional: Collection[str] = (), strict: bool = True) -> DataFrame:
-        """Like :meth:`read`, but each file may have a header of its own. Also returns each row's ``file``.
+    def read_handed_in(self, schema: StructType, *, optional: Collection[str] = (), strict: bool = True) -> DataFrame:
+        """Like :meth:`read`, for files of any size that may each have their own header. Adds each row's ``file``.
 
-        A header is recognized by naming all required columns, and is joined to the rows of its file.
+        A quick scan of the raw lines finds out whether headers differ and whether files can be split.
         """
-        width = max(len(self.header), MAX_MIXED_COLUMNS)
-        reader = self._spark.read.schema(", ".join(f"_c{index} string" for index in range(width)))
-        lines = reader.options(**_CSV_READING, **self._listing_options).csv(self._paths, header=False)
+        line, required = F.col("value"), [name for name in schema.names if name not in optional]
+        other_header = reduce(and_, map(line.contains, required)) & (line != self._header_line)
+        open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+        lines = self._spark.read.options(**self._listing).text(self._paths)
+        headers_differ, multi_line = lines.agg(F.count_if(other_header) > 0, F.count_if(open_quote) > 0).first()
+        if headers_differ:
+            return self._read_by_own_header(schema, required, strict, multi_line)
+        rows = self.read(schema, optional=optional, strict=strict, multi_line=multi_line)
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    def _read_by_own_header(self, schema: StructType, required: list[str], strict: bool, multi_line: bool) -> DataFrame:
+        """Recognize a header by its naming all required columns, and join it to the rows of its file."""
+        untyped = StructType([StructField(f"_c{index}", StringType()) for index in range(MAX_MIXED_COLUMNS)])
+        lines = self._scan(untyped, header=False, multiLine=multi_line)
         lines = lines.selectExpr("array(*) as cells", "_metadata.file_path as file")
-        required = [name for name in schema.names if name not in optional]
         is_header = reduce(and_, (F.array_contains("cells", name).eqNullSafe(True) for name in required))
         positions = F.struct(*(F.array_position("cells", name).cast("int").alias(name) for name in schema.names))
         layouts = lines.where(is_header).groupBy("file").agg(F.min(positions).alias("layout"))
@@ -130,6 +142,9 @@ class CsvFiles:
 
         return lines.where(~is_header).join(layouts, "file", "left").select(*map(column, schema), "file")
 
+    def _scan(self, layout: StructType, **options: object) -> DataFrame:
+        return self._spark.read.schema(layout).options(**(_CSV_READING | self._listing | options)).csv(self._paths)
+
     def _position(self, heading: str) -> int | None:
         if heading in self.header:
             return self.header.index(heading)

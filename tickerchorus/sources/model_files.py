@@ -54,7 +54,7 @@ def read_models(
     if all(re.search(f"/{VERSION_NAME}$", path) for path in paths):
         rows = files.read(schema, optional=optional, strict=strict).withColumn("file", F.col("_metadata.file_path"))
     else:
-        rows = files.read_mixed(schema, optional=optional, strict=strict)
+        rows = files.read_handed_in(schema, optional=optional, strict=strict)
     owned = rows.withColumn("owner", _owner(F.col("file")))
     return owned.select(_model_named_by(F.col("owner")).alias("model"), *schema.names)
 

@@ -62,7 +62,8 @@ def start_ticker_bursts(
         before = bursts.runs_near(runs.read(batch_id - 1), spans, gap_seconds)
         runs.rewrite(before, bursts.merge_spans(before.unionByName(spans), gap_seconds), batch_id)
 
-    return [start(spark, _timed_mentions(named).writeStream.foreachBatch(merge_batch), f"{folder}/checkpoint", interval)]
+    writer = _timed_mentions(named).writeStream.foreachBatch(merge_batch)
+    return [start(spark, writer, f"{folder}/checkpoint", interval)]
 
 
 def read_ticker_bursts(spark: SparkSession, folder: str, min_mentions: int = 2) -> DataFrame:

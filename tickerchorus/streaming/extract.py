@@ -21,7 +21,8 @@ def start_comment_extract(lines: DataFrame, folder: str, interval: str | None =
     spark = lines.sparkSession
     delivery = F.unhex(F.sha2(F.concat_ws(":", "comment_id", F.unix_micros("retrieved_at"), "line"), 256))
     usable = parse_lines(lines).where(is_usable()).select(*schemas.DELIVERIES.names, delivery.alias("delivery"))
-    extract = first_arrivals(usable, "delivery").drop("delivery").writeStream.format("json").options(**GZIP_JSON_OPTIONS)
+    unique = first_arrivals(usable, "delivery").drop("delivery")
+    extract = unique.writeStream.format("json").options(**GZIP_JSON_OPTIONS)
     quarantine = broken_lines(lines).writeStream.format("parquet")
     return [
         start(spark, writer.option("path", f"{folder}/{name}"), f"{folder}/checkpoint/{name}", interval)
