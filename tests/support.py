@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerchorus.cli import main
 from tickerchorus.plans import sql
 from tickerchorus.sources.dataset import TABLES
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 
 def data_folder(scale: str) -> str:
     """The shared test tables at one scale."""
@@ -44,14 +47,14 @@ def sql_result(name: str, folder: str) -> duckdb.DuckDBPyRelation:
     return database.table(name)
 
 
-def assert_matches_sql(actual: DataFrame, name: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, folder: str) -> None:
     """Compare column names and rows with the statement of that name."""
     expected = sql_result(name, folder)
-    assert actual.columns == expected.columns
+    assert actual.schema.names == expected.columns
     assert_same_rows(actual, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Compare rows in any order, counting repeats and allowing for floating-point noise."""
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
@@ -59,9 +62,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not wrong, f"{len(wrong)} of {len(got)} rows differ, such as {wrong[:2]}"
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
-        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
 
     def plain(value):
         return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
@@ -111,3 +116,11 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def run(command: str, **options: object) -> int:
+    """Call the command line, with keywords as options, and return its exit status."""
+    arguments = [command]
+    for name, value in options.items():
+        arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
+    return main(arguments)

@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state, on the shared tables plus odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, sql_result
@@ -9,10 +11,21 @@ from tickerchorus.plans.catalog import QUERIES
 from tickerchorus.plans.corpus import Corpus
 from tickerchorus.runtime import materialize
 
+STATED = [name for name in QUERIES if name in sql.names()]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """Run the selected queries a few at a time, since on small tables each leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "query" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda run: run(spark, tables).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_query_matches_its_statement(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), name, tables)
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_statement(results, tables, query):
+    assert_matches_sql(results[query].result(), query, tables)
 
 
 def test_symbol_universe(spark, tables):

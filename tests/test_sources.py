@@ -20,7 +20,7 @@ from tickerchorus.sources.model_files import publish_model, publish_models, read
 from tickerchorus.sources.versions import current_path, finished_versions, publish, publish_parquet
 
 # Made-up text that CSV and JSON writers tend to damage.
-AWKWARD = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "null", "#x"]
+AWKWARD = [None, "", " ", " padded\t", 'a,"b"', '"', "back\\slash\\", "null", "#x", "\0"]
 AWKWARD += ["two\nlines", "cr\r\nlf\r", "🚀\u2028"]
 PAIR = schemas.schema(key=schemas.STRING, value=schemas.DOUBLE)
 WEIGHT_HEADER = "subreddit,year,month,ticker,weight\n"
@@ -70,7 +70,7 @@ def test_prices_may_be_long_or_wide(spark, tmp_path):
 
 
 def test_a_file_stem_names_the_model(spark, tmp_path):
-    names = ["plain", "v1.2 100%+", "part-time"]
+    names = ["plain", "v1.2 100%+", "part-00001"]
     for name in names:
         write_text(tmp_path / f"{name}.csv", WEIGHT_HEADER + "s,2024,1,AAA,1\n")
     write_text(tmp_path / "notes.txt", "not a weight file")
@@ -98,7 +98,7 @@ def test_a_large_weight_file_is_split_unless_a_value_spans_lines(spark, tmp_path
 
 
 def test_any_model_name_survives_publishing(spark, tmp_path):
-    rows = [(model, "k", 1.0) for model in ("007", "a/b=c", "50% +", "x.csv", "[*]")]
+    rows = [(model, "k", 1.0) for model in ("007", "a/b=c", "50% +", "x.csv", "[*]", "")]
     models = table(spark, "model string, key string, value double", rows)
     publish_models(models, f"{tmp_path}/together", PAIR)
     for model, *_ in rows:

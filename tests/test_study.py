@@ -8,14 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, write_text
-from tickerchorus.cli import main
+from tests.support import assert_same_rows, run, write_text
 from tickerchorus.jobs import stages
 from tickerchorus.operators.comments import Selection
 from tickerchorus.sources import schemas
 from tickerchorus.sources.formats import read_json_lines
 from tickerchorus.sources.model_files import read_models
 from tickerchorus.sources.versions import finished_versions
+from tickerchorus.streaming.signals import read_portfolio_weights
 
 # AAA scores 11 and BBB 3, which smoothing turns into weights of 0.75 and 0.25.
 BODIES = ["$AAA has gains"] * 11 + ["BBB has gains too"] * 3 + ["BBB reports\ntoday"] * 7 + ["IT has gains now"] * 12
@@ -44,16 +44,9 @@ def files(spark, tmp_path):
     }
 
 
-def run(command, **options):
-    arguments = [command]
-    for name, value in options.items():
-        arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
-    return main(arguments)
-
-
 def test_the_stages_one_by_one(spark, files, tmp_path):
     out = tmp_path / "out"
-    run("extract", archive=files["archive"], fraction=1, output=out / "extract")
+    run("extract", archive=files["archive"], communities=[], fraction=1, output=out / "extract")
     lists = {name: files[name] for name in ("listings", "dictionary")}
     run("score", comments=out / "extract", **lists, output=out / "panels")
     run("rank", panels=out / "panels", output=out / "picks")
@@ -113,6 +106,7 @@ def test_scoring_replaces_only_its_own_models_even_with_nothing(spark, files, tm
     run("score", **options, dictionary=files["dictionary"], min_mentions=1000)
     panels = read_models(spark, f"{tmp_path}/panels", schemas.PANEL)
     assert_same_rows(panels.select("model", "sentiment"), [("votes", 2.0), ("analyzer", 0.5)] * 4)
+    assert run("score", **options, supplied="analyzer=misspelt") == 1
 
 
 def test_an_extract_is_a_repeatable_sample_that_replaces_the_one_before(spark, tmp_path):
@@ -150,3 +144,10 @@ def test_weighing_fails_on_a_score_that_is_not_a_number(spark, tmp_path, score):
 def test_a_ready_made_query_from_the_command_line(spark, tables, tmp_path, capsys):
     assert run("query", name="time_key_audit", data=tables, output=tmp_path) == 0
     assert "misfiled" in spark.read.parquet(capsys.readouterr().out.strip()).columns
+
+
+def test_a_stream_takes_year_and_month_from_the_folders(spark, files, tmp_path):
+    options = {"comments": files["archive"], "listings": files["listings"], "lexicon": files["dictionary"]}
+    run("stream-weights", **options, model="dictionary", files_per_batch=1, output=tmp_path / "out")
+    weights = read_portfolio_weights(spark, f"{tmp_path}/out").select("month", "ticker", "weight")
+    assert_same_rows(weights, [(month, *held) for month in (1, 7) for held in (("AAA", 0.75), ("BBB", 0.25))])

@@ -70,7 +70,7 @@ OPTIONS: dict[str, dict] = {
     "weights": _path("folder of weight files"),
     "prices": _path("adjusted daily closes"),
     "communities": {"nargs": "*", "default": defaults.COMMUNITIES, "help": "communities to take; name none for all"},
-    "only": {"nargs": "+", "metavar": "COMMUNITY", "help": "communities to backtest (default: all)"},
+    "only-communities": {"nargs": "+", "metavar": "COMMUNITY", "help": "communities to backtest (default: all)"},
     "first-month": {"type": _month, "default": defaults.FIRST_MONTH, "metavar": "YYYY-MM", "help": "period's start"},
     "last-month": {"type": _month, "default": defaults.LAST_MONTH, "metavar": "YYYY-MM", "help": "its end, inclusive"},
     "fraction": _setting(defaults.SAMPLE_FRACTION, "share of the comments to keep; 1 turns sampling off"),
@@ -119,7 +119,7 @@ def _study(spark: SparkSession, given: Namespace) -> None:
         _symbols(given),
         _lexicons(given),
         given.prices,
-        Selection(**_values(given, *SELECTION)),
+        _selection(given),
         trading=stages.Trading(**_values(given, *TRADING)),
         **_values(given, *ELIGIBILITY, "top-k", *WEIGHTING),
     )
@@ -129,7 +129,7 @@ def _study(spark: SparkSession, given: Namespace) -> None:
 @command("extract", "archive", *SELECTION)
 def _extract(spark: SparkSession, given: Namespace) -> None:
     """Stage 1: cut a sample of usable comments out of the archive."""
-    print(stages.extract(spark, given.archive, given.output, Selection(**_values(given, *SELECTION))))
+    print(stages.extract(spark, given.archive, given.output, _selection(given)))
 
 
 @command("score", "comments", *SYMBOLS, *MODELS, "supplied", *ELIGIBILITY)
@@ -151,11 +151,12 @@ def _weigh(spark: SparkSession, given: Namespace) -> None:
     print(stages.weigh(spark, given.picks, given.output, **_values(given, *WEIGHTING)))
 
 
-@command("backtest", "weights", "prices", "only", *TRADING)
+@command("backtest", "weights", "prices", "only-communities", *TRADING)
 def _backtest(spark: SparkSession, given: Namespace) -> None:
     """Stage 5: value weight files against prices and benchmarks."""
     trading = stages.Trading(**_values(given, *TRADING))
-    print(stages.backtest(spark, given.weights, given.prices, given.output, communities=given.only, trading=trading))
+    chosen = given.only_communities
+    print(stages.backtest(spark, given.weights, given.prices, given.output, communities=chosen, trading=trading))
 
 
 @command("check-weights", "weights", "prices")
@@ -241,6 +242,10 @@ def _values(given: Namespace, *options: str) -> dict:
     return {name: getattr(given, name) for name in names}
 
 
+def _selection(given: Namespace) -> Selection:
+    return Selection(given.communities or None, given.first_month, given.last_month, given.fraction, given.seed)
+
+
 def _symbols(given: Namespace) -> stages.SymbolFiles:
     return stages.SymbolFiles(given.listings, given.excluded)
 

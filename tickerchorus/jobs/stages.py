@@ -34,9 +34,14 @@ from tickerchorus.sources.versions import DEFAULT_LABEL, publish
 class SymbolFiles:
     """The exchange lists and, unless the default one applies, the exclusion list."""
 
-    listings: Sequence[str]
+    listings: Sequence[str] | Mapping[str, str]
     excluded: str | None = None
 
+    def paths(self) -> list[str]:
+        """Every file that is read."""
+        listings = self.listings.values() if isinstance(self.listings, Mapping) else self.listings
+        return [path for path in (*listings, self.excluded) if path is not None]
+
     def universe(self, spark: SparkSession) -> DataFrame:
         """The valid tickers that these files describe."""
         listed = inputs.read_listings(spark, self.listings)
@@ -90,8 +95,7 @@ def score(
     annotate = TickerScorer(universe, dict(zip(lexicons, word_lists))) if lexicons else TickerFinder(universe)
     scores = score_columns(lexicons) | {model: f"supplied_{index}" for index, model in enumerate(supplied)}
 
-    extra = {field: schemas.DOUBLE for field in supplied.values() if field not in schemas.EXTRACT.names}
-    rows = inputs.read_records(spark, comments, schemas.schema(schemas.EXTRACT, **extra)).select(
+    rows = inputs.read_scorable(spark, comments, list(supplied.values())).select(
         *signals.COMMUNITY_MONTH, "body", *(F.col(field).alias(scores[model]) for model, field in supplied.items())
     )
     sums = materialize(signals.monthly_sums(annotate(spread(rows).where(is_usable())), scores))

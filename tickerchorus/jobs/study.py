@@ -79,7 +79,7 @@ def check_inputs(spark: SparkSession, study: Study) -> None:
     """Raise :class:`InputError` unless every input exists and has the columns that its stage needs."""
     if not study.lexicons or not study.symbols.listings:
         raise InputError("A study needs at least one word list and one exchange list.")
-    require_paths(spark, [study.archive, *_symbol_paths(study), *study.lexicons.values(), study.prices])
+    require_paths(spark, [study.archive, *study.symbols.paths(), *study.lexicons.values(), study.prices])
     concurrently(
         spark,
         partial(inputs.require_fields, spark, study.archive, REQUIRED_COMMENT_FIELDS),
@@ -92,7 +92,7 @@ def check_inputs(spark: SparkSession, study: Study) -> None:
 def _score_models(spark: SparkSession, study: Study, extract: str, folder: str) -> list[str]:
     """Score the models whose panel is not finished, and return the panels of all."""
     eligibility = {"min_mentions": study.min_mentions, "point_in_time": study.point_in_time}
-    lists = [_identity(spark, path) for path in (*_symbol_paths(study), *study.lexicons.values())]
+    lists = [_identity(spark, path) for path in (*study.symbols.paths(), *study.lexicons.values())]
     label = _fingerprint(extract, list(study.lexicons), lists, eligibility)
     panels = {model: _finished(spark, model_folder(folder, model), label) for model in study.lexicons}
     if pending := {model: path for model, path in study.lexicons.items() if panels[model] is None}:
@@ -108,10 +108,6 @@ def _finished(spark: SparkSession, folder: str, label: str) -> str | None:
     return version.path
 
 
-def _symbol_paths(study: Study) -> list[str]:
-    return [path for path in (*study.symbols.listings, study.symbols.excluded) if path is not None]
-
-
 def _identity(spark: SparkSession, path: str) -> tuple:
     return str(path), Location(spark, path).signature()
 

@@ -22,10 +22,17 @@ class Location:
         """Whether the path, which may be a glob, names anything."""
         return bool(self._matches(self.path))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file rather than a folder or a glob."""
+        return self._file_system.isFile(self._path)
+
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        return [status.getPath().toString() for status in self._matches(f"{folder}/{pattern}")]
+        return [status.getPath().toString() for status in self._matches(f"{self.as_glob()}/{pattern}")]
+
+    def as_glob(self) -> str:
+        """A glob that matches exactly this path."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
     def touch(self) -> None:
         """Create an empty file."""

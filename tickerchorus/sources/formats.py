@@ -19,7 +19,7 @@ GZIP_JSON_OPTIONS = {**JSON_OPTIONS, "compression": "gzip"}
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null anyway. Naming another null value keeps a quoted "" an empty string.
-_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0"}
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0null\0"}
 # Among files with differing headers, the wanted columns must be within this many.
 MAX_MIXED_COLUMNS = 32
 

@@ -6,7 +6,7 @@ lists, word lists and prices are CSV with a header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from pathlib import PurePosixPath
@@ -17,10 +17,12 @@ from pyspark.sql.types import StructField, StructType
 
 from tickerchorus import defaults
 from tickerchorus.sources import schemas
+from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import (
     JSON_OPTIONS,
     CsvFiles,
     InputError,
+    no_rows,
     quoted,
     read_json_lines,
     read_parquet,
@@ -44,14 +46,25 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return (read_parquet if is_parquet(path) else read_json_lines)(spark, path, schema)
 
 
+def read_scorable(spark: SparkSession, path: str, score_fields: Sequence[str] = ()) -> DataFrame:
+    """Read the columns of an extract, and any further numeric fields, which must then exist."""
+    extra = dict.fromkeys((name for name in score_fields if name not in schemas.EXTRACT.names), schemas.DOUBLE)
+    if extra:
+        require_fields(spark, path, list(extra))
+    if extra and is_parquet(path):
+        stored = spark.read.parquet(current_path(spark, path)).schema
+        extra = {name: stored[name].dataType for name in extra}
+    return read_records(spark, path, schemas.schema(schemas.EXTRACT, **extra))
+
+
 def stream_records(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files that arrive at ``path`` as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a single file only when it is written as a glob.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    pattern = f"{parent}{slash}{{{name}}}"
+    # The file source accepts a single file only as a glob, but finds partition columns only without one.
+    location = Location(spark, path)
+    pattern = location.as_glob() + "{}" if location.is_file() else str(path)
     return reader.parquet(pattern) if is_parquet(path) else reader.options(**JSON_OPTIONS).json(pattern)
 
 
@@ -84,16 +97,17 @@ def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return files.read(schema, headings={schema.names[0]: key_heading(files.header)})
 
 
-def read_listings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read exchange lists as ``(symbol, exchange)``. A CSV file is named after its exchange."""
+def read_listings(spark: SparkSession, paths: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Read exchange lists as ``(symbol, exchange)``, given by exchange or as files named after theirs."""
 
-    def read_one(path: str) -> DataFrame:
+    def read_one(exchange: str, path: str) -> DataFrame:
         if is_parquet(path):
             return read_list(spark, path, schemas.LISTINGS)
-        symbols = read_list(spark, path, schemas.schema(symbol=schemas.STRING))
-        return symbols.withColumn("exchange", F.lit(PurePosixPath(path).stem))
+        return read_list(spark, path, schemas.schema(symbol=schemas.STRING)).withColumn("exchange", F.lit(exchange))
 
-    return reduce(DataFrame.unionByName, map(read_one, paths))
+    named = paths.items() if isinstance(paths, Mapping) else [(PurePosixPath(path).stem, path) for path in paths]
+    lists = [read_one(exchange, path) for exchange, path in named]
+    return reduce(DataFrame.unionByName, lists) if lists else no_rows(spark, schemas.LISTINGS)
 
 
 def read_excluded_symbols(spark: SparkSession, path: str | None) -> DataFrame:

@@ -19,6 +19,10 @@ from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import CsvFiles, no_rows, write_csv
 from tickerchorus.sources.versions import DEFAULT_LABEL, VERSION_GLOB, VERSION_NAME, current_path, publish
 
+# How Spark names the files it writes, and the folder of an empty partition value.
+_PART_FILE = r"^part-\d{5,}-[0-9a-f]{8}-"
+_UNNAMED_MODEL = "model=__HIVE_DEFAULT_PARTITION__"
+
 
 def model_folder(folder: str, model: str) -> str:
     """Where one model's output lives when models are replaced one at a time."""
@@ -69,14 +73,15 @@ def _owner(file_uri: Column) -> Column:
     """The last step of a path that is neither a part file nor a version."""
     file, parent, grandparent = (F.substring_index(F.substring_index(file_uri, "/", -up), "/", 1) for up in (1, 2, 3))
     is_version = parent.startswith("v0") & parent.rlike(f"^{VERSION_NAME}$")
-    return F.when(~file.rlike(r"^part-\d{5}"), file).when(is_version, grandparent).otherwise(parent)
+    return F.when(~file.rlike(_PART_FILE), file).when(is_version, grandparent).otherwise(parent)
 
 
 def _model_named_by(owner: Column) -> Column:
     """Undo the escaping of the URI and, for a ``model=`` folder, also that of the folder's name."""
     name = F.when(owner.contains("%"), _unescape(owner)).otherwise(owner)
     stem = F.regexp_replace(name, r"\.csv$", "")
-    return F.when(owner.startswith("model="), _unescape(F.substr(name, F.lit(len("model=") + 1)))).otherwise(stem)
+    partition_value = _unescape(F.substr(name, F.lit(len("model=") + 1)))
+    return F.when(owner == _UNNAMED_MODEL, "").when(owner.startswith("model="), partition_value).otherwise(stem)
 
 
 def _unescape(text: Column) -> Column:

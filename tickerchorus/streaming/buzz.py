@@ -74,7 +74,8 @@ def read_ticker_bursts(spark: SparkSession, folder: str, min_mentions: int = 2)
 def _timed_mentions(named: DataFrame, *carried: str) -> DataFrame:
     """The mentions of comments that have a creation time, copies of a comment counted once."""
     timed = named.where(F.col("created_at").isNotNull())
-    narrow = timed.select("comment_id", "subreddit", "created_at", "tickers", *carried)
+    identified = F.coalesce("comment_id", F.raise_error("Telling copies apart needs a comment_id on every comment."))
+    narrow = timed.select(identified.alias("comment_id"), "subreddit", "created_at", "tickers", *carried)
     return explode_mentions(first_arrivals(narrow, "comment_id"))
 
 

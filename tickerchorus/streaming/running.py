@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,19 +18,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, such as ``"1 minute"``, or else catches up and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    # A query copies the session's settings when it starts, so they need to be in place only that long.
+    with _SETTINGS_LOCK:
+        unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
