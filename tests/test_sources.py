@@ -61,8 +61,8 @@ def test_the_default_exclusion_list_applies_without_a_file(spark):
 
 def test_prices_may_be_long_or_wide(spark, tmp_path):
     expected = [(date(2024, 1, 2), "AAA", 1.5), (date(2024, 1, 2), "BRK.B", None)]
-    long = write_text(tmp_path / "long.csv", "Ticker,Date,Close\nAAA,2024-01-02,1.5\nBRK.B,2024-01-02,\n")
-    wide = write_text(tmp_path / "wide.csv", "Date,AAA,BRK.B\n2024-01-02,1.5,\n")
+    long = write_text(tmp_path / "long.csv", "Ticker,Date,Close\nAAA,2024-01-02,1.5\nBRK.B,2024-01-02,nan\n")
+    wide = write_text(tmp_path / "wide.csv", "Date,AAA,BRK.B\n2024-01-02,1.5,N/A\n")
     assert_same_rows(inputs.read_prices(spark, long), expected)
     assert_same_rows(inputs.read_prices(spark, wide), expected)
     assert_same_rows(inputs.read_prices(spark, wide, ["AAA"], date(2024, 1, 2), date(2024, 1, 2)), expected[:1])
@@ -169,6 +169,17 @@ def test_a_rewrite_stores_only_the_differences(spark, tmp_path):
     assert_same_rows(stored.changed_keys(0, 1), [("changed",), ("dropped",), ("added",)])
 
 
+def test_materialized_rows_live_in_the_shared_folder_and_need_no_input(spark, tmp_path):
+    def checkpoint_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
+
+    source, before = Path(write_text(tmp_path / "input.txt", "only line")), checkpoint_files()
+    kept = runtime.materialize(spark.read.text(str(source)))
+    source.unlink()
+    assert checkpoint_files() - before
+    assert_same_rows(kept, [("only line",)])
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert runtime.new_work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

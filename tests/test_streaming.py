@@ -139,6 +139,9 @@ def test_a_late_mention_joins_two_bursts(spark, tmp_path):
     assert_same_rows(bursts(), [(after(0), after(3600), 2), (after(10800), after(10801), 2)])
     feed(*mentions(7200, 14402))
     assert_same_rows(bursts(), [(after(0), after(10801), 5)])
+    feed(*mentions(18002))
+    feed(*mentions(18002))
+    assert_same_rows(bursts(), [(after(0), after(10801), 5), (after(14402), after(18002), 2)])
 
 
 def test_a_later_month_can_withdraw_an_earlier_pick(spark, tmp_path):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType
 
 from tickerchorus.functions.arrays import computed_once
 
@@ -28,44 +28,35 @@ class WordTable:
         self._entries = words.select("word", F.struct(*fields).alias("entry"))
         self._lower_case = lower_case
         limit = int(words.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        head = self._entries.selectExpr("hash(word)", "to_json(map(word, entry))").head(limit + 1)
-        self._bucket_count = 1 << (len(head) // 4).bit_length()
-        self._buckets = self._as_constant(head) if len(head) <= limit else None
+        head = self._entries.selectExpr("word", "hash(word)", "to_json(entry)").head(limit + 1)
+        self._constant = _ConstantList(head, self._entries.schema["entry"].dataType) if len(head) <= limit else None
 
     def with_listed(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add ``output``: those of the row's ``tokens`` that are listed, in order."""
-        if self._buckets is None:
+        if self._constant is None:
             return self._matches_by_join(rows, tokens, output).withColumn(output, F.col(output)["token"])
-        return rows.withColumn(output, F.filter(tokens, lambda token: self._entry(token).isNotNull()))
+        return rows.withColumn(output, F.filter(tokens, lambda token: self._entry_number(token).isNotNull()))
 
     def with_matches(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add ``output``: the ``position``, ``token`` and ``entry`` of each listed token, in order."""
-        if self._buckets is None:
+        if self._constant is None:
             return self._matches_by_join(rows, tokens, output)
 
         def matches(tokens: Column) -> Column:
-            def match(entry: Column, index: Column) -> Column:
+            def match(number: Column, index: Column) -> Column:
+                entry = self._constant.entries[number]
                 found = F.struct(index.alias("position"), tokens[index].alias("token"), entry.alias("entry"))
-                return F.when(entry.isNotNull(), found)
+                return F.when(number.isNotNull(), found)
 
-            return F.array_compact(F.transform(F.transform(tokens, self._entry), match))
+            return F.array_compact(F.transform(F.transform(tokens, self._entry_number), match))
 
         return rows.withColumn(output, computed_once(tokens, matches))
 
     def _word(self, token: Column) -> Column:
         return F.lower(token) if self._lower_case else token
 
-    def _entry(self, token: Column) -> Column:
-        word = self._word(token)
-        return self._buckets[F.hash(word).bitwiseAND(self._bucket_count - 1)][word]
-
-    def _as_constant(self, entries: list[Row]) -> Column:
-        """Spark searches a map from front to back, so the list is split by hash into many tiny maps."""
-        members = defaultdict(list)
-        for code, json_object in entries:
-            members[code % self._bucket_count].append(json_object[1:-1])
-        maps = ",".join("{" + ",".join(members[bucket]) + "}" for bucket in range(self._bucket_count))
-        return F.from_json(F.lit(f"[{maps}]"), ArrayType(MapType(StringType(), self._entries.schema["entry"].dataType)))
+    def _entry_number(self, token: Column) -> Column:
+        return self._constant.entry_number(self._word(token))
 
     def _matches_by_join(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Resolve each distinct token sequence once, so a text pasted a million times is one small group."""
@@ -85,3 +76,23 @@ class WordTable:
             .withColumn(output, F.coalesce("_found", F.array()))
             .drop("_digest", "_sequence", "_found")
         )
+
+
+class _ConstantList:
+    """A short word list as two constants: its distinct ``entries``, and the number of each word's entry.
+
+    Spark searches a map from front to back, so the words are split by hash into many tiny maps.
+    """
+
+    def __init__(self, listed: list[Row], entry_type: DataType):
+        self._mask = (1 << (len(listed) // 4).bit_length()) - 1
+        maps: list[dict[str, int]] = [{} for _ in range(self._mask + 1)]
+        numbers: dict[str, int] = {}
+        for word, code, entry_json in listed:
+            maps[code & self._mask][word] = numbers.setdefault(entry_json, len(numbers))
+        self._maps = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+        self.entries = F.from_json(F.lit(f"[{','.join(numbers)}]"), ArrayType(entry_type))
+
+    def entry_number(self, word: Column) -> Column:
+        """Where in ``entries`` the word's entry is, or null if the word is not listed."""
+        return self._maps[F.hash(word).bitwiseAND(self._mask)][word]

@@ -67,7 +67,9 @@ class ValenceModel:
                 .when(comment["turn"] < position, self.after_contrast)
                 .otherwise(1.0)
             )
-            return F.when(in_reach[0].isNotNull() | shouted, adjusted).otherwise(valence) * contrast
+            # Most hits stand alone, and need no adjustment.
+            in_context = valence.isNotNull() & (in_reach[0].isNotNull() | shouted)
+            return F.when(in_context, adjusted).otherwise(valence) * contrast
 
         whole_comment = F.struct(
             reading.body.rlike("[a-z]").alias("mixed_case"),

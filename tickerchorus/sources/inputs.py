@@ -134,7 +134,7 @@ def read_prices(
     """Read adjusted closes as ``(date, ticker, close)``, optionally for some tickers and an inclusive range of dates.
 
     A CSV file with neither a ``ticker`` nor a ``close`` column is a matrix with one column per
-    ticker, the way download tools export it.
+    ticker, the way download tools export it. A close that cannot be read is a missing one.
     """
     prices = _read_all_prices(spark, path)
     if tickers is not None:
@@ -153,6 +153,7 @@ def _read_all_prices(spark: SparkSession, path: str) -> DataFrame:
     files = CsvFiles(spark, [str(path)])
     tickers = [heading for heading in files.header if heading.lower() != "date"]
     if not tickers or {"ticker", "close"} & {heading.lower() for heading in tickers}:
-        return files.read(schemas.PRICES)
+        return files.read(schemas.PRICES, strict=False)
     columns = [StructField("date", schemas.DATE), *(StructField(ticker, schemas.DOUBLE) for ticker in tickers)]
-    return files.read(StructType(columns)).unpivot("date", [quoted(ticker) for ticker in tickers], "ticker", "close")
+    matrix = files.read(StructType(columns), strict=False)
+    return matrix.unpivot("date", [quoted(ticker) for ticker in tickers], "ticker", "close")

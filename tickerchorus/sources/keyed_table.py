@@ -23,7 +23,8 @@ class KeyedTable:
     An upsert writes only the rows that changed and takes effect all at once. After
     ``compact_after`` upserts a new snapshot is written, which bounds the work of a read.
     Writing a version number twice is harmless if the rows are the same, so a stream can use its
-    batch id and replay a batch. Keys are never null, and there is one writer at a time.
+    batch id and replay a batch. Keys are never null, and there is one writer at a time. Files are
+    ordered by ``sort_by``, so that a filter on that column skips most of their pages.
 
     A stream would pile up versions for ever. Without ``keep_history``, a compaction removes the
     versions that this very object wrote and that are older than the snapshot before.
@@ -36,6 +37,7 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         *,
+        sort_by: str | None = None,
         compact_after: int = 16,
         keep_history: bool = True,
     ):
@@ -43,6 +45,7 @@ class KeyedTable:
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.sort_by = sort_by
         self.compact_after = compact_after
         self.keep_history = keep_history
         self._written: dict[str, int] = {}
@@ -115,7 +118,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*(version.path for version in changes))
 
     def _write(self, rows: DataFrame, label: str, version: int) -> None:
-        self._written[publish(self.spark, self.folder, rows.write.parquet, label=label, number=version)] = version
+        writer = (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write
+        self._written[publish(self.spark, self.folder, writer.parquet, label=label, number=version)] = version
 
     def _remove_own_writes(self, before: int) -> None:
         for path in [path for path, number in self._written.items() if number < before]:

@@ -72,5 +72,5 @@ BROKEN_LINES = schema(ARCHIVE_LINES, reason=STRING)
 QUOTES = schema(ticker=STRING, date=DATE, close=DOUBLE, fetched_at=TIMESTAMP, download_id=LONG)
 REJECTED_QUOTES = schema(QUOTES, reason=STRING, digest=STRING)
 BUZZ = schema(ticker=STRING, window_start=TIMESTAMP, mentions=LONG, positive=LONG, negative=LONG, sentiment=DOUBLE)
-RUNS = schema(subreddit=STRING, ticker=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, mentions=LONG)
+RUNS = schema(subreddit=STRING, ticker=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, mentions=LONG, last_second=LONG)
 AUTHOR_SKETCHES = schema(ticker=STRING, year=INT, month=INT, mentions=LONG, sketch=T.BinaryType())

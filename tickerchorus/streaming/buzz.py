@@ -59,8 +59,11 @@ def start_ticker_bursts(
 
     def merge_batch(mentions: DataFrame, batch_id: int) -> None:
         spans = materialize(bursts.mention_spans(mentions, gap_seconds))
-        before = bursts.runs_near(runs.read(batch_id - 1), spans, gap_seconds)
-        runs.rewrite(before, bursts.merge_spans(before.unionByName(spans), gap_seconds), batch_id)
+        # A constant bound on a plain number is pushed into the scan, which then skips older history.
+        oldest = spans.agg(F.unix_seconds(F.min("first_at")) - gap_seconds).first()[0]
+        before = bursts.runs_near(runs.read(batch_id - 1).where(F.col("last_second") >= oldest), spans, gap_seconds)
+        after = bursts.merge_spans(before.drop("last_second").unionByName(spans), gap_seconds)
+        runs.rewrite(before, after.withColumn("last_second", F.unix_seconds("last_at")), batch_id)
 
     writer = _timed_mentions(named).writeStream.foreachBatch(merge_batch)
     return [start(spark, writer, f"{folder}/checkpoint", interval)]
@@ -68,7 +71,7 @@ def start_ticker_bursts(
 
 def read_ticker_bursts(spark: SparkSession, folder: str, min_mentions: int = 2) -> DataFrame:
     """The runs that are bursts so far. Shorter runs stay stored, since a late comment can extend them."""
-    return _run_table(spark, folder).read().where(F.col("mentions") >= min_mentions)
+    return _run_table(spark, folder).read().where(F.col("mentions") >= min_mentions).drop("last_second")
 
 
 def _timed_mentions(named: DataFrame, *carried: str) -> DataFrame:
@@ -84,4 +87,5 @@ def _window_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _run_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/runs", schemas.RUNS, [*bursts.TOPIC, "first_at"], keep_history=False)
+    keys = [*bursts.TOPIC, "first_at"]
+    return KeyedTable(spark, f"{folder}/runs", schemas.RUNS, keys, sort_by="last_second", keep_history=False)
