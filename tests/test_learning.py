@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_result, table
 from tickerchorus.learning import clusters, forecast, sarcasm, stance
-from tickerchorus.learning.classifier import read_report
+from tickerchorus.learning.evaluation import read_report
 from tickerchorus.plans import learned
 from tickerchorus.sources import schemas
 from tickerchorus.sources.versions import current_path

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, write_parquet, write_text
+from tickerchorus.functions.text import WORD
 from tickerchorus.operators.comments import select_comments
 from tickerchorus.plans.catalog import QUERIES
 from tickerchorus.runtime import spread
@@ -36,7 +37,7 @@ def test_text_is_scanned_once_in_the_jvm_and_never_shuffled(plan_of, name, shuff
 
 def test_bodies_are_searched_and_tokenized_once(plan_of):
     plan = plan_of("monthly_sentiment")
-    assert plan.count("[A-Z](?<!") == plan.count("[A-Za-z']+") == 1
+    assert plan.count("[A-Z](?<!") == plan.count(WORD) == 1
     assert "ReadSchema: struct<body:string,subreddit:string,year:int,month:int>" in plan
     assert "partial_sum" in plan
 

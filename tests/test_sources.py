@@ -109,6 +109,14 @@ def test_any_model_name_survives_publishing(spark, tmp_path):
     assert read_models(spark, f"{tmp_path}/together", PAIR).isEmpty()
 
 
+def test_a_file_handed_in_beside_published_ones_is_read_too(spark, tmp_path):
+    for value in (1.0, 2.0):
+        published = table(spark, "model string, key string, value double", [("generated", "k", value)])
+        publish_models(published, str(tmp_path), PAIR)
+    write_text(tmp_path / "mine.csv", "value,key\n3,k\n")
+    assert_same_rows(read_models(spark, str(tmp_path), PAIR), [("generated", "k", 2.0), ("mine", "k", 3.0)])
+
+
 def test_a_failed_write_leaves_the_earlier_version_in_force(spark, tmp_path):
     def write_then_fail(path):
         spark.range(5).write.parquet(path)

@@ -22,7 +22,6 @@ from tickerchorus.operators.symbols import TickerFinder
 from tickerchorus.plans.catalog import QUERIES
 from tickerchorus.runtime import build_session
 from tickerchorus.sources import inputs, schemas
-from tickerchorus.sources.formats import InputError
 from tickerchorus.sources.versions import publish_parquet
 from tickerchorus.streaming import buzz, extract, prices, signals
 from tickerchorus.streaming.running import wait_for
@@ -76,7 +75,7 @@ OPTIONS: dict[str, dict] = {
     "fraction": _setting(defaults.SAMPLE_FRACTION, "share of the comments to keep; 1 turns sampling off"),
     "seed": _setting(defaults.SAMPLE_SEED, "seed of the sample"),
     "min-mentions": _setting(defaults.MIN_MENTIONS, "mentions that a ticker needs in a community"),
-    "point-in-time": {"action": "store_true", "help": "judge eligibility without looking at later months"},
+    "point-in-time": {"action": "store_true", "help": "decide eligibility without looking at later months"},
     "top-k": _setting(defaults.TOP_K, "picks per community and month"),
     "smoothing": _setting(defaults.SMOOTHING, "higher values flatten the weights"),
     "max-holdings": _setting(defaults.MAX_HOLDINGS, "tickers held per month"),
@@ -85,7 +84,7 @@ OPTIONS: dict[str, dict] = {
     "lag-months": {"type": int, "help": "trade this many calendar months late (default: in the next signal month)"},
     "missing": {"choices": ["zero", "renormalize"], "default": "zero", "help": "how to treat missing prices"},
     "interval": {"help": "time between batches, such as '1 minute' (default: catch up, then stop)"},
-    "files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "files-per-batch": _setting(defaults.FILES_PER_BATCH, "most files to take in one batch"),
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "required": True, "help": "one of: %(choices)s"},
     "data": _path("folder of NAME.parquet tables"),
 }
@@ -286,7 +285,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tickerchorus").setLevel(logging.INFO)
     try:
         given.run(SparkSession.getActiveSession() or build_session(), given)
-    except InputError as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"tickerchorus: {error}", file=sys.stderr)
         return 1
     return 0

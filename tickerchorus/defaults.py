@@ -34,3 +34,6 @@ EXCLUDED_SYMBOLS = tuple(
 
 # Learned jobs train on earlier months and are judged on this month and later ones.
 HELD_OUT_FROM = (2024, 7)
+
+# A stream works through a backlog in batches of at most this many files, so that a stop loses little.
+FILES_PER_BATCH = 10_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _GLUE = r"[\p{L}\p{N}_" + "\N{MATHEMATICAL BOLD CAPITAL A}]"
 
 MAX_SYMBOL_LENGTH = 5
-WORD = "[A-Za-z']+"
+WORD = "[a-zA-Z']+"
 LETTER_RUN = "[A-Za-z]{2,}"
 # Endings that stemming removes.
 SUFFIXES = ("ING", "ES", "ED", "S")

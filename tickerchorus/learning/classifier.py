@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerchorus.sources.versions import current_path, publish, publish_parquet
+from tickerchorus.learning.evaluation import rate, write_report
+from tickerchorus.sources.versions import current_path, publish
 
 # Bounds the size of a model, which is sent to every executor.
 MAX_TERMS = 1 << 17
@@ -67,15 +68,4 @@ class TermClassifier:
             F.greatest(*(rate(label == choice) for choice in self.classes)).alias("baseline"),
             *measures,
         )
-        publish_parquet(summary, f"{self.folder}/report")
-
-
-def rate(condition: Column, among: Column | None = None) -> Column:
-    """Aggregate to the share of rows that meet a condition; null without any rows."""
-    met = condition.cast("double")
-    return F.avg(met if among is None else F.when(among, met))
-
-
-def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out figures that a learned job last wrote to its folder."""
-    return spark.read.parquet(current_path(spark, f"{folder}/report"))
+        write_report(summary, self.folder)

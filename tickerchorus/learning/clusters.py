@@ -55,6 +55,7 @@ def cluster_communities(
 
 def _assign(shares: DataFrame, groups: int, seed: int) -> DataFrame:
     """Give each community a ``cluster``. K-means can leave one empty, and then starts again with another seed."""
+    # The index and every profile are bounded by the number of listed tickers.
     indexer = StringIndexer(inputCol="ticker", outputCol="index", stringOrderType="alphabetAsc").fit(shares)
     entries = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "share")))
     profiles = materialize(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerchorus import defaults
 from tickerchorus.functions.dates import Month, filed_since
+from tickerchorus.learning.evaluation import write_report
 from tickerchorus.operators.prices import next_month_growth
 from tickerchorus.operators.sentiment import MODELS
 from tickerchorus.runtime import materialize
@@ -59,7 +60,7 @@ def forecast_growth(
     terms = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values()))).cast("map<string,double>")
     table = sums.sparkSession.range(1, numPartitions=1).select(F.explode(terms).alias("term", "coefficient"))
     publish_parquet(table, f"{folder}/coefficients")
-    publish_parquet(report, f"{folder}/report")
+    write_report(report, folder)
     return forecasts.select(*TICKER_MONTH, "held_out", "growth", "predicted_growth")
 
 

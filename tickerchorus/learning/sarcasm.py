@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickerchorus import defaults
 from tickerchorus.functions.arrays import computed_once
 from tickerchorus.functions.dates import Month, filed_since
-from tickerchorus.learning.classifier import TermClassifier, rate
+from tickerchorus.learning.classifier import TermClassifier
+from tickerchorus.learning.evaluation import rate
 from tickerchorus.learning.labels import STANCES, stance_labels
 from tickerchorus.learning.stance import once_per_comment, with_stance_terms
 from tickerchorus.operators.sentiment import Scorer

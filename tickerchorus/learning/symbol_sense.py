@@ -9,7 +9,8 @@ from tickerchorus import defaults
 from tickerchorus.functions import text
 from tickerchorus.functions.arrays import computed_once
 from tickerchorus.functions.dates import Month, filed_since
-from tickerchorus.learning.classifier import TermClassifier, rate
+from tickerchorus.learning.classifier import TermClassifier
+from tickerchorus.learning.evaluation import rate
 from tickerchorus.learning.labels import sense_labels
 from tickerchorus.operators.symbols import TickerFinder
 from tickerchorus.runtime import materialize
@@ -54,7 +55,7 @@ def learn_symbol_sense(
     folder: str,
     held_out_from: Month = defaults.HELD_OUT_FROM,
 ) -> DataFrame:
-    """Train on the earlier months, report on the held-out ones, and judge each use of an ``ambiguous`` ticker."""
+    """Train on the earlier months, report on the held-out ones, and classify each use of an ambiguous ticker."""
     classifier = TermClassifier(usable.sparkSession, folder, (False, True))
     find = TickerFinder(ambiguous)
     labels = sense_labels(annotations)

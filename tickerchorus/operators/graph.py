@@ -27,9 +27,11 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
     """Weighted PageRank: one row per ``node`` with its ``neighbours``, ``strength`` and ``centrality``.
 
     On an undirected graph the PageRank equations are symmetric once each rank is divided by its
-    node's strength. Conjugate gradients then solve them in a fraction of the steps that plain
-    iteration takes. Ranks are scaled to a mean of 1, where the largest residual over ``1 - damping``
-    bounds the relative error of every rank, so all are within ``tolerance`` of the exact solution.
+    node's strength. Conjugate gradients, in the form of Chronopoulos and Gear (1989) that needs one
+    pass per step, then solve them in a fraction of the steps that plain iteration takes.
+
+    Ranks are scaled to a mean of 1, where the largest residual over ``1 - damping`` bounds the
+    relative error of every rank, so all are within ``tolerance`` of the exact solution.
     """
     edges = materialize(both_directions(links))
     state = (

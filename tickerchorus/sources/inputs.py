@@ -57,11 +57,11 @@ def read_scorable(spark: SparkSession, path: str, score_fields: Sequence[str] =
     return read_records(spark, path, schemas.schema(schemas.EXTRACT, **extra))
 
 
-def stream_records(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_records(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = defaults.FILES_PER_BATCH
+) -> DataFrame:
     """Follow the files that arrive at ``path`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only as a glob, but finds partition columns only without one.
     location = Location(spark, path)
     pattern = location.as_glob() + "{}" if location.is_file() else str(path)

@@ -64,15 +64,17 @@ def read_models(
 
 
 def _current_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The versions in force and any files handed in beside them, or else just the folder."""
     versions = Location(spark, folder).find(f"model=*/{VERSION_GLOB}")
     versioned_models = sorted({path.rpartition("/")[0] for path in versions})
-    return [current_path(spark, path) for path in versioned_models or [folder]]
+    published = [current_path(spark, path) for path in versioned_models or [folder]]
+    return published if published == [str(folder)] else published + Location(spark, folder).find("*.csv")
 
 
 def _owner(file_uri: Column) -> Column:
     """The last step of a path that is neither a part file nor a version."""
     file, parent, grandparent = (F.substring_index(F.substring_index(file_uri, "/", -up), "/", 1) for up in (1, 2, 3))
-    is_version = parent.startswith("v0") & parent.rlike(f"^{VERSION_NAME}$")
+    is_version = parent.rlike(f"^{VERSION_NAME}$")
     return F.when(~file.rlike(_PART_FILE), file).when(is_version, grandparent).otherwise(parent)
 
 
