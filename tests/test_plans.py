@@ -46,6 +46,11 @@ def test_top_picks_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan_of("point_in_time_picks"))
 
 
+def test_a_sweep_partitions_its_portfolios_once(plan_of):
+    valuation = plan_of("smoothing_sweep").partition("max_by(closing_capital")[2]
+    assert "REPARTITION_BY_NUM" in re.search(r"Exchange .*", valuation)[0]
+
+
 def test_daily_values_are_never_shuffled(plan_of):
     above_daily_rows, found, _ = plan_of("portfolio_risk").partition("Generate explode(days")
     assert found and "Exchange" not in above_daily_rows

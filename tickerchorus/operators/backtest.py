@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerchorus import defaults
@@ -175,16 +175,18 @@ class Backtest:
     def _calendars(self) -> DataFrame:
         """One row per portfolio with a ``calendar`` that maps each priced month to its trading days."""
         tickers = holdings.usable_allocations(self._allocations).select(*self._portfolio, "ticker").distinct()
+        priced_month = F.when(F.col("trade_month").isNotNull(), F.struct("trade_month", "days"))
         return (
-            tickers.join(prices.priced_days_by_month(self._prices), "ticker")
+            partition_by(tickers, *self._portfolio)
+            .join(prices.priced_days_by_month(self._prices), "ticker", "left")
             .groupBy(*self._portfolio, "trade_month")
             .agg(F.bit_or("day_bits").alias("day_bits"))
             .withColumn("days", prices.days_in(F.col("day_bits")))
             .groupBy(*self._portfolio)
-            .agg(F.map_from_entries(F.collect_list(F.struct("trade_month", "days"))).alias("calendar"))
+            .agg(F.map_from_entries(F.collect_list(priced_month)).alias("calendar"))
         )
 
-    def _worth(self, price: str, over=None) -> Column:
+    def _worth(self, price: str, over: WindowSpec | None = None) -> Column:
         """What a month's capital of 1 is worth at ``price``. Uninvested money is lost or kept as cash."""
         total = F.sum(F.col("stake") * (F.col(price) / F.col("entry_price")))
         return F.coalesce(total if over is None else total.over(over), F.lit(1.0 if self._fill_gaps else 0.0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerchorus.functions.dates import month_start
@@ -48,20 +48,18 @@ def with_priced(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.join(known, "ticker", "left").select(*rows.columns, F.col("priced").isNotNull().alias("priced"))
 
 
-def with_target_weight(held: DataFrame, portfolio: Sequence[str] = PORTFOLIO) -> DataFrame:
-    """Add ``target_weight``, the holding's share of its month; null if the month sums to zero."""
-    return held.withColumn("target_weight", share_of(F.col("weight"), F.sum("weight").over(signal_month(portfolio))))
+def target_weight(portfolio: Sequence[str] = PORTFOLIO) -> Column:
+    """A holding's share of its month; null if the month sums to zero."""
+    return share_of(F.col("weight"), F.sum("weight").over(signal_month(portfolio)))
 
 
 def normalize(held: DataFrame, prices: DataFrame, portfolio: Sequence[str] = PORTFOLIO) -> DataFrame:
     """Add ``priced``, ``target_weight`` and ``traded_weight``, the share among priced tickers only."""
-    priced_weight = F.when(F.col("priced"), F.col("weight"))
-    traded = share_of(priced_weight, F.sum(priced_weight).over(signal_month(portfolio)))
-    return with_target_weight(with_priced(held, prices), portfolio).withColumn(
-        "traded_weight", F.when(F.col("target_weight").isNotNull(), traded)
-    )
+    target, priced_weight = target_weight(portfolio), F.when(F.col("priced"), F.col("weight"))
+    traded = F.when(target.isNotNull(), share_of(priced_weight, F.sum(priced_weight).over(signal_month(portfolio))))
+    return with_priced(held, prices).withColumns({"target_weight": target, "traded_weight": traded})
 
 
-def signal_month(portfolio: Sequence[str]):
+def signal_month(portfolio: Sequence[str]) -> WindowSpec:
     """The window over one portfolio's holdings in one month."""
     return Window.partitionBy(*portfolio, "year", "month")

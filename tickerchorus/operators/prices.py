@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickerchorus.functions.numeric import is_finite
@@ -111,7 +111,7 @@ def rejected_quotes(downloads: DataFrame) -> DataFrame:
     return downloaded_quotes(downloads).where(F.col("reason").isNotNull())
 
 
-def _by_month(prices: DataFrame):
+def _by_month(prices: DataFrame) -> GroupedData:
     usable = prices.where(has_usable_close() & F.col("date").isNotNull())
     return usable.withColumn("day", F.dayofmonth("date")).groupBy(
         "ticker", F.trunc("date", "month").alias("trade_month")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerchorus import defaults
@@ -75,7 +75,7 @@ def capped_weights(holdings: DataFrame, cap: float = 0.2, runs: Sequence[str] =
     )
 
 
-def _whole_month(runs: Sequence[str]):
+def _whole_month(runs: Sequence[str]) -> WindowSpec:
     """All picks of a month, in rank order so that floating-point sums are repeatable."""
     ranked = Window.partitionBy(*runs, *COMMUNITY_MONTH).orderBy("rank")
     return ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -21,17 +21,19 @@ def smoothing_sweep(
     picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = (0, 0.5, 1, 2, 5, 10, 100)
 ) -> DataFrame:
     """The largest weight and the total return of the same picks under each smoothing factor ``alpha``."""
-    runs = ["model", "alpha"]
-    variants = picks.withColumn("alpha", _each([float(alpha) for alpha in alphas]))
-    weights = _kept_weights(smoothed_weights(variants, F.col("alpha"), runs), runs)
+    # The key is a factor's position, because Spark cannot reuse a partitioning on a floating-point key.
+    factors = sorted({float(alpha) for alpha in alphas})
+    runs, alpha = ["model", "setting"], F.lit(factors)[F.col("setting")]
+    variants = picks.withColumn("setting", _each(range(len(factors))))
     weighted_months = F.count_if((F.col("rank") == 1) & F.col("weight").isNotNull())
     return _summarize(
-        weights,
+        _kept_weights(smoothed_weights(variants, alpha, runs), runs),
         prices,
-        ["model", "subreddit", "alpha"],
+        ["model", "subreddit", "setting"],
+        alpha.alias("alpha"),
         weighted_months.cast("int").alias("months"),
         F.max("weight").alias("max_weight"),
-    )
+    ).drop("setting")
 
 
 def selection_sweep(

@@ -13,7 +13,7 @@ from tickerchorus.functions.dates import month_number
 from tickerchorus.functions.numeric import relative_change
 from tickerchorus.operators.backtest import Backtest
 from tickerchorus.operators.comparison import with_benchmark_returns
-from tickerchorus.operators.holdings import PORTFOLIO, holdings, with_target_weight
+from tickerchorus.operators.holdings import PORTFOLIO, holdings, target_weight
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -108,7 +108,9 @@ def portfolio_turnover(allocations: DataFrame, portfolio: Sequence[str] = PORTFO
     of_ticker = Window.partitionBy(*portfolio, "ticker").orderBy(step)
     of_portfolio = Window.partitionBy(*portfolio).orderBy(month_number())
     held = (
-        with_target_weight(holdings(allocations, portfolio).repartition(*portfolio), portfolio)
+        holdings(allocations, portfolio)
+        .repartition(*portfolio)
+        .withColumn("target_weight", target_weight(portfolio))
         .where(weight.isNotNull())
         .withColumn("step", F.dense_rank().over(of_portfolio))
         .withColumns(
