@@ -111,3 +111,8 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Number each word by its place in the vocabulary, from 1. Any other word is 0."""
     return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy() + 1
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log-odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

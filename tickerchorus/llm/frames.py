@@ -9,8 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerchorus.functions.arrays import computed_once
 from tickerchorus.llm.batches import slices_by_weight
 
+Kernel = Callable[[pa.Array], pa.Array]
+
 SLICE_BYTES = 1 << 19
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -49,14 +52,31 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def map_texts(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, column: str = "text", slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """Apply ``kernel`` to whole texts as UTF-8 bytes, a few at a time so that its working memory stays small."""
+def map_slices(kernel: Kernel, returns: str, values: Column, size: Kernel, limit: int = SLICE_BYTES) -> Column:
+    """Apply ``kernel`` to a few whole values at a time, so that its working memory stays small."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), slice_bytes):
-                yield kernel(texts[rows])
+        for batch in batches:
+            for rows in slices_by_weight(size(batch).to_numpy(), limit):
+                yield kernel(batch[rows])
+
+    return F.arrow_udf(apply, returns)(values)
+
+
+def map_texts(kernel: Kernel, returns: str, column: str = "text", slice_bytes: int = SLICE_BYTES) -> Column:
+    """Apply ``kernel`` to slices of whole texts as UTF-8 bytes. Null is the empty text."""
+    return map_slices(kernel, returns, text_or_empty(column).cast("binary"), pc.binary_length, slice_bytes)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum, maximum or the like of an array, in logarithmically many passes over it."""
+
+    def scan(initial: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(initial) + 1)).cast("int"))
+        strides = F.transform(passes, lambda n: F.pow(2, n).cast("int"))
+        return F.aggregate(strides, initial, doubled)
+
+    def doubled(partial: Column, stride: Column) -> Column:
+        return F.transform(partial, lambda own, n: F.when(n < stride, own).otherwise(combine(partial[n - stride], own)))
 
-    return F.arrow_udf(apply, returns)(text_or_empty(column).cast("binary"))
+    return computed_once(values, scan)

@@ -5,10 +5,10 @@ The results are compact reports: where an operator returns whole texts or lists,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerchorus.llm import sharding, simhash, substrings
+from tickerchorus.llm import decontamination, pii, quality, sharding, simhash, substrings, tokenization
 from tickerchorus.llm.frames import read_table
 from tickerchorus.runtime import spread
 
@@ -45,3 +45,49 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(_documents(spark, folder), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, whether it fails the base rules, and whether it is kept among its peers."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality.assess(_documents(spark, folder)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and a digest of which items."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.mark_contamination(_documents(spark, folder), benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base spans, counted per kind and digested, and a list of all spans with the model's."""
+    detector = pii.train_detector(pii.invented_examples(spark))
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in pii.KINDS))
+        entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.mark_personal_data(_documents(spark, folder), detector).select(
+        "doc_id",
+        *(F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = tokenization.encode(_documents(spark, folder))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
