@@ -1,7 +1,7 @@
 """Column and DataFrame helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Iterator
 
 import pyarrow as pa
@@ -52,6 +52,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def small_batches(rows: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Inside a task, cut batches down to a few whole values of a binary column."""
+    for batch in rows:
+        for part in slices_by_weight(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
+            yield batch[part]
+
+
 def map_slices(kernel: Kernel, returns: str, values: Column, size: Kernel, limit: int = SLICE_BYTES) -> Column:
     """Apply ``kernel`` to a few whole values at a time, so that its working memory stays small."""
 

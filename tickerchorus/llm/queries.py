@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerchorus.llm import decontamination, pii, quality, sharding, simhash, substrings, tokenization
+from tickerchorus.llm import (
+    decontamination,
+    html,
+    licenses,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    tokenization,
+    toxicity,
+)
 from tickerchorus.llm.frames import read_table
 from tickerchorus.runtime import spread
 
@@ -91,3 +102,28 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     encoded = tokenization.encode(_documents(spark, folder))
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, sorted and comma-joined, and where each notice stands."""
+    return licenses.scan_licenses(_documents(spark, folder)).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("licenses"),
+        F.col("licenses").alias("notices"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the labels of the ``held_out`` quarter of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = _documents(spark, folder)
+    classifier = toxicity.train_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return toxicity.score_toxicity(documents, classifier).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in code points."""
+    texts = html.extract_main_text(spread(read_table(spark, folder, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

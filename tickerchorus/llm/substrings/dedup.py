@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.llm import batches
-from tickerchorus.llm.frames import SLICE_BYTES, broadcast_if_small, text_or_empty
+from tickerchorus.llm.frames import broadcast_if_small, small_batches, text_or_empty
 from tickerchorus.llm.substrings.radix import repeated_windows
 from tickerchorus.llm.substrings.segments import PLACE, Segments, pack, unpack
 from tickerchorus.runtime import materialize, shuffle_width
@@ -173,17 +173,16 @@ def _place_rows(places: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Reco
 def _cut_out(rows: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Merge each document's runs of repeated windows into byte ranges, and keep what lies between them."""
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    for whole in rows:
-        sizes = pc.binary_length(whole["data"]).to_numpy().astype(np.int64)
-        for part in batches.slices_by_weight(sizes, SLICE_BYTES):
-            batch, removed, kept = whole[part], [], []
-            for data, runs in zip(batch["data"].to_pylist(), batch["runs"]):
-                spans = _covered_ranges(runs.values, depth) if runs.is_valid else []
-                edges = [0, *(edge for span in spans for edge in span), len(data)]
-                removed.append(spans)
-                kept.append(b"".join(data[first:stop] for first, stop in zip(edges[::2], edges[1::2])))
-            columns = [batch["doc_id"], pa.array(sizes[part]), pa.array(removed, ranges), pa.array(kept, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
+    for batch in small_batches(rows, "data"):
+        removed, kept = [], []
+        for data, runs in zip(batch["data"].to_pylist(), batch["runs"]):
+            spans = _covered_ranges(runs.values, depth) if runs.is_valid else []
+            edges = [0, *(edge for span in spans for edge in span), len(data)]
+            removed.append(spans)
+            kept.append(b"".join(data[first:stop] for first, stop in zip(edges[::2], edges[1::2])))
+        sizes = pc.binary_length(batch["data"]).cast(pa.int64())
+        columns = [batch["doc_id"], sizes, pa.array(removed, ranges), pa.array(kept, pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def _covered_ranges(runs: pa.StructArray, depth: int) -> list[tuple[int, int]]:
