@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_result, table
 from tickerchorus.learning import clusters, forecast, sarcasm, stance
+from tickerchorus.learning.classifier import TermClassifier
 from tickerchorus.learning.evaluation import read_report
 from tickerchorus.plans import learned
 from tickerchorus.sources import schemas
@@ -41,7 +42,19 @@ def test_stance_beats_the_commonest_label_on_held_out_months(spark, tables, fold
     assert all(row.predicted in (-1, 0, 1) and 1 / 3 <= row.confidence <= 1 for row in rows)
     accuracy, baseline = accuracy_and_baseline(rows, lambda row: row.predicted)
     assert accuracy >= baseline + 0.1
-    assert read_report(spark, folder).first()[1:] == pytest.approx((accuracy, baseline))
+    report = read_report(spark, folder).first()
+    assert report.converged and (report.accuracy, report.baseline) == pytest.approx((accuracy, baseline))
+
+
+def test_a_rare_term_counts_among_very_many_and_a_fit_cut_short_says_so(spark, tmp_path):
+    common = [f"term{n}" for n in range(140_000)]
+    examples = table(spark, "terms array<string>, label int", [(common, 0), (common, 0), (["rare"], 1), (["odd"], 0)])
+    classifier = TermClassifier(spark, str(tmp_path), (0, 1))
+    classifier.train(examples, penalty=0.01)
+    assert all(row.predicted == row.label for row in classifier.predict(examples).drop("terms").collect())
+    classifier.train(examples, penalty=0.01, max_iterations=1)
+    classifier.report(classifier.predict(examples))
+    assert read_report(spark, str(tmp_path)).first().converged is False
 
 
 def test_held_out_labels_teach_nothing_and_a_saved_model_scores_new_text(spark, tmp_path):

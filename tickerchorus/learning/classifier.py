@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,7 @@ from pyspark.sql import functions as F
 from tickerchorus.learning.evaluation import rate, write_report
 from tickerchorus.sources.versions import current_path, publish
 
-# Bounds the size of a model, which is sent to every executor.
-MAX_TERMS = 1 << 17
-MAX_ITERATIONS = 25
+log = logging.getLogger(__name__)
 
 
 class TermClassifier:
@@ -27,22 +26,28 @@ class TermClassifier:
         self.folder = folder
         self.classes = classes
         self._loaded: PipelineModel | None = None
+        self._fit: dict[str, object] = {}
 
-    def train(self, examples: DataFrame, penalty: float) -> None:
+    def train(self, examples: DataFrame, penalty: float, num_features: int = 1 << 17, max_iterations: int = 200) -> None:
         """Fit to rows with ``terms`` and ``label`` and save the model.
 
         ``penalty`` weighs the squared coefficients against the summed loss, so it matters less as
         labels accumulate. One blank example per class keeps the model defined when a class, or every
-        class, has no labels.
+        class, has no labels. Every term is hashed to one of ``num_features`` coefficients, so none is dropped
+        and the model's size does not depend on the corpus.
         """
         prior = self.spark.range(len(self.classes), numPartitions=1).select(F.lit([""]).alias("terms"), "id")
         rows = examples.select("terms", self.index_of(F.col("label")).alias("id")).unionByName(prior)
         regression = LogisticRegression(
-            labelCol="id", regParam=penalty / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+            labelCol="id", regParam=penalty / rows.count(), standardization=False, maxIter=max_iterations, tol=1e-4
         )
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_TERMS)
+        vectorizer = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=num_features)
         model = Pipeline(stages=[vectorizer, regression]).fit(rows)
         publish(self.spark, f"{self.folder}/model", model.save)
+        iterations = model.stages[-1].summary.totalIterations
+        self._fit = {"iterations": iterations, "converged": iterations < max_iterations}
+        if iterations >= max_iterations:
+            log.warning("The model in %s did not converge in %d iterations.", self.folder, iterations)
         self._loaded = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -60,12 +65,16 @@ class TermClassifier:
         return F.array_position(F.lit(list(self.classes)), label) - 1
 
     def report(self, predictions: DataFrame, *measures: Column) -> None:
-        """Save the ``accuracy`` of labelled predictions, the ``baseline`` of the commonest label, and ``measures``."""
+        """Save the ``accuracy`` of labelled predictions, the ``baseline`` of the commonest label, and ``measures``.
+
+        After :meth:`train`, the report also tells the fit's ``iterations`` and whether it ``converged``.
+        """
         label = F.col("label")
         summary = predictions.agg(
             F.count("*").alias("labelled"),
             rate(F.col("predicted") == label).alias("accuracy"),
             F.greatest(*(rate(label == choice) for choice in self.classes)).alias("baseline"),
             *measures,
+            *(F.lit(value).alias(name) for name, value in self._fit.items()),
         )
         write_report(summary, self.folder)
