@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 def data_folder(scale: str) -> str:
     """The shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -124,3 +127,15 @@ def run(command: str, **options: object) -> int:
     for name, value in options.items():
         arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
     return main(arguments)
+
+
+@contextmanager
+def bytes_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells how many bytes the session has read from local files since."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    before = so_far()
+    yield lambda: so_far() - before

@@ -64,9 +64,35 @@ def test_prices_may_be_long_or_wide(spark, tmp_path):
     long = write_text(tmp_path / "long.csv", "Ticker,Date,Close\nAAA,2024-01-02,1.5\nBRK.B,2024-01-02,nan\n")
     wide = write_text(tmp_path / "wide.csv", "Date,AAA,BRK.B\n2024-01-02,1.5,N/A\n")
     assert_same_rows(inputs.read_prices(spark, long), expected)
-    assert_same_rows(inputs.read_prices(spark, wide), expected)
-    assert_same_rows(inputs.read_prices(spark, wide, ["AAA"], date(2024, 1, 2), date(2024, 1, 2)), expected[:1])
-    assert inputs.read_prices(spark, long, start=date(2024, 1, 3)).isEmpty()
+    assert_same_rows(inputs.read_prices(spark, wide, wide=True), expected)
+    with pytest.raises(InputError, match="ticker, close"):
+        inputs.read_prices(spark, wide)
+    with pytest.raises(InputError, match="one column per ticker"):
+        inputs.read_prices(spark, long, wide=True)
+
+
+def test_a_large_price_file_is_split_and_an_unreadable_date_fails(spark, tmp_path):
+    lines = "date,ticker,close\n" + "2024-01-02 00:00:00-05:00,AAA,1.5\n" * 300_000 + ",AAA,1\n"
+    prices = inputs.read_prices(spark, write_text(tmp_path / "large.csv", lines))
+    assert prices.rdd.getNumPartitions() > 1
+    assert_same_rows(prices.distinct(), [(date(2024, 1, 2), "AAA", 1.5), (None, "AAA", 1.0)])
+    with pytest.raises(PySparkException, match="02/01/2024"):
+        inputs.read_prices(spark, write_text(tmp_path / "odd.csv", "date,ticker,close\n02/01/2024,A,1\n")).collect()
+
+
+def test_lexicons_and_exclusions_are_read_by_their_own_key(spark, tmp_path):
+    numbered = write_text(tmp_path / "a.csv", "id,Word,polarity,intensity,negator,ticker\n1,good,0.5,,false,IT\n")
+    assert_same_rows(inputs.read_lexicon(spark, "polarity", numbered), [("good", 0.5, None, False)])
+    assert_same_rows(inputs.read_excluded_symbols(spark, numbered), [("IT",)])
+    with pytest.raises(InputError, match="word"):
+        inputs.read_lexicon(spark, "valence", write_text(tmp_path / "b.csv", "term,valence,boost,negator,contrast\n"))
+
+
+def test_a_field_may_first_appear_on_any_line(spark, tmp_path):
+    path = write_text(tmp_path / "late.json", '{"body":"x"}\n' * 5000 + '{"outside":1}\n{"nested":{"other":1}}\n')
+    inputs.require_fields(spark, path, ["body", "outside"])
+    with pytest.raises(InputError, match=r"other, value\."):
+        inputs.require_fields(spark, path, ["other", "outside", "value"])
 
 
 def test_a_file_stem_names_the_model(spark, tmp_path):
@@ -84,10 +110,33 @@ def test_files_in_one_folder_may_order_their_columns_differently(spark, tmp_path
     found = read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS)
     assert_same_rows(found, [("a", "s", 2024, 1, "AAA", 0.5), ("b", "t", 2023, 2, "BBB", 0.25)])
     write_text(tmp_path / "c.csv", "ticker,share\nCCC,1\n")
-    with pytest.raises(PySparkException, match="c.csv needs a header"):
+    with pytest.raises(InputError, match="c.csv lacks the column"):
         read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS).collect()
 
 
+def test_a_wide_file_reads_alike_alone_and_beside_a_narrow_one_in_another_case(spark, tmp_path):
+    padding = "".join(f"extra{n}," for n in range(35))
+    write_text(tmp_path / "wide.csv", f"\ufeff{padding}{WEIGHT_HEADER.title()}{padding}s,2024,1,AAA,0.5\n")
+    alone = ("wide", "s", 2024, 1, "AAA", 0.5)
+    assert_same_rows(read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS), [alone])
+    write_text(tmp_path / "narrow.csv", WEIGHT_HEADER + '"two\nlines",2024,1,BBB,1\n')
+    beside = ("narrow", "two\nlines", 2024, 1, "BBB", 1.0)
+    assert_same_rows(read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS), [alone, beside])
+
+
+def test_only_the_top_level_holds_models_and_a_hidden_one_is_refused(spark, tmp_path):
+    folder = tmp_path / "my weights 100% é"
+    part = "part-00000-0123abcd-c000.csv"
+    for name in ("m.csv", f"parts.csv/{part}", f"model=named/{part}", "old/m.csv", f"model=named/old/{part}"):
+        write_text(folder / name, WEIGHT_HEADER + "s,2024,1,AAA,1\n")
+    write_text(folder / "a backup/other.csv", "not,weights\n")
+    found = read_models(spark, str(folder), schemas.TARGET_WEIGHTS)
+    assert_same_rows(found.select("model"), [("m",), ("parts",), ("named",)])
+    for path in (write_text(folder / "_draft.csv", WEIGHT_HEADER), str(folder)):
+        with pytest.raises(InputError, match="_draft.csv"):
+            read_models(spark, path, schemas.TARGET_WEIGHTS)
+
+
 def test_a_large_weight_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
     write_text(tmp_path / "large.csv", WEIGHT_HEADER + "a rather long name of a community,2024,1,AAA,1\n" * 200_000)
     assert read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS).rdd.getNumPartitions() > 1
@@ -95,6 +144,8 @@ def test_a_large_weight_file_is_split_unless_a_value_spans_lines(spark, tmp_path
     assert_same_rows(
         read_models(spark, odd, schemas.TARGET_WEIGHTS, strict=False), [("odd", "two\nlines", 2024, 1, "AAA", None)]
     )
+    large = read_models(spark, str(tmp_path), schemas.TARGET_WEIGHTS, strict=False).where("model = 'large'")
+    assert large.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_any_model_name_survives_publishing(spark, tmp_path):

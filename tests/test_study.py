@@ -1,6 +1,8 @@
 """The stages and the whole study, through the command line, on a small made-up archive."""
 
+import gzip
 import json
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, run, write_text
+from tests.support import assert_same_rows, bytes_read, run, write_text
 from tickerchorus.jobs import stages
 from tickerchorus.operators.comments import Selection
 from tickerchorus.sources import schemas
@@ -41,6 +43,7 @@ def files(spark, tmp_path):
         ],
         "dictionary": write_text(tmp_path / "tone.csv", "Word,Negative,Positive\nGAIN,0,2009\n"),
         "prices": write_text(tmp_path / "prices.csv", "Date,AAA,BBB,SPY\n2024-02-01,10,20,100\n2024-02-29,20,10,110\n"),
+        "wide_prices": [],
     }
 
 
@@ -51,7 +54,8 @@ def test_the_stages_one_by_one(spark, files, tmp_path):
     run("score", comments=out / "extract", **lists, output=out / "panels")
     run("rank", panels=out / "panels", output=out / "picks")
     run("weigh", picks=out / "picks", output=out / "weights")
-    run("backtest", weights=out / "weights", prices=files["prices"], benchmarks="SPY", output=out / "comparison")
+    prices = {name: files[name] for name in ("prices", "wide_prices")}
+    run("backtest", weights=out / "weights", **prices, benchmarks="SPY", output=out / "comparison")
     assert list(out.glob("extract/*/part-*.json.gz"))
     assert_same_rows(read_models(spark, f"{out}/comparison", schemas.COMPARISON), COMPARISON)
     header, *rows = next(out.glob("weights/*/model=dictionary/part-*.csv")).read_text().splitlines()
@@ -84,17 +88,47 @@ def test_a_stopped_study_resumes_and_a_change_redoes_only_what_follows(spark, fi
     assert writes() == [1, 1, 1, 2, 3]
 
 
+def test_an_edit_of_the_same_length_in_a_nested_file_redoes_what_depends_on_it(spark, files, tmp_path):
+    del files["wide_prices"]
+    options = {**files, "prices": tmp_path / "prices", "fraction": 1, "benchmarks": [], "output": tmp_path / "out"}
+    for close in (11, 19):
+        closes = f"date,ticker,close\n2024-02-01,AAA,10\n2024-02-29,AAA,{close}\n"
+        write_text(tmp_path / "prices/2024/closes.csv", closes)
+        run("study", **options)
+        levels = read_models(spark, f"{tmp_path}/out/comparison", schemas.COMPARISON).select("level")
+        assert_same_rows(levels, [(10000.0,), (1000.0 * close,)])
+    assert [len(finished_versions(spark, f"{tmp_path}/out/{name}")) for name in ("weights", "comparison")] == [1, 2]
+
+
+@pytest.mark.parametrize("suffix, pack", [("json", bytes), ("json.gz", gzip.compress)])
+def test_scoring_reads_json_comments_once(spark, files, tmp_path, suffix, pack):
+    records = ({"subreddit": "s", "year": 2024, "month": 1, "body": f"AAA {uuid.uuid4()}" * 3} for _ in range(5000))
+    content, parts = pack("\n".join(map(json.dumps, records)).encode()), 2 * spark.sparkContext.defaultParallelism
+    (tmp_path / "comments").mkdir()
+    for part in range(parts):
+        (tmp_path / f"comments/{part}.{suffix}").write_bytes(content)
+    lists = {name: files[name] for name in ("listings", "dictionary")}
+    with bytes_read(spark) as read:
+        run("score", comments=tmp_path / "comments", **lists, output=tmp_path / "panels")
+        assert read() == pytest.approx(parts * len(content), rel=0.2)
+
+
 @pytest.mark.parametrize(
     "name, text, complaint",
     [
         ("prices", None, "Missing input"),
         ("prices", "date,ticker\n", "close"),
+        ("prices", "date,symbol,adj_close\n2024-02-01,AAA,1\n", "ticker, close"),
+        ("prices", "date,ticker,close\n02/01/2024,AAA,1\n", "02/01/2024"),
+        ("valence", "id,term,valence,boost,negator,contrast\n", "word"),
         ("dictionary", "word,positive\n", "negative"),
         ("archive", '{"subreddit":"stocks","text":"x","year":2024,"month":1}\n', "body"),
     ],
 )
 def test_faulty_inputs_stop_a_study_before_it_writes(files, tmp_path, capsys, name, text, complaint):
     faulty = write_text(tmp_path / "faulty", text) if text else tmp_path / "absent"
+    del files["wide_prices"]
+    files["prices"] = write_text(tmp_path / "long.csv", "date,ticker,close\n")
     assert run("study", **{**files, name: faulty}, output=tmp_path / "out") == 1
     assert complaint in capsys.readouterr().err
     assert not (tmp_path / "out").exists()

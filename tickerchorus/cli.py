@@ -68,6 +68,7 @@ OPTIONS: dict[str, dict] = {
     "picks": _path("folder of picks"),
     "weights": _path("folder of weight files"),
     "prices": _path("adjusted daily closes"),
+    "wide-prices": {"action": "store_true", "help": "the CSV of closes has a date column and one column per ticker"},
     "communities": {"nargs": "*", "default": defaults.COMMUNITIES, "help": "communities to take; name none for all"},
     "only-communities": {"nargs": "+", "metavar": "COMMUNITY", "help": "communities to backtest (default: all)"},
     "first-month": {"type": _month, "default": defaults.FIRST_MONTH, "metavar": "YYYY-MM", "help": "period's start"},
@@ -89,6 +90,7 @@ OPTIONS: dict[str, dict] = {
     "data": _path("folder of NAME.parquet tables"),
 }
 SYMBOLS = ("listings", "excluded")
+PRICES = ("prices", "wide-prices")
 SELECTION = ("communities", "first-month", "last-month", "fraction", "seed")
 ELIGIBILITY = ("min-mentions", "point-in-time")
 WEIGHTING = ("smoothing", "max-holdings")
@@ -110,7 +112,7 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("study", "archive", *SYMBOLS, *MODELS, "prices", *SELECTION, *ELIGIBILITY, "top-k", *WEIGHTING, *TRADING)
+@command("study", "archive", *SYMBOLS, *MODELS, *PRICES, *SELECTION, *ELIGIBILITY, "top-k", *WEIGHTING, *TRADING)
 def _study(spark: SparkSession, given: Namespace) -> None:
     """Run or resume all five stages."""
     study = Study(
@@ -120,7 +122,7 @@ def _study(spark: SparkSession, given: Namespace) -> None:
         given.prices,
         _selection(given),
         trading=stages.Trading(**_values(given, *TRADING)),
-        **_values(given, *ELIGIBILITY, "top-k", *WEIGHTING),
+        **_values(given, *ELIGIBILITY, "top-k", *WEIGHTING, "wide-prices"),
     )
     print(run_study(spark, study, given.output))
 
@@ -150,18 +152,18 @@ def _weigh(spark: SparkSession, given: Namespace) -> None:
     print(stages.weigh(spark, given.picks, given.output, **_values(given, *WEIGHTING)))
 
 
-@command("backtest", "weights", "prices", "only-communities", *TRADING)
+@command("backtest", "weights", *PRICES, "only-communities", *TRADING)
 def _backtest(spark: SparkSession, given: Namespace) -> None:
     """Stage 5: value weight files against prices and benchmarks."""
     trading = stages.Trading(**_values(given, *TRADING))
-    chosen = given.only_communities
-    print(stages.backtest(spark, given.weights, given.prices, given.output, communities=chosen, trading=trading))
+    options = {"communities": given.only_communities, "trading": trading, "wide_prices": given.wide_prices}
+    print(stages.backtest(spark, given.weights, given.prices, given.output, **options))
 
 
-@command("check-weights", "weights", "prices")
+@command("check-weights", "weights", *PRICES)
 def _check_weights(spark: SparkSession, given: Namespace) -> None:
     """Report the faults of weight files and quarantine their unusable rows."""
-    report = upkeep.check_allocations(spark, given.weights, given.prices, given.output)
+    report = upkeep.check_allocations(spark, given.weights, given.prices, given.output, wide_prices=given.wide_prices)
     print(publish_parquet(report, f"{given.output}/report"))
 
 
@@ -177,10 +179,10 @@ def _merge_comments(spark: SparkSession, given: Namespace) -> None:
     upkeep.merge_comments(spark, given.lines, given.output, given.stored)
 
 
-@command("merge-prices", "downloads", "stored")
+@command("merge-prices", "downloads", "stored", "wide-prices")
 def _merge_prices(spark: SparkSession, given: Namespace) -> None:
     """Upsert price downloads into the price table."""
-    upkeep.merge_prices(spark, given.downloads, given.output, given.stored)
+    upkeep.merge_prices(spark, given.downloads, given.output, given.stored, wide_prices=given.wide_prices)
 
 
 @command("refresh", *ONE_MODEL)

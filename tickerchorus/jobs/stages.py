@@ -23,7 +23,7 @@ from tickerchorus.operators.ranking import top_per_group
 from tickerchorus.operators.sentiment import TickerScorer, score_columns
 from tickerchorus.operators.symbols import TickerFinder, symbol_universe
 from tickerchorus.operators.weights import portfolio_weights
-from tickerchorus.runtime import concurrently, materialize, spread
+from tickerchorus.runtime import concurrently, materialize
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.formats import InputError, write_json_lines
 from tickerchorus.sources.model_files import publish_model, publish_models, read_models
@@ -98,7 +98,8 @@ def score(
     rows = inputs.read_scorable(spark, comments, list(supplied.values())).select(
         *signals.COMMUNITY_MONTH, "body", *(F.col(field).alias(scores[model]) for model, field in supplied.items())
     )
-    sums = materialize(signals.monthly_sums(annotate(spread(rows).where(is_usable())), scores))
+    usable = inputs.spread_records(rows, comments).where(is_usable())
+    sums = materialize(signals.monthly_sums(annotate(usable), scores))
     panel = signals.signal_panel(sums, min_mentions, point_in_time)
     return concurrently(
         spark, *(partial(publish_model, panel, output, model, schemas.PANEL, label) for model in scores)
@@ -150,13 +151,14 @@ def backtest(
     *,
     communities: Sequence[str] | None = None,
     trading: Trading = Trading(),
+    wide_prices: bool = False,
     label: str = DEFAULT_LABEL,
 ) -> str:
     """Backtest every weight file and publish each model's curves beside the benchmarks."""
     allocations = read_allocations(spark, weights)
     if communities is not None:
         allocations = in_communities(allocations, communities)
-    closes = inputs.read_prices(spark, prices)
+    closes = inputs.read_prices(spark, prices, wide=wide_prices)
     run = Backtest(
         materialize(allocations),
         closes,

@@ -18,7 +18,7 @@ from tickerchorus.sources import inputs
 from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import InputError, require_paths
 from tickerchorus.sources.model_files import model_folder
-from tickerchorus.sources.versions import current_version
+from tickerchorus.sources.versions import current_path, current_version
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ class Study:
     smoothing: float = defaults.SMOOTHING
     max_holdings: int = defaults.MAX_HOLDINGS
     trading: stages.Trading = stages.Trading()
+    wide_prices: bool = False
 
 
 def run_study(spark: SparkSession, study: Study, output: str) -> str:
@@ -66,12 +67,13 @@ def run_study(spark: SparkSession, study: Study, output: str) -> str:
     picks = stage("picks", partial(stages.rank, spark, panels, top_k=study.top_k), panels, study.top_k)
     weighting = {"smoothing": study.smoothing, "max_holdings": study.max_holdings}
     weights = stage("weights", partial(stages.weigh, spark, picks, **weighting), picks, weighting)
+    valuation = {"trading": study.trading, "wide_prices": study.wide_prices}
     return stage(
         "comparison",
-        partial(stages.backtest, spark, weights, study.prices, trading=study.trading),
+        partial(stages.backtest, spark, weights, study.prices, **valuation),
         weights,
         _identity(spark, study.prices),
-        study.trading,
+        valuation,
     )
 
 
@@ -84,7 +86,7 @@ def check_inputs(spark: SparkSession, study: Study) -> None:
         spark,
         partial(inputs.require_fields, spark, study.archive, REQUIRED_COMMENT_FIELDS),
         partial(study.symbols.universe, spark),
-        partial(inputs.read_prices, spark, study.prices),
+        partial(inputs.check_prices, spark, study.prices, wide=study.wide_prices),
         *(partial(inputs.read_lexicon, spark, model, path) for model, path in study.lexicons.items()),
     )
 
@@ -109,7 +111,7 @@ def _finished(spark: SparkSession, folder: str, label: str) -> str | None:
 
 
 def _identity(spark: SparkSession, path: str) -> tuple:
-    return str(path), Location(spark, path).signature()
+    return str(path), Location(spark, current_path(spark, path)).signature()
 
 
 def _fingerprint(*parts: object) -> str:

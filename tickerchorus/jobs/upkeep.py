@@ -77,16 +77,18 @@ def quote_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/quarantine/quotes", schemas.REJECTED_QUOTES, ["digest"])
 
 
-def merge_prices(spark: SparkSession, downloads: str, folder: str, stored: str | None = None) -> KeyedTable:
+def merge_prices(
+    spark: SparkSession, downloads: str, folder: str, stored: str | None = None, *, wide_prices: bool = False
+) -> KeyedTable:
     """Upsert price downloads into the price table, which starts from the ``stored`` closes."""
     delivered = inputs.read_records(spark, downloads, schemas.PRICE_DOWNLOADS)
-    closes = usable_closes(inputs.read_prices(spark, stored)) if stored else no_rows(spark, schemas.PRICES)
+    closes = inputs.read_prices(spark, stored, wide=wide_prices) if stored else no_rows(spark, schemas.PRICES)
     identity = F.struct("download_id", F.unix_micros("fetched_at").alias("fetched_at"), "date", "ticker", "close")
     rejected = rejected_quotes(delivered).distinct().withColumn("digest", F.sha2(F.to_json(identity), 256))
     table = price_table(spark, folder)
     concurrently(
         spark,
-        partial(table.create, merges.initial_prices(closes)),
+        partial(table.create, merges.initial_prices(usable_closes(closes))),
         partial(quote_quarantine(spark, folder).upsert, rejected),
     )
     table.upsert(merges.price_changes(table.read(), usable_quotes(delivered)))
@@ -127,8 +129,10 @@ def refresh_panel(
     panel.upsert(merges.panel_changes(panel.read(), signed_sums), newest, deleted="emptied")
 
 
-def check_allocations(spark: SparkSession, weights: str, prices: str, output: str) -> DataFrame:
+def check_allocations(
+    spark: SparkSession, weights: str, prices: str, output: str, *, wide_prices: bool = False
+) -> DataFrame:
     """Quarantine the unusable rows of handed-in weights and return the report of each model's faults."""
     allocations = read_allocations(spark, weights)
     publish_parquet(faulty_allocations(allocations), f"{output}/quarantine")
-    return quality.allocation_checks(allocations, inputs.read_prices(spark, prices))
+    return quality.allocation_checks(allocations, inputs.read_prices(spark, prices, wide=wide_prices))

@@ -68,19 +68,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None, loads: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a file scan out evenly if one split has over twice a core's fair share of them.
 
     Spark splits files by size. That misjudges a small input, a large gzip file, and above all a flood
     of copies, which compresses to almost nothing. A balanced input is returned untouched. A stream is
     judged by ``like``, a batch scan of its files.
+
+    ``loads`` has one row with the largest split's load and the total. By default rows are counted, which reads
+    no column and so costs little more than opening the files, but only on Parquet.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     origins = (rows if like is None else like).select(F.spark_partition_id().alias("split"))
     splits = origins.rdd.getNumPartitions()
     if 2 * splits > cores:
-        # This reads no column, so on Parquet it costs little more than opening the files.
-        largest, total = origins.groupBy("split").count().agg(F.max("count"), F.sum("count")).first()
+        if loads is None:
+            loads = origins.groupBy("split").count().agg(F.max("count"), F.sum("count"))
+        largest, total = loads.first()
         if not total or largest * cores <= 2 * total:
             return rows
     return rows.repartition(max(cores, splits))

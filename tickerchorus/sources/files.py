@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
     """A place on local disk, HDFS or an object store. ``path`` is absolute and names the file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,15 +21,27 @@ class Location:
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob, names anything."""
-        return bool(self._matches(self.path))
+        return len(self._matches(self.path)) > 0
 
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder or a glob."""
         return self._file_system.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the path names a folder rather than a single file or a glob."""
+        return self._file_system.isDirectory(self._path)
+
+    def uri(self) -> str:
+        """The path with special characters escaped, as Spark reports it in ``_metadata.file_path``."""
+        return self._path_class(self.path).toUri().toString()
+
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob."""
-        return [status.getPath().toString() for status in self._matches(f"{self.as_glob()}/{pattern}")]
+        if not len(statuses := self._matches(f"{self.as_glob()}/{pattern}")):
+            return []
+        # One joined string crosses from the JVM, rather than several calls per match.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def as_glob(self) -> str:
         """A glob that matches exactly this path."""
@@ -38,17 +51,25 @@ class Location:
         """Create an empty file."""
         self._file_system.createNewFile(self._path)
 
+    def rename(self, path: str) -> None:
+        """Give a folder that the caller has just written its final name."""
+        if not self._file_system.rename(self._path, self._path_class(path)):
+            raise OSError(f"Could not rename {self.path} to {path}.")
+
     def remove(self) -> None:
         """Delete a folder. Only for one that the caller itself made, under a fresh name, in this run."""
         self._file_system.delete(self._path, True)
 
-    def signature(self) -> list[tuple[int, int, int]]:
-        """File count, size and modification time: enough to notice that an input has changed."""
-        signature = []
-        for status in self._matches(self.path):
-            content = self._file_system.getContentSummary(status.getPath())
-            signature.append((content.getFileCount(), content.getLength(), status.getModificationTime()))
-        return signature
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of every data file at or below here. Opens none."""
+        return self._spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+    def signature(self) -> tuple:
+        """A summary that changes when any data file is added, removed, renamed or written to."""
+        if self.is_file():
+            status = self._file_system.getFileStatus(self._path)
+            return status.getLen(), status.getModificationTime()
+        return tuple(self.files().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
 
     def first_line(self, suffix: str = "") -> str | None:
         """The first line of any one data file at or below this path, without listing all of them."""
@@ -75,5 +96,5 @@ class Location:
             elif path.getName().endswith(suffix):
                 yield path
 
-    def _matches(self, pattern: str) -> list:
-        return list(self._file_system.globStatus(self._path_class(pattern)) or [])
+    def _matches(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus(self._path_class(pattern)) or []

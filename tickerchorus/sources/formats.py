@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import csv
+import json
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,12 @@ from tickerchorus.sources.files import Location
 from tickerchorus.sources.versions import current_path
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
-GZIP_JSON_OPTIONS = {**JSON_OPTIONS, "compression": "gzip"}
+# A gzip file cannot be split, so its size bounds the work of whichever task reads it later.
+GZIP_JSON_OPTIONS = {**JSON_OPTIONS, "compression": "gzip", "maxRecordsPerFile": 1_000_000}
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null anyway. Naming another null value keeps a quoted "" an empty string.
 _CSV_READING = {**_CSV_DIALECT, "nullValue": "\0null\0"}
-# Among files with differing headers, the wanted columns must be within this many.
-MAX_MIXED_COLUMNS = 32
 
 
 class InputError(ValueError):
@@ -67,16 +66,20 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 class CsvFiles:
-    """The CSV files at or below some paths, whose columns are found by heading. ``header`` is that of the first."""
+    """The CSV files at or below some paths, whose columns are found by heading, in any case and position."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], suffix: str = ""):
         require_paths(spark, paths)
         self._spark = spark
         self._paths = list(paths)
+        self._suffix = suffix
         self._listing = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
-        first_lines = (Location(spark, path).first_line(suffix) for path in self._paths)
-        self._header_line = next(filter(None, first_lines), "")
-        self.header: list[str] = next(csv.reader([self._header_line]))
+
+    @cached_property
+    def header(self) -> list[str]:
+        """The headings of the first file."""
+        first_lines = (Location(self._spark, path).first_line(self._suffix) for path in self._paths)
+        return _cells(next(filter(None, first_lines), ""))
 
     def read(
         self,
@@ -93,62 +96,96 @@ class CsvFiles:
         null when absent. A value of the wrong type fails the job if ``strict`` and is null otherwise.
         With ``multi_line`` values may hold line breaks, but a file cannot be split between tasks.
         """
-        wanted = {name: (headings or {}).get(name, name) for name in schema.names}
-        require_columns(self.header, [wanted[name] for name in wanted if name not in optional], ", ".join(self._paths))
-        positions = {name: self._position(heading) for name, heading in wanted.items()}
-        types = {positions[field.name]: field.dataType for field in schema}
+        wanted = [(headings or {}).get(name, name) for name in schema.names]
+        positions = _positions(self.header, wanted, optional, ", ".join(self._paths))
+        return self._read_typed(self.header, schema, positions, strict, multi_line)
+
+    def read_handed_in(
+        self, schema: StructType, chosen: Column, *, optional: Collection[str] = (), strict: bool = True
+    ) -> DataFrame:
+        """Like :meth:`read`, for files that may each have their own header. Adds each row's ``file``.
+
+        ``chosen`` is a condition on ``_metadata.file_path``; other files are never opened. A first look at the
+        raw lines finds each file's header, and the files that cannot be split because a value spans lines.
+        """
+        files = self._survey(chosen)
+        unsplittable = F.collect_list(F.when(F.col("multi_line"), F.col("file")))
+        headers = files.groupBy("header").agg(F.min("file").alias("example"), unsplittable.alias("whole")).collect()
+        layouts = {row.header: _positions(_cells(row.header), schema.names, optional, row.example) for row in headers}
+        if not layouts:
+            return no_rows(self._spark, StructType([*schema, StructField("file", StringType())]))
+
+        def scan(which: Column, multi_line: bool) -> DataFrame:
+            if len(layouts) > 1:
+                return self._read_by_own_header(files, layouts, schema, strict, multi_line, which)
+            ((header, positions),) = layouts.items()
+            rows = self._read_typed(_cells(header), schema, positions, strict, multi_line)
+            return rows.where(which).withColumn("file", _file())
+
+        if whole := [file for row in headers for file in row.whole]:
+            return scan(chosen & ~_file().isin(whole), False).unionByName(scan(_file().isin(whole), True))
+        return scan(chosen, False)
+
+    def _survey(self, chosen: Column) -> DataFrame:
+        line = F.col("value")
+        lines = self._spark.read.options(**self._listing).text(self._paths).where(chosen & (F.trim(line) != ""))
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+        by_file = lines.select(line, _file().alias("file"), place.alias("place")).groupBy("file")
+        return by_file.agg(F.min_by(line, "place").alias("header"), F.bool_or(open_quote).alias("multi_line"))
 
-        nameable = all(self.header) and len({heading.lower() for heading in self.header}) == len(self.header)
-        names = self.header if nameable else [f"_c{index}" for index in range(len(self.header))]
+    def _read_typed(
+        self, header: list[str], schema: StructType, positions: list[int | None], strict: bool, multi_line: bool
+    ) -> DataFrame:
+        types = {position: field.dataType for position, field in zip(positions, schema)}
+        nameable = all(header) and len({heading.lower() for heading in header}) == len(header)
+        names = header if nameable else [f"_c{index}" for index in range(len(header))]
         layout = StructType([StructField(name, types.get(index, StringType())) for index, name in enumerate(names)])
         mode = "FAILFAST" if strict else "PERMISSIVE"
         rows = self._scan(layout, enforceSchema=not nameable, mode=mode, multiLine=multi_line)
 
-        def column(field: StructField) -> Column:
-            position = positions[field.name]
-            return F.lit(None).cast(field.dataType) if position is None else F.col(quoted(names[position]))
-
-        return rows.select(*(column(field).alias(field.name) for field in schema))
+        def column(field: StructField, position: int | None) -> Column:
+            found = F.lit(None).cast(field.dataType) if position is None else F.col(quoted(names[position]))
+            return found.alias(field.name)
 
-    def read_handed_in(self, schema: StructType, *, optional: Collection[str] = (), strict: bool = True) -> DataFrame:
-        """Like :meth:`read`, for files of any size that may each have their own header. Adds each row's ``file``.
+        return rows.select(*map(column, schema, positions))
 
-        A quick scan of the raw lines finds out whether headers differ and whether files can be split.
-        """
-        line, required = F.col("value"), [name for name in schema.names if name not in optional]
-        other_header = reduce(and_, map(line.contains, required)) & (line != self._header_line)
-        open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-        lines = self._spark.read.options(**self._listing).text(self._paths)
-        headers_differ, multi_line = lines.agg(F.count_if(other_header) > 0, F.count_if(open_quote) > 0).first()
-        if headers_differ:
-            return self._read_by_own_header(schema, required, strict, multi_line)
-        rows = self.read(schema, optional=optional, strict=strict, multi_line=multi_line)
-        return rows.withColumn("file", F.col("_metadata.file_path"))
-
-    def _read_by_own_header(self, schema: StructType, required: list[str], strict: bool, multi_line: bool) -> DataFrame:
-        """Recognize a header by its naming all required columns, and join it to the rows of its file."""
-        untyped = StructType([StructField(f"_c{index}", StringType()) for index in range(MAX_MIXED_COLUMNS)])
-        lines = self._scan(untyped, header=False, multiLine=multi_line)
-        lines = lines.selectExpr("array(*) as cells", "_metadata.file_path as file")
-        is_header = reduce(and_, (F.array_contains("cells", name).eqNullSafe(True) for name in required))
-        positions = F.struct(*(F.array_position("cells", name).cast("int").alias(name) for name in schema.names))
-        layouts = lines.where(is_header).groupBy("file").agg(F.min(positions).alias("layout"))
-        complaint = F.concat("file", F.lit(f" needs a header with the columns {', '.join(required)}."))
-        layout = F.coalesce("layout", F.raise_error(complaint))
-
-        def column(field: StructField) -> Column:
-            cell = F.get("cells", layout[field.name] - 1)
+    def _read_by_own_header(
+        self, files: DataFrame, layouts: dict, schema: StructType, strict: bool, multi_line: bool, which: Column
+    ) -> DataFrame:
+        """Read every row as wide as the widest header, and pick its cells by the header of its own file."""
+        width = max(len(_cells(header)) for header in layouts)
+        untyped = StructType([StructField(f"_c{index}", StringType()) for index in range(width)])
+        rows = self._scan(untyped, multiLine=multi_line).where(which)
+        positions = F.from_json(F.lit(json.dumps(layouts)), "map<string, array<int>>")[F.col("header")]
+
+        def column(index: int, field: StructField) -> Column:
+            cell = F.get("cells", F.col("positions")[index])
             return (cell.cast if strict else cell.try_cast)(field.dataType).alias(field.name)
 
-        return lines.where(~is_header).join(layouts, "file", "left").select(*map(column, schema), "file")
+        return (
+            rows.select(F.array(*untyped.names).alias("cells"), _file().alias("file"))
+            .join(files.select("file", positions.alias("positions")), "file", "left")
+            .select(*(column(index, field) for index, field in enumerate(schema)), "file")
+        )
 
     def _scan(self, layout: StructType, **options: object) -> DataFrame:
         return self._spark.read.schema(layout).options(**(_CSV_READING | self._listing | options)).csv(self._paths)
 
-    def _position(self, heading: str) -> int | None:
-        if heading in self.header:
-            return self.header.index(heading)
-        return next((index for index, name in enumerate(self.header) if name.lower() == heading.lower()), None)
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _cells(line: str) -> list[str]:
+    return next(csv.reader([line]))
+
+
+def _positions(header: list[str], wanted: Sequence[str], optional: Collection[str], source: str) -> list[int | None]:
+    """Where each wanted heading stands: as it is spelled, or failing that in another case."""
+    require_columns(header, [heading for heading in wanted if heading not in optional], source)
+    folded = {heading.lower(): index for index, heading in reversed(list(enumerate(header)))}
+    return [header.index(heading) if heading in header else folded.get(heading.lower()) for heading in wanted]
 
 
 def quoted(name: str) -> str:

@@ -7,15 +7,15 @@ lists, word lists and prices are CSV with a header.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import reduce
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickerchorus import defaults
+from tickerchorus.runtime import spread
 from tickerchorus.sources import schemas
 from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import (
@@ -30,10 +30,9 @@ from tickerchorus.sources.formats import (
 )
 from tickerchorus.sources.versions import current_path
 
-# Headings that mark the key column of a symbol or word list, in order of preference.
+# Headings that mark the key column of an exchange list or a dictionary, in order of preference.
 KEY_HEADINGS = ("symbol", "Symbol")
-# JSON has no header, so its fields are looked for in this many leading lines.
-LINES_TO_INSPECT = 1000
+_UNSPLITTABLE = r"\.(?:gz|deflate|lz4|snappy|zst)$"
 
 
 def is_parquet(path: str) -> bool:
@@ -57,6 +56,16 @@ def read_scorable(spark: SparkSession, path: str, score_fields: Sequence[str] =
     return read_records(spark, path, schemas.schema(schemas.EXTRACT, **extra))
 
 
+def spread_records(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`spread` for records read from ``path``. JSON is judged by its files' sizes, as counting would read it."""
+    if is_parquet(path):
+        return spread(rows)
+    spark = rows.sparkSession
+    files = Location(spark, current_path(spark, path)).files()
+    indivisible = F.when(F.col("path").rlike(_UNSPLITTABLE), F.col("length")).otherwise(0)
+    return spread(rows, loads=files.agg(F.max(indivisible), F.sum("length")))
+
+
 def stream_records(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = defaults.FILES_PER_BATCH
 ) -> DataFrame:
@@ -75,26 +84,29 @@ def require_fields(spark: SparkSession, path: str, required: Sequence[str]) -> N
         require_columns(spark.read.parquet(source).columns, required, path)
         return
     lines = spark.read.text(source)
-    keys = lines.limit(LINES_TO_INSPECT).select(F.json_object_keys("value").alias("keys"))
-    seen = keys.agg(F.count("*").alias("lines"), F.flatten(F.collect_set("keys")).alias("keys")).first()
-    if seen.lines:
-        require_columns([*lines.columns, *seen["keys"]], required, path)
-
+    keys = lines.select(F.json_object_keys("value").alias("names"))
+    missing = [name for name in required if name.lower() not in map(str.lower, lines.columns[1:])]
+    # Writers leave out null fields, so any line may be the first to have one. Each search stops at its first find.
+    while missing and (found := keys.where(F.arrays_overlap("names", F.lit(missing))).first()):
+        missing = [name for name in missing if name not in found.names]
+    if missing and not lines.isEmpty():
+        require_columns((), missing, path)
 
-def key_heading(header: Sequence[str]) -> str:
-    """The column that holds a list's symbols or words: a known heading, else the first."""
-    if not header:
-        raise InputError("A symbol or word list needs a header line.")
-    return next((heading for heading in KEY_HEADINGS if heading in header), header[0])
 
+def read_list(spark: SparkSession, path: str, schema: StructType, key_headings: Sequence[str] = ()) -> DataFrame:
+    """Read a symbol or word list by the column names of ``schema``.
 
-def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a symbol or word list whose key becomes the first column of ``schema``."""
+    With ``key_headings``, the first column of ``schema`` is instead the first of them that a CSV file has, or
+    else the file's first column.
+    """
     if is_parquet(path):
         require_fields(spark, path, schema.names)
         return read_parquet(spark, path, schema)
     files = CsvFiles(spark, [str(path)])
-    return files.read(schema, headings={schema.names[0]: key_heading(files.header)})
+    if not key_headings or not files.header:
+        return files.read(schema)
+    key = next((heading for heading in key_headings if heading in files.header), files.header[0])
+    return files.read(schema, headings={schema.names[0]: key})
 
 
 def read_listings(spark: SparkSession, paths: Sequence[str] | Mapping[str, str]) -> DataFrame:
@@ -103,7 +115,8 @@ def read_listings(spark: SparkSession, paths: Sequence[str] | Mapping[str, str])
     def read_one(exchange: str, path: str) -> DataFrame:
         if is_parquet(path):
             return read_list(spark, path, schemas.LISTINGS)
-        return read_list(spark, path, schemas.schema(symbol=schemas.STRING)).withColumn("exchange", F.lit(exchange))
+        symbols = read_list(spark, path, schemas.schema(symbol=schemas.STRING), KEY_HEADINGS)
+        return symbols.withColumn("exchange", F.lit(exchange))
 
     named = paths.items() if isinstance(paths, Mapping) else [(PurePosixPath(path).stem, path) for path in paths]
     lists = [read_one(exchange, path) for exchange, path in named]
@@ -114,46 +127,51 @@ def read_excluded_symbols(spark: SparkSession, path: str | None) -> DataFrame:
     """Read the symbols that never count as tickers; without a path, use the default list."""
     if path is None:
         return spark.range(1).select(F.explode(F.lit(list(defaults.EXCLUDED_SYMBOLS))).alias("ticker"))
-    return read_list(spark, path, schemas.EXCLUDED_SYMBOLS)
+    return read_list(spark, path, schemas.EXCLUDED_SYMBOLS, ("ticker", "Ticker", *KEY_HEADINGS))
 
 
 def read_lexicon(spark: SparkSession, model: str, path: str) -> DataFrame:
-    """Read the word list of one sentiment model."""
+    """Read one model's word list. Lexicons need a ``word`` column; a dictionary is keyed like an exchange list."""
     if model not in schemas.LEXICONS:
         raise InputError(f"Unknown model {model!r}; choose from {', '.join(schemas.LEXICONS)}.")
-    return read_list(spark, path, schemas.LEXICONS[model])
+    return read_list(spark, path, schemas.LEXICONS[model], KEY_HEADINGS if model == "dictionary" else ())
 
 
-def read_prices(
-    spark: SparkSession,
-    path: str,
-    tickers: Sequence[str] | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> DataFrame:
-    """Read adjusted closes as ``(date, ticker, close)``, optionally for some tickers and an inclusive range of dates.
+def read_prices(spark: SparkSession, path: str, *, wide: bool = False) -> DataFrame:
+    """Read adjusted closes as ``(date, ticker, close)``.
 
-    A CSV file with neither a ``ticker`` nor a ``close`` column is a matrix with one column per
-    ticker, the way download tools export it. A close that cannot be read is a missing one.
+    A ``wide`` CSV file has a date column and one column per ticker, the way download tools export it. A close
+    that cannot be read is a missing one, but a date that is not ISO fails the job.
     """
-    prices = _read_all_prices(spark, path)
-    if tickers is not None:
-        prices = prices.where(F.col("ticker").isin(list(tickers)))
-    if start is not None:
-        prices = prices.where(F.col("date") >= start)
-    if end is not None:
-        prices = prices.where(F.col("date") <= end)
-    return prices
+    if is_parquet(path):
+        require_fields(spark, path, schemas.PRICES.names)
+        return read_parquet(spark, path, schemas.PRICES)
+    complaint = F.concat(F.lit(f"{path} has a date that is not YYYY-MM-DD: "), "date")
+    checked = F.when(_has_unreadable_date(), F.raise_error(complaint)).otherwise(_iso_date())
+    return _price_cells(spark, path, wide).withColumn("date", checked)
 
 
-def _read_all_prices(spark: SparkSession, path: str) -> DataFrame:
+def check_prices(spark: SparkSession, path: str, *, wide: bool = False) -> None:
+    """Raise now for whatever would fail a later job that reads these prices."""
     if is_parquet(path):
         require_fields(spark, path, schemas.PRICES.names)
-        return read_parquet(spark, path, schemas.PRICES)
+    elif unreadable := _price_cells(spark, path, wide).where(_has_unreadable_date()).first():
+        raise InputError(f"{path} has a date that is not YYYY-MM-DD: {unreadable.date}")
+
+
+def _price_cells(spark: SparkSession, path: str, wide: bool) -> DataFrame:
     files = CsvFiles(spark, [str(path)])
     tickers = [heading for heading in files.header if heading.lower() != "date"]
-    if not tickers or {"ticker", "close"} & {heading.lower() for heading in tickers}:
-        return files.read(schemas.PRICES, strict=False)
-    columns = [StructField("date", schemas.DATE), *(StructField(ticker, schemas.DOUBLE) for ticker in tickers)]
-    matrix = files.read(StructType(columns), strict=False)
-    return matrix.unpivot("date", [quoted(ticker) for ticker in tickers], "ticker", "close")
+    if wide and (not tickers or {"ticker", "close"} & set(map(str.lower, tickers))):
+        raise InputError(f"{path} does not have one column per ticker.")
+    values = [StructField(ticker, schemas.DOUBLE) for ticker in tickers] if wide else schemas.PRICES[1:]
+    cells = files.read(StructType([StructField("date", schemas.STRING), *values]), strict=False, multi_line=False)
+    return cells.unpivot("date", list(map(quoted, tickers)), "ticker", "close") if wide else cells
+
+
+def _iso_date() -> Column:
+    return F.when(F.col("date").rlike(r"^\s*\d{4}-\d\d?-\d\d?(?!\d)"), F.col("date").try_cast("date"))
+
+
+def _has_unreadable_date() -> Column:
+    return (F.trim("date") != "") & _iso_date().isNull()

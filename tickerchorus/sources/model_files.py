@@ -1,13 +1,15 @@
 """CSV files that are named after their model: panels, picks, weights and comparisons.
 
 Jobs write one ``model=NAME`` folder per model. Readers also take handed-in files called
-``NAME.csv``, and scan all models of a folder at once.
+``NAME.csv``, and scan all models of a folder at once. Other subfolders, such as backups, are ignored.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +18,14 @@ from pyspark.sql.types import StructType
 
 from tickerchorus.sources import schemas
 from tickerchorus.sources.files import Location
-from tickerchorus.sources.formats import CsvFiles, no_rows, write_csv
+from tickerchorus.sources.formats import CsvFiles, InputError, no_rows, write_csv
 from tickerchorus.sources.versions import DEFAULT_LABEL, VERSION_GLOB, VERSION_NAME, current_path, publish
 
-# How Spark names the files it writes, and the folder of an empty partition value.
+# How Spark names the files it writes.
 _PART_FILE = r"^part-\d{5,}-[0-9a-f]{8}-"
+# Below a folder of models: a file at the top, or a part of NAME.csv or of model=NAME.
+_MODEL_FILE = r"^(?:[^/]*\.csv/|model=[^/]*/)?[^/]+$"
+# How Spark names the folder of an empty partition value.
 _UNNAMED_MODEL = "model=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,22 +58,35 @@ def read_models(
     folders = folders if isinstance(folders, list | tuple) else [folders]
     paths = [path for folder in folders for path in _current_paths(spark, folder)]
     files = CsvFiles(spark, paths, ".csv")
-    if not files.header:
-        return no_rows(spark, schemas.schema(schemas.schema(model=schemas.STRING), schema))
-    if all(re.search(f"/{VERSION_NAME}$", path) for path in paths):
+    if not all(re.search(f"/{VERSION_NAME}$", path) for path in paths):
+        rows = files.read_handed_in(schema, _is_model_file(spark, paths), optional=optional, strict=strict)
+    elif files.header:
         rows = files.read(schema, optional=optional, strict=strict).withColumn("file", F.col("_metadata.file_path"))
     else:
-        rows = files.read_handed_in(schema, optional=optional, strict=strict)
+        return no_rows(spark, schemas.schema(schemas.schema(model=schemas.STRING), schema))
     owned = rows.withColumn("owner", _owner(F.col("file")))
     return owned.select(_model_named_by(F.col("owner")).alias("model"), *schema.names)
 
 
 def _current_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The versions in force and any files handed in beside them, or else just the folder."""
-    versions = Location(spark, folder).find(f"model=*/{VERSION_GLOB}")
-    versioned_models = sorted({path.rpartition("/")[0] for path in versions})
+    """The versions in force, and the folder itself if it holds no versions or also files that were handed in."""
+    location = Location(spark, folder)
+    if hidden := location.find("[_.]*.csv") or re.findall(r".*/[_.][^/]*\.csv$", location.path):
+        raise InputError(f"Spark skips files whose name starts with '_' or '.'; rename {', '.join(hidden)}.")
+    versioned_models = sorted({path.rpartition("/")[0] for path in location.find(f"model=*/{VERSION_GLOB}")})
     published = [current_path(spark, path) for path in versioned_models or [folder]]
-    return published if published == [str(folder)] else published + Location(spark, folder).find("*.csv")
+    if published != [str(folder)] and location.find("{*.csv,model=*/*.csv}"):
+        published.append(str(folder))
+    return published
+
+
+def _is_model_file(spark: SparkSession, paths: Sequence[str]) -> Column:
+    """Whether a file lies where one of the folders keeps its models, or was named outside of any folder."""
+    file = F.col("_metadata.file_path")
+    roots = [f"{place.uri()}/" for place in (Location(spark, path) for path in paths) if place.is_folder()]
+    below = [file.startswith(root) for root in roots]
+    in_place = [F.substr(file, F.lit(len(root) + 1)).rlike(_MODEL_FILE) for root in roots]
+    return reduce(or_, map(and_, below, in_place), ~reduce(or_, below, F.lit(False)))
 
 
 def _owner(file_uri: Column) -> Column:
