@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from tests import odd_rows
 from tests.support import data_folder
+from tickerchorus.operators.lookup import BROADCAST_LIMIT_SETTING
 from tickerchorus.runtime import build_session
 
 # Every example is a Spark job over many generated rows, so a few go a long way.
@@ -31,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
             "spark.log.level": "OFF",
@@ -46,3 +48,11 @@ def tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     odd_rows.write_tables(data_folder("sf0.01"), folder, odd_rows.ROWS)
     return str(folder)
+
+
+@pytest.fixture
+def tiny_broadcast_limit(spark):
+    """Makes every word list too long to travel with the plan."""
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "1")
+    yield
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)

@@ -64,8 +64,9 @@ def test_parsed_and_broken_lines_partition_the_input(spark):
     other = [None, " ", "null", "5", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]']
     other += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"raw\ttab"}', '{"a":"\\x"}']
     lines = table(spark, "line string", [(line,) for line in good + cut_off + other])
-    assert_same_rows(archive.parse_lines(lines).select("line"), [(line,) for line in good])
-    assert_same_rows(archive.broken_lines(lines).select("line"), [(line,) for line in cut_off + other])
+    classified = archive.classify_lines(lines.selectExpr("line", "line as raw"))
+    assert_same_rows(classified.where("reason is null").select("raw"), [(line,) for line in good])
+    assert_same_rows(classified.where("reason is not null").select("line"), [(line,) for line in cut_off + other])
 
 
 def test_a_wrongly_typed_field_spoils_only_itself(spark):
@@ -73,7 +74,8 @@ def test_a_wrongly_typed_field_spoils_only_itself(spark):
         '{"year":[2024],"score":"5","archived":"true","month":3,"created_utc":1711244890.50,"author":true}',
         '{"flair":{"body":"inner"},"score":2.5,"year":99999999999,"body":"\\u00e9\\n","created_utc":17,"Month":1}',
     ]
-    parsed = archive.parse_lines(table(spark, "line string", [(line,) for line in lines])).drop("line").collect()
+    classified = archive.classify_lines(table(spark, "line string", [(line,) for line in lines]))
+    parsed = classified.drop("line", "reason").collect()
     assert [{name: value for name, value in row.asDict().items() if value is not None} for row in parsed] == [
         {"month": 3, "created_utc": "1711244890.50", "author": "true"},
         {"body": "é\n", "created_utc": "17"},

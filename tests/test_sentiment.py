@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, table
-from tickerchorus.operators.lookup import BROADCAST_LIMIT_SETTING
-from tickerchorus.operators.sentiment import Scorer, TickerScorer, score_comments
+from tickerchorus.operators.sentiment import TickerScorer, score_comments
 from tickerchorus.operators.sentiment.dictionary import DictionaryModel
 from tickerchorus.operators.sentiment.valence import ValenceModel
 from tickerchorus.sources import schemas
@@ -88,13 +87,6 @@ def scored(bodies, lexicons):
     return {row.body: row for row in score_comments(bodies, lexicons).collect()}
 
 
-@pytest.fixture
-def tiny_broadcast_limit(spark):
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
-
-
 @pytest.mark.parametrize("body, expected", DICTIONARY_CASES.items())
 def test_dictionary(scored, body, expected):
     row = scored[body]
@@ -152,9 +144,3 @@ def test_lists_over_the_limit_are_joined_with_the_same_result(spark, bodies, lex
     universe = table(spark, "ticker string", [("IT",), ("GOOD",)])
     named = TickerScorer(universe, {"polarity": lexicons["polarity"]})(bodies.where("body like 'IT%'"))
     assert_same_rows(named, [("IT IS GOOD", ["GOOD", "IT"], 1, 0.6)])
-
-
-def test_a_stream_refuses_a_list_over_the_limit(spark, lexicons, tiny_broadcast_limit):
-    stream = spark.readStream.format("rate").load().select(F.col("value").cast("string").alias("body"))
-    with pytest.raises(ValueError, match=BROADCAST_LIMIT_SETTING):
-        Scorer(lexicons)(stream)

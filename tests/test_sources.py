@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, table, write_text
 from tickerchorus import defaults, runtime
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.formats import CsvFiles, InputError, read_json_lines, write_csv, write_json_lines
-from tickerchorus.sources.keyed_table import KeyedTable
+from tickerchorus.sources.keyed_table import KeyedTable, RangedTable
 from tickerchorus.sources.model_files import publish_model, publish_models, read_models
 from tickerchorus.sources.versions import current_path, finished_versions, publish, publish_parquet
 
@@ -198,7 +198,20 @@ def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     for version, expected in enumerate(history[1:]):
         assert_same_rows(stored.read(version), expected.items())
     assert [v.number for v in finished_versions(spark, str(tmp_path)) if v.label == "snapshot"] == [0, 3]
-    assert {row.key for row in stored.changed_keys(after=2, until=5).collect()} == {"a", "b"}
+    assert {row.key for row in stored.changes(after=2, until=5).collect()} == {"a", "b"}
+
+
+def test_a_ranged_table_reads_and_compacts_only_the_ranges_that_change(spark, tmp_path):
+    schema = schemas.schema(key=schemas.LONG, value=schemas.INT)
+    stored = RangedTable(spark, str(tmp_path), schema, ["key"], by="key", width=10, compact_after=2)
+    expected = {}
+    for step in ({-5: 0, 1: 0, 11: 0, 21: 0}, {1: 1}, {1: 2, 35: 2}, {11: 3, 2**62: 3}):
+        stored.upsert(table(spark, schema, step.items()))
+        expected |= step
+        assert_same_rows(stored.read(), expected.items())
+    assert {path.name for path in tmp_path.glob("v00000002-snapshot-*/range=*")} == {"range=0", "range=3"}
+    assert_same_rows(stored.read_near(table(spark, schema, [(19, 0)])), [(11, 3)])
+    assert_same_rows(stored.read_near(table(spark, schema, [(19, 0)]), as_of=2), [(11, 0)])
 
 
 def test_a_table_without_history_removes_only_its_own_superseded_writes(spark, tmp_path):
@@ -225,7 +238,7 @@ def test_a_rewrite_stores_only_the_differences(spark, tmp_path):
     after = [("same", None), ("changed", None), ("added", 2.0)]
     stored.rewrite(stored.read().where("key <> 'outside'"), table(spark, PAIR, after))
     assert_same_rows(stored.read(), [*after, ("outside", 1.0)])
-    assert_same_rows(stored.changed_keys(0, 1), [("changed",), ("dropped",), ("added",)])
+    assert_same_rows(stored.changes(0, 1).select("key"), [("changed",), ("dropped",), ("added",)])
 
 
 def test_materialized_rows_live_in_the_shared_folder_and_need_no_input(spark, tmp_path):

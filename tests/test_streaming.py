@@ -4,6 +4,7 @@ import random
 import uuid
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from tickerchorus.sources.dataset import TABLES
 from tickerchorus.sources.inputs import stream_records
 from tickerchorus.sources.keyed_table import KeyedTable
 from tickerchorus.streaming import buzz, extract, prices, signals
-from tickerchorus.streaming.running import wait_for
+from tickerchorus.streaming.running import annotated, wait_for
 
 NAMED = schemas.schema(
     comment_id=schemas.LONG,
@@ -84,10 +85,20 @@ def deliver_with_a_crash(spark, tables, tmp_path, monkeypatch):
     ],
     ids=["panel", "weights", "buzz", "bursts"],
 )
-def test_comment_streams_survive_a_crash(spark, tables, deliver_with_a_crash, statement, model, start, read):
+@pytest.mark.parametrize("long_lists", [False, True])
+def test_comment_streams_survive_a_crash(
+    spark, tables, deliver_with_a_crash, request, long_lists, statement, model, start, read
+):
+    if long_lists:
+        request.getfixturevalue("tiny_broadcast_limit")
     corpus = Corpus(spark, tables)
     annotate = corpus.scorer(model) if model else corpus.finder()
-    folder = deliver_with_a_crash("comments", lambda rows, **options: start(annotate(usable_comments(rows)), **options))
+
+    def start_annotated(rows, folder):
+        return annotated(usable_comments(rows), annotate, start, folder)
+
+    folder = deliver_with_a_crash("comments", start_annotated)
+    assert Path(folder, "annotated").exists() == long_lists
     assert_matches_sql(read(spark, folder), statement, tables)
 
 

@@ -18,28 +18,38 @@ from tickerchorus.operators.comments import is_usable
 from tickerchorus.operators.holdings import faulty_allocations
 from tickerchorus.operators.prices import rejected_quotes, usable_closes, usable_quotes
 from tickerchorus.reports import quality
-from tickerchorus.runtime import concurrently, materialize, spread
+from tickerchorus.runtime import concurrently, materialize
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.formats import no_rows
-from tickerchorus.sources.keyed_table import KeyedTable
+from tickerchorus.sources.keyed_table import KeyedTable, RangedTable
 from tickerchorus.sources.versions import publish_parquet
 
+IDS_PER_RANGE = 1 << 22
+
 
 def ingest_lines(spark: SparkSession, lines: str, output: str) -> str:
     """Publish raw archive lines as a typed table divided by year and month, and return its path."""
-    raw = inputs.read_records(spark, lines, schemas.ARCHIVE_LINES)
-    typed = archive.parse_lines(spread(raw)).select(schemas.INGESTED_LINES.names)
+    typed, broken = _read_lines(spark, lines)
+    # Rebalancing gives a small month one file and splits a large one over several tasks.
+    by_month = typed.select(schemas.INGESTED_LINES.names).hint("rebalance", "year", "month")
     table, _ = concurrently(
         spark,
-        partial(publish_parquet, typed, f"{output}/comments", "year", "month"),
-        partial(publish_parquet, archive.broken_lines(raw), f"{output}/quarantine"),
+        partial(publish_parquet, by_month, f"{output}/comments", "year", "month"),
+        partial(publish_parquet, broken, f"{output}/quarantine"),
     )
     return table
 
 
-def comment_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The newest version of every comment, as :func:`merge_comments` keeps it."""
-    return KeyedTable(spark, f"{folder}/comments", schemas.MERGED_COMMENTS, ["comment_id"])
+def _read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    return archive.split_lines(inputs.spread_records(inputs.read_records(spark, path, schemas.ARCHIVE_LINES), path))
+
+
+def comment_table(spark: SparkSession, folder: str) -> RangedTable:
+    """The newest version of every comment, as :func:`merge_comments` keeps it.
+
+    Forums hand out ids in time order, so a delivery of recent comments falls into few ranges.
+    """
+    return RangedTable(spark, f"{folder}/comments", schemas.MERGED_COMMENTS, ["comment_id"], "comment_id", IDS_PER_RANGE)
 
 
 def line_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
@@ -47,7 +57,7 @@ def line_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/quarantine/lines", schemas.BROKEN_LINES, ["line_id"])
 
 
-def start_comment_table(spark: SparkSession, folder: str, stored: str | None = None) -> KeyedTable:
+def start_comment_table(spark: SparkSession, folder: str, stored: str | None = None) -> RangedTable:
     """Create the comment table from the ``stored`` archive, or empty, unless it already exists."""
     table = comment_table(spark, folder)
     rows = inputs.read_records(spark, stored, schemas.COMMENTS) if stored else no_rows(spark, schemas.COMMENTS)
@@ -55,15 +65,15 @@ def start_comment_table(spark: SparkSession, folder: str, stored: str | None = N
     return table
 
 
-def merge_comments(spark: SparkSession, lines: str, folder: str, stored: str | None = None) -> KeyedTable:
+def merge_comments(spark: SparkSession, lines: str, folder: str, stored: str | None = None) -> RangedTable:
     """Upsert raw lines into the comment table, so that edits, deletions and new votes replace older versions."""
-    raw = inputs.read_records(spark, lines, schemas.ARCHIVE_LINES)
-    table, _ = concurrently(
-        spark,
-        partial(start_comment_table, spark, folder, stored),
-        partial(line_quarantine(spark, folder).upsert, archive.broken_lines(raw)),
+    table, (typed, broken) = concurrently(
+        spark, partial(start_comment_table, spark, folder, stored), partial(_read_lines, spark, lines)
+    )
+    newest, _ = concurrently(
+        spark, partial(materialize, merges.newest_lines(typed)), partial(line_quarantine(spark, folder).upsert, broken)
     )
-    table.upsert(merges.comment_changes(table.read(), archive.parse_lines(spread(raw)).drop("line")))
+    table.upsert(merges.comment_changes(table.read_near(newest), newest))
     return table
 
 
@@ -77,18 +87,24 @@ def quote_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/quarantine/quotes", schemas.REJECTED_QUOTES, ["digest"])
 
 
+def start_price_table(spark: SparkSession, folder: str, stored: str | None = None, wide: bool = False) -> KeyedTable:
+    """Create the price table from the usable ``stored`` closes, or empty, unless it already exists."""
+    table = price_table(spark, folder)
+    closes = inputs.read_prices(spark, stored, wide=wide) if stored else no_rows(spark, schemas.PRICES)
+    table.create(merges.initial_prices(usable_closes(closes)))
+    return table
+
+
 def merge_prices(
     spark: SparkSession, downloads: str, folder: str, stored: str | None = None, *, wide_prices: bool = False
 ) -> KeyedTable:
     """Upsert price downloads into the price table, which starts from the ``stored`` closes."""
     delivered = inputs.read_records(spark, downloads, schemas.PRICE_DOWNLOADS)
-    closes = inputs.read_prices(spark, stored, wide=wide_prices) if stored else no_rows(spark, schemas.PRICES)
     identity = F.struct("download_id", F.unix_micros("fetched_at").alias("fetched_at"), "date", "ticker", "close")
     rejected = rejected_quotes(delivered).distinct().withColumn("digest", F.sha2(F.to_json(identity), 256))
-    table = price_table(spark, folder)
-    concurrently(
+    table, _ = concurrently(
         spark,
-        partial(table.create, merges.initial_prices(usable_closes(closes))),
+        partial(start_price_table, spark, folder, stored, wide_prices),
         partial(quote_quarantine(spark, folder).upsert, rejected),
     )
     table.upsert(merges.price_changes(table.read(), usable_quotes(delivered)))
@@ -105,8 +121,8 @@ def refresh_panel(
 ) -> None:
     """Bring a panel up to date with the comment table. ``annotate`` adds ``tickers`` and the ``score`` column.
 
-    The first call scores every comment. A later one scores only the old and new versions of the
-    comments that changed since, and subtracts the one from and adds the other to the exact sums. The
+    The first call scores every comment. A later one reads only the changes since, scores their old and
+    new versions, and subtracts the one from and adds the other to the exact sums. The
     panel carries the version number of the comments it reflects, so nothing is ever counted twice.
     """
     reflected, newest = panel.version(), comments.version()
@@ -120,11 +136,9 @@ def refresh_panel(
     if reflected is None:
         panel.create(sums(comments.read(newest)), newest)
         return
-    changed = comments.changed_keys(reflected, newest)
-    old, new = (
-        comments.read(version).join(changed, "comment_id", "left_semi").withColumn("retracted", F.lit(retracted))
-        for version, retracted in ((reflected, True), (newest, False))
-    )
+    changes = comments.changes(reflected, newest)
+    old = changes.select("replaced.*").withColumn("retracted", F.lit(True))
+    new = changes.drop("replaced").withColumn("retracted", F.lit(False))
     signed_sums = materialize(sums(old.unionByName(new), "retracted"))
     panel.upsert(merges.panel_changes(panel.read(), signed_sums), newest, deleted="emptied")
 

@@ -1,10 +1,11 @@
-"""Parse raw JSON lines from a collector into typed comments. Works on batches and streams."""
+"""Parse raw JSON lines from a collector into typed comments."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerchorus.runtime import materialize
 from tickerchorus.sources import schemas
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,31 +23,33 @@ def is_json_object(line: Column) -> Column:
     return line.isNotNull() & line.rlike(r"\A\s*\{") & F.get(items, 1)["_seal"].eqNullSafe(seal.cast("string"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Keep the lines that are JSON objects and add their fields as columns.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Give each line either its fields as columns or, if it is no JSON object, a ``reason``.
 
     A missing field or a value of the wrong type becomes null without affecting the other fields.
+    Only broken lines keep their raw ``line``.
     """
     line = F.col("line")
     # Through a plain column, each later filter on a field would be pushed down and parse the line again.
-    record = F.explode(F.array(F.from_json(line, schemas.ARCHIVE_RECORD, _STRICT_JSON)))
-    parsed = lines.where(is_json_object(line)).withColumn("record", record)
+    record = F.explode(F.array(F.when(is_json_object(line), F.from_json(line, schemas.ARCHIVE_RECORD, _STRICT_JSON))))
     fields = {name: F.col("record")[name] for name in schemas.ARCHIVE_RECORD.names}
     texts = [field.name for field in schemas.ARCHIVE_RECORD if field.dataType == schemas.STRING]
     fields |= {name: _as_written(fields[name], name, line) for name in texts}
-    return parsed.withColumns(fields).drop("record")
-
-
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that :func:`parse_lines` leaves out, each with a ``reason``."""
-    line = F.col("line")
     reason = (
         F.when(line.isNull(), "missing")
         .when(~line.rlike(r"\S"), "blank")
         .when(~line.rlike(r"\A\s*\{"), "not an object")
         .otherwise("malformed")
     )
-    return lines.where(~is_json_object(line)).withColumn("reason", reason)
+    faults = {"reason": F.when(F.isnull("record"), reason), "line": F.when(F.isnull("record"), line)}
+    return lines.withColumn("record", record).withColumns(fields | faults).drop("record")
+
+
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed comments and the broken lines of a batch, from a single pass of :func:`classify_lines`."""
+    classified = materialize(classify_lines(lines))
+    broken = classified.where("reason is not null").select(schemas.BROKEN_LINES.names)
+    return classified.where("reason is null").drop("reason", "line"), broken
 
 
 def _as_written(text: Column, field: str, line: Column) -> Column:

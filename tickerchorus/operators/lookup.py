@@ -15,6 +15,10 @@ BROADCAST_LIMIT_SETTING = "spark.tickerchorus.maxBroadcastWords"
 DEFAULT_BROADCAST_LIMIT = 100_000
 
 
+class NeedsBatches(ValueError):
+    """A step was given a stream, but can only be applied to its batches."""
+
+
 class WordTable:
     """A word list with a unique ``word`` column; its other columns make up a word's entry.
 
@@ -61,7 +65,7 @@ class WordTable:
     def _matches_by_join(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Resolve each distinct token sequence once, so a text pasted a million times is one small group."""
         if rows.isStreaming:
-            raise ValueError(f"This word list is too long for a stream; raise {BROADCAST_LIMIT_SETTING}.")
+            raise NeedsBatches("A word list this long is joined; apply it through streaming.running.annotated.")
         keyed = rows.withColumn("_sequence", tokens).withColumn("_digest", F.sha2(F.to_json("_sequence"), 256))
         found = (
             keyed.select("_digest", "_sequence")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickerchorus.operators.ranking import first_per_key
 from tickerchorus.operators.signals import SIGNAL_KEY
-from tickerchorus.runtime import materialize
 from tickerchorus.sources import schemas
 
 PRICE_KEY = ["date", "ticker"]
@@ -25,23 +24,24 @@ def initial_comments(comments: DataFrame) -> DataFrame:
     return comments.distinct().withColumns({"line_id": F.lit(None).cast("long"), "action": F.lit("kept")})
 
 
-def comment_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The parsed lines that add a comment or replace its stored version.
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """Of the parsed lines of each comment, the one retrieved last, and at equal times the larger ``line_id``."""
+    return first_per_key(lines, ["comment_id"], [F.desc("retrieved_at"), F.desc("line_id")])
 
-    The later retrieval wins. At equal times an original row beats any line, and the larger
-    ``line_id`` beats the smaller.
+
+def comment_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """Those of :func:`newest_lines` that add a comment or beat its stored version, which is kept as ``replaced``.
+
+    The same order decides, and at equal times an original row beats any line.
     """
-    newest = materialize(first_per_key(lines, ["comment_id"], [F.desc("retrieved_at"), F.desc("line_id")]))
-    rivals = stored.join(newest, "comment_id", "left_semi").select(
-        "comment_id", F.struct("retrieved_at", "line_id", "action").alias("stored")
-    )
-    rival = F.col("stored")
+    rivals = stored.join(newest, "comment_id", "left_semi").select("comment_id", F.struct("*").alias("replaced"))
+    rival = F.col("replaced")
     newer = (F.col("retrieved_at") > rival["retrieved_at"]) | (
         (F.col("retrieved_at") == rival["retrieved_at"]) & (F.col("line_id") > rival["line_id"])
     )
     action = F.when(rival["action"] != "inserted", "updated").otherwise("inserted")
     winners = newest.join(rivals, "comment_id", "left").where(rival.isNull() | newer)
-    return winners.withColumn("action", action).select(schemas.MERGED_COMMENTS.names)
+    return winners.withColumn("action", action).select(*schemas.MERGED_COMMENTS.names, rival)
 
 
 def initial_prices(closes: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerchorus.operators.comments import usable_comments
+from tickerchorus.operators.sentiment import MODELS
 from tickerchorus.plans.corpus import Corpus
 from tickerchorus.runtime import new_work_folder
 from tickerchorus.streaming import buzz, extract, prices, signals
-from tickerchorus.streaming.running import wait_for
+from tickerchorus.streaming.running import annotated, wait_for
 
 
 def stream_comment_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,32 +24,24 @@ def stream_comment_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary model's monthly panel, kept current as comments arrive."""
-    work = new_work_folder(spark, "panel")
-    scored = _arrivals(spark, folder, "dictionary")
-    wait_for(signals.start_monthly_sentiment(scored, "normalized_sentiment_score", work))
+    work = _follow_comments(Corpus(spark, folder), signals.start_monthly_sentiment, "dictionary")
     return signals.read_monthly_sentiment(spark, work)
 
 
 def stream_portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary model's picks and weights, revised as comments arrive."""
-    work = new_work_folder(spark, "weights")
-    scored = _arrivals(spark, folder, "dictionary")
-    wait_for(signals.start_portfolio_weights(scored, "normalized_sentiment_score", work))
+    work = _follow_comments(Corpus(spark, folder), signals.start_portfolio_weights, "dictionary")
     return signals.read_portfolio_weights(spark, work)
 
 
 def stream_sliding_buzz(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's mentions and mood over 24 hours, in steps of six."""
-    work = new_work_folder(spark, "buzz")
-    wait_for(buzz.start_sliding_buzz(_arrivals(spark, folder, "valence"), "compound", work))
-    return buzz.read_sliding_buzz(spark, work)
+    return buzz.read_sliding_buzz(spark, _follow_comments(Corpus(spark, folder), buzz.start_sliding_buzz, "valence"))
 
 
 def stream_ticker_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts in which a community names a ticker at least once an hour."""
-    work = new_work_folder(spark, "bursts")
-    wait_for(buzz.start_ticker_bursts(_arrivals(spark, folder), work))
-    return buzz.read_ticker_bursts(spark, work)
+    return buzz.read_ticker_bursts(spark, _follow_comments(Corpus(spark, folder), buzz.start_ticker_bursts))
 
 
 def stream_latest_closes(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +51,10 @@ def stream_latest_closes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.read_latest_closes(spark, work)
 
 
-def _arrivals(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    corpus = Corpus(spark, folder)
-    annotate = corpus.scorer(model) if model else corpus.finder()
-    return annotate(usable_comments(corpus.stream("comments")))
+def _follow_comments(corpus: Corpus, start_job: Callable, model: str | None = None) -> str:
+    """Run a job on the usable comments, scored by ``model`` if one is named, and return the job's folder."""
+    work, annotate = new_work_folder(corpus.spark, "stream"), corpus.scorer(model) if model else corpus.finder()
+    if model:
+        start_job = partial(start_job, score=MODELS[model].score_column)
+    wait_for(annotated(usable_comments(corpus.stream("comments")), annotate, start_job, work))
+    return work

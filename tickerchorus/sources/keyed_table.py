@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,20 +59,12 @@ class KeyedTable:
         snapshot, changes = self._in_force(as_of)
         if snapshot is None:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(snapshot.path)
-        if not changes:
-            return rows
-        changed = self._read_changes(changes)
-        untouched = rows.join(changed, self.keys, "left_anti").select(self.schema.names)
-        if len(changes) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            changed = changed.withColumn("_newest", newest).where("_version = _newest")
-        return untouched.unionByName(changed.where(~F.col("_deleted")).select(self.schema.names))
+        return self._overlaid(self._scan([snapshot.path], self.schema), [version.path for version in changes])
 
-    def changed_keys(self, after: int, until: int) -> DataFrame:
-        """The keys upserted or deleted by the versions in ``(after, until]``; a key may repeat."""
-        changes = [v for v in self._versions(until) if v.label == CHANGES and v.number > after]
-        return self._read_changes(changes).select(self.keys)
+    def changes(self, after: int, until: int) -> DataFrame:
+        """The rows upserted or deleted by the versions in ``(after, until]``, and what each ``replaced``, if told."""
+        paths = [v.path for v in self._versions(until) if v.label == CHANGES and v.number > after]
+        return self._scan(paths, schemas.schema(self.schema, replaced=self.schema))
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store the first rows. Does nothing if the table exists, so a rerun can always call it."""
@@ -80,7 +72,10 @@ class KeyedTable:
             self._write(rows.select(self.schema.names), SNAPSHOT, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None, deleted: str | None = None) -> None:
-        """Insert or replace ``rows``, and delete those for which the ``deleted`` column is true."""
+        """Insert or replace ``rows``, and delete those for which the ``deleted`` column is true.
+
+        A struct column ``replaced`` is stored beside the change, for :meth:`changes` to return.
+        """
         if version is None:
             latest = self.version()
             version = 0 if latest is None else latest + 1
@@ -90,9 +85,9 @@ class KeyedTable:
             self._write(rows.where(~is_deleted).select(self.schema.names), SNAPSHOT, version)
             return
         stamp = [is_deleted.alias("_deleted"), F.lit(version).cast("long").alias("_version")]
-        self._write(rows.select(*self.schema.names, *stamp), CHANGES, version)
+        self._write(rows.select(*self.schema.names, *stamp, *{"replaced"} & set(rows.columns)), CHANGES, version)
         if len(earlier_changes) + 1 >= self.compact_after:
-            self._write(self.read(version), SNAPSHOT, version)
+            self._write(self._compacted(version), SNAPSHOT, version)
             if not self.keep_history:
                 self._remove_own_writes(before=snapshot.number)
 
@@ -113,15 +108,83 @@ class KeyedTable:
         snapshot = max((v for v in versions if v.label == SNAPSHOT), default=None)
         return snapshot, [v for v in versions if snapshot and v.number > snapshot.number]
 
-    def _read_changes(self, changes: Sequence[Version]) -> DataFrame:
-        schema = schemas.schema(self.schema, _deleted=schemas.BOOLEAN, _version=schemas.LONG)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in changes))
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _overlaid(self, rows: DataFrame, change_paths: Sequence[str]) -> DataFrame:
+        if not change_paths:
+            return rows
+        changed = self._scan(change_paths, schemas.schema(self.schema, _deleted=schemas.BOOLEAN, _version=schemas.LONG))
+        untouched = rows.join(changed, self.keys, "left_anti").select(self.schema.names)
+        if len(change_paths) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            changed = changed.withColumn("_newest", newest).where("_version = _newest")
+        return untouched.unionByName(changed.where(~F.col("_deleted")).select(self.schema.names))
+
+    def _compacted(self, version: int) -> DataFrame:
+        return self.read(version)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write
 
     def _write(self, rows: DataFrame, label: str, version: int) -> None:
-        writer = (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write
-        self._written[publish(self.spark, self.folder, writer.parquet, label=label, number=version)] = version
+        path = publish(self.spark, self.folder, self._writer(rows).parquet, label=label, number=version)
+        self._written[path] = version
 
     def _remove_own_writes(self, before: int) -> None:
         for path in [path for path, number in self._written.items() if number < before]:
             Location(self.spark, path).remove()
             del self._written[path]
+
+
+class RangedTable(KeyedTable):
+    """A keyed table too large to read or rewrite whole. Rows are added and replaced, but never deleted.
+
+    Its files are divided by ranges of ``width`` values of the integer key column ``by``. A merge reads only the
+    ranges that its rows fall into, and a compaction rewrites only those that changed, so each range is in force
+    in the newest snapshot that has it. Ranges share ``MAX_RANGES`` folders in turn, however scattered the keys.
+    """
+
+    MAX_RANGES = 1024
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], by: str, width: int, **options
+    ):
+        super().__init__(spark, folder, schema, keys, sort_by=by, keep_history=True, **options)
+        self._width = width
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that were current at an earlier version."""
+        return self._read_ranges(range(self.MAX_RANGES), as_of)
+
+    def read_near(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The stored rows of the ranges that ``rows`` fall into."""
+        return self._read_ranges(rows.agg(F.collect_set(self._range())).first()[0], as_of)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, deleted: str | None = None) -> None:
+        """Insert or replace ``rows``."""
+        if deleted:
+            raise ValueError("Rows cannot be deleted from a ranged table.")
+        super().upsert(rows, version)
+
+    def _range(self) -> Column:
+        return F.pmod(F.floor(F.col(self.sort_by) / self._width), self.MAX_RANGES)
+
+    def _folders(self, versions: Sequence[Version]) -> list[tuple[int, str]]:
+        paths = (path for version in versions for path in Location(self.spark, version.path).find("range=*"))
+        return [(int(path.rpartition("=")[2]), path) for path in paths]
+
+    def _read_ranges(self, ranges: Collection[int], as_of: int | None) -> DataFrame:
+        newest = dict(self._folders([v for v in self._versions(as_of) if v.label == SNAPSHOT]))
+        rows = self._scan([path for number, path in newest.items() if number in ranges], self.schema)
+        changes = self._folders(self._in_force(as_of)[1])
+        return self._overlaid(rows, [path for number, path in changes if number in ranges])
+
+    def _compacted(self, version: int) -> DataFrame:
+        return self._read_ranges(dict(self._folders(self._in_force(version)[1])), version)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ranged = rows.withColumn("range", self._range()).hint("rebalance", "range")
+        return ranged.sortWithinPartitions("range", self.sort_by).write.partitionBy("range")

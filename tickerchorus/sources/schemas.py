@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
@@ -43,6 +44,7 @@ LEXICONS = {"dictionary": TONE_DICTIONARY, "valence": VALENCE_LEXICON, "polarity
 
 # Market data
 PRICES = schema(date=DATE, ticker=STRING, close=DOUBLE)
+HELD_PRICES = schema(PRICES, portfolios=LONG, benchmark=BOOLEAN)
 PRICE_DOWNLOADS = schema(
     download_id=LONG, fetched_at=TIMESTAMP, date=DATE, quotes=T.ArrayType(schema(ticker=STRING, close=DOUBLE))
 )
@@ -67,10 +69,11 @@ COMPARISON = schema(kind=STRING, series=STRING, date=DATE, level=DOUBLE, rebased
 # Tables that jobs keep current
 MERGED_COMMENTS = schema(COMMENTS, action=STRING, line_id=LONG)
 MERGED_PRICES = schema(PRICES, previous_close=DOUBLE, action=STRING, fetched_at=TIMESTAMP, download_id=LONG)
+CURVES = schema(model=STRING, subreddit=STRING, date=DATE, value=DOUBLE)
 MONTHLY_SUMS = schema(SIGNAL_KEY, mentions=LONG, scored=LONG, score_sum=EXACT_SUM)
 BROKEN_LINES = schema(ARCHIVE_LINES, reason=STRING)
 QUOTES = schema(ticker=STRING, date=DATE, close=DOUBLE, fetched_at=TIMESTAMP, download_id=LONG)
 REJECTED_QUOTES = schema(QUOTES, reason=STRING, digest=STRING)
 BUZZ = schema(ticker=STRING, window_start=TIMESTAMP, mentions=LONG, positive=LONG, negative=LONG, sentiment=DOUBLE)
 RUNS = schema(subreddit=STRING, ticker=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, mentions=LONG, last_second=LONG)
-AUTHOR_SKETCHES = schema(ticker=STRING, year=INT, month=INT, mentions=LONG, sketch=T.BinaryType())
+AUTHOR_SKETCHES = schema(ticker=STRING, year=INT, month=INT, mentions=LONG, sketch=BINARY)

@@ -2,39 +2,62 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tickerchorus.operators.archive import broken_lines, parse_lines
+from tickerchorus.functions.dates import SECONDS_PER_DAY
+from tickerchorus.operators.archive import split_lines
 from tickerchorus.operators.comments import is_usable
+from tickerchorus.runtime import concurrently, materialize
 from tickerchorus.sources import schemas
-from tickerchorus.sources.formats import GZIP_JSON_OPTIONS, read_json_lines, read_parquet
-from tickerchorus.streaming.running import first_arrivals, start
+from tickerchorus.sources.formats import JSON_OPTIONS, no_rows, write_json_lines
+from tickerchorus.sources.keyed_table import RangedTable
+from tickerchorus.sources.versions import finished_versions, publish
+from tickerchorus.streaming.running import start
+
+_SEEN = schemas.schema(second=schemas.LONG, delivery=schemas.BINARY)
 
 
 def start_comment_extract(lines: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Append each usable delivery once to gzip JSON lines, and the broken lines to a quarantine.
 
-    Lines equal in comment, retrieval time and text are one delivery. The state holds only its digest.
+    Lines equal in comment, retrieval time and text are one delivery. Copies within a batch are dropped before the
+    shuffle. Earlier ones are known by their digests, stored by retrieval time, so a batch looks up only the
+    four-week periods that it covers. Each batch writes a version under its own number, which makes replays harmless.
     """
     spark = lines.sparkSession
+    seen = RangedTable(spark, f"{folder}/seen", _SEEN, _SEEN.names, by="second", width=28 * SECONDS_PER_DAY)
     delivery = F.unhex(F.sha2(F.concat_ws(":", "comment_id", F.unix_micros("retrieved_at"), "line"), 256))
-    usable = parse_lines(lines).where(is_usable()).select(*schemas.DELIVERIES.names, delivery.alias("delivery"))
-    unique = first_arrivals(usable, "delivery").drop("delivery")
-    extract = unique.writeStream.format("json").options(**GZIP_JSON_OPTIONS)
-    quarantine = broken_lines(lines).writeStream.format("parquet")
-    return [
-        start(spark, writer.option("path", f"{folder}/{name}"), f"{folder}/checkpoint/{name}", interval)
-        for name, writer in (("extract", extract), ("quarantine", quarantine))
-    ]
+    identity = {"second": F.coalesce(F.unix_seconds("retrieved_at"), F.lit(0)), "delivery": delivery}
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        typed, broken = split_lines(batch.withColumns(identity))
+        unique = typed.where(is_usable()).select(*schemas.DELIVERIES.names, *identity).distinct()
+        new = materialize(unique.join(seen.read_near(typed, batch_id - 1), _SEEN.names, "left_anti"))
+        writers = {"extract": partial(write_json_lines, new.drop(*identity)), "quarantine": broken.write.parquet}
+        concurrently(
+            spark,
+            partial(seen.upsert, new, batch_id),
+            *(partial(publish, spark, f"{folder}/{name}", write, number=batch_id) for name, write in writers.items()),
+        )
+
+    return [start(spark, lines.writeStream.foreachBatch(append_batch), f"{folder}/checkpoint/lines", interval)]
 
 
 def read_comment_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries of all finished batches."""
-    return read_json_lines(spark, f"{folder}/extract", schemas.DELIVERIES)
+    return _read_batches(spark, f"{folder}/extract", "json", schemas.DELIVERIES)
 
 
 def read_broken_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined lines of all finished batches."""
-    return read_parquet(spark, f"{folder}/quarantine", schemas.BROKEN_LINES)
+    return _read_batches(spark, f"{folder}/quarantine", "parquet", schemas.BROKEN_LINES)
+
+
+def _read_batches(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    paths = list({version.number: version.path for version in finished_versions(spark, folder)}.values())
+    return spark.read.load(paths, file_format, schema, **JSON_OPTIONS) if paths else no_rows(spark, schema)

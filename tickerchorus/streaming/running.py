@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickerchorus.operators.lookup import NeedsBatches
+from tickerchorus.sources.files import Location
+from tickerchorus.sources.formats import no_rows
+from tickerchorus.sources.inputs import stream_records
+
 # State that is never evicted belongs on disk, not on the heap. A session's own choice takes precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,6 +53,41 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def annotated(
+    comments: DataFrame,
+    annotate: Callable[[DataFrame], DataFrame],
+    start_job: Callable[..., list[StreamingQuery]],
+    folder: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Start a job on a stream of comments to which ``annotate`` adds tickers or scores, with word lists of any size.
+
+    Short lists are applied to the stream itself. Long ones need joins that only a batch can do, so a first query
+    annotates each batch into ``folder``, without the bodies, and the job follows those files. The job's checkpoint
+    records which files it follows, so a folder keeps to the way in which it was begun.
+    """
+    spark, staging = comments.sparkSession, Location(comments.sparkSession, f"{folder}/annotated")
+    if not staging.exists():
+        try:
+            return start_job(annotate(comments), folder=folder, interval=interval)
+        except NeedsBatches as error:
+            if Location(spark, f"{folder}/checkpoint").exists():
+                raise ValueError(f"{folder} was begun with other word lists or a higher limit on them.") from error
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        final, draft = f"{staging.path}/batch-{batch_id}.parquet", f"{staging.path}/draft-{uuid.uuid4().hex}"
+        if not Location(spark, final).exists():
+            annotate(batch).drop("body").write.parquet(draft)
+            Location(spark, draft).rename(final)
+
+    feeder = start(spark, comments.writeStream.foreachBatch(stage), f"{staging.path}/checkpoint", interval)
+    if interval is None:
+        wait_for([feeder])
+    schema = annotate(no_rows(spark, comments.schema)).drop("body").schema
+    staged = stream_records(spark, f"{staging.as_glob()}/batch-*.parquet", schema)
+    return [feeder, *start_job(staged, folder=folder, interval=interval)]
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per ``key``, however far apart its copies arrive.
 
