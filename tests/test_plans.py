@@ -77,3 +77,11 @@ def test_selection_prunes_months_and_pushes_filters_into_the_scan(spark, tmp_pat
     plan = physical_plan(select_comments(inputs.read_records(spark, str(tmp_path), schemas.ARCHIVE)))
     assert re.search(r"PartitionFilters: \[isnotnull\(year", plan)
     assert re.search(r"PushedFilters: \[IsNotNull\(subreddit\)", plan)
+
+
+def test_a_backtest_reads_closes_once_for_the_held_tickers_and_traded_months(spark, tables):
+    curves = QUERIES["portfolio_curves"](spark, tables)
+    curves.collect()
+    plan = physical_plan(curves).partition("Initial Plan")[0]
+    assert len(re.findall(r"LeftSemi.*\n(?:.*\n){1,6}?.*FileScan parquet \[date.*GreaterThanOrEqual\(date", plan)) == 1
+    assert plan.count("FileScan parquet [date") == 1

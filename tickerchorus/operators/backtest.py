@@ -12,6 +12,7 @@ windows and aggregates then reuse that partitioning, and the daily rows are neve
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -72,7 +73,7 @@ class Backtest:
     def months(self) -> DataFrame:
         """One row per traded month: ``opening_capital``, ``first_value``, ``growth`` and ``closing_capital``."""
         opening = F.col("opening_capital")
-        months = self._legs().groupBy(*self.keys, "trade_month", "first_day", "last_day")
+        months = self.legs().groupBy(*self.keys, "trade_month", "first_day", "last_day")
         return (
             months.agg(self._worth("entry_price").alias("invested"), self._worth("exit_price").alias("growth"))
             .withColumn("opening_capital", self._opening_capital(F.col("growth")))
@@ -105,7 +106,7 @@ class Backtest:
         month = Window.partitionBy(*self.keys, "trade_month")
         once_per_month = F.col("ticker") == F.min("ticker").over(month)
         return (
-            self._legs()
+            self.legs()
             .withColumn("growth", F.when(once_per_month, self._worth("exit_price", over=month)))
             .withColumn("amount", unsigned_zero(self._opening_capital(F.col("growth")) * F.col("stake")))
             .where(F.col("stake").isNotNull())
@@ -115,25 +116,27 @@ class Backtest:
 
     def curves(self) -> DataFrame:
         """One row per portfolio and trading ``date`` with its ``value``."""
-        daily = (
-            self._legs()
-            .withColumn("day", F.explode("days"))
-            .withColumn("close", F.element_at("closes", F.col("day")))
-            .groupBy(*self.keys, "trade_month", "last_day", "day")
-            .agg(self._worth("close").alias("growth"))
-            .withColumn("date", prices.day_of(F.col("trade_month"), F.col("day")))
-        )
-        capital = self._opening_capital(F.when(F.col("date") == F.col("last_day"), F.col("growth")))
-        return daily.select(*self.keys, "date", unsigned_zero(capital * F.col("growth")).alias("value"))
+        return self._valued(self.legs())
+
+    def resumed_curves(self, starts: DataFrame) -> DataFrame:
+        """The curves of the portfolios in ``starts``, from the trade month ``since`` on with the capital ``carried``."""
+        legs = self.legs().join(starts, self.keys).where(F.col("trade_month") >= F.col("since"))
+        rescaled = unsigned_zero(F.col("value") * (F.col("carried") / self._capital))
+        return self._valued(legs, "carried").select(*self.keys, "date", rescaled.alias("value"))
 
-    def _legs(self) -> DataFrame:
+    def trades(self) -> DataFrame:
+        """Each portfolio's tickers by ``trade_month``, whatever their weights and prices."""
+        held = holdings.holdings(self._allocations, self._portfolio)
+        return self._with_trade_month(held).select(*self.keys, "trade_month", "ticker")
+
+    def legs(self) -> DataFrame:
         """Every holding of a traded month with its ``stake`` of the capital and its ``closes``.
 
         Holdings that cannot be bought stay, so that a month in which nothing is held still has rows.
         """
         held = partition_by(holdings.holdings(self._allocations, self._portfolio), *self._portfolio)
         traded = self._scheduled(holdings.normalize(held, self._prices, self._portfolio)).where(F.size("days") > 0)
-        quoted = prices.closes_by_month(self._prices)
+        quoted = self._market
         if self._fill_gaps:
             quoted = quoted.withColumn("filled", prices.carried_forward(F.col("closes")))
         legs = traded.join(quoted, ["ticker", "trade_month"], "left").withColumns(
@@ -145,6 +148,33 @@ class Backtest:
             legs = legs.withColumns({"stake": stake, "closes": F.col("filled")})
         return legs.withColumn("exit_price", F.element_at("closes", F.dayofmonth("last_day")))
 
+    def _valued(self, legs: DataFrame, *carried: str) -> DataFrame:
+        daily = (
+            legs.withColumn("day", F.explode("days"))
+            .withColumn("close", F.element_at("closes", F.col("day")))
+            .groupBy(*self.keys, *carried, "trade_month", "last_day", "day")
+            .agg(self._worth("close").alias("growth"))
+            .withColumn("date", prices.day_of(F.col("trade_month"), F.col("day")))
+        )
+        capital = self._opening_capital(F.when(F.col("date") == F.col("last_day"), F.col("growth")))
+        return daily.select(*self.keys, *carried, "date", unsigned_zero(capital * F.col("growth")).alias("value"))
+
+    @cached_property
+    def _market(self) -> DataFrame:
+        """The monthly ``closes`` of the tickers that anyone holds, over the months in which anyone trades.
+
+        The dates are constants, so they reach the scan. Calendars and valuation share the one aggregate.
+        """
+        held = holdings.usable_allocations(self._allocations)
+        lags = self._lag_months if isinstance(self._lag_months, Sequence) else [self._lag_months]
+        lags = [1 if lag is None else lag for lag in lags]
+        first, last = F.min(month_start()), F.max(month_start())
+        start, stop = held.agg(F.add_months(first, min(lags)), F.add_months(last, max(lags) + 1)).first()
+        in_span = self._prices.where((F.col("date") >= start) & (F.col("date") < stop))
+        quoted = prices.closes_by_month(in_span.join(held.select("ticker").distinct(), "ticker", "left_semi"))
+        # Catalyst would infer this test for only one of the two uses, and then compute them separately.
+        return quoted.where(F.col("trade_month").isNotNull())
+
     def _scheduled(self, signals: DataFrame) -> DataFrame:
         """Add ``trade_month``, its trading ``days`` as days of the month, ``first_day`` and ``last_day``."""
         trade_month = F.col("trade_month")
@@ -175,10 +205,11 @@ class Backtest:
     def _calendars(self) -> DataFrame:
         """One row per portfolio with a ``calendar`` that maps each priced month to its trading days."""
         tickers = holdings.usable_allocations(self._allocations).select(*self._portfolio, "ticker").distinct()
+        priced_days = self._market.select("ticker", "trade_month", prices.day_bits_of(F.col("closes")).alias("day_bits"))
         priced_month = F.when(F.col("trade_month").isNotNull(), F.struct("trade_month", "days"))
         return (
             partition_by(tickers, *self._portfolio)
-            .join(prices.priced_days_by_month(self._prices), "ticker", "left")
+            .join(priced_days, "ticker", "left")
             .groupBy(*self._portfolio, "trade_month")
             .agg(F.bit_or("day_bits").alias("day_bits"))
             .withColumn("days", prices.days_in(F.col("day_bits")))

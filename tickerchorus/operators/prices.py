@@ -43,6 +43,12 @@ def priced_days_by_month(prices: DataFrame) -> DataFrame:
     return _by_month(prices).agg(F.bit_or(F.expr("shiftleft(1L, day)")).alias("day_bits"))
 
 
+def day_bits_of(closes: Column) -> Column:
+    """The ``day_bits`` of a month of closes."""
+    bits = F.transform(closes, lambda close, index: F.when(close.isNotNull(), F.pow(2, index + 1).cast("long")))
+    return F.aggregate(F.array_compact(bits), F.lit(0).cast("long"), lambda total, bit: total + bit)
+
+
 def days_in(day_bits: Column) -> Column:
     """The days of the month whose bit is set, ascending."""
     return F.filter(F.sequence(F.lit(1), F.lit(LONGEST_MONTH)), lambda day: F.getbit(day_bits, day) == 1)
