@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, sql_result, table
+from tests.support import assert_same_rows, sql_result, table, write_parquet, write_text
+from tickerchorus.jobs.stages import SymbolFiles
+from tickerchorus.jobs.stance import score_by_stance
 from tickerchorus.learning import clusters, forecast, sarcasm, stance
 from tickerchorus.learning.classifier import TermClassifier
 from tickerchorus.learning.evaluation import read_report
 from tickerchorus.plans import learned
 from tickerchorus.sources import schemas
+from tickerchorus.sources.model_files import publish_models, read_models
 from tickerchorus.sources.versions import current_path
 
 
@@ -146,3 +149,30 @@ def test_few_distinct_profiles_give_as_many_groups(spark, tmp_path, topics, grou
     result = clusters.cluster_communities(named, str(tmp_path), min_mentions=1)
     rows = result.select(F.substring("subreddit", 1, 1), "cluster", "distance").distinct().collect()
     assert sorted(row[1:] for row in rows) == [(cluster, 0) for cluster in range(groups)]
+
+
+def test_stance_signals_count_predictions_and_replace_only_their_own_model(spark, tmp_path):
+    examples = [("AAA to the zorp", 1, 1)] * 12 + [("BBB will blarg", 1, -1)] * 10 + [("AAA CCC to the zorp", 7, -1)] * 3
+    comments = [(n, "s", body, None, 1, 2024, month) for n, (body, month, _) in enumerate(examples)]
+    labels = [{"comment_id": n, "stance": label} for n, (*_, label) in enumerate(examples)]
+    other = ("valence", "s", 2024, 1, "ZZZ", 1, 10, 0.5, 10, 5.0, 10, 5.0, 5.0)
+    earlier = table(spark, schemas.schema(schemas.schema(model=schemas.STRING), schemas.PICKS), [other, ("stance", *other[1:])])
+    publish_models(earlier, f"{tmp_path}/picks", schemas.PICKS)
+    panel = score_by_stance(
+        spark,
+        write_parquet(tmp_path / "comments.parquet", schemas.EXTRACT, [*comments, comments[0]]),
+        write_parquet(tmp_path / "labels.parquet", schemas.ANNOTATIONS, labels),
+        SymbolFiles([write_text(tmp_path / "east.csv", "symbol\nAAA\nBBB\nCCC\n")]),
+        str(tmp_path),
+    )
+    expected = [
+        ("s", 2024, 1, "AAA", 13, 1.0, 16, 16.0, 16, 16.0, 13.0, True, 1),
+        ("s", 2024, 7, "AAA", 3, 1.0, 16, 16.0, 16, 16.0, 3.0, True, 1),
+        ("s", 2024, 1, "BBB", 10, -1.0, 10, -10.0, 10, -10.0, -10.0, False, None),
+        ("s", 2024, 7, "CCC", 3, 1.0, 3, 3.0, 3, 3.0, 3.0, False, None),
+    ]
+    assert_same_rows(panel, expected)
+    assert_same_rows(read_models(spark, f"{tmp_path}/panels", schemas.PANEL), [("stance", *row[:10]) for row in expected[:2]])
+    picks = read_models(spark, f"{tmp_path}/picks", schemas.PICKS)
+    assert_same_rows(picks.where("model <> 'stance'"), [other])
+    assert_same_rows(picks.where("model = 'stance'").select("month", "ticker"), [(1, "AAA"), (7, "AAA")])

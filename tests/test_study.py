@@ -58,6 +58,9 @@ def test_the_stages_one_by_one(spark, files, tmp_path):
     run("backtest", weights=out / "weights", **prices, benchmarks="SPY", output=out / "comparison")
     assert list(out.glob("extract/*/part-*.json.gz"))
     assert_same_rows(read_models(spark, f"{out}/comparison", schemas.COMPARISON), COMPARISON)
+    run("extract-prices", weights=out / "weights", **prices, benchmarks="SPY", output=out / "held")
+    run("backtest", weights=out / "weights", prices=out / "held", benchmarks="SPY", output=out / "again")
+    assert_same_rows(read_models(spark, f"{out}/again", schemas.COMPARISON), COMPARISON)
     header, *rows = next(out.glob("weights/*/model=dictionary/part-*.csv")).read_text().splitlines()
     assert header == "subreddit,year,month,ticker,monthly_mention_sentiment_score,weight,weight_pct"
     assert sorted(rows) == ["stocks,2024,1,AAA,11.0,0.75,75.0", "stocks,2024,1,BBB,3.0,0.25,25.0"]

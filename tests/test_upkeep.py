@@ -5,8 +5,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, write_parquet
+from tests.support import assert_same_rows, run, write_parquet
 from tickerchorus.jobs import upkeep
+from tickerchorus.jobs.curves import curve_table
 from tickerchorus.sources import schemas
 from tickerchorus.sources.formats import read_parquet
 from tickerchorus.sources.versions import current_path
@@ -113,3 +114,46 @@ def test_unusable_weights_are_quarantined_with_a_reason(spark, tmp_path):
         spark.read.parquet(current_path(spark, f"{tmp_path}/quarantine")).select("reason"),
         [("no community",), ("invalid month",), ("weight is not a finite number",)],
     )
+
+
+def test_a_small_delivery_and_its_refresh_read_only_what_they_touch(spark, tmp_path):
+    def annotate(rows):
+        return rows.withColumn("tickers", F.array(F.trim("body")))
+
+    def make_unreadable(pattern):
+        files = list(tmp_path.glob(f"comments/*-snapshot-*/{pattern}/*.parquet"))
+        assert files
+        for file in files:
+            file.write_bytes(b"deliberately corrupted")
+
+    rows = [{"comment_id": n * upkeep.IDS_PER_RANGE, "retrieved_at": at(5), **record("OLD")} for n in range(3)]
+    stored = write_parquet(tmp_path / "stored.parquet", schemas.COMMENTS, rows)
+    comments, panel = upkeep.start_comment_table(spark, str(tmp_path), stored), upkeep.panel_table(spark, str(tmp_path))
+    upkeep.refresh_panel(comments, panel, annotate, "score")
+    make_unreadable("range=[12]")
+    upkeep.merge_comments(spark, delivery(tmp_path, "edit", line(1, 0, 6, "NEW")), str(tmp_path))
+    make_unreadable("range=0")
+    upkeep.refresh_panel(comments, panel, annotate, "score")
+    assert_same_rows(panel.read().select("ticker", "mentions"), [("OLD", 2), ("NEW", 1)])
+
+
+def test_ingest_writes_one_file_for_a_small_month(spark, tmp_path):
+    upkeep.ingest_lines(spark, delivery(tmp_path, "a", *(line(n, n, 1, "a", 1 + n % 2) for n in range(99))), str(tmp_path))
+    assert len(list(tmp_path.glob("comments/*/year=2024/month=*/*.parquet"))) == 2
+
+
+def test_curves_are_valued_again_only_from_the_first_affected_month(spark, tmp_path):
+    days = [date(2024, month, day) for month in (2, 3, 4) for day in (1, 20)]
+    stored = write_parquet(tmp_path / "stored.parquet", schemas.PRICES, [(day, t, 10) for day in days for t in "AB"])
+    held = [(model, "s", 2024, month, ticker, 1) for model, ticker in ("aA", "bB") for month in (1, 2, 3)]
+    files = {"weights": write_parquet(tmp_path / "weights.parquet", schemas.ALLOCATIONS, held), "stored": stored}
+    restated = [(1, at(1), days[3], [{"ticker": "A", "close": 15.0}, {"ticker": "B", "close": 10.0}])]
+    downloads = write_parquet(tmp_path / "downloads.parquet", schemas.PRICE_DOWNLOADS, restated)
+    run("refresh-curves", **files, capital=100, output=tmp_path)
+    for _ in range(2):
+        upkeep.merge_prices(spark, downloads, str(tmp_path))
+        # Anything valued afresh from its start would show this other capital.
+        run("refresh-curves", **files, capital=7, output=tmp_path)
+        expected = [(m, "s", day, 150.0 if m == "a" and day >= days[3] else 100.0) for m in "ab" for day in days]
+        assert_same_rows(curve_table(spark, str(tmp_path)).read(), expected)
+    assert curve_table(spark, str(tmp_path)).changes(0, 2).count() == 3

@@ -9,22 +9,23 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickerchorus import defaults
 from tickerchorus.functions.dates import Month
-from tickerchorus.jobs import stages, upkeep
+from tickerchorus.jobs import curves, stages, stance, upkeep
 from tickerchorus.jobs.study import Study, run_study
 from tickerchorus.operators.comments import Selection, usable_comments
 from tickerchorus.operators.sentiment import MODELS, TickerScorer
 from tickerchorus.operators.symbols import TickerFinder
 from tickerchorus.plans.catalog import QUERIES
-from tickerchorus.runtime import build_session
+from tickerchorus.runtime import build_session, materialize
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.versions import publish_parquet
 from tickerchorus.streaming import buzz, extract, prices, signals
-from tickerchorus.streaming.running import wait_for
+from tickerchorus.streaming.running import annotated, wait_for
 
 
 def _month(text: str) -> Month:
@@ -50,6 +51,7 @@ OPTIONS: dict[str, dict] = {
     "archive": _path("comment archive, as JSON lines or Parquet"),
     "comments": _path("comments, as JSON lines or Parquet"),
     "lines": _path("raw archive lines"),
+    "annotations": _path("hand labels, as JSON lines or Parquet"),
     "downloads": _path("price downloads"),
     "stored": _path("rows to start the table from, on the first run", required=False),
     "listings": _path("exchange lists", nargs="+"),
@@ -140,6 +142,13 @@ def _score(spark: SparkSession, given: Namespace) -> None:
     print(*stages.score(spark, given.comments, _symbols(given), _lexicons(given), given.output, **options), sep="\n")
 
 
+@command("score-stance", "comments", "annotations", *SYMBOLS, "min-mentions", "top-k")
+def _score_stance(spark: SparkSession, given: Namespace) -> None:
+    """Stages 2 and 3 with a stance model learned from hand labels."""
+    options = _values(given, "min-mentions", "top-k")
+    stance.score_by_stance(spark, given.comments, given.annotations, _symbols(given), given.output, **options)
+
+
 @command("rank", "panels", "top-k")
 def _rank(spark: SparkSession, given: Namespace) -> None:
     """Stage 3: pick the best tickers of each community and month."""
@@ -160,6 +169,13 @@ def _backtest(spark: SparkSession, given: Namespace) -> None:
     print(stages.backtest(spark, given.weights, given.prices, given.output, **options))
 
 
+@command("extract-prices", "weights", *PRICES, "benchmarks")
+def _extract_prices(spark: SparkSession, given: Namespace) -> None:
+    """Cut the closes that some weight files need out of the market's history."""
+    options = _values(given, "benchmarks", "wide-prices")
+    print(stages.extract_prices(spark, given.weights, given.prices, given.output, **options))
+
+
 @command("check-weights", "weights", *PRICES)
 def _check_weights(spark: SparkSession, given: Namespace) -> None:
     """Report the faults of weight files and quarantine their unusable rows."""
@@ -192,6 +208,15 @@ def _refresh(spark: SparkSession, given: Namespace) -> None:
     upkeep.refresh_panel(comments, panel, _scorer(spark, given), MODELS[given.model].score_column)
 
 
+@command("refresh-curves", "weights", "stored", "wide-prices", "capital")
+def _refresh_curves(spark: SparkSession, given: Namespace) -> None:
+    """Bring the portfolio curves up to date with the merged prices in the same folder."""
+    closes = upkeep.start_price_table(spark, given.output, given.stored, given.wide_prices)
+    also_priced = inputs.read_prices(spark, given.stored, wide=given.wide_prices) if given.stored else None
+    allocations = materialize(stages.read_allocations(spark, given.weights))
+    curves.refresh_curves(allocations, closes, curves.curve_table(spark, given.output), also_priced, given.capital)
+
+
 @command("stream-extract", "lines", *STREAMING)
 def _stream_extract(spark: SparkSession, given: Namespace) -> None:
     """Turn arriving raw lines into a clean extract."""
@@ -202,27 +227,26 @@ def _stream_extract(spark: SparkSession, given: Namespace) -> None:
 @command("stream-panel", "comments", *ONE_MODEL, *STREAMING)
 def _stream_panel(spark: SparkSession, given: Namespace) -> None:
     """Keep the monthly panel current as comments arrive."""
-    wait_for(signals.start_monthly_sentiment(*_scored_stream(spark, given), given.output, given.interval))
+    _follow_scored(spark, given, signals.start_monthly_sentiment)
 
 
 @command("stream-weights", "comments", *ONE_MODEL, "min-mentions", "top-k", "smoothing", *STREAMING)
 def _stream_weights(spark: SparkSession, given: Namespace) -> None:
     """Keep picks and weights current as comments arrive."""
     options = _values(given, "min-mentions", "top-k", "smoothing")
-    wait_for(signals.start_portfolio_weights(*_scored_stream(spark, given), given.output, given.interval, **options))
+    _follow_scored(spark, given, partial(signals.start_portfolio_weights, **options))
 
 
 @command("stream-buzz", "comments", *ONE_MODEL, *STREAMING)
 def _stream_buzz(spark: SparkSession, given: Namespace) -> None:
     """Keep each ticker's mentions and mood over sliding days current."""
-    wait_for(buzz.start_sliding_buzz(*_scored_stream(spark, given), given.output, given.interval))
+    _follow_scored(spark, given, buzz.start_sliding_buzz)
 
 
 @command("stream-bursts", "comments", *SYMBOLS, *STREAMING)
 def _stream_bursts(spark: SparkSession, given: Namespace) -> None:
     """Detect bursts of talk about a ticker as comments arrive."""
-    named = TickerFinder(_symbols(given).universe(spark))(_comment_stream(spark, given))
-    wait_for(buzz.start_ticker_bursts(named, given.output, given.interval))
+    _follow_comments(spark, given, TickerFinder(_symbols(given).universe(spark)), buzz.start_ticker_bursts)
 
 
 @command("stream-closes", "downloads", *STREAMING)
@@ -260,12 +284,13 @@ def _scorer(spark: SparkSession, given: Namespace) -> TickerScorer:
     return TickerScorer(_symbols(given).universe(spark), {given.model: lexicon})
 
 
-def _comment_stream(spark: SparkSession, given: Namespace) -> DataFrame:
-    return usable_comments(inputs.stream_records(spark, given.comments, schemas.EXTRACT, given.files_per_batch))
+def _follow_comments(spark: SparkSession, given: Namespace, annotate: Callable, start_job: Callable) -> None:
+    comments = usable_comments(inputs.stream_records(spark, given.comments, schemas.EXTRACT, given.files_per_batch))
+    wait_for(annotated(comments, annotate, start_job, given.output, given.interval))
 
 
-def _scored_stream(spark: SparkSession, given: Namespace) -> tuple[DataFrame, str]:
-    return _scorer(spark, given)(_comment_stream(spark, given)), MODELS[given.model].score_column
+def _follow_scored(spark: SparkSession, given: Namespace, start_job: Callable) -> None:
+    _follow_comments(spark, given, _scorer(spark, given), partial(start_job, score=MODELS[given.model].score_column))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -18,14 +18,14 @@ from tickerchorus.functions.numeric import is_finite
 from tickerchorus.operators import signals
 from tickerchorus.operators.backtest import Backtest, MissingPrices
 from tickerchorus.operators.comments import Selection, in_communities, is_usable, select_comments
-from tickerchorus.operators.comparison import compare_to_benchmarks
+from tickerchorus.operators.comparison import compare_to_benchmarks, needed_closes
 from tickerchorus.operators.ranking import top_per_group
 from tickerchorus.operators.sentiment import TickerScorer, score_columns
 from tickerchorus.operators.symbols import TickerFinder, symbol_universe
 from tickerchorus.operators.weights import portfolio_weights
 from tickerchorus.runtime import concurrently, materialize
 from tickerchorus.sources import inputs, schemas
-from tickerchorus.sources.formats import InputError, write_json_lines
+from tickerchorus.sources.formats import InputError, write_csv, write_json_lines
 from tickerchorus.sources.model_files import publish_model, publish_models, read_models
 from tickerchorus.sources.versions import DEFAULT_LABEL, publish
 
@@ -171,6 +171,24 @@ def backtest(
     return publish_models(comparison.hint("rebalance", "model"), output, schemas.COMPARISON, label)
 
 
+def extract_prices(
+    spark: SparkSession,
+    weights: str | Sequence[str],
+    prices: str,
+    output: str,
+    *,
+    benchmarks: Sequence[str] = defaults.BENCHMARKS,
+    wide_prices: bool = False,
+) -> str:
+    """Publish, as CSV that :func:`backtest` takes, only the closes that these weights and benchmarks need.
+
+    A held ticker without any close in its window is absent, so a backtest on the extract treats it as unpriced.
+    """
+    allocations = materialize(read_allocations(spark, weights))
+    closes = needed_closes(allocations, inputs.read_prices(spark, prices, wide=wide_prices), benchmarks)
+    return publish(spark, output, partial(write_csv, closes))
+
+
 def read_allocations(spark: SparkSession, weights: str | Sequence[str]) -> DataFrame:
     """Read weight files, or a Parquet table with a ``model`` column. Unreadable values become null."""
     if isinstance(weights, str) and inputs.is_parquet(weights):

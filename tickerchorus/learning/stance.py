@@ -48,16 +48,25 @@ def once_per_comment(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["comment_id"])
 
 
-def learn_stance(
+def train_stance(
     usable: DataFrame, annotations: DataFrame, folder: str, held_out_from: Month = defaults.HELD_OUT_FROM
-) -> DataFrame:
-    """Train on the earlier months, report on the held-out ones, and return every comment's prediction."""
+) -> TermClassifier:
+    """Train on the earlier months, and save the model in ``folder`` with a report on the held-out ones."""
     classifier = TermClassifier(usable.sparkSession, folder, STANCES)
     labels = stance_labels(annotations)
     comments = usable.select("comment_id", "body", filed_since(held_out_from).alias("held_out"))
     examples = materialize(once_per_comment(with_stance_terms(comments.join(labels, "comment_id")).drop("body")))
     classifier.train(examples.where("not held_out"), penalty=3.0)
     classifier.report(classifier.predict(examples.where("held_out")))
+    return classifier
+
+
+def learn_stance(
+    usable: DataFrame, annotations: DataFrame, folder: str, held_out_from: Month = defaults.HELD_OUT_FROM
+) -> DataFrame:
+    """Run :func:`train_stance` and return every comment's prediction."""
+    classifier, labels = train_stance(usable, annotations, folder, held_out_from), stance_labels(annotations)
+    comments = usable.select("comment_id", "body", filed_since(held_out_from).alias("held_out"))
     results = ["held_out", "predicted", "confidence"]
     scored = once_per_comment(_score(comments, classifier).select("comment_id", *results))
     return scored.join(labels, "comment_id", "left").select("comment_id", "label", *results)

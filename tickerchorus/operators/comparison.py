@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerchorus import defaults
 from tickerchorus.functions.numeric import relative_change, unsigned_zero
+from tickerchorus.operators.backtest import Backtest
 from tickerchorus.operators.comments import in_communities
+from tickerchorus.operators.holdings import price_needs
 from tickerchorus.operators.prices import usable_closes
 from tickerchorus.runtime import materialize
 
@@ -52,6 +54,27 @@ def with_benchmark_returns(spans: DataFrame, prices: DataFrame, benchmarks: Sequ
     return rows.select(*spans.columns, "benchmark", change.alias("benchmark_return"))
 
 
+def needed_closes(allocations: DataFrame, prices: DataFrame, benchmarks: Sequence[str] = defaults.BENCHMARKS) -> DataFrame:
+    """The closes that a comparison of these weights needs, and no others.
+
+    ``portfolios`` counts those that hold the ticker and have the date in their window. ``benchmark`` tells whether
+    the close is a benchmark's within the curves of some model. Equal needs are merged before they meet the prices.
+    """
+    windows = price_needs(allocations).groupBy("ticker", "window_start", "window_end")
+    models = Backtest(allocations, prices).schedule().groupBy("model")
+    spans = models.agg(F.min("first_day").alias("window_start"), F.max("last_day").alias("window_end"))
+    markets = spans.drop("model").distinct().select("*", _each(benchmarks).alias("ticker"))
+    needs = materialize(windows.count().unionByName(markets, allowMissingColumns=True))
+    start, end = needs.agg(F.min("window_start"), F.max("window_end")).first()
+    closes = usable_closes(prices.where(F.col("date").between(start, end)).join(needs, "ticker", "left_semi"))
+    return (
+        closes.join(needs, "ticker")
+        .where(F.col("date").between(F.col("window_start"), F.col("window_end")))
+        .groupBy("date", "ticker", "close")
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("portfolios"), F.bool_or(F.isnull("count")).alias("benchmark"))
+    )
+
+
 def _each(names: Sequence[str]) -> Column:
     return F.explode(F.lit(sorted(set(names))).cast("array<string>"))
 

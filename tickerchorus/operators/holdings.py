@@ -42,6 +42,22 @@ def holdings(allocations: DataFrame, portfolio: Sequence[str] = PORTFOLIO) -> Da
     return usable_allocations(allocations).groupBy(*key).agg(F.sum("weight").alias("weight"))
 
 
+def price_needs(allocations: DataFrame) -> DataFrame:
+    """Each portfolio's tickers, and its window from the first signal month to the end of the one after the last."""
+    portfolio = Window.partitionBy(*PORTFOLIO)
+    return (
+        usable_allocations(allocations)
+        .groupBy(*PORTFOLIO, "ticker")
+        .agg(F.min(month_start()).alias("first_signal"), F.max(month_start()).alias("last_signal"))
+        .select(
+            *PORTFOLIO,
+            "ticker",
+            F.min("first_signal").over(portfolio).alias("window_start"),
+            F.last_day(F.add_months(F.max("last_signal").over(portfolio), 1)).alias("window_end"),
+        )
+    )
+
+
 def with_priced(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``priced``: whether the price table knows the ticker at all, whatever its closes."""
     known = prices.select("ticker").distinct().withColumn("priced", F.lit(True))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerchorus.jobs import upkeep
+from tickerchorus.jobs import curves, upkeep
 from tickerchorus.operators.signals import SIGNAL_KEY, with_sentiment
 from tickerchorus.plans.corpus import Corpus
 from tickerchorus.runtime import new_work_folder
@@ -51,3 +51,15 @@ def refresh_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         .fillna({"previous_mentions": 0})
         .select(*SIGNAL_KEY, "mentions", "sentiment_sum", "sentiment", "previous_mentions")
     )
+
+
+def refresh_portfolio_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored curves after new and restated closes, with the value that each date had before."""
+    data, work = Dataset(spark, folder), new_work_folder(spark, "refresh")
+    prices, stored = upkeep.start_price_table(spark, work, data.path("prices")), curves.curve_table(spark, work)
+    refresh = partial(curves.refresh_curves, data.table("allocations"), prices, stored, data.table("prices"))
+    refresh()
+    before = stored.read().withColumnRenamed("value", "previous_value")
+    upkeep.merge_prices(spark, data.path("price_downloads"), work)
+    refresh()
+    return stored.read().join(before, curves.CURVE_KEY, "left")

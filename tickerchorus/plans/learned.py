@@ -1,13 +1,16 @@
-"""Queries that train a model, save it with its report, and return its predictions."""
+"""Queries that train a model and return its predictions, or judge the fixed rules against hand labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerchorus.jobs.stages import SymbolFiles
+from tickerchorus.jobs.stance import score_by_stance
 from tickerchorus.learning import clusters, forecast, sarcasm, stance, symbol_sense
 from tickerchorus.operators.comments import usable_comments
 from tickerchorus.operators.symbols import excluded_listings
 from tickerchorus.plans.corpus import Corpus
+from tickerchorus.reports import accuracy
 from tickerchorus.runtime import new_work_folder
 from tickerchorus.sources.formats import read_parquet
 from tickerchorus.sources.versions import publish_parquet
@@ -52,3 +55,24 @@ def return_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def community_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight groups of communities that discuss similar tickers, to choose varied forums for a study."""
     return clusters.cluster_communities(Corpus(spark, folder).named(), new_work_folder(spark, "clusters"))
+
+
+def stance_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly panel and picks by the learned stance, to compare with those of the three word lists."""
+    path = Corpus(spark, folder).path
+    symbols = SymbolFiles([path("listings")], path("excluded_symbols"))
+    return score_by_stance(spark, path("comments"), path("annotations"), symbols, new_work_folder(spark, "stance"))
+
+
+def scorer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word-list model calls a comment's stance as its readers do, per community."""
+    corpus = Corpus(spark, folder)
+    usable = usable_comments(corpus.table("comments"))
+    return accuracy.scorer_accuracy(usable, corpus.table("annotations"), corpus.lexicons())
+
+
+def ticker_detection_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The precision and recall of the ticker search, and how much stock talk the exclusion list hides."""
+    corpus = Corpus(spark, folder)
+    usable, excluded = usable_comments(corpus.table("comments")), corpus.table("excluded_symbols")
+    return accuracy.ticker_detection_accuracy(usable, corpus.table("annotations"), corpus.universe(), excluded)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerchorus import defaults
+from tickerchorus.jobs.stages import extract_prices
 from tickerchorus.jobs.upkeep import check_allocations
 from tickerchorus.operators import comparison, holdings, weights
 from tickerchorus.operators.backtest import Backtest, MissingPrices
 from tickerchorus.operators.comments import in_communities
 from tickerchorus.reports import experiments, performance, quality
 from tickerchorus.runtime import new_work_folder
+from tickerchorus.sources import schemas
 from tickerchorus.sources.dataset import Dataset
+from tickerchorus.sources.formats import CsvFiles
 
 
 def allocation_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +109,18 @@ def lag_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.lag_sweep(*_tables(spark, folder))
 
 
+def trading_cost_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Each portfolio's return after a fee on every traded amount, for fees from 0 to 100 basis points."""
+    return experiments.trading_cost_sweep(*_tables(spark, folder))
+
+
+def extract_held_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of the market's history that the portfolios and their benchmarks need, as a backtest's price input."""
+    path = Dataset(spark, folder).path
+    extract = extract_prices(spark, path("allocations"), path("prices"), new_work_folder(spark, "prices"))
+    return CsvFiles(spark, [extract]).read(schemas.HELD_PRICES, multi_line=False)
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, folder)
     return data.table("allocations"), data.table("prices")

@@ -10,7 +10,7 @@ from tickerchorus.operators.sentiment import score_columns
 from tickerchorus.operators.signals import eligible_signals, monthly_sums, top_signals
 from tickerchorus.operators.weights import smoothed_weights
 from tickerchorus.plans.corpus import Corpus
-from tickerchorus.reports import experiments, performance, predictiveness
+from tickerchorus.reports import experiments, luck, performance, predictiveness
 from tickerchorus.runtime import materialize
 
 
@@ -56,3 +56,17 @@ def mention_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
     """What a stock does in the five trading days after positive, neutral and negative comments."""
     corpus = Corpus(spark, folder)
     return predictiveness.mention_forward_returns(corpus.scored(), score_columns(), corpus.table("prices"))
+
+
+def walk_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """What each community earns if model and smoothing are chosen every month from past results alone."""
+    corpus = Corpus(spark, folder)
+    picks = top_signals(eligible_signals(corpus.sums(), point_in_time=True))
+    return experiments.walk_forward_returns(picks, corpus.table("prices"))
+
+
+def random_pick_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each portfolio beats the same weights on random tickers that its community discussed."""
+    corpus = Corpus(spark, folder)
+    sums = materialize(corpus.sums())
+    return luck.random_pick_test(sums, smoothed_weights(top_signals(eligible_signals(sums))), corpus.table("prices"))

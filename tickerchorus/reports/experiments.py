@@ -7,27 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerchorus import defaults
+from tickerchorus.functions.arrays import array_sum
+from tickerchorus.functions.numeric import unsigned_zero
 from tickerchorus.operators import signals
 from tickerchorus.operators.backtest import Backtest
 from tickerchorus.operators.holdings import PORTFOLIO, usable_allocations
+from tickerchorus.operators.ranking import first_per_key
 from tickerchorus.operators.weights import smoothed_weights
 from tickerchorus.runtime import materialize
 
+ALPHAS = (0, 0.5, 1, 2, 5, 10, 100)
 
-def smoothing_sweep(
-    picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = (0, 0.5, 1, 2, 5, 10, 100)
-) -> DataFrame:
+
+def smoothing_sweep(picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """The largest weight and the total return of the same picks under each smoothing factor ``alpha``."""
-    # The key is a factor's position, because Spark cannot reuse a partitioning on a floating-point key.
-    factors = sorted({float(alpha) for alpha in alphas})
-    runs, alpha = ["model", "setting"], F.lit(factors)[F.col("setting")]
-    variants = picks.withColumn("setting", _each(range(len(factors))))
+    weights, alpha = _smoothed_variants(picks, alphas)
     weighted_months = F.count_if((F.col("rank") == 1) & F.col("weight").isNotNull())
     return _summarize(
-        _kept_weights(smoothed_weights(variants, alpha, runs), runs),
+        weights,
         prices,
         ["model", "subreddit", "setting"],
         alpha.alias("alpha"),
@@ -118,6 +119,86 @@ def lag_sweep(allocations: DataFrame, prices: DataFrame, lags: Sequence[int] = (
     )
 
 
+def walk_forward_returns(
+    picks: DataFrame, prices: DataFrame, alphas: Sequence[float] = ALPHAS, capital: float = defaults.CAPITAL
+) -> DataFrame:
+    """Each month, follow the model and smoothing factor that have grown most so far, and compound what they earn.
+
+    Ties go to the default factor, then to a larger one, then to the first model. With point-in-time ``picks``,
+    nothing in the result depends on hindsight.
+    """
+    weights, alpha = _smoothed_variants(picks, alphas)
+    months = Backtest(weights, prices, portfolio=[*PORTFOLIO, "setting"], capital=1, lag_months=1).months()
+    past_growth = F.round("opening_capital", 8).alias("past_growth")
+    records = months.select("subreddit", "trade_month", "model", alpha.alias("alpha"), past_growth, "growth")
+    preference = [F.desc("past_growth"), F.col("alpha") != defaults.SMOOTHING, F.desc("alpha"), "model"]
+    chosen = first_per_key(records, ["subreddit", "trade_month"], preference)
+    compounded = F.product("growth").over(Window.partitionBy("subreddit").orderBy("trade_month"))
+    return chosen.withColumn("closing_capital", unsigned_zero(capital * compounded))
+
+
+def trading_cost_sweep(
+    allocations: DataFrame,
+    prices: DataFrame,
+    fees_bps: Sequence[int] = (0, 5, 10, 25, 50, 100),
+    capital: float = defaults.CAPITAL,
+) -> DataFrame:
+    """The outcome of each portfolio when every amount traded at a rebalance costs ``fee_bps`` basis points.
+
+    A rebalance trades a multiple of the money invested the month before, whatever the fee. That multiple is worked
+    out once, and each fee only folds over a portfolio's short list of months.
+    """
+    zero = F.lit(0.0)
+
+    def by_ticker(share: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("ticker", F.coalesce(share, zero))))
+
+    bought = F.when(F.col("entry_price").isNotNull(), F.col("stake"))
+    worth = F.col("stake") * (F.col("exit_price") / F.col("entry_price"))
+    in_order = Window.partitionBy(*PORTFOLIO).orderBy("trade_month")
+    moves = F.map_zip_with(
+        "bought", "held", lambda _, new, old: F.abs(F.col("carried") * F.coalesce(new, zero) - F.coalesce(old, zero))
+    )
+    months = (
+        Backtest(allocations, prices)
+        .legs()
+        .groupBy(*PORTFOLIO, "trade_month")
+        .agg(by_ticker(bought).alias("bought"), by_ticker(worth).alias("worth"))
+        .withColumn("growth", array_sum(F.map_values("worth")))
+        .withColumn("carried", F.lag("growth", default=1.0).over(in_order))
+        .withColumn("held", F.coalesce(F.lag("worth").over(in_order), F.create_map()))
+        .withColumn("moved", array_sum(F.map_values(moves)))
+        .select(*PORTFOLIO, F.struct("trade_month", "carried", "moved", "growth").alias("month"))
+    )
+    rate = F.col("fee_bps") / 10_000
+
+    def rebalance(so_far: Column, month: Column) -> Column:
+        traded = F.abs(so_far["invested"]) * month["moved"]
+        invested = so_far["invested"] * month["carried"] - traded * rate
+        return F.struct(invested.alias("invested"), (so_far["traded"] + traded).alias("traded"))
+
+    start = F.struct(F.lit(float(capital)).alias("invested"), zero.alias("traded"))
+    final_value = unsigned_zero(F.col("run.invested") * F.element_at("months", -1)["growth"])
+    return (
+        months.groupBy(*PORTFOLIO)
+        .agg(F.sort_array(F.collect_list("month")).alias("months"))
+        .withColumn("fee_bps", _each(fees_bps))
+        .withColumn("run", F.aggregate("months", start, rebalance))
+        .withColumns({"fees": F.col("run.traded") * rate, "final_value": final_value})
+        .select(*PORTFOLIO, "fee_bps", "run.traded", "fees", "final_value")
+        .withColumn("total_return", F.round(F.col("final_value") / capital - 1, 10))
+    )
+
+
+def _smoothed_variants(picks: DataFrame, alphas: Sequence[float]) -> tuple[DataFrame, Column]:
+    """The weights under each factor, told apart by ``setting``, and the factor of a setting."""
+    # The key is a factor's position, because Spark cannot reuse a partitioning on a floating-point key.
+    factors = sorted({float(alpha) for alpha in alphas})
+    runs, alpha = ["model", "setting"], F.lit(factors)[F.col("setting")]
+    variants = picks.withColumn("setting", _each(range(len(factors))))
+    return _kept_weights(smoothed_weights(variants, alpha, runs), runs), alpha
+
+
 def _each(settings: Sequence[float]) -> Column:
     return F.explode(F.lit(sorted(set(settings))))
 

@@ -91,17 +91,7 @@ def price_window(allocations: DataFrame, prices: DataFrame) -> DataFrame:
     A day is missing if another ticker of the portfolio has a close on it and this one has none.
     """
     portfolio = Window.partitionBy(*PORTFOLIO)
-    needs = (
-        holdings.usable_allocations(allocations)
-        .groupBy(*PORTFOLIO, "ticker")
-        .agg(F.min(month_start()).alias("first_signal"), F.max(month_start()).alias("last_signal"))
-        .select(
-            *PORTFOLIO,
-            "ticker",
-            F.min("first_signal").over(portfolio).alias("window_start"),
-            F.last_day(F.add_months(F.max("last_signal").over(portfolio), 1)).alias("window_end"),
-        )
-    )
+    needs = holdings.price_needs(allocations)
     month, days = F.col("trade_month"), days_in(F.col("day_bits"))
     priced = priced_days_by_month(prices).select(
         F.col("ticker").alias("priced_ticker"),

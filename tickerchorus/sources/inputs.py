@@ -160,7 +160,7 @@ def check_prices(spark: SparkSession, path: str, *, wide: bool = False) -> None:
 
 
 def _price_cells(spark: SparkSession, path: str, wide: bool) -> DataFrame:
-    files = CsvFiles(spark, [str(path)])
+    files = CsvFiles(spark, [current_path(spark, path)])
     tickers = [heading for heading in files.header if heading.lower() != "date"]
     if wide and (not tickers or {"ticker", "close"} & set(map(str.lower, tickers))):
         raise InputError(f"{path} does not have one column per ticker.")
