@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickerchorus.llm.frames import broadcast_if_small
+from tickerchorus.llm import frames
 from tickerchorus.runtime import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -46,8 +46,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, count: int, name: str) -> DataFrame:
-    lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("lowest"))
-    return broadcast_if_small(lowest.withColumnRenamed("node", name), 16 * count)
+    lowest = links.groupBy(F.col("a").alias(name)).agg(F.min("b").alias("lowest"))
+    # Spark splits a hot key only if both sides of the join are shuffled for it, which the checkpoint ensures.
+    return F.broadcast(lowest) if 16 * count <= frames.MAX_BROADCAST_BYTES else materialize(lowest)
 
 
 def _large_star(links: DataFrame, count: int) -> DataFrame:

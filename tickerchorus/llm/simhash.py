@@ -62,7 +62,9 @@ def near_duplicates(
     own texts. A group with only null ids has a null ``component_id``. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    grouped = _with_leaders(documents, shingle_words, max_distance, max_bucket)
+    rows = _fingerprinted(documents, shingle_words)
+    members, leaders = _components(rows, max_distance, max_bucket)
+    grouped = rows.join(members.join(leaders, "component"), "fingerprint")
     return grouped.select(F.col("row.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id"))
 
 
@@ -73,23 +75,25 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     and text any one stays.
     """
     key = unused_name()
-    grouped = _with_leaders(documents, shingle_words, max_distance, MAX_BUCKET)
-    leaders = grouped.where(F.col("row") == F.col("leader")).select(F.col("leader").alias(key)).distinct()
-    return documents.withColumn(key, row_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    _, leaders = _components(_fingerprinted(documents, shingle_words), max_distance, MAX_BUCKET)
+    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(leaders.select(F.col("leader").alias(key)), key, "left_semi").drop(key)
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
-    """The key of each ``row``, its ``fingerprint`` and the key of its group's ``leader``."""
-    rows = materialize(documents.select(row_key().alias("row"), fingerprint(shingle_words).alias("fingerprint")))
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(documents.select(row_key().alias("row"), fingerprint(shingle_words).alias("fingerprint")))
+
+
+def _components(rows: DataFrame, radius: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` of each distinct ``fingerprint``, and the key of each component's ``leader`` row."""
     precedence = F.struct(F.isnull("row.id").alias("unnamed"), "row")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     labels = smallest_reachable(fingerprint_links(distinct.select("fingerprint"), radius, max_bucket))
-    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    # Checkpoints hide the partitioning of these aggregates, which leaves Spark free to split a hot key of each join.
-    leaders = materialize(labelled.groupBy("component").agg(F.min("first")["row"].alias("leader")))
-    led = materialize(labelled.join(leaders, "component").select("fingerprint", "leader"))
-    return rows.join(led, "fingerprint")
+    members = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    # The checkpoint hides the aggregate's partitioning, which leaves Spark free to split a join on a huge component.
+    leaders = materialize(members.groupBy("component").agg(F.min("first")["row"].alias("leader")))
+    return members.drop("first"), leaders
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = MAX_BUCKET) -> DataFrame:
