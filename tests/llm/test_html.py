@@ -19,7 +19,8 @@ def test_the_shared_pages_give_their_articles(spark):
     expected = []
     for page_id, url, markup in shared_rows("pages", "page_id", "url", "html", scale="sf0.1"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        plain = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        text = "\n".join(" ".join(block.split()) for block in plain if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, data_folder("sf0.1")), expected)
 
@@ -45,9 +46,10 @@ def test_entropy_alone_finds_the_template_of_each_host(spark, max_broadcast_node
         ("<p> a\n\t b<br>c<b>d</b> &amp;lt; &#x1F600;&eacute; 1 < 2</p><P>e", "a b cd &lt; 😀é 1 < 2\ne"),
         ("<title>t</title><script>'</p>x'</script><STYLE>y</STYLE ><!-- <p>z --><p title='a>b'>kept<a href=", "kept"),
         ("<header>x</header><article><header><h1>a</h1></header><p>b<footer>x</footer></article><div>x</div>", "a\nb"),
-        ("<main><p>a<div class='adSlot'>x</div>b<form>x</form><div id=comments><article>x</article></div></main>", "a\nb"),
+        ("<main><p>a<div class='adSlot'>x</div>b<form>x</form><div id=comments><article>x</article></div>", "a\nb"),
+        ("<main><article><h1>a</h1><p><svg/>b<article>x</article></article><article>x</article><div>x", "a\nb"),
         ("<form><div class=with-sidebar><article>a</article><aside>x</aside></div></form>", "a"),
-        ("<ul><li><a href=/>x</a><li><a href=/>x</a></ul><div class=shadow>Some <a href=/>more</a> text</div>", "Some more text"),
+        ("<ul><li><a href=/>x</a><li><a href=/>x</a></ul><div class=shadow>abc <a href=/>d</a> ef</div>", "abc d ef"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p hidden>x</p><p style='display: none'>x</p>", "a\nb\nc"),
         ("<nav>x</nav><div class='cookie-notice'>x</div>", ""),
     ],
@@ -60,7 +62,7 @@ def test_a_page_without_siblings_is_judged_by_its_markup(markup, text):
 def test_odd_rows_and_a_host_of_copies(spark, max_broadcast_nodes):
     long = prose(1, 50_000)
     cases = [
-        *[(None, "http://copies.example/", "<nav>x</nav><h1>Title</h1><p>The same story.</p>", "Title\nThe same story.")] * 30,
+        *[(None, "http://copies.example/", "<nav>x</nav><h1>Top</h1><p>One long story", "Top\nOne long story")] * 30,
         (1, None, None, ""),
         (1, None, "", ""),
         (2, "not a url", "plain text", "plain text"),

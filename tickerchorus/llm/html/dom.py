@@ -73,7 +73,7 @@ class Page:
             if tag in self._open_tags:
                 if closing:
                     self._close(tag)
-                else:
+                elif tag != "svg" or not attributes.endswith("/"):
                     self._start(tag, attributes)
             elif tag == "a":
                 in_link = not closing and "href" in attributes.lower()

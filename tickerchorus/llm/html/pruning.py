@@ -76,7 +76,16 @@ def _roles(page: Page) -> tuple[list[bool], list[bool]]:
         for tag in ("article", "h1"):
             anchors += [n for n, element in enumerate(page.elements) if element.tag == tag]
         furniture, in_article = _roles_around(page.elements, anchors[:1])
-    return furniture, in_article
+    return furniture, _headline_article(page.elements, furniture) or in_article
+
+
+def _headline_article(elements: list[Element], furniture: list[bool]) -> list[bool] | None:
+    """If any article element has a top heading, mark only those: the rest are teasers or comments."""
+    innermost = [0]
+    for n, element in enumerate(elements[1:], 1):
+        innermost.append(n if element.tag == "article" else innermost[element.parent])
+    headlined = {innermost[n] for n, element in enumerate(elements) if element.tag == "h1" and not furniture[n]} - {0}
+    return [article in headlined for article in innermost] if headlined else None
 
 
 def _roles_around(elements: list[Element], anchors: list[int]) -> tuple[list[bool], list[bool]]:
