@@ -26,7 +26,8 @@ COORDINATES = {
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.04,
     "asin(sqrt(n_marks / word_chars))": 0.03,
-    "asin(sqrt(n_letterless_words / n_words))": 0.05,
+    "asin(sqrt(n_letterless_words / n_words))": 0.08,
+    "asin(sqrt(n_doubled_words / n_words))": 0.05,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
@@ -36,7 +37,8 @@ def text_counts(text: Column) -> Column:
     """A struct of counts for a text that is not null. Words are split at ASCII white space.
 
     ``word_chars`` are the code points in words, ``n_lines`` the lines with a word, and ``n_dup_lines`` those equal
-    to an earlier one. ``n_repeat_words`` are the words inside any five-word window that occurs more than once.
+    to an earlier one. ``n_repeat_words`` are the words inside any five-word window that occurs more than once, and
+    ``n_doubled_words`` those equal to the word before.
     """
 
     def counts(parts: Column) -> Column:
@@ -46,6 +48,7 @@ def text_counts(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
             "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
             **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
         }
