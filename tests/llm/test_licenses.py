@@ -62,7 +62,8 @@ def test_odd_rows_and_no_notice_across_documents(spark):
     rows = with_clashing_columns(documents(spark, [(None, text) for text in texts] * 2).coalesce(1), "licenses")
     found = scan_licenses(rows)
     assert found.count() == 2 * len(texts)
-    assert_same_rows(found.selectExpr("inline(licenses)"), [("LicenseRef-All-Rights-Reserved", 1.0, 50_000, 50_003)] * 2)
+    at_the_end = ("LicenseRef-All-Rights-Reserved", 1.0, 50_000, 50_003)
+    assert_same_rows(found.selectExpr("inline(licenses)"), [at_the_end] * 2)
     assert scan.Scanner(NOTICES, ScanSettings()).scan(pa.array([b"all", b"rights reserved"])).to_pylist() == [[], []]
     assert scan_licenses(documents(spark, [])).collect() == []
 

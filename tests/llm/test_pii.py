@@ -76,20 +76,22 @@ def test_held_out_precision_and_recall(spark, detector):
 
 
 def test_context_decides_and_overlaps_share_one_marker(spark, detector):
+    harmless = "On 2024-03-15 at 12:30:45, version 2.0 cost 1 250 000."
     cases = {
         "😀 Mail ann@example.org or bob [at] example [dot] com.": "😀 Mail [EMAIL] or [EMAIL].",
         "Please call 2025550147 about order 2025550147": "Please call [PHONE] about order 2025550147",
         "password=0f1e2d3c4b5a69788a but commit 0f1e2d3c4b5a69788a": "password=[SECRET] but commit 0f1e2d3c4b5a69788a",
         "+1 (202) 555-0147 4111111111111111": "[PHONE] [CARD]",
         "x10.0.0.1@example.org 10.0.0.2": "[EMAIL] [IP]",
-        "On 2024-03-15 at 12:30:45, version 2.0 cost 1 250 000.": "On 2024-03-15 at 12:30:45, version 2.0 cost 1 250 000.",
+        harmless: harmless,
     }
     redacted = pii.redact(documents(spark, enumerate(cases)), detector)
     assert_same_rows(redacted, enumerate(cases.values()))
 
 
 def test_odd_and_very_long_texts(spark, detector):
-    harmless = [*enumerate([*ODD_TEXTS, prose(1, 5000), "1 " * 100_000, "a." * 100_000 + "@"]), (None, "x"), (None, "x")]
+    texts = [*ODD_TEXTS, prose(1, 5000), "1 " * 100_000, "a." * 100_000 + "@"]
+    harmless = [*enumerate(texts), (None, "x"), (None, "x")]
     rows = documents(spark, [*harmless, (99, "é a@b.cd" * 10_000)])
     redacted = pii.redact(with_clashing_columns(rows, "spans", "candidate"), detector)
     assert "Python" not in physical_plan(redacted)

@@ -35,7 +35,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
 
 
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
-    rows = [*((n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)), *[(None, prose(1, 99), "en", None, 0)] * 2]
+    rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, prose(1, 99), "en", None, 0)] * 2
     names = ("kept", "key", "fingerprint", "row", "hit_words", "spans", "token_ids", "round_trip")
     docs, folder = with_clashing_columns(table(spark, DOCUMENTS, rows), *names), write_tables(tmp_path, [])
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]

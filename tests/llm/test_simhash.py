@@ -46,7 +46,8 @@ def clustered_fingerprints(count, flips):
 
 
 def test_the_report_matches_brute_force(spark):
-    expected = [(n, f"{value:016x}", group) for n, value, group in brute_force(shared_rows("documents", "doc_id", "text"))]
+    rows = shared_rows("documents", "doc_id", "text")
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(rows)]
     assert_same_rows(queries.near_duplicate_groups(spark, data_folder("sf0.001")), expected)
 
 

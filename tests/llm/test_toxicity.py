@@ -18,7 +18,8 @@ EXAMPLES = [(n, prose(n, 60) + " you quuxwizzle" * (n % 5 == 0)) for n in range(
 def trained(spark, partitions=3):
     labels = [*((n, int(n % 5 == 0)) for n in range(300)), (None, 1), (1, None), (2, 7), (5, 1), (5, 0), (999, 1)]
     rows = documents(spark, [*EXAMPLES, (None, "x"), EXAMPLES[0], (3, None)]).repartition(partitions)
-    return train_classifier(with_clashing_columns(rows, "toxic", "order"), table(spark, LABELS, labels), max_examples=250)
+    clashing = with_clashing_columns(rows, "toxic", "order")
+    return train_classifier(clashing, table(spark, LABELS, labels), max_examples=250)
 
 
 @pytest.fixture(scope="module")

@@ -33,11 +33,13 @@ class BoostedTrees:
     depth: int
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, count: int = 40, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
         """Newton boosting of the logistic loss (Friedman, Annals of Statistics 2001)."""
         rows = np.minimum(rows, MAX_VALUE)
         margins, trees = np.zeros(len(rows)), []
-        for _ in range(rounds):
+        for _ in range(count):
             predicted = sigmoid(margins)
             tree, leaves = _grow(rows, labels - predicted, predicted * (1 - predicted), depth, rate)
             margins += np.take(tree.leaves, leaves)
@@ -70,7 +72,9 @@ class BoostedTrees:
         return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
 
 
-def _grow(rows: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int, rate: float) -> tuple[Tree, np.ndarray]:
+def _grow(
+    rows: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int, rate: float
+) -> tuple[Tree, np.ndarray]:
     """Grow one tree level by level from histograms. Returns it and the leaf of each row."""
     count, width = rows.shape
     features, cuts, nodes = [], [], np.zeros(count, int)

@@ -14,7 +14,7 @@ def digit_count(value: Column) -> Column:
 def is_card(value: Column) -> Column:
     """13 to 19 digits that pass the Luhn test."""
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
-    terms = F.transform(digits, lambda digit, n: F.when(n % 2 == 0, digit).otherwise(2 * digit + (digit > 4).cast("int")))
+    terms = F.transform(digits, lambda digit, n: digit + n % 2 * (digit + (digit > 4).cast("int")))
     return digit_count(value).between(13, 19) & (F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0)
 
 
@@ -40,7 +40,8 @@ def is_ssn(value: Column) -> Column:
 
 def is_iban(value: Column) -> Column:
     """The ISO 13616 remainder, with the first four characters moved to the end and letters as 10 to 35, is 1."""
-    characters = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit("[A-Z0-9]"), 0)
+    rotated = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
+    characters = F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0)
     numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
     return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97) == 1
 

@@ -67,7 +67,8 @@ def train_detector(examples: DataFrame, min_precision: float = 0.98, max_candida
 
     texts = examples.select("spans", F.explode(F.array(text)).alias("text"))
     proposed = texts.select("spans", F.xxhash64("text").alias("hash"), F.explode(candidates(text)).alias("candidate"))
-    labelled = proposed.select("hash", "candidate.kind", "candidate.features", F.exists("spans", is_match).alias("label"))
+    label = F.exists("spans", is_match).alias("label")
+    labelled = proposed.select("hash", "candidate.kind", "candidate.features", label)
     sample = labelled.orderBy(labelled.columns).limit(max_candidates).collect()
     hashes, kinds, features = (np.array([row[n] for row in sample]) for n in range(3))
     labels, held_out = np.array([bool(row.label) for row in sample]), hashes % CALIBRATION_FOLDS == 0
@@ -77,8 +78,8 @@ def train_detector(examples: DataFrame, min_precision: float = 0.98, max_candida
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out])
     margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
     slope, intercept = calibrate(margins, labels)
-    probabilities = sigmoid(slope * margins + intercept)
-    thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
+    chances = sigmoid(slope * margins + intercept)
+    thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
     return Detector(trees, slope, intercept, thresholds)
 
 

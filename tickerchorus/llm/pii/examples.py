@@ -78,7 +78,7 @@ def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
 
     alphabets = F.create_map(*(F.lit(part) for entry in _ALPHABETS.items() for part in entry))
     family = pick(F.array(*(F.struct(*map(F.lit, family)) for family in families)), "family")
-    rows = spark.range(count).select("id", F.inline(F.array(family))).toDF("id", "kind", "shapes", "phrases", "announced")
+    rows = spark.range(count).select("id", F.inline(F.array(family)).alias("kind", "shapes", "phrases", "announced"))
     shape = F.split(one_of(F.col("shapes"), "shape"), "")
     drawn = F.transform(shape, lambda mark, n: F.coalesce(pick(F.split(alphabets[mark], ""), n), mark))
     announced = F.col("announced") | pick(F.lit([True, False]), "announced")

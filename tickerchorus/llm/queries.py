@@ -119,8 +119,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     documents = _documents(spark, folder)
     classifier = toxicity.train_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return toxicity.score_toxicity(documents, classifier).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = toxicity.score_toxicity(documents, classifier).select("doc_id", held_out.alias("held_out"), "score")
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tickerchorus.llm.frames import text_or_empty
 from tickerchorus.runtime import materialize, shuffle_width
 
-# Each round tests all the capacities that this many halvings of a binary search could ask about.
-HALVINGS_PER_ROUND = 12
+# Each pass tests all the capacities that this many halvings of a binary search could ask about.
+HALVINGS_PER_PASS = 12
 # Byte positions find their groups through an equi-join on this many equal pages of the line.
 PAGES = 1 << 16
 CUTS_PER_PLAN = 16
@@ -87,7 +87,7 @@ def _plan(rows: DataFrame, shards: int) -> ShardPlan:
     fair_share = -(-total // shards)
     too_small, enough = max(fair_share, largest) - 1, fair_share + largest
     while True:
-        step = -(-(enough - too_small) // 2**HALVINGS_PER_ROUND)
+        step = -(-(enough - too_small) // 2**HALVINGS_PER_PASS)
         capacities = rows.sparkSession.range(enough, too_small, -step, 1).toDF("capacity")
         enough, cuts = _feasible(capacities, groups, total, shards).orderBy("capacity").first()
         if step == 1:
@@ -99,7 +99,7 @@ def _feasible(capacities: DataFrame, groups: DataFrame, total: int, shards: int)
     """Fill the shards greedily at every capacity side by side, and keep those that leave nothing over.
 
     A full shard ends before the group that holds its first byte too many, so one lookup finds each cut. Only the
-    trials are broadcast, and there are at most ``2 ** HALVINGS_PER_ROUND`` of them.
+    trials are broadcast, and there are at most ``2 ** HALVINGS_PER_PASS`` of them.
     """
     page_bits = (total // PAGES).bit_length()
     first, stop = F.col("offset"), F.col("offset") + F.col("size")
