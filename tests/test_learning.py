@@ -152,11 +152,13 @@ def test_few_distinct_profiles_give_as_many_groups(spark, tmp_path, topics, grou
 
 
 def test_stance_signals_count_predictions_and_replace_only_their_own_model(spark, tmp_path):
-    examples = [("AAA to the zorp", 1, 1)] * 12 + [("BBB will blarg", 1, -1)] * 10 + [("AAA CCC to the zorp", 7, -1)] * 3
+    examples = [("AAA to the zorp", 1, 1)] * 12 + [("BBB will blarg", 1, -1)] * 10
+    examples += [("AAA CCC to the zorp", 7, -1)] * 3
     comments = [(n, "s", body, None, 1, 2024, month) for n, (body, month, _) in enumerate(examples)]
     labels = [{"comment_id": n, "stance": label} for n, (*_, label) in enumerate(examples)]
     other = ("valence", "s", 2024, 1, "ZZZ", 1, 10, 0.5, 10, 5.0, 10, 5.0, 5.0)
-    earlier = table(spark, schemas.schema(schemas.schema(model=schemas.STRING), schemas.PICKS), [other, ("stance", *other[1:])])
+    with_model = schemas.schema(schemas.schema(model=schemas.STRING), schemas.PICKS)
+    earlier = table(spark, with_model, [other, ("stance", *other[1:])])
     publish_models(earlier, f"{tmp_path}/picks", schemas.PICKS)
     panel = score_by_stance(
         spark,
@@ -172,7 +174,8 @@ def test_stance_signals_count_predictions_and_replace_only_their_own_model(spark
         ("s", 2024, 7, "CCC", 3, 1.0, 3, 3.0, 3, 3.0, 3.0, False, None),
     ]
     assert_same_rows(panel, expected)
-    assert_same_rows(read_models(spark, f"{tmp_path}/panels", schemas.PANEL), [("stance", *row[:10]) for row in expected[:2]])
+    published = read_models(spark, f"{tmp_path}/panels", schemas.PANEL)
+    assert_same_rows(published, [("stance", *row[:10]) for row in expected[:2]])
     picks = read_models(spark, f"{tmp_path}/picks", schemas.PICKS)
     assert_same_rows(picks.where("model <> 'stance'"), [other])
     assert_same_rows(picks.where("model = 'stance'").select("month", "ticker"), [(1, "AAA"), (7, "AAA")])

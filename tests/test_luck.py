@@ -23,7 +23,8 @@ def test_the_p_value_is_near_the_exact_one_and_repeats(spark):
     ]
     held = {10: {"A": 1, "B": -1}, 11: {"A": 0.3, "B": 0.1, "D": 0.1, "unpriced": 0.5}, 12: {"C": 1, "A": None}}
     weights = [("m", "s", 2023, month, *holding) for month, holdings in held.items() for holding in holdings.items()]
-    tables = table(spark, schemas.SIGNAL_KEY, pool), table(spark, schemas.ALLOCATIONS, weights), table(spark, schemas.PRICES, closes)
+    inputs = [(schemas.SIGNAL_KEY, pool), (schemas.ALLOCATIONS, weights), (schemas.PRICES, closes)]
+    tables = [table(spark, schema, rows) for schema, rows in inputs]
 
     november = [np.dot([0.6, 0.2, 0.2], drawn) for drawn in permutations(GROWTH.values(), 3)]
     returns = np.prod(list(product(november, GROWTH.values())), axis=1) - 1

@@ -138,7 +138,8 @@ def test_a_small_delivery_and_its_refresh_read_only_what_they_touch(spark, tmp_p
 
 
 def test_ingest_writes_one_file_for_a_small_month(spark, tmp_path):
-    upkeep.ingest_lines(spark, delivery(tmp_path, "a", *(line(n, n, 1, "a", 1 + n % 2) for n in range(99))), str(tmp_path))
+    lines = delivery(tmp_path, "lines", *(line(n, n, 1, "a", 1 + n % 2) for n in range(99)))
+    upkeep.ingest_lines(spark, lines, str(tmp_path))
     assert len(list(tmp_path.glob("comments/*/year=2024/month=*/*.parquet"))) == 2
 
 

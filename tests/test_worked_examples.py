@@ -16,6 +16,7 @@ from tickerchorus.sources.dataset import TABLES
 DEC_1, DEC_29 = date(2023, 12, 1), date(2023, 12, 29)
 JAN_2, JAN_15, JAN_31 = date(2024, 1, 2), date(2024, 1, 15), date(2024, 1, 31)
 FEB_1, FEB_29 = date(2024, 2, 1), date(2024, 2, 29)
+FEES = (0, 5, 10, 25, 50, 100)
 UNPRICED_BENCHMARKS = ("QQQ", "SMH", "XLK")
 
 
@@ -39,8 +40,12 @@ def comments(*batches):
 LONG, HEDGED = ("m", "stocks"), ("m", "wallstreetbets")
 MARKET = {
     "allocations": [
-        *((*LONG, 2023, 11, "A", 0.5), (*LONG, 2023, 11, "b", 0.5), (*LONG, 2024, 1, "A", 25), (*LONG, 2024, 1, "C", 75)),
-        *((*HEDGED, 2023, 12, "A", 1), (*HEDGED, 2023, 12, "B", -1)),
+        (*LONG, 2023, 11, "A", 0.5),
+        (*LONG, 2023, 11, "b", 0.5),
+        (*LONG, 2024, 1, "A", 25),
+        (*LONG, 2024, 1, "C", 75),
+        (*HEDGED, 2023, 12, "A", 1),
+        (*HEDGED, 2023, 12, "B", -1),
     ],
     "prices": closes(
         A={DEC_1: 10, DEC_29: 5, JAN_2: 10, JAN_15: 6, JAN_31: 14, FEB_1: 10, FEB_29: 20},
@@ -102,16 +107,18 @@ MARKET_RESULTS = {
         (*HEDGED, 3, 0, None, None),
     ],
     "trading_cost_sweep": [
-        row for bps in (0, 5, 10, 25, 50, 100) for row in ((*LONG, *after_fees(bps)), (*HEDGED, bps, 0.0, 0.0, 0.0, -1.0))
+        *((*LONG, *after_fees(bps)) for bps in FEES),
+        *((*HEDGED, bps, 0.0, 0.0, 0.0, -1.0) for bps in FEES),
     ],
 }
 
 # Seven traded months across a year end. The price doubles in the first and halves in the last.
 MONTHS = [(2023, 8), (2023, 9), (2023, 10), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3)]
+FLAT = {date(*month, day): 10 for month in MONTHS for day in (1, 20)}
 HALF_YEARS = {
     "allocations": [(*LONG, *month, "A", 1) for month in MONTHS[:-1]],
     "prices": closes(
-        A={date(*month, day): 10 for month in MONTHS for day in (1, 20)} | {date(2023, 9, 20): 20, date(2024, 3, 20): 5},
+        A=FLAT | {date(2023, 9, 20): 20, date(2024, 3, 20): 5},
         SPY={date(2023, 9, 1): 100, date(2024, 2, 20): 110, date(2024, 3, 20): 120},
     ),
 }
@@ -131,7 +138,7 @@ WORD_LISTS = {
     "polarity_lexicon": [{"word": "nice", "polarity": 0.5}],
 }
 DEC_20, JAN_17, JAN_18 = date(2023, 12, 20), date(2024, 1, 17), date(2024, 1, 18)
-UNTIMED = {"subreddit": "t", "year": 2024, "month": 1, "body": "nothing named", "retrieved_at": datetime(2024, 2, 1, tzinfo=UTC)}
+UNTIMED = {"subreddit": "t", "year": 2024, "month": 1, "body": "nothing named"}
 FORUM = {
     **WORD_LISTS,
     "comments": [
@@ -145,7 +152,7 @@ FORUM = {
             *((1, "t", JAN_18, "dee", body) for body in (None, "[deleted]", "AAA is bad")),
             (1, None, JAN_18, "dee", None),
         ),
-        *[{**UNTIMED, "comment_id": 100}] * 2,
+        *[{**UNTIMED, "comment_id": 100, "retrieved_at": datetime(2024, 2, 1, tzinfo=UTC)}] * 2,
         {**UNTIMED, "comment_id": 101, "created_utc": "1704067199", "retrieved_at": datetime(2024, 1, 2, tzinfo=UTC)},
     ],
     "annotations": [*((number, "r", "BBB", True, 1) for number in range(12)), (12, "r", "IT", True, -1)],
@@ -265,8 +272,13 @@ FORUM_RESULTS = {
 # AAA and BBB tie, and every 7% sample has ten mentions of them but not of CCC. The weights are 2,001 and 11 in 4,013.
 TIE = {
     **WORD_LISTS,
-    "comments": comments((2000, "stocks", JAN_2, "a", "BBB AAA have gains"), (10, "stocks", JAN_2, "a", "CCC has gains")),
-    "prices": closes(**{t: {FEB_1: 10, FEB_29: last} for t, last in {"AAA": 20, "BBB": 10, "CCC": 5, "SPY": 11}.items()}),
+    "comments": comments((2000, "stocks", JAN_2, "a", "BBB AAA gains"), (10, "stocks", JAN_2, "a", "CCC has gains")),
+    "prices": closes(
+        AAA={FEB_1: 10, FEB_29: 20},
+        BBB={FEB_1: 10, FEB_29: 10},
+        CCC={FEB_1: 10, FEB_29: 5},
+        SPY={FEB_1: 10, FEB_29: 11},
+    ),
 }
 TIE_RETURN = 0.49863 - 0.00274 / 2
 TIE_RESULTS = {

@@ -38,7 +38,8 @@ def score_by_stance(
     whole panel with each row's score, whether it is ``eligible``, and its ``rank`` if it is picked.
     """
     rows = inputs.read_records(spark, comments, schemas.EXTRACT)
-    train_stance(rows.where(is_usable()), inputs.read_records(spark, annotations, schemas.ANNOTATIONS), f"{output}/{MODEL}")
+    labels = inputs.read_records(spark, annotations, schemas.ANNOTATIONS)
+    train_stance(rows.where(is_usable()), labels, f"{output}/{MODEL}")
     named = TickerFinder(symbols.universe(spark))(inputs.spread_records(rows, comments).where(is_usable()))
     sums = materialize(signals.monthly_sums(score_stance(named, f"{output}/{MODEL}"), {MODEL: "predicted"}))
     totals = signals.with_community_totals(sums).join(signals.overall_totals(sums), ["model", "ticker"])

@@ -49,7 +49,8 @@ def comment_table(spark: SparkSession, folder: str) -> RangedTable:
 
     Forums hand out ids in time order, so a delivery of recent comments falls into few ranges.
     """
-    return RangedTable(spark, f"{folder}/comments", schemas.MERGED_COMMENTS, ["comment_id"], "comment_id", IDS_PER_RANGE)
+    key = "comment_id"
+    return RangedTable(spark, f"{folder}/comments", schemas.MERGED_COMMENTS, [key], by=key, width=IDS_PER_RANGE)
 
 
 def line_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
@@ -122,8 +123,8 @@ def refresh_panel(
     """Bring a panel up to date with the comment table. ``annotate`` adds ``tickers`` and the ``score`` column.
 
     The first call scores every comment. A later one reads only the changes since, scores their old and
-    new versions, and subtracts the one from and adds the other to the exact sums. The
-    panel carries the version number of the comments it reflects, so nothing is ever counted twice.
+    new versions, and subtracts the one from and adds the other to the exact sums. The panel carries the
+    version number of the comments it reflects, so nothing is ever counted twice.
     """
     reflected, newest = panel.version(), comments.version()
     if newest is None or reflected == newest:

@@ -28,7 +28,9 @@ class TermClassifier:
         self._loaded: PipelineModel | None = None
         self._fit: dict[str, object] = {}
 
-    def train(self, examples: DataFrame, penalty: float, num_features: int = 1 << 17, max_iterations: int = 200) -> None:
+    def train(
+        self, examples: DataFrame, penalty: float, num_features: int = 1 << 17, max_iterations: int = 200
+    ) -> None:
         """Fit to rows with ``terms`` and ``label`` and save the model.
 
         ``penalty`` weighs the squared coefficients against the summed loss, so it matters less as

@@ -119,7 +119,7 @@ class Backtest:
         return self._valued(self.legs())
 
     def resumed_curves(self, starts: DataFrame) -> DataFrame:
-        """The curves of the portfolios in ``starts``, from the trade month ``since`` on with the capital ``carried``."""
+        """The curves of the portfolios in ``starts``, from the trade month ``since``, with ``carried`` capital."""
         legs = self.legs().join(starts, self.keys).where(F.col("trade_month") >= F.col("since"))
         rescaled = unsigned_zero(F.col("value") * (F.col("carried") / self._capital))
         return self._valued(legs, "carried").select(*self.keys, "date", rescaled.alias("value"))
@@ -205,7 +205,7 @@ class Backtest:
     def _calendars(self) -> DataFrame:
         """One row per portfolio with a ``calendar`` that maps each priced month to its trading days."""
         tickers = holdings.usable_allocations(self._allocations).select(*self._portfolio, "ticker").distinct()
-        priced_days = self._market.select("ticker", "trade_month", prices.day_bits_of(F.col("closes")).alias("day_bits"))
+        priced_days = self._market.withColumn("day_bits", prices.day_bits_of(F.col("closes"))).drop("closes")
         priced_month = F.when(F.col("trade_month").isNotNull(), F.struct("trade_month", "days"))
         return (
             partition_by(tickers, *self._portfolio)

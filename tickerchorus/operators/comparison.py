@@ -54,7 +54,9 @@ def with_benchmark_returns(spans: DataFrame, prices: DataFrame, benchmarks: Sequ
     return rows.select(*spans.columns, "benchmark", change.alias("benchmark_return"))
 
 
-def needed_closes(allocations: DataFrame, prices: DataFrame, benchmarks: Sequence[str] = defaults.BENCHMARKS) -> DataFrame:
+def needed_closes(
+    allocations: DataFrame, prices: DataFrame, benchmarks: Sequence[str] = defaults.BENCHMARKS
+) -> DataFrame:
     """The closes that a comparison of these weights needs, and no others.
 
     ``portfolios`` counts those that hold the ticker and have the date in their window. ``benchmark`` tells whether

@@ -52,4 +52,5 @@ def ticker_detection_accuracy(
 
 
 def _with_rates(counts: DataFrame, claimed: str, actual: str) -> DataFrame:
-    return counts.withColumns({"precision": F.try_divide("correct", claimed), "recall": F.try_divide("correct", actual)})
+    rates = {"precision": F.try_divide("correct", claimed), "recall": F.try_divide("correct", actual)}
+    return counts.withColumns(rates)
