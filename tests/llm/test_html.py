@@ -48,6 +48,8 @@ def test_entropy_alone_finds_the_template_of_each_host(spark, max_broadcast_node
         ("<header>x</header><article><header><h1>a</h1></header><p>b<footer>x</footer></article><div>x</div>", "a\nb"),
         ("<main><p>a<div class='adSlot'>x</div>b<form>x</form><div id=comments><article>x</article></div>", "a\nb"),
         ("<main><article><h1>a</h1><p><svg/>b<article>x</article></article><article>x</article><div>x", "a\nb"),
+        ("x<div>x<article>a</article>x</div>", "a"),
+        ("<a href=/>Home</a> | <a href=/>About</a><p>The story itself", "The story itself"),
         ("<form><div class=with-sidebar><article>a</article><aside>x</aside></div></form>", "a"),
         ("<ul><li><a href=/>x</a><li><a href=/>x</a></ul><div class=shadow>abc <a href=/>d</a> ef</div>", "abc d ef"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p hidden>x</p><p style='display: none'>x</p>", "a\nb\nc"),

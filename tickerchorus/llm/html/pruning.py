@@ -6,9 +6,9 @@ content importance is scaled by what the markup itself says of each element's ro
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
-from tickerchorus.llm.html.dom import Element, Page
+from tickerchorus.llm.html.dom import Block, Element, Page
 
 # A branch goes if its importance is below this share of that of the page's informative text.
 THRESHOLD = 0.5
@@ -28,40 +28,42 @@ _FURNITURE_NAMES = frozenset(
 def main_text(page: Page, importance: Mapping[int, tuple[float, float]]) -> str:
     """Join the blocks that survive, given the presentation and content importance of the site's nodes.
 
-    An element's composite importance blends its own presentation with the content of its whole branch. A branch
-    that holds most of the page's information always stays, however much noise it also holds.
+    Blocks are the leaves of the tree. An element's composite importance blends its own presentation with the content
+    of its whole branch. A branch that holds most of the page's information stays, however much noise it also holds.
     """
     elements = page.elements
-    measured = [importance.get(element.node, (1.0, 1.0)) for element in elements]
-    furniture, in_article = _roles(page)
-    has_article = any(in_article[block.element] and not furniture[block.element] for block in page.blocks)
-
-    chars, information, concentration = [0] * len(elements), [0.0] * len(elements), 0.0
-    for block in page.blocks:
-        if furniture[block.element]:
-            continue
-        content = measured[block.element][1]
-        if in_article[block.element]:
-            content = ARTICLE_FLOOR + (1 - ARTICLE_FLOOR) * content
-        else:
-            content *= 0 if has_article else 1 - block.linked
+    presentation, content = zip(*(importance.get(element.node, (1.0, 1.0)) for element in elements))
+    leaves = list(_weighed_blocks(page, content))
+    chars, information = [0] * len(elements), [0.0] * len(elements)
+    for block, weight in leaves:
         chars[block.element] += len(block.text)
-        information[block.element] += content * len(block.text)
-        concentration += content * content * len(block.text)
+        information[block.element] += weight * len(block.text)
     for n in range(len(elements) - 1, 0, -1):
         chars[elements[n].parent] += chars[n]
         information[elements[n].parent] += information[n]
     if not information[0]:
         return ""
 
-    bar, kept = THRESHOLD * concentration / information[0], [True]
+    bar = THRESHOLD * sum(weight * weight * len(block.text) for block, weight in leaves) / information[0]
+    kept = [True]
     for n, element in enumerate(elements[1:], 1):
         composite = information[n] / max(chars[n], 1)
         if element.children:
-            composite += PRESENTATION_SHARE * (measured[n][0] - composite)
-        important = information[n] > 0 and composite >= bar or 2 * information[n] > information[0]
-        kept.append(kept[element.parent] and important)
-    return "\n".join(block.text for block in page.blocks if kept[block.element])
+            composite += PRESENTATION_SHARE * (presentation[n] - composite)
+        kept.append(kept[element.parent] and (composite >= bar or 2 * information[n] > information[0]))
+    return "\n".join(block.text for block, weight in leaves if kept[block.element] and weight >= bar)
+
+
+def _weighed_blocks(page: Page, content: Sequence[float]) -> Iterator[tuple[Block, float]]:
+    """The blocks outside of page furniture, each with the content importance of its element, scaled by role."""
+    furniture, in_article = _roles(page)
+    blocks = [block for block in page.blocks if not furniture[block.element]]
+    has_article = any(in_article[block.element] for block in blocks)
+    for block in blocks:
+        if in_article[block.element]:
+            yield block, ARTICLE_FLOOR + (1 - ARTICLE_FLOOR) * content[block.element]
+        else:
+            yield block, 0.0 if has_article else (1 - block.linked) * content[block.element]
 
 
 def _roles(page: Page) -> tuple[list[bool], list[bool]]:
