@@ -5,11 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shared_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, physical_plan, table
-from tickerchorus.llm import queries
+from tickerchorus.llm import queries, statements
 from tickerchorus.llm.decontamination import drop_contaminated, mark_contamination
 
 ITEMS = "item_id long, text string"
@@ -46,6 +47,15 @@ def test_the_report_matches_brute_force(spark):
     assert_same_rows(queries.benchmark_overlap(spark, data_folder("sf0.01")), expected)
 
 
+def test_the_report_matches_its_statement(spark):
+    folder, database = data_folder("sf0.01"), duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    expected, report = database.sql(statements.BENCHMARK_OVERLAP), queries.benchmark_overlap(spark, folder)
+    assert report.columns == expected.columns
+    assert_same_rows(report, expected.fetchall())
+
+
 @pytest.mark.parametrize(("window", "max_index_bytes"), [(10, 10**6), (10, 600), (5, 10**6), (1, 10**6)])
 def test_items_of_every_length_in_one_block_or_several(spark, window, max_index_bytes):
     draw = random.Random(window)
