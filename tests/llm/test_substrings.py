@@ -48,12 +48,14 @@ def test_a_passage_counts_from_exactly_the_threshold_and_never_across_documents(
     assert result == {**{doc_id: text.encode() for doc_id, text in rows}, 5: b"()"}
 
 
-def test_crowded_buckets_and_long_texts_are_split_without_loss(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_crowded_buckets_and_long_texts_are_split_without_loss(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(dedup, "DEALT_BYTES", 40_000)
     line, copied = prose(0, 12), prose(1, 60)
     texts = [*(f"{prose(n, 9)} {line} {prose(n % 7, 9)}" for n in range(150)), *[copied] * 80, prose(2, 3000) * 2]
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    assert_same_rows(remove_repeats(documents(spark, rows), bucket_suffixes=40), brute_force(rows, 100))
+    assert_same_rows(remove_repeats(documents(spark, rows), bucket_bytes=5000), brute_force(rows, 100))
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):

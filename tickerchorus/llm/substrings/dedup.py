@@ -2,17 +2,19 @@
 
 Suffixes are ordered by anchor first (see ``segments``) and then by their bytes, only as deep as the shortest
 passage that counts. The shuffle is the first radix pass and deals them into buckets by anchor; the other passes
-run in memory, one bucket at a time. A bucket too crowded for that is dealt out again by a longer anchor. The
-longest anchor is the whole window, so only copies of one window can stay together, and of those every task
-passes on just its earliest.
+run in memory, one bucket at a time.
+
+A count beforehand finds the crowded cells, the parts of a bucket in which a frequent anchor lies. Their suffixes
+are held back and dealt out by a longer anchor. The longest is the whole window, so only copies of one window can
+stay together, and of those each portion of the input passes on just its earliest.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -24,40 +26,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.llm import batches
-from tickerchorus.llm.frames import broadcast_if_small, small_batches, text_or_empty
+from tickerchorus.llm.frames import MAX_BROADCAST_BYTES, small_batches, text_or_empty
 from tickerchorus.llm.substrings.radix import repeated_windows
 from tickerchorus.llm.substrings.segments import PLACE, Segments, pack, unpack
 from tickerchorus.runtime import materialize, shuffle_width
 
 # The length of the anchors in successive deals, as a share of the window.
 ANCHOR_SHARES = (0.16, 0.7, 0.92, 1.0)
-# A bucket with more than this many times the intended number of suffixes is dealt out again.
+CELLS_PER_BUCKET = 32
+# A cell is crowded if it would get more than this many times its share of a full bucket.
 CROWDING = 4
+SORTED_AT_ONCE = 1 << 16
 # The segment bytes that a task holds at once while it deals them out.
-DEALT_BYTES = 24 << 20
+DEALT_BYTES = 16 << 20
 
 _DOCUMENT = ["document", "variant"]
 _SEGMENTS = "document long, variant int, start int, data binary"
 _REPEATS = "document long, variant int, start int, windows int"
-_LOADS = "bucket long, load long"
-_BLOCKS = "bucket long, block binary, copies binary"
+_LOADS = "cell long, load long"
+_BLOCKS = "bucket int, block binary, copies binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 _RUN = np.dtype([("place", PLACE), ("windows", "<i4")])
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 500_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_bytes: int = 32 << 20) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings are judged on
-    the input, may overlap and never cross documents. ``bucket_suffixes`` sets a task's memory, not the result.
+    the input, may overlap and never cross documents. ``bucket_bytes`` sets a task's memory, not the result.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges (end exclusive)
     and the ``kept`` bytes, which may begin or end inside a character. Other columns are ignored. A null text is
     empty and a null id comes last. Rows equal in id and text are one document and get the same result; different
     texts under one id are ordered by a checksum. An empty table gives an empty result.
     """
-    if min_bytes < 1 or bucket_suffixes < 1:
-        raise ValueError("min_bytes and bucket_suffixes must be positive.")
+    if min_bytes < 1 or bucket_bytes < 1:
+        raise ValueError("min_bytes and bucket_bytes must be positive.")
     doc_id, data = F.col("doc_id").cast("long"), text_or_empty().cast("binary")
     texts = documents.select(
         doc_id.alias("doc_id"),
@@ -66,40 +70,42 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_suffixes:
         data.alias("data"),
     )
     segments = texts.where(F.length("data") >= min_bytes).select(*_DOCUMENT, F.lit(0).alias("start"), "data")
-    repeats = _repeats(segments, min_bytes, bucket_suffixes)
-    runs = F.collect_list(F.struct("start", "windows")).alias("runs")
-    by_document = materialize(repeats).groupBy(_DOCUMENT).agg(runs)
-    # With the repeats safe in a checkpoint, the shuffled suffixes can make room for the shuffled texts.
-    repeats.rdd.cleanShuffleDependencies(blocking=True)
+    repeats = _repeats(segments, min_bytes, bucket_bytes)
+    by_document = materialize(repeats.groupBy(_DOCUMENT).agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
     marked = texts.join(by_document, _DOCUMENT, "left").select("doc_id", "data", "runs")
     return marked.mapInArrow(partial(_cut_out, depth=min_bytes), _RESULT)
 
 
-def _repeats(segments: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
+def _repeats(segments: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     """The runs of windows that have an earlier occurrence."""
-    suffixes = segments.agg(F.sum(F.length("data") - depth + 1)).first()[0] or 0
-    width = shuffle_width(segments.sparkSession)
-    found = []
+    width, found = shuffle_width(segments.sparkSession), []
     for anchor_bytes in sorted({math.ceil(share * depth) for share in ANCHOR_SHARES}):
-        deal = _Deal(depth, anchor_bytes, max(math.ceil(suffixes / bucket_suffixes), 2 * width))
-        blocks = ready = segments.mapInArrow(deal.blocks, _BLOCKS)
-        suffixes = 0
+        suffixes = segments.agg(F.sum(F.length("data") - depth + 1)).first()[0] or 1
+        full_bucket = bucket_bytes / _bytes_per_suffix(depth, anchor_bytes)
+        deal = _Deal(depth, anchor_bytes, buckets=width * math.ceil(suffixes / full_bucket / width))
         if anchor_bytes < depth:
-            loads = segments.mapInArrow(deal.loads, _LOADS).groupBy("bucket").agg(F.sum("load").alias("load"))
-            crowded = materialize(loads.where(F.col("load") > CROWDING * bucket_suffixes))
-            count, suffixes = crowded.agg(F.count("*"), F.sum("load")).first()
-        if suffixes:
-            tested = blocks.join(broadcast_if_small(crowded, 16 * count), "bucket", "left")
-            ready = tested.withColumn("block", F.when(F.isnull("load"), F.col("block"))).drop("load")
-            segments = tested.where("load is not null and block is not null").select("block")
-            segments = materialize(segments).mapInArrow(deal.unpacked, _SEGMENTS)
-        arranged = ready.repartition(width, "bucket").sortWithinPartitions("bucket")
-        found.append(arranged.mapInArrow(deal.repeats, _REPEATS))
-        if not suffixes:
+            loads = segments.mapInArrow(deal.loads, _LOADS).groupBy("cell").agg(F.sum("load").alias("load"))
+            crowded = materialize(loads.where(F.col("load") > CROWDING * full_bucket / CELLS_PER_BUCKET).select("cell"))
+            if 8 * crowded.count() > MAX_BROADCAST_BYTES:
+                # Too many to tell every task, so all suffixes go on to the longer anchor.
+                continue
+            deal = replace(deal, crowded_cells=crowded.toArrow()["cell"].to_numpy())
+        blocks = segments.mapInArrow(deal.blocks, _BLOCKS).repartitionById(width, "bucket")
+        repeats = blocks.sortWithinPartitions("bucket").mapInArrow(deal.repeats, _REPEATS)
+        found.append(materialize(repeats))
+        # With the repeats safe in a checkpoint, the shuffled suffixes can make room for the next shuffle.
+        repeats.rdd.cleanShuffleDependencies(blocking=True)
+        if not len(deal.crowded_cells):
             break
+        segments = materialize(segments.mapInArrow(deal.held_back, _SEGMENTS))
     return reduce(DataFrame.unionByName, found)
 
 
+def _bytes_per_suffix(depth: int, anchor_bytes: int) -> float:
+    """An anchor lasts for about half as many windows as a window has places for it."""
+    return 1 + (depth + PLACE.itemsize) / ((depth - anchor_bytes + 2) / 2)
+
+
 @dataclass(frozen=True)
 class _Deal:
     """The task code on both sides of one shuffle of suffixes into ``buckets``."""
@@ -107,64 +113,79 @@ class _Deal:
     depth: int
     anchor_bytes: int
     buckets: int
+    crowded_cells: Sequence[int] = ()
 
     def loads(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the suffixes that each bucket would get."""
+        """Count the suffixes that each cell would get."""
         for portion in self._portions(rows):
             _, windows, anchors = portion.anchor_runs(self.anchor_bytes)
-            buckets, members = np.unique(self._bucket(anchors), return_inverse=True)
-            yield pa.record_batch({"bucket": buckets, "load": np.bincount(members, windows).astype(np.int64)})
+            cells, members = np.unique(self._cell(anchors), return_inverse=True)
+            yield pa.record_batch({"cell": cells, "load": np.bincount(members, windows).astype(np.int64)})
 
     def blocks(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pack segments by bucket. Those that repeat one at hand are settled here and travel as bare places."""
-        for portion in self._portions(rows):
-            positions, windows, anchors = portion.anchor_runs(self.anchor_bytes)
-            segments = portion.cut(positions, windows)
-            original, later = segments.find_copies()
-            buckets = self._bucket(anchors)
-            order = np.flatnonzero(original)[np.argsort(buckets[original], stable=True)]
+        """Pack the segments of uncrowded cells by bucket. Copies are already settled and travel as bare places."""
+        for segments, anchors, copies in map(self._distinct_segments, self._portions(rows)):
+            buckets = self._cell(anchors) // CELLS_PER_BUCKET
+            order = np.argsort(buckets, stable=True)
+            order = order[~self._is_crowded(anchors[order])]
             firsts = np.flatnonzero(batches.run_starts(buckets[order]))
             packed = pack(segments.take(order), anchors[order] >> 48, firsts)
             dealt = [(bucket, block, None) for bucket, block in zip(buckets[order[firsts]].tolist(), packed)]
-            if later.any():
-                copies = np.rec.fromarrays([segments.places[later], windows[later]], dtype=_RUN).tobytes()
+            if copies:
                 dealt.append((zlib.crc32(copies) % self.buckets, None, copies))
-            columns = map(pa.array, zip(*dealt), (pa.int64(), pa.binary(), pa.binary()))
-            yield pa.record_batch(list(columns), ["bucket", "block", "copies"])
+            layout = pa.struct({"bucket": pa.int32(), "block": pa.binary(), "copies": pa.binary()})
+            yield pa.RecordBatch.from_struct_array(pa.array(dealt, layout))
 
-    def unpacked(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn blocks back into one row per segment."""
-        for batch in rows:
-            for block in batch["block"]:
-                segments, _ = unpack([block.as_py()], self.depth)
-                yield _place_rows(segments.places, data=segments.data.cast(pa.binary()))
+    def held_back(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The segments of the crowded cells, one per row."""
+        for segments, anchors, _ in map(self._distinct_segments, self._portions(rows)):
+            segments = segments.take(np.flatnonzero(self._is_crowded(anchors)))
+            yield _place_rows(segments.places, data=segments.data.cast(pa.binary()))
 
     def repeats(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort each bucket of a partition and report its repeated windows."""
-        records = (tuple(cell.as_py() for cell in record) for batch in rows for record in zip(*batch.columns))
+        records = (tuple(value.as_py() for value in record) for batch in rows for record in zip(*batch.columns))
         for _, bucket in groupby(records, itemgetter(0)):
             blocks = []
             for _, block, copies in bucket:
                 if block:
                     blocks.append(block)
-                if copies:
+                else:
                     runs = np.frombuffer(copies, _RUN)
                     yield _place_rows(runs["place"], windows=runs["windows"])
             if blocks:
-                places, windows = repeated_windows(*unpack(blocks, self.depth))
-                yield _place_rows(places, windows=windows.astype(np.int32))
+                yield from _sort_bucket(*unpack(blocks, self.depth))
+
+    def _cell(self, anchors: np.ndarray) -> np.ndarray:
+        return (anchors % np.uint64(self.buckets * CELLS_PER_BUCKET)).astype(np.int64)
 
-    def _bucket(self, anchors: np.ndarray) -> np.ndarray:
-        return (anchors % np.uint64(self.buckets)).astype(np.int64)
+    def _is_crowded(self, anchors: np.ndarray) -> np.ndarray:
+        return np.isin(self._cell(anchors), self.crowded_cells)
 
     def _portions(self, rows: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
-        windows_per_segment = (self.depth - self.anchor_bytes + 2) / 2
-        limit = math.ceil(DEALT_BYTES * windows_per_segment / (windows_per_segment + self.depth + PLACE.itemsize))
+        limit = math.ceil(DEALT_BYTES / _bytes_per_suffix(self.depth, self.anchor_bytes))
         for batch in rows:
             places = np.rec.fromarrays([batch[field].to_numpy() for field in PLACE.names], dtype=PLACE)
             for portion in Segments(np.asarray(places), batch["data"], self.depth).in_portions(limit):
                 yield portion.in_corpus_order()
 
+    def _distinct_segments(self, portion: Segments) -> tuple[Segments, np.ndarray, bytes]:
+        """Cut a portion by anchor: the earliest segment of each content, their anchors, and the runs that copy them."""
+        positions, windows, anchors = portion.anchor_runs(self.anchor_bytes)
+        segments = portion.cut(positions, windows)
+        original, later = segments.find_copies()
+        copies = np.rec.fromarrays([segments.places[later], windows[later]], dtype=_RUN)
+        return segments.take(np.flatnonzero(original)), anchors[original], copies.tobytes()
+
+
+def _sort_bucket(segments: Segments, tags: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The tag is the next digit. Once ordered by it, a bucket falls into slices small enough for the cache."""
+    order, firsts = np.argsort(tags, stable=True), batches.offsets_of(np.bincount(tags))
+    for part in batches.slices_by_weight(np.bincount(tags, segments.windows), SORTED_AT_ONCE):
+        if len(rows := order[firsts[part.start] : firsts[part.stop]]):
+            places, windows = repeated_windows(segments.take(rows), tags[rows])
+            yield _place_rows(places, windows=windows.astype(np.int32))
+
 
 def _place_rows(places: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({**{field: places[field] for field in PLACE.names}, **columns})
