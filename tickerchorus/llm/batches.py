@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +59,11 @@ def binary_array(data: bytes | memoryview, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts end to end, and their offsets."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, texts)))
+
+
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     """Group consecutive values into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import os
-import re
 from functools import cached_property
-from itertools import chain
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,8 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 TRIE_BYTES = 2 << 20
 REMEMBERED_WORDS = 500_000
 
+_PAIR_BITS = 20
+
 
 def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``token_ids``, and ``round_trip``, which tells whether decoding them gives back the text exactly.
@@ -50,6 +52,10 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return rows.withColumn("text", map_slices(_PieceModel(model_path).decode, "string", ids, pc.list_value_length))
 
 
+def _pair_slots(characters: np.ndarray) -> np.ndarray:
+    return batches.gram_hashes(characters, 2) >> np.uint64(64 - _PAIR_BITS)
+
+
 class _PieceModel:
     """A model's vocabulary. The library only reads the file and normalizes; segmenting and decoding happen here."""
 
@@ -71,9 +77,9 @@ class _PieceModel:
                 surfaces.append(piece.replace(MARK, " ").encode())
         self._surfaces = pa.array(surfaces, pa.binary())
         self._added_prefix = b" " if model.normalize("a").startswith(MARK) else b""
-        self._words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
-        if not all(map(self._words.fullmatch, self._ids)):
-            raise ValueError(f"{path} has pieces that span words or lines, so words cannot be encoded one by one.")
+        self._joinable = np.zeros(1 << _PAIR_BITS, bool)
+        characters, offsets = batches.code_points(list(self._ids))
+        self._joinable[np.delete(_pair_slots(characters), offsets[1:-1] - 1)] = True
         self._known: dict[str, bytes] = {}
 
     @cached_property
@@ -91,16 +97,30 @@ class _PieceModel:
 
         return Memo(pack)
 
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all normalized texts in UTF-32, and how many precede each text.
+
+        A word ends between any two characters that no piece joins, such as before a word mark or a comma. Pairs that
+        share a slot by chance only make a word longer, which changes no id.
+        """
+        marked = [self._model.normalize(text.decode(errors="replace")) for text in texts.to_pylist()]
+        characters, offsets = batches.code_points(marked)
+        cuts = np.ones(len(characters) + 1, bool)
+        cuts[1:-1] = ~self._joinable[_pair_slots(characters)]
+        cuts[offsets] = True
+        starts = np.flatnonzero(cuts)
+        return batches.binary_array(characters.data, 4 * starts).dictionary_encode(), np.searchsorted(starts, offsets)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        marked = (self._model.normalize(text.decode(errors="replace")) for text in texts.to_pylist())
-        documents = [self._words.findall(text) for text in marked]
+        words, firsts = self._marked_words(texts)
+        distinct = [codecs.utf_32_le_decode(word)[0] for word in words.dictionary.to_numpy(zero_copy_only=False)]
         known, packed_ids = self._known, self._packed_ids.__getitem__
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word, pieces in self._segmenter.segment(set(chain.from_iterable(documents)).difference(known)):
+        for word, pieces in self._segmenter.segment(filterfalse(known.__contains__, distinct)):
             known[word] = b"".join(map(packed_ids, pieces))
-        packed = [b"".join(map(known.__getitem__, words)) for words in documents]
-        ids = batches.list_array(np.frombuffer(b"".join(packed), np.int32), [len(row) // 4 for row in packed])
+        data, offsets = batches.flat_bytes(pa.array(map(known.get, distinct), pa.large_binary()).take(words.indices))
+        ids = batches.list_array(np.frombuffer(data, np.int32), np.diff(offsets[firsts]) // 4)
         restored = pc.equal(self.decode(ids).cast(texts.type), texts)
         return pa.StructArray.from_arrays([ids, restored], ["token_ids", "round_trip"])
 

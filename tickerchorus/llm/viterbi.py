@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from functools import partial
+from operator import add
 
 # SentencePiece scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10.0
+REMEMBERED_STEPS = 1_000_000
+
+# A piece, how far back along a path it begins, and its score after each piece that may come before.
+Arc = tuple[str, int, Mapping[str, float]]
 
 
 class Memo(dict):
@@ -38,7 +43,8 @@ class Segmenter:
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
         self._prefixes = {piece[:length] for piece in scores for length in range(len(piece))}
         self._endings = Memo(self._pieces_ending)
-        self._steps = Memo(self._merge_step if merges else self._unigram_step)
+        self._step = self._merge_step if merges else self._unigram_step
+        self._arcs = Memo(self._arc)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces.
@@ -47,7 +53,10 @@ class Segmenter:
         its forward score, best last piece and open context. Going on to the next word drops only the nodes below
         the common prefix, so every node of the trie is scored once.
         """
-        endings, steps = self._endings, self._steps
+        if sum(len(steps) for _, _, steps in self._arcs.values()) > REMEMBERED_STEPS:
+            self._arcs.clear()
+            self._endings.clear()
+        endings, impossible = self._endings, -math.inf
         path, previous = [(0.0, "", "")], ""
         for word in sorted(words):
             shared = 0
@@ -58,14 +67,14 @@ class Segmenter:
             del path[shared + 1 :]
             context = path[-1][2]
             for character in word[shared:]:
-                context, pieces = endings[context + character]
-                best, choice = -math.inf, character
-                for piece in pieces:
-                    score, before, _ = path[-len(piece)]
-                    score += steps[before, piece]
+                context, arcs = endings[context + character]
+                best, choice = impossible, character
+                for piece, back, steps in arcs:
+                    score, before, _ = path[back]
+                    score += steps[before]
                     if score > best:
                         best, choice = score, piece
-                        if score == 0:
+                        if score == 0.0:
                             break
                 path.append((best, choice, context))
             pieces, depth = [], len(word)
@@ -75,20 +84,29 @@ class Segmenter:
             yield word, pieces[::-1]
             previous = word
 
-    def _pieces_ending(self, text: str) -> tuple[str, tuple[str, ...]]:
+    def _pieces_ending(self, text: str) -> tuple[str, list[Arc]]:
         """The longest end of a text that may still grow into a piece, and the pieces that it ends in."""
         ends = [text[start:] for start in range(len(text) + 1)]
         context = next(end for end in ends if end in self._prefixes)
-        return context, tuple(end for end in ends if end in self._scores or len(end) == 1)
+        return context, [self._arcs[end] for end in ends if end in self._scores or len(end) == 1]
+
+    def _arc(self, piece: str) -> Arc:
+        return piece, -len(piece), Memo(partial(self._step, piece))
 
-    def _unigram_step(self, pair: tuple[str, str]) -> float:
-        return self._scores.get(pair[1], self._unknown)
+    def _unigram_step(self, piece: str, _before: str) -> float:
+        return self._scores.get(piece, self._unknown)
 
-    def _merge_step(self, pair: tuple[str, str]) -> float:
-        symbols = list("".join(pair))
-        while True:
-            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (best := max(ranks, default=-math.inf)) == -math.inf:
-                return 0.0 if symbols == list(filter(None, pair)) else -math.inf
+    def _merge_step(self, piece: str, before: str) -> float:
+        """Merge the characters of both pieces, best pair first and leftmost among equals, and see what is left."""
+        rank, never = self._scores.get, -math.inf
+        symbols = list(before + piece)
+        ranks = [rank(pair, never) for pair in map(add, symbols, symbols[1:])]
+        while ranks and (best := max(ranks)) > never:
             at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at] += symbols.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(symbols[at - 1] + symbols[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(symbols[at] + symbols[at + 1], never)
+        return 0.0 if symbols == ([before, piece] if before else [piece]) else never
