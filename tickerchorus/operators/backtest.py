@@ -163,14 +163,14 @@ class Backtest:
     def _market(self) -> DataFrame:
         """The monthly ``closes`` of the tickers that anyone holds, over the months in which anyone trades.
 
-        The dates are constants, so they reach the scan. Calendars and valuation share the one aggregate.
+        Calendars and valuation share this one aggregate.
         """
         held = holdings.usable_allocations(self._allocations)
         lags = self._lag_months if isinstance(self._lag_months, Sequence) else [self._lag_months]
         lags = [1 if lag is None else lag for lag in lags]
         first, last = F.min(month_start()), F.max(month_start())
-        start, stop = held.agg(F.add_months(first, min(lags)), F.add_months(last, max(lags) + 1)).first()
-        in_span = self._prices.where((F.col("date") >= start) & (F.col("date") < stop))
+        span = held.agg(F.add_months(first, min(lags)), F.last_day(F.add_months(last, max(lags))))
+        in_span = prices.within_span(self._prices, span)
         quoted = prices.closes_by_month(in_span.join(held.select("ticker").distinct(), "ticker", "left_semi"))
         # Catalyst would infer this test for only one of the two uses, and then compute them separately.
         return quoted.where(F.col("trade_month").isNotNull())

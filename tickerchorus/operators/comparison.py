@@ -12,7 +12,7 @@ from tickerchorus.functions.numeric import relative_change, unsigned_zero
 from tickerchorus.operators.backtest import Backtest
 from tickerchorus.operators.comments import in_communities
 from tickerchorus.operators.holdings import price_needs
-from tickerchorus.operators.prices import usable_closes
+from tickerchorus.operators.prices import usable_closes, within_span
 from tickerchorus.runtime import materialize
 
 
@@ -67,8 +67,8 @@ def needed_closes(
     spans = models.agg(F.min("first_day").alias("window_start"), F.max("last_day").alias("window_end"))
     markets = spans.drop("model").distinct().select("*", _each(benchmarks).alias("ticker"))
     needs = materialize(windows.count().unionByName(markets, allowMissingColumns=True))
-    start, end = needs.agg(F.min("window_start"), F.max("window_end")).first()
-    closes = usable_closes(prices.where(F.col("date").between(start, end)).join(needs, "ticker", "left_semi"))
+    in_span = within_span(prices, needs.agg(F.min("window_start"), F.max("window_end")))
+    closes = usable_closes(in_span.join(needs, "ticker", "left_semi"))
     return (
         closes.join(needs, "ticker")
         .where(F.col("date").between(F.col("window_start"), F.col("window_end")))

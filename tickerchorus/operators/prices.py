@@ -26,6 +26,13 @@ def usable_closes(prices: DataFrame, tickers: Sequence[str] | None = None) -> Da
     return usable.groupBy("ticker", "date").agg(F.max("close").alias("close"))
 
 
+def within_span(prices: DataFrame, span: DataFrame) -> DataFrame:
+    """The prices from the first to the second date in the one row of ``span``, as a filter that reaches the scan."""
+    # Day numbers, unlike dates before the year 1583, pass through Python unchanged.
+    days = span.toDF("first", "last").select(F.unix_date("first"), F.unix_date("last")).first()
+    return prices.where(F.col("date").between(*(F.date_from_unix_date(F.lit(day)) for day in days)))
+
+
 def closes_by_month(prices: DataFrame) -> DataFrame:
     """One row per ticker and ``trade_month`` with ``closes``, a slot for each day of the month.
 
