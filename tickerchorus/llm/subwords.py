@@ -57,27 +57,28 @@ def bags(texts: pa.Array) -> Iterator[Bag]:
 class Training:
     """How a classifier is trained.
 
-    An n-gram's embedding stays zero unless its presence is tied to the label by a G-test statistic of at least
-    ``min_evidence``; without that, the many irrelevant ones would memorize the examples. ``smoothing`` slows down
-    the rarest of the others.
+    An n-gram's embedding stays zero unless it is ``min_lift`` times as common in one class as in the other, with a
+    G-test statistic of at least ``min_evidence``; without that, the many irrelevant ones would memorize the
+    examples. ``smoothing`` slows down the rarest of the others.
     """
 
     dimensions: int = 8
     min_evidence: float = 10.83
+    min_lift: float = 2.0
     steps: int = 400
     batch_size: int = 512
     rate: float = 4.0
     output_rate: float = 0.001
     momentum: float = 0.9
-    smoothing: float = 0.05
-
-
-def evidence(containing: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic of each n-gram, from how many texts of each class contain it and how many there are."""
-    observed = np.stack([containing, totals - containing])
-    expected = observed.sum(axis=2, keepdims=True) * totals / max(totals.sum(), 1)
-    ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    return 2 * (observed * np.log(ratio)).sum(axis=(0, 2))
+    smoothing: float = 0.01
+
+    def is_telling(self, containing: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Which n-grams get an embedding, from how many texts of each class contain them and how many there are."""
+        observed = np.stack([containing, totals - containing])
+        expected = observed.sum(axis=2, keepdims=True) * totals / max(totals.sum(), 1)
+        ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+        evidence, rates = 2 * (observed * np.log(ratio)).sum(axis=(0, 2)), containing / np.maximum(totals, 1)
+        return (evidence >= self.min_evidence) & (rates.max(axis=1) >= self.min_lift * rates.min(axis=1))
 
 
 @dataclass(frozen=True)

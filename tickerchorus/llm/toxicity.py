@@ -35,7 +35,7 @@ def train_classifier(
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = materialize(texts.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
 
-    reduce_to = partial(_telling_bags, telling=_telling_buckets(examples, training.min_evidence))
+    reduce_to = partial(_telling_bags, telling=_telling_buckets(examples, training))
     reduced = examples.withColumn("order", F.xxhash64("text")).mapInArrow(
         reduce_to, "toxic int, order long, buckets array<int>, shares array<float>"
     )
@@ -50,10 +50,11 @@ def score_toxicity(documents: DataFrame, classifier: SubwordClassifier) -> DataF
     A null or empty text gets the score of a text without any telling n-gram. Rows keep their columns, except one
     named ``score``. An empty table gives an empty result.
     """
-    return with_fields(documents, F.struct(map_texts(classifier.scorer(), "double", slice_bytes=1 << 17).alias("score")))
+    score = map_texts(classifier.scorer(), "double", slice_bytes=1 << 17)
+    return with_fields(documents, F.struct(score.alias("score")))
 
 
-def _telling_buckets(examples: DataFrame, min_evidence: float) -> np.ndarray:
+def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
     """Mark the buckets whose presence is tied to the label. At most one row per bucket is collected."""
     counted = examples.mapInArrow(_count_buckets, "bucket int, clean long, toxic long").groupBy("bucket")
     table = counted.sum("clean", "toxic").toArrow()
@@ -61,7 +62,7 @@ def _telling_buckets(examples: DataFrame, min_evidence: float) -> np.ndarray:
     telling = np.zeros(1 << subwords.BUCKET_BITS, bool)
     totals = containing[buckets == 0].sum(axis=0)
     for part in batches.slices_by_weight(np.ones(len(buckets), int), 1 << 16):
-        telling[buckets[part]] = subwords.evidence(containing[part], totals) >= min_evidence
+        telling[buckets[part]] = training.is_telling(containing[part], totals)
     return telling
 
 
@@ -77,7 +78,8 @@ def _count_buckets(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_bags(rows: Iterable[pa.RecordBatch], telling: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(rows, "text"):
-        kept = [(buckets[telling[buckets]], shares[telling[buckets]]) for buckets, shares in subwords.bags(batch["text"])]
+        bags = subwords.bags(batch["text"])
+        kept = [(buckets[telling[buckets]], shares[telling[buckets]]) for buckets, shares in bags]
         buckets, shares = map(np.concatenate, zip(*kept))
         sizes = [len(bag[0]) for bag in kept]
         batch = batch.drop_columns("text").append_column("buckets", batches.list_array(buckets.astype(np.int32), sizes))
