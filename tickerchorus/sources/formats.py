@@ -108,7 +108,7 @@ class CsvFiles:
         ``chosen`` is a condition on ``_metadata.file_path``; other files are never opened. A first look at the
         raw lines finds each file's header, and the files that cannot be split because a value spans lines.
         """
-        files = self._survey(chosen)
+        files = self._first_look(chosen)
         unsplittable = F.collect_list(F.when(F.col("multi_line"), F.col("file")))
         headers = files.groupBy("header").agg(F.min("file").alias("example"), unsplittable.alias("whole")).collect()
         layouts = {row.header: _positions(_cells(row.header), schema.names, optional, row.example) for row in headers}
@@ -126,7 +126,7 @@ class CsvFiles:
             return scan(chosen & ~_file().isin(whole), False).unionByName(scan(_file().isin(whole), True))
         return scan(chosen, False)
 
-    def _survey(self, chosen: Column) -> DataFrame:
+    def _first_look(self, chosen: Column) -> DataFrame:
         line = F.col("value")
         lines = self._spark.read.options(**self._listing).text(self._paths).where(chosen & (F.trim(line) != ""))
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
