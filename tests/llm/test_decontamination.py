@@ -14,6 +14,9 @@ from tickerchorus.llm import queries, statements
 from tickerchorus.llm.decontamination import drop_contaminated, mark_contamination
 
 ITEMS = "item_id long, text string"
+FOUND = ["n_words", "hit_words", "item_ids"]
+# Window lengths and broadcast limits. The small limits force the join, and 8 bytes also fill its filter.
+SETTINGS = [(10, 10**6), (10, 600), (5, 10**6), (5, 8), (1, 10**6)]
 
 
 def words_of(text):
@@ -56,8 +59,8 @@ def test_the_report_matches_its_statement(spark):
     assert_same_rows(report, expected.fetchall())
 
 
-@pytest.mark.parametrize(("window", "max_index_bytes"), [(10, 10**6), (10, 600), (5, 10**6), (1, 10**6)])
-def test_items_of_every_length_in_one_block_or_several(spark, window, max_index_bytes):
+@pytest.mark.parametrize(("window", "max_index_bytes"), SETTINGS)
+def test_items_of_every_length_broadcast_or_joined(spark, window, max_index_bytes):
     draw = random.Random(window)
 
     def text(words):
@@ -78,6 +81,22 @@ def test_nine_shared_words_are_clean_and_the_corpus_is_searched_once_in_place(sp
     assert_same_rows(kept, clashing.where("doc_id > 1"))
 
 
+def test_a_large_benchmark_gives_the_same_hits_and_keeps_the_columns(spark):
+    rows, items = shared_rows("documents", "doc_id", "text"), shared_rows("benchmark", "item_id", "text")
+    rows += [(None, f"{prose(1, 20_000)} {items[0][1]}"), *((10**6 + n, items[1][1]) for n in range(len(rows) // 2))]
+    clashing = with_clashing_columns(documents(spark, rows), "key", "start", "span", "fingerprint", "phrase")
+    marked = mark_contamination(clashing, table(spark, ITEMS, items), max_index_bytes=4096)
+    assert "Join" in physical_plan(marked) and marked.columns == [*clashing.columns, *FOUND]
+    assert_same_rows(marked.select("doc_id", *FOUND), brute_force(rows, items, 10))
+
+
+def test_joining_no_documents_or_items_without_words(spark):
+    wordless = table(spark, ITEMS, [(1, "?!"), (None, None)])
+    marked = mark_contamination(documents(spark, [(1, "a")]), wordless, max_index_bytes=0)
+    assert_same_rows(marked, [(1, "a", 1, [], [])])
+    assert mark_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a")]), max_index_bytes=0).isEmpty()
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a")])).collect() == []
     assert_same_rows(mark_contamination(documents(spark, [(1, "a")]), table(spark, ITEMS, [])), [(1, "a", 1, [], [])])

@@ -2,13 +2,13 @@
 
 Both sides keep only the smallest k-gram hash of every sliding window. A shared span as long as a window picks the
 same k-gram on both sides, so joining the fingerprints misses none. Each joined pair is then extended word by
-word, which makes the result exact. The join is a map-side one: the corpus is not shuffled.
+word, which makes the result exact. While the benchmark is small, the join is a map-side one and the corpus is not
+shuffled; ``window_join`` takes over beyond that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerchorus.llm import batches
-from tickerchorus.llm.frames import map_texts, row_key, text_or_empty, unused_name, with_fields
+from tickerchorus.llm.frames import MAX_BROADCAST_BYTES, map_texts, row_key, text_or_empty, unused_name, with_fields
+from tickerchorus.llm.window_join import joined_hits
 from tickerchorus.runtime import materialize
 
 PAIRS_AT_ONCE = 1 << 18
@@ -25,13 +26,14 @@ _FOUND = "struct<n_words: long, hit_words: array<int>, item_ids: array<string>>"
 
 
 def mark_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 16 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``n_words``, the ascending positions ``hit_words`` and the sorted ``item_ids`` that hit, as strings.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of a benchmark item, or of the whole
     of a shorter item. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
-    At most ``max_index_bytes`` of items are broadcast at a time; each further block costs one more scan.
+    Items of up to ``max_index_bytes`` in all are broadcast. More are joined by a shuffle, behind a filter of that
+    size, with the same result.
 
     Null texts have no words, and an item without words hits nothing. A null item id is the empty string, and a
     repeated one is listed once. Every document row is judged by its text alone and keeps its columns, except any
@@ -39,14 +41,12 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    searches = (map_texts(_Index(block, window).search, _FOUND) for block in _blocks(benchmark, max_index_bytes))
-    search, earlier = next(searches), []
-    for following in searches:
-        found = documents.select(row_key().alias("key"), F.inline(F.array(search)))
-        earlier.append(materialize(found.where(F.size("item_ids") > 0).distinct()))
-        search = following
-    marked = with_fields(documents, search)
-    return _add_hits(marked, reduce(DataFrame.unionByName, earlier)) if earlier else marked
+    items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().cast("binary").alias("text"))
+    item_bytes = items.agg(F.sum(F.octet_length("item_id") + F.length("text") + 1)).first()[0] or 0
+    if item_bytes <= max_index_bytes:
+        return with_fields(documents, map_texts(_Index(items.collect(), window).search, _FOUND))
+    counted = with_fields(documents, map_texts(_Index([], window).search, _FOUND))
+    return _with_hits(counted, joined_hits(documents, items, window, max_index_bytes))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -55,27 +55,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return marked.where(F.size("hit_words") == 0).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """Stream the items in blocks of bounded size. There is always one block, even if it is empty."""
-    items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().cast("binary").alias("text"))
-    items = items.withColumn("size", F.octet_length("item_id") + F.length("text") + 1)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    block, filled = [], 0
-    for item_id, text, size in items.repartition(total // max_bytes + 1).toLocalIterator():
-        if block and filled + size > max_bytes:
-            yield block
-            block, filled = [], 0
-        block.append((item_id, text))
-        filled += size
-    yield block
-
-
-def _add_hits(marked: DataFrame, more: DataFrame) -> DataFrame:
-    key, extra = unused_name(), unused_name()
-    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _LISTS))
-    merged = materialize(more.groupBy(F.col("key").alias(key)).agg(lists.alias(extra)))
-    united = {name: F.sort_array(F.array_union(name, F.coalesce(F.col(extra)[name], name))) for name in _LISTS}
-    return marked.withColumn(key, row_key()).join(merged, key, "left").withColumns(united).drop(key, extra)
+def _with_hits(counted: DataFrame, hits: DataFrame) -> DataFrame:
+    """Fill in the empty lists of the rows that ``hits`` names."""
+    key, found = unused_name(), unused_name()
+    hits = materialize(hits.select(F.col("key").alias(key), F.struct(*_LISTS).alias(found)))
+    lists = {name: F.coalesce(F.col(found)[name], name) for name in _LISTS}
+    return counted.withColumn(key, row_key()).join(hits, key, "left").withColumns(lists).drop(key, found)
 
 
 def winnow(stream: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
