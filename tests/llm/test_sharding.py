@@ -31,7 +31,7 @@ def assert_optimal(manifest, rows, shards):
     members = defaultdict(list)
     for row in manifest:
         members[row.shard].append(row)
-    assert set(members) <= set(range(shards))
+    assert set(members) == set(range(min(shards, len({data for _, data in encoded}))))
     assert all(sorted(row.slot for row in shard) == list(range(len(shard))) for shard in members.values())
     assert len({(row.text_crc32, row.shard) for row in manifest}) == len({row.text_crc32 for row in manifest})
     largest = max(sum(row.size for row in shard) for shard in members.values())
@@ -57,6 +57,19 @@ def test_odd_rows_and_a_group_that_outweighs_a_shard(spark):
     assert_optimal(sharding.assign_shards(clashing).collect(), rows, 8)
 
 
+def test_the_rest_is_shared_out_when_a_third_of_the_rows_are_copies(spark):
+    rows = [(n, prose(min(n, 200), 30)) for n in range(300)]
+    manifest = sharding.assign_shards(documents(spark, rows)).collect()
+    assert_optimal(manifest, rows, 8)
+    *others, copies = sorted(Counter(row.shard for row in manifest).values())
+    assert copies == 100 and max(others) < 2 * 200 / 7
+
+
+def test_fewer_texts_than_shards(spark):
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, prose(1, 20))]
+    assert_optimal(sharding.assign_shards(documents(spark, rows), 4).collect(), rows, 4)
+
+
 def test_written_shards_follow_the_manifest_however_the_input_is_split(spark, tmp_path):
     rows = documents(spark, [(n, prose(n % 40, 20)) for n in range(100)])
     sharding.write_shards(rows.repartition(7), str(tmp_path / "shards"), 3)

@@ -39,8 +39,8 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
 
     The size is the text's UTF-8 bytes plus one for a separator. Slots count from 0 in each shard, by digest and
     then id. A null text is empty, a null id comes first in its group, repeated rows get a slot each, and other
-    columns are ignored. Trailing shards stay empty if fewer reach the same capacity, as when one group outweighs
-    a fair share. An empty table gives an empty manifest.
+    columns are ignored. Trailing shards stay empty only if there are fewer distinct texts than shards. An empty
+    table gives an empty manifest.
     """
     rows = materialize(_measured(documents))
     rows = rows.withColumn("shard", _plan(rows, shards).shard(F.col("digest")))
@@ -91,10 +91,29 @@ def _plan(rows: DataFrame, shards: int) -> ShardPlan:
         capacities = rows.sparkSession.range(enough, too_small, -step, 1).toDF("capacity")
         enough, cuts = _feasible(capacities, groups, total, shards).orderBy("capacity").first()
         if step == 1:
-            return ShardPlan(enough, tuple(map(bytes, cuts)))
+            return _use_spare_shards(ShardPlan(enough, tuple(map(bytes, cuts))), groups, shards)
         too_small = max(too_small, enough - step)
 
 
+def _use_spare_shards(plan: ShardPlan, groups: DataFrame, shards: int) -> ShardPlan:
+    """Halve the heaviest shard that can be divided until none is spare, which leaves the capacity as it is.
+
+    A group that outweighs a fair share sets the capacity alone, and the greedy fill then ends early.
+    """
+    offset = F.col("offset")
+    while len(plan.cuts) + 1 < shards:
+        extents = groups.groupBy(plan.shard(F.col("digest")).alias("shard")).agg(
+            F.min(offset).alias("begin"), F.sum("size").alias("bytes"), F.count("*").alias("groups")
+        )
+        heaviest = extents.where(F.col("groups") > 1).orderBy(F.desc("bytes"), "shard").first()
+        if heaviest is None:
+            break
+        inner = groups.where(offset.between(heaviest.begin + 1, heaviest.begin + heaviest.bytes - 1))
+        middle = inner.orderBy(F.abs(2 * (offset - heaviest.begin) - heaviest.bytes), offset).first()
+        plan = ShardPlan(plan.capacity, tuple(sorted([*plan.cuts, bytes(middle.digest)])))
+    return plan
+
+
 def _feasible(capacities: DataFrame, groups: DataFrame, total: int, shards: int) -> DataFrame:
     """Fill the shards greedily at every capacity side by side, and keep those that leave nothing over.
 
