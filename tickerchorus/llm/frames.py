@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def balanced(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan if one split has twice a core's fair share, as a flood of copies does.
+
+    The count behind this reads no column and uses DataFrame operations only. An even scan is returned untouched.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    loads = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    splits, largest, total = loads.agg(F.count("*"), F.max("count"), F.sum("count")).first()
+    return rows.repartition(max(cores, splits)) if splits and largest * cores >= 2 * total else rows
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

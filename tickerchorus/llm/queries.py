@@ -20,12 +20,11 @@ from tickerchorus.llm import (
     tokenization,
     toxicity,
 )
-from tickerchorus.llm.frames import read_table
-from tickerchorus.runtime import spread
+from tickerchorus.llm.frames import balanced, read_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents"))
+    return balanced(read_table(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,5 +124,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length in code points."""
-    texts = html.extract_main_text(spread(read_table(spark, folder, "pages")))
+    texts = html.extract_main_text(balanced(read_table(spark, folder, "pages")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
