@@ -14,28 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerchorus.llm import decontamination, pii, quality, simhash, tokenization
-from tickerchorus.llm.frames import read_table
-from tickerchorus.runtime import build_session, new_work_folder, spread
+from tickerchorus.llm.frames import balanced, read_table
+from tickerchorus.runtime import build_session, new_work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and outliers among their language and source. Repeated rows fare alike."""
-    return quality.keep_good(spread(docs))
+    return quality.keep_good(balanced(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, repeated rows included: that with the smallest id, a null id last."""
-    return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
+    return simhash.drop_near_duplicates(balanced(docs), shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows that share ten words in a row with a benchmark item, or all of a shorter one. Null texts stay."""
-    return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"), window=10)
+    return decontamination.drop_contaminated(balanced(docs), read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and bring ``n_chars`` up to date. Every row stays, and null stays null."""
-    redacted = pii.redact(spread(docs), pii.train_detector(pii.invented_examples(spark)))
+    redacted = pii.redact(balanced(docs), pii.train_detector(pii.invented_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, none for a null text, and ``round_trip``, which tells whether they decode to the text."""
-    return tokenization.encode(spread(docs))
+    return tokenization.encode(balanced(docs))
 
 
 STAGES = [
