@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shared_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder
@@ -58,6 +60,28 @@ def test_crowded_buckets_and_long_texts_are_split_without_loss(spark, monkeypatc
     assert_same_rows(remove_repeats(documents(spark, rows), bucket_bytes=5000), brute_force(rows, 100))
 
 
+@pytest.fixture
+def ten_rows_per_batch(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "10")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_crowded_copies_are_removed_though_each_pass_gets_the_rows_in_another_order(spark, ten_rows_per_batch):
+    def reordered(batches):
+        arrived = pa.Table.from_batches(batches)
+        order = random.Random(TaskContext.get().stageId()).sample(range(len(arrived)), len(arrived))
+        yield from arrived.take(order).to_batches()
+
+    passage, copied = prose(0, 30), prose(1, 60)
+    texts = [*[copied] * 150, *(f"{prose(n, 20)} {passage} {prose(n % 7, 9)}" for n in range(2, 152))]
+    rows = list(enumerate(texts))
+    corpus = documents(spark, rows).coalesce(1)
+    result = remove_repeats(corpus.mapInArrow(reordered, corpus.schema), bucket_bytes=20_000)
+    assert_same_rows(result, brute_force(rows, 100))
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text, other = prose(1, 30), prose(2, 30)
     rows = documents(spark, [(None, text), (1, text), (1, text), (1, other), (2, other), (None, None)])

@@ -7,6 +7,9 @@ run in memory, one bucket at a time.
 A count beforehand finds the crowded cells, the parts of a bucket in which a frequent anchor lies. Their suffixes
 are held back and dealt out by a longer anchor. The longest is the whole window, so only copies of one window can
 stay together, and of those each portion of the input passes on just its earliest.
+
+Rows may arrive in another order each time the input is read, so two jobs need not cut the same portions. A window's
+cell depends only on its bytes, and one job accounts for all windows of a cell, the originals and their copies alike.
 """
 
 from __future__ import annotations
@@ -41,8 +44,8 @@ SORTED_AT_ONCE = 1 << 16
 DEALT_BYTES = 16 << 20
 
 _DOCUMENT = ["document", "variant"]
-_SEGMENTS = "document long, variant int, start int, data binary"
 _REPEATS = "document long, variant int, start int, windows int"
+_HELD_BACK = "document long, variant int, start int, data binary, windows int"
 _LOADS = "cell long, load long"
 _BLOCKS = "bucket int, block binary, copies binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
@@ -97,7 +100,9 @@ def _repeats(segments: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
         repeats.rdd.cleanShuffleDependencies(blocking=True)
         if not len(deal.crowded_cells):
             break
-        segments = materialize(segments.mapInArrow(deal.held_back, _SEGMENTS))
+        held_back = materialize(segments.mapInArrow(deal.held_back, _HELD_BACK))
+        found.append(held_back.where(F.isnull("data")).drop("data"))
+        segments = held_back.where(F.isnotnull("data")).drop("windows")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -124,23 +129,23 @@ class _Deal:
 
     def blocks(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack the segments of uncrowded cells by bucket. Copies are already settled and travel as bare places."""
-        for segments, anchors, copies in map(self._distinct_segments, self._portions(rows)):
+        for segments, anchors, runs in self._distinct_segments(rows, crowded=False):
             buckets = self._cell(anchors) // CELLS_PER_BUCKET
             order = np.argsort(buckets, stable=True)
-            order = order[~self._is_crowded(anchors[order])]
             firsts = np.flatnonzero(batches.run_starts(buckets[order]))
             packed = pack(segments.take(order), anchors[order] >> 48, firsts)
             dealt = [(bucket, block, None) for bucket, block in zip(buckets[order[firsts]].tolist(), packed)]
-            if copies:
+            if copies := runs.tobytes():
                 dealt.append((zlib.crc32(copies) % self.buckets, None, copies))
             layout = pa.struct({"bucket": pa.int32(), "block": pa.binary(), "copies": pa.binary()})
             yield pa.RecordBatch.from_struct_array(pa.array(dealt, layout))
 
     def held_back(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The segments of the crowded cells, one per row."""
-        for segments, anchors, _ in map(self._distinct_segments, self._portions(rows)):
-            segments = segments.take(np.flatnonzero(self._is_crowded(anchors)))
-            yield _place_rows(segments.places, data=segments.data.cast(pa.binary()))
+        """The segments of the crowded cells, one per row. Copies are already settled and have no ``data``."""
+        for segments, _, runs in self._distinct_segments(rows, crowded=True):
+            windows = segments.windows.astype(np.int32)
+            yield _place_rows(segments.places, data=segments.data.cast(pa.binary()), windows=windows)
+            yield _place_rows(runs["place"], data=pa.nulls(len(runs), pa.binary()), windows=runs["windows"])
 
     def repeats(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort each bucket of a partition and report its repeated windows."""
@@ -169,13 +174,22 @@ class _Deal:
             for portion in Segments(np.asarray(places), batch["data"], self.depth).in_portions(limit):
                 yield portion.in_corpus_order()
 
-    def _distinct_segments(self, portion: Segments) -> tuple[Segments, np.ndarray, bytes]:
-        """Cut a portion by anchor: the earliest segment of each content, their anchors, and the runs that copy them."""
-        positions, windows, anchors = portion.anchor_runs(self.anchor_bytes)
-        segments = portion.cut(positions, windows)
-        original, later = segments.find_copies()
-        copies = np.rec.fromarrays([segments.places[later], windows[later]], dtype=_RUN)
-        return segments.take(np.flatnonzero(original)), anchors[original], copies.tobytes()
+    def _distinct_segments(
+        self, rows: Iterable[pa.RecordBatch], crowded: bool
+    ) -> Iterator[tuple[Segments, np.ndarray, np.ndarray]]:
+        """Cut each portion by anchor, in either the crowded cells or the others.
+
+        Yields the earliest segment of each content, their anchors, and the runs that copy them.
+        """
+        for portion in self._portions(rows):
+            positions, windows, anchors = portion.anchor_runs(self.anchor_bytes)
+            if not (chosen := self._is_crowded(anchors) == crowded).any():
+                continue
+            positions, windows, anchors = positions[chosen], windows[chosen], anchors[chosen]
+            segments = portion.cut(positions, windows)
+            original, later = segments.find_copies()
+            runs = np.rec.fromarrays([segments.places[later], windows[later]], dtype=_RUN)
+            yield segments.take(np.flatnonzero(original)), anchors[original], runs
 
 
 def _sort_bucket(segments: Segments, tags: np.ndarray) -> Iterator[pa.RecordBatch]:
