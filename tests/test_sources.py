@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table, write_text
+from tests.support import assert_same_rows, physical_plan, table, write_text
 from tickerchorus import defaults, runtime
 from tickerchorus.sources import inputs, schemas
 from tickerchorus.sources.formats import CsvFiles, InputError, read_json_lines, write_csv, write_json_lines
@@ -214,6 +215,23 @@ def test_a_ranged_table_reads_and_compacts_only_the_ranges_that_change(spark, tm
     assert_same_rows(stored.read_near(table(spark, schema, [(19, 0)]), as_of=2), [(11, 0)])
 
 
+def test_spark_prunes_other_ranges_and_superseded_snapshots(spark, tmp_path):
+    schema = schemas.schema(key=schemas.LONG, value=schemas.INT)
+    stored = RangedTable(spark, f"{tmp_path}/two words", schema, ["key"], by="key", width=10, compact_after=1)
+    stored.create(table(spark, schema, [(1, 0), (11, 0), (21, 0)]))
+    for _ in range(2):
+        stored.upsert(table(spark, schema, [(11, 1)]), version=1)
+    near = stored.read_near(table(spark, schema, [(9, 0), (19, 0)]))
+    assert re.search(r"PartitionFilters: \[[^\]]*range#", physical_plan(near))
+    unneeded = list(tmp_path.glob("*/v00000000-snapshot-*/range=[12]/*.parquet"))
+    assert len(unneeded) == 2
+    for file in unneeded:
+        # Damage made up for the test: reading either file would fail.
+        file.write_bytes(b"deliberately corrupted")
+    assert_same_rows(near, [(1, 0), (11, 1)])
+    assert stored.read_near(table(spark, schema, [])).isEmpty()
+
+
 def test_a_table_without_history_removes_only_its_own_superseded_writes(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), PAIR, ["key"]).create(table(spark, PAIR, [("earlier run", 0.0)]))
     stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=1, keep_history=False)

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
+import json
 import random
 import uuid
 from datetime import UTC, datetime, timedelta
@@ -16,7 +17,7 @@ from tickerchorus.plans.corpus import Corpus
 from tickerchorus.sources import schemas
 from tickerchorus.sources.dataset import TABLES
 from tickerchorus.sources.inputs import stream_records
-from tickerchorus.sources.keyed_table import KeyedTable
+from tickerchorus.sources.keyed_table import KeyedTable, RangedTable
 from tickerchorus.streaming import buzz, extract, prices, signals
 from tickerchorus.streaming.running import annotated, wait_for
 
@@ -127,6 +128,31 @@ def test_the_extract_drops_redeliveries_across_restarts_and_replays(spark, table
     assert extract.read_broken_lines(spark, str(folder)).count() == sum(map(len, halves)) - parsed
 
 
+@pytest.mark.parametrize("begun_with_seen_table", [False, True])
+def test_the_extract_keeps_its_digests_as_plain_parquet(spark, tmp_path, monkeypatch, begun_with_seen_table):
+    inbox, folder = tmp_path / "inbox.parquet", f"{tmp_path}/job"
+    # The comment is made up for the test.
+    line = json.dumps({"body": "a made-up comment", "subreddit": "s", "year": 2024, "month": 1, "score": 1})
+
+    def deliver(*months):
+        rows = [(month, month, datetime(2024, month, 1, tzinfo=UTC), line) for month in months]
+        write_parquet(inbox / f"{uuid.uuid4()}.parquet", schemas.ARCHIVE_LINES, rows)
+        wait_for(extract.start_comment_extract(stream_records(spark, str(inbox), schemas.ARCHIVE_LINES), folder))
+
+    def store_in_seen_table(rows, folder, batch_id):
+        schema = rows.select("second", "delivery").schema
+        RangedTable(spark, f"{folder}/seen", schema, schema.names, by="second", width=10**6).upsert(rows, batch_id)
+
+    with monkeypatch.context() as patch:
+        if begun_with_seen_table:
+            patch.setattr(extract, "_append_digests", store_in_seen_table)
+        deliver(1, 3)
+    deliver(3, 5)
+    assert_same_rows(extract.read_comment_extract(spark, folder).select("comment_id"), [(1,), (3,), (5,)])
+    digests = spark.read.parquet(f"{folder}/digests").collect()
+    assert len(digests) == len({row.period for row in digests}) == 3
+
+
 def feeder(spark, tmp_path, start):
     def feed(*rows):
         write_parquet(tmp_path / "inbox.parquet" / f"{uuid.uuid4()}.parquet", NAMED, rows)

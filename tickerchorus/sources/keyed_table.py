@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ class KeyedTable:
         snapshot, changes = self._in_force(as_of)
         if snapshot is None:
             return no_rows(self.spark, self.schema)
-        return self._overlaid(self._scan([snapshot.path], self.schema), [version.path for version in changes])
+        return self._overlaid(self._scan([snapshot.path], self.schema), [v.path for v in changes], self._scan)
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows upserted or deleted by the versions in ``(after, until]``, and what each ``replaced``, if told."""
@@ -113,10 +113,10 @@ class KeyedTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _overlaid(self, rows: DataFrame, change_paths: Sequence[str]) -> DataFrame:
+    def _overlaid(self, rows: DataFrame, change_paths: Sequence[str], scan: Callable[..., DataFrame]) -> DataFrame:
         if not change_paths:
             return rows
-        changed = self._scan(change_paths, schemas.schema(self.schema, _deleted=schemas.BOOLEAN, _version=schemas.LONG))
+        changed = scan(change_paths, schemas.schema(self.schema, _deleted=schemas.BOOLEAN, _version=schemas.LONG))
         untouched = rows.join(changed, self.keys, "left_anti").select(self.schema.names)
         if len(change_paths) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
@@ -157,11 +157,11 @@ class RangedTable(KeyedTable):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current at an earlier version."""
-        return self._read_ranges(range(self.MAX_RANGES), as_of)
+        return self._read_ranges(F.lit(True), as_of)
 
     def read_near(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored rows of the ranges that ``rows`` fall into."""
-        return self._read_ranges(rows.agg(F.collect_set(self._range())).first()[0], as_of)
+        return self._read_ranges(F.col("range").isin(rows.agg(F.collect_set(self._range())).first()[0]), as_of)
 
     def upsert(self, rows: DataFrame, version: int | None = None, deleted: str | None = None) -> None:
         """Insert or replace ``rows``."""
@@ -172,18 +172,22 @@ class RangedTable(KeyedTable):
     def _range(self) -> Column:
         return F.pmod(F.floor(F.col(self.sort_by) / self._width), self.MAX_RANGES)
 
-    def _folders(self, versions: Sequence[Version]) -> list[tuple[int, str]]:
-        paths = (path for version in versions for path in Location(self.spark, version.path).find("range=*"))
-        return [(int(path.rpartition("=")[2]), path) for path in paths]
+    def _read_ranges(self, wanted: Column, as_of: int | None) -> DataFrame:
+        def scan(paths: Sequence[str], schema: StructType) -> DataFrame:
+            # Each version is a partitioned folder of its own; the option lets one scan span several.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            return reader.schema(schemas.schema(schema, range=schemas.LONG)).parquet(*paths).where(wanted)
 
-    def _read_ranges(self, ranges: Collection[int], as_of: int | None) -> DataFrame:
-        newest = dict(self._folders([v for v in self._versions(as_of) if v.label == SNAPSHOT]))
-        rows = self._scan([path for number, path in newest.items() if number in ranges], self.schema)
-        changes = self._folders(self._in_force(as_of)[1])
-        return self._overlaid(rows, [path for number, path in changes if number in ranges])
+        if not (snapshots := [v.path for v in self._versions(as_of) if v.label == SNAPSHOT]):
+            return no_rows(self.spark, self.schema)
+        rows = scan(snapshots, self.schema)
+        if len(snapshots) > 1:
+            origin = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+            rows = rows.where(origin.isin([newest for _, newest in rows.groupBy("range").agg(F.max(origin)).collect()]))
+        return self._overlaid(rows.drop("range"), [v.path for v in self._in_force(as_of)[1]], scan)
 
     def _compacted(self, version: int) -> DataFrame:
-        return self._read_ranges(dict(self._folders(self._in_force(version)[1])), version)
+        return self.read_near(self.changes(self._in_force(version - 1)[0].number, version), version)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ranged = rows.withColumn("range", self._range()).hint("rebalance", "range")

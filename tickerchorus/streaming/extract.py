@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,34 +14,38 @@ from tickerchorus.operators.archive import split_lines
 from tickerchorus.operators.comments import is_usable
 from tickerchorus.runtime import concurrently, materialize
 from tickerchorus.sources import schemas
+from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import JSON_OPTIONS, no_rows, write_json_lines
-from tickerchorus.sources.keyed_table import RangedTable
 from tickerchorus.sources.versions import finished_versions, publish
 from tickerchorus.streaming.running import start
 
 _SEEN = schemas.schema(second=schemas.LONG, delivery=schemas.BINARY)
+_DIGESTS = schemas.schema(_SEEN, batch=schemas.LONG, period=schemas.LONG)
+_PERIOD_SECONDS = 28 * SECONDS_PER_DAY
+# Periods share this many folders in turn, however scattered the retrieval times.
+_PERIOD_FOLDERS = 1024
 
 
 def start_comment_extract(lines: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Append each usable delivery once to gzip JSON lines, and the broken lines to a quarantine.
 
     Lines equal in comment, retrieval time and text are one delivery. Copies within a batch are dropped before the
-    shuffle. Earlier ones are known by their digests, stored by retrieval time, so a batch looks up only the
-    four-week periods that it covers. Each batch writes a version under its own number, which makes replays harmless.
+    shuffle. Earlier ones are known by their digests, appended to Parquet by retrieval time, so a batch looks up only
+    the four-week periods that it covers. Each batch writes under its own number, which makes replays harmless.
     """
     spark = lines.sparkSession
-    seen = RangedTable(spark, f"{folder}/seen", _SEEN, _SEEN.names, by="second", width=28 * SECONDS_PER_DAY)
     delivery = F.unhex(F.sha2(F.concat_ws(":", "comment_id", F.unix_micros("retrieved_at"), "line"), 256))
     identity = {"second": F.coalesce(F.unix_seconds("retrieved_at"), F.lit(0)), "delivery": delivery}
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         typed, broken = split_lines(batch.withColumns(identity))
         unique = typed.where(is_usable()).select(*schemas.DELIVERIES.names, *identity).distinct()
-        new = materialize(unique.join(seen.read_near(typed, batch_id - 1), _SEEN.names, "left_anti"))
+        _adopt_seen_table(spark, folder, batch_id)
+        new = materialize(unique.join(_earlier_digests(typed, folder, batch_id), _SEEN.names, "left_anti"))
         writers = {"extract": partial(write_json_lines, new.drop(*identity)), "quarantine": broken.write.parquet}
         concurrently(
             spark,
-            partial(seen.upsert, new, batch_id),
+            partial(_append_digests, new, folder, batch_id),
             *(partial(publish, spark, f"{folder}/{name}", write, number=batch_id) for name, write in writers.items()),
         )
 
@@ -58,6 +62,34 @@ def read_broken_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read_batches(spark, f"{folder}/quarantine", "parquet", schemas.BROKEN_LINES)
 
 
+def _period() -> Column:
+    return F.pmod(F.floor(F.col("second") / _PERIOD_SECONDS), _PERIOD_FOLDERS)
+
+
+def _append_digests(rows: DataFrame, folder: str, batch_id: int) -> None:
+    digests = rows.select(*_SEEN.names, F.lit(batch_id).cast("long").alias("batch"), _period().alias("period"))
+    digests.hint("rebalance", "period").write.parquet(f"{folder}/digests", mode="append", partitionBy="period")
+
+
+def _earlier_digests(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The digests in the periods of ``rows``, without those that an interrupted attempt at this batch left."""
+    spark, job = rows.sparkSession, Location(rows.sparkSession, folder)
+    if not job.find("digests"):
+        return no_rows(spark, _DIGESTS)
+    periods = rows.agg(F.collect_set(_period())).first()[0]
+    digests = spark.read.schema(_DIGESTS).parquet(f"{job.as_glob()}/digests")
+    return digests.where(F.col("period").isin(periods) & (F.col("batch") < batch_id))
+
+
+def _adopt_seen_table(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Append, once, the digests of a stream that was begun with versions of them in a ``seen`` folder."""
+    if Location(spark, folder).find("digests/_ADOPTED"):
+        return
+    if paths := [version.path for version in finished_versions(spark, f"{folder}/seen") if version.number < batch_id]:
+        _append_digests(spark.read.schema(_SEEN).parquet(*paths, recursiveFileLookup=True).distinct(), folder, -1)
+        Location(spark, f"{folder}/digests/_ADOPTED").touch()
+
+
 def _read_batches(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
     paths = list({version.number: version.path for version in finished_versions(spark, folder)}.values())
     return spark.read.load(paths, file_format, schema, **JSON_OPTIONS) if paths else no_rows(spark, schema)
