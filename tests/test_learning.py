@@ -1,9 +1,11 @@
 """The learned jobs, judged on held-out months or against a direct solution."""
 
 from collections import Counter
+from timeit import repeat
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_result, table, write_parquet, write_text
@@ -60,6 +62,33 @@ def test_a_rare_term_counts_among_very_many_and_a_fit_cut_short_says_so(spark, t
     assert read_report(spark, str(tmp_path)).first().converged is False
 
 
+@pytest.mark.parametrize("classes", [(0, 1), (0, 1, -1)])
+def test_predictions_equal_those_of_the_saved_model(spark, tmp_path, classes):
+    words = [None, "", "long" * 500, *("aé漢🚀zebra's"[start:end] for end in range(12) for start in range(end))]
+    bags = [[], *([word] for word in words), *(words[step::step] * 2 for step in range(1, 20))]
+    labelled = [(n, bag, classes[n % len(classes)]) for n, bag in enumerate(bags)]
+    examples = table(spark, "n int, terms array<string>, label int", labelled)
+    classifier = TermClassifier(spark, str(tmp_path), classes)
+    classifier.train(examples, penalty=0.1, num_features=211, max_iterations=5)
+    expected = sorted(PipelineModel.load(current_path(spark, f"{tmp_path}/model")).transform(examples).collect())
+    actual = sorted(classifier.predict(examples).collect())
+    assert [row.predicted for row in actual] == [classes[int(row.prediction)] for row in expected]
+    np.testing.assert_allclose([row.probabilities for row in actual], [row.probability for row in expected], 1e-12)
+    assert classifier.predict(examples.where("n = 0")).collect() == actual[:1]
+
+
+def test_a_large_vocabulary_does_not_slow_down_predictions(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("array(string(id), string(id + 1)) as terms")
+
+    def seconds(vocabulary):
+        taught = [([str(n) for n in range(label, vocabulary, 3)], label) for label in range(3)]
+        classifier = TermClassifier(spark, f"{tmp_path}/{vocabulary}", (0, 1, 2))
+        classifier.train(table(spark, "terms array<string>, label int", taught), penalty=1.0, max_iterations=1)
+        return min(repeat(lambda: classifier.predict(rows).agg(F.sum("predicted")).first(), number=1, repeat=2))
+
+    assert seconds(100_000) < 5 * seconds(3)
+
+
 def test_held_out_labels_teach_nothing_and_a_saved_model_scores_new_text(spark, tmp_path):
     taught = [("to the zorp", 1, 1), ("not zorp at all", 2, -1)] * 10
     stance.learn_stance(*labelled_corpus(spark, *taught, *[("to the zorp", 7, -1)] * 50), str(tmp_path))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerchorus.learning.evaluation import rate, write_report
+from tickerchorus.learning.prediction import predictor
 from tickerchorus.sources.versions import current_path, publish
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class TermClassifier:
         self.spark = spark
         self.folder = folder
         self.classes = classes
-        self._loaded: PipelineModel | None = None
+        self._loaded: Callable[[Column], Column] | None = None
         self._fit: dict[str, object] = {}
 
     def train(
@@ -55,11 +55,13 @@ class TermClassifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Load the saved model and add ``predicted`` and ``probabilities``, in the order of ``classes``."""
         if self._loaded is None:
-            self._loaded = PipelineModel.load(current_path(self.spark, f"{self.folder}/model"))
-        return self._loaded.transform(rows).select(
+            self._loaded = predictor(PipelineModel.load(current_path(self.spark, f"{self.folder}/model")))
+        # A plain column would be inlined into the Python function's argument, where Spark may fail to evaluate it.
+        settled = rows.withColumn("terms", F.explode(F.array("terms")))
+        return settled.withColumn("_outcome", self._loaded(F.col("terms"))).select(
             *rows.columns,
-            F.lit(list(self.classes))[F.col("prediction").cast("int")].alias("predicted"),
-            vector_to_array(F.col("probability")).alias("probabilities"),
+            F.lit(list(self.classes))[F.col("_outcome.winner")].alias("predicted"),
+            "_outcome.probabilities",
         )
 
     def index_of(self, label: Column) -> Column:
