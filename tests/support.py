@@ -6,7 +6,7 @@ import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -139,3 +139,21 @@ def bytes_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     before = so_far()
     yield lambda: so_far() - before
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the size of the shuffle files that it wrote."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+            for name in names:
+                # Spark clears the files of earlier jobs in the background.
+                with suppress(FileNotFoundError):
+                    found[name] = Path(parent, name).stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for name, size in sizes().items() if name.startswith("shuffle_") and name not in before)

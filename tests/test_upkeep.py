@@ -2,12 +2,15 @@
 
 import json
 from datetime import UTC, date, datetime
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run, write_parquet
+from tests.support import assert_same_rows, bytes_shuffled, run, table, write_parquet
 from tickerchorus.jobs import upkeep
 from tickerchorus.jobs.curves import curve_table
+from tickerchorus.operators.key_filter import split_by_keys, without_copies, without_keys
 from tickerchorus.sources import schemas
 from tickerchorus.sources.formats import read_parquet
 from tickerchorus.sources.versions import current_path
@@ -60,6 +63,38 @@ def test_comment_deliveries_may_come_in_any_order_and_again(spark, tmp_path):
         assert_same_rows(upkeep.line_quarantine(spark, f"{tmp_path}/{name}").read().select("line_id"), [(4,)])
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Plans joins as if both sides were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_delivery_leaves_untouched_comments_out_of_the_shuffles(spark, tmp_path, no_automatic_broadcasts):
+    bodies = [Random(n).randbytes(2000).hex() for n in range(5000)]
+    whole, folder = sum(map(len, bodies)), f"{tmp_path}/out"
+    rows = [{"comment_id": n, "retrieved_at": at(5), **record(body)} for n, body in enumerate(bodies)]
+    stored = write_parquet(tmp_path / "stored.parquet", schemas.COMMENTS, rows + rows[:50])
+    lines = delivery(tmp_path, "edits", *(line(n, n, 6, bodies[n][::-1]) for n in range(0, 5000, 20)))
+    assert whole / 2 < bytes_shuffled(spark, lambda: upkeep.start_comment_table(spark, folder, stored)) < 1.5 * whole
+    assert bytes_shuffled(spark, lambda: upkeep.merge_comments(spark, lines, folder)) < whole / 2
+    merged = upkeep.comment_table(spark, folder).read().select("comment_id", "body", "action")
+    expected = [(n, body, "kept") if n % 20 else (n, body[::-1], "updated") for n, body in enumerate(bodies)]
+    assert bytes_shuffled(spark, lambda: assert_same_rows(merged, expected)) < whole / 2
+
+
+def test_the_key_filter_loses_no_row_when_full_or_given_null_and_repeated_keys(spark):
+    pairs = [(n, "a") for n in range(-200, 200)] + [(1, "a"), (2, "b"), (None, "a"), (None, "a"), (None, None)]
+    rows = table(spark, "key long, value string", pairs)
+    others = rows.where("pmod(key, 10) = 1 or key is null")
+    assert_same_rows(without_copies(rows, ["key"]), set(pairs))
+    assert_same_rows(without_keys(rows, others, ["key"]), [(n, v) for n, v in pairs if n is None or n % 10 != 1])
+    doubtful, clear = split_by_keys(rows, others, ["key"], words=1)
+    assert_same_rows(doubtful.union(clear), pairs)
+    assert doubtful.count() > others.count() and clear.intersect(others).isEmpty()
+
+
 def test_price_deliveries_may_come_in_any_order_and_again(spark, tmp_path):
     day = date(2024, 1, 2)
 

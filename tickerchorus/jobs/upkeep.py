@@ -62,7 +62,7 @@ def start_comment_table(spark: SparkSession, folder: str, stored: str | None = N
     """Create the comment table from the ``stored`` archive, or empty, unless it already exists."""
     table = comment_table(spark, folder)
     rows = inputs.read_records(spark, stored, schemas.COMMENTS) if stored else no_rows(spark, schemas.COMMENTS)
-    table.create(merges.initial_comments(rows))
+    table.create(merges.initial_comments(rows, columnar=bool(stored) and inputs.is_parquet(stored)))
     return table
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerchorus.operators.key_filter import split_by_keys, without_copies
 from tickerchorus.operators.ranking import first_per_key
 from tickerchorus.operators.signals import SIGNAL_KEY
 from tickerchorus.sources import schemas
@@ -19,9 +20,13 @@ QUOTE_PRECEDENCE = ("fetched_at", "download_id", "close")
 ADDITIVE = ("mentions", "scored", "score_sum")
 
 
-def initial_comments(comments: DataFrame) -> DataFrame:
-    """The first rows of a merged comment table, copies counted once."""
-    return comments.distinct().withColumns({"line_id": F.lit(None).cast("long"), "action": F.lit("kept")})
+def initial_comments(comments: DataFrame, columnar: bool = False) -> DataFrame:
+    """The first rows of a merged comment table, copies counted once.
+
+    A ``columnar`` input is cheaper to read again than to shuffle, so its copies are first looked for by id alone.
+    """
+    once = without_copies(comments, ["comment_id"]) if columnar else comments.distinct()
+    return once.withColumns({"line_id": F.lit(None).cast("long"), "action": F.lit("kept")})
 
 
 def newest_lines(lines: DataFrame) -> DataFrame:
@@ -34,7 +39,8 @@ def comment_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
 
     The same order decides, and at equal times an original row beats any line.
     """
-    rivals = stored.join(newest, "comment_id", "left_semi").select("comment_id", F.struct("*").alias("replaced"))
+    candidates, _ = split_by_keys(stored, newest, ["comment_id"])
+    rivals = candidates.join(newest, "comment_id", "left_semi").select("comment_id", F.struct("*").alias("replaced"))
     rival = F.col("replaced")
     newer = (F.col("retrieved_at") > rival["retrieved_at"]) | (
         (F.col("retrieved_at") == rival["retrieved_at"]) & (F.col("line_id") > rival["line_id"])

@@ -31,6 +31,10 @@ class Location:
         """Whether the path names a folder rather than a single file or a glob."""
         return self._file_system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below here."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def uri(self) -> str:
         """The path with special characters escaped, as Spark reports it in ``_metadata.file_path``."""
         return self._path_class(self.path).toUri().toString()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerchorus.operators.key_filter import without_keys
 from tickerchorus.sources import schemas
 from tickerchorus.sources.files import Location
 from tickerchorus.sources.formats import no_rows
@@ -15,6 +16,8 @@ from tickerchorus.sources.versions import Version, finished_versions, publish
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+# Spark broadcasts the keys of changes up to this size by itself. For larger ones it may shuffle the whole snapshot.
+SMALL_CHANGES_BYTES = 1 << 20
 
 
 class KeyedTable:
@@ -117,7 +120,10 @@ class KeyedTable:
         if not change_paths:
             return rows
         changed = scan(change_paths, schemas.schema(self.schema, _deleted=schemas.BOOLEAN, _version=schemas.LONG))
-        untouched = rows.join(changed, self.keys, "left_anti").select(self.schema.names)
+        if sum(Location(self.spark, path).size() for path in change_paths) <= SMALL_CHANGES_BYTES:
+            untouched = rows.join(changed, self.keys, "left_anti").select(self.schema.names)
+        else:
+            untouched = without_keys(rows, changed, self.keys).select(self.schema.names)
         if len(change_paths) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             changed = changed.withColumn("_newest", newest).where("_version = _newest")
